@@ -1,6 +1,7 @@
 """The vocabulary of the sales panel: its key, its brands and the categories that get columns."""
 
 from panelcast.functions.calendar import is_valid_month
+from panelcast.functions.sql import literal
 
 KEY = ("month", "region", "brand")
 SERIES_KEY = ("region", "brand")
@@ -20,3 +21,15 @@ TIERS = (1, 2, 3)
 SPECIALTIES = ("cardiology", "dermatology", "general practice", "internal medicine")
 EMAIL_TYPES = ("event", "followup", "newsletter", "product")
 CHANNELS = ("f2f", "other", "phone", "video")
+
+# A forecast comes with a fixed band of this share on either side. It is no statistical interval.
+BAND = 0.1
+
+
+def banded(sales: str) -> dict[str, str]:
+    """The three figures of a forecast, given the formula for its ``sales``."""
+    return {
+        "sales": sales,
+        "lower": f"{literal(1 - BAND)} * ({sales})",
+        "upper": f"{literal(1 + BAND)} * ({sales})",
+    }

@@ -61,6 +61,11 @@ class CategoryIndex:
         """The number of each column's first indicator."""
         return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=0)))
 
+    @property
+    def slot_columns(self) -> list[str]:
+        """The columns that :meth:`with_slots` adds."""
+        return [f"{column}_slot" for column in self.sizes]
+
     def with_slots(self, frame: DataFrame) -> DataFrame:
         """Add ``<column>_slot``: the number of the row's indicator, or null for an unseen value."""
         rows, slots = frame, {}

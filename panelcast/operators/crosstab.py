@@ -5,13 +5,14 @@ All cross-tabs of a table share one scan and two aggregations. The first is per
 the members up, so no set of members is ever held in memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelcast.functions.sql import array, finite, literal, quote, truncated
+from panelcast.functions.sql import array, finite, is_one_of, literal, quote, truncated
 from panelcast.operators.relational import aggregate, project, union_all
 
 MAX_CATEGORIES = 10_000
@@ -127,8 +128,17 @@ def _stream_contributions(
     every_row, first_sightings = nothing | seen, []
     for tab, of_tab in zip(tabs, cells):
         if tab.measure is Measure.DISTINCT:
-            sightings = project(stream, [*keys, tab.by, tab.value]).dropDuplicates()
+            sightings = project(stream, [*keys, tab.by, tab.value]).dropna(subset=tab.value)
+            sightings = sightings.where(is_one_of(quote(tab.by), tab.categories))
+            sightings = sightings.mapInArrow(_without_copies, sightings.schema).dropDuplicates()
             first_sightings.append(project(sightings, keys, **nothing | of_tab))
         else:
             every_row |= of_tab
     return union_all([project(stream, keys, **every_row), *first_sightings])
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies where they are read: a stream's ``dropDuplicates`` would shuffle them all."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

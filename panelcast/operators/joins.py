@@ -33,11 +33,14 @@ def attach(
     """Left or inner join of ``rows`` to a ``lookup`` that has few rows for each key.
 
     The lookup is measured at once. A small one is broadcast, so that ``rows`` are not shuffled
-    at all. A large one is joined by shuffle, with the hot keys of ``rows`` salted.
+    at all. A large one is joined by shuffle, with the hot keys of ``rows`` salted unless they are
+    a stream, whose keys are not known yet.
     """
     small = _if_small(lookup, broadcast_rows)
     if small is not None:
         return rows.join(F.broadcast(small), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(lookup, list(keys), how)
     return _salted_join(rows, materialize(lookup, "lookup"), list(keys), how)
 
 

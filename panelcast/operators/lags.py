@@ -56,6 +56,15 @@ def continue_lags(
     return with_lags(rows, series, order, columns, periods).where("_age IS NULL").drop("_age")
 
 
+def refresh_lags(
+    frame: DataFrame, series: Sequence[str], order: str, columns: Sequence[str], periods: int
+) -> DataFrame:
+    """Compute the lag columns that ``frame`` already has anew, and add ``lags_changed``."""
+    lags = f"struct({', '.join(map(quote, lag_columns(columns, periods)))})"
+    refreshed = with_lags(extend(frame, _before=lags), series, order, columns, periods)
+    return extend(refreshed, lags_changed=f"NOT (_before <=> {lags})").drop("_before")
+
+
 def with_calendar_lags(
     frame: DataFrame, series: Sequence[str], month: str, columns: Sequence[str], periods: int
 ) -> DataFrame:

@@ -113,6 +113,14 @@ def run_feature_job(
     return table.replace(build_features(inputs, settings), file_format, compat=settings.compat)
 
 
+def read_features(spark: SparkSession, features_path: str, compat: bool = False) -> DataFrame:
+    """The stored feature table, which must have been built with the same ``compat`` setting."""
+    table = StoredTable(spark, features_path)
+    if table.versions.require().get("compat", False) != compat:
+        raise InputError(f"The features at {features_path} were built with compat={not compat}")
+    return table.read()
+
+
 def _component_scores(components_of, sales: DataFrame, settings: FeatureSettings) -> list[DataFrame]:
     if settings.descriptors == "none":
         return []

@@ -21,6 +21,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column headings of a file, or of one file of a folder."""
+    return spark.read.options(**READ_OPTIONS).csv(path).columns
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder with one headed file per partition."""
     frame.write.options(**WRITE_OPTIONS).csv(path)

@@ -1,21 +1,42 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results: cached for a few passes, or written to the shared checkpoint folder.
 
-They outlive any executor. Each application writes below a folder of its own, which can be
-expired once the application has ended.
+Written ones outlive any executor. Each application writes below a folder of its own, which can
+be expired once the application has ended.
 """
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETUP_LOCK = threading.Lock()
+
+
+def enable_checkpoints(spark: SparkSession) -> str:
+    """Make sure that Spark checkpoints below ``spark.checkpoint.dir``, and return that folder.
+
+    Only a local session may leave the setting out, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _SETUP_LOCK:
+        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not root and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        root = root or tempfile.mkdtemp(prefix="panelcast-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+    return root.rstrip("/")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path below ``spark.checkpoint.dir`` that nothing has used yet."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/panelcast-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{enable_checkpoints(spark)}/panelcast-{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
@@ -25,12 +46,17 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
-    return context.getCheckpointDir()
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but every row keeps its partition and its place in it."""
+    enable_checkpoints(frame.sparkSession)
+    return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a ``with`` block."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

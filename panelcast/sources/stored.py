@@ -13,7 +13,7 @@ deleted. One job at a time may write to a path.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.sql import quote
 from panelcast.sources import csv_files, files
+from panelcast.sources.scratch import cached
 
 FILE_FORMATS = ("parquet", "csv")
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
@@ -51,6 +52,10 @@ class Versions:
             raise FileNotFoundError(f"Nothing complete is stored at {self.path}")
         return record
 
+    def note(self, name: str, default: Any = None) -> Any:
+        """One entry of the newest record, or ``default`` without such an entry or any record."""
+        return (self.current() or {}).get(name, default)
+
     def commit(self, record: dict[str, Any], replaces: dict[str, Any] | None) -> None:
         """Make ``record`` current. Fails if something newer than ``replaces`` got there first."""
         version = replaces["version"] + 1 if replaces else 1
@@ -106,9 +111,18 @@ class MonthlyTable:
         """Whether a first version is complete, even an empty one."""
         return self.versions.current() is not None
 
+    def create(self, schema: StructType) -> None:
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            self.versions.commit({"months": {}, "schema": schema.jsonValue()}, replaces=None)
+
     def folders(self) -> dict[str, str]:
         """The current folder of each stored month. It changes whenever the month is rewritten."""
-        return (self.versions.current() or {}).get("months", {})
+        return self.versions.note("months", {})
+
+    def changed_since(self, folders: Mapping[str, str]) -> list[str]:
+        """The months that were added, rewritten or removed since :meth:`folders` gave these."""
+        return sorted({month for month, _ in self.folders().items() ^ folders.items()})
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given months, or of all. Other months are not opened."""
@@ -137,15 +151,12 @@ class MonthlyTable:
         self.versions.commit(notes | record, previous)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``changes``, replacing stored rows with the same ``keys``. Safe to repeat.
-
-        ``changes`` is read several times, so it should be cached or already written.
-        """
-        if not self.exists():
-            self.replace(changes)
-        elif months := self.months_in(changes):
-            unchanged = self.read(months).join(changes, list(keys), "left_anti")
-            self.replace(changes.unionByName(unchanged), months)
+        """Insert ``changes``, replacing stored rows with the same ``keys``. Safe to repeat."""
+        with cached(changes):
+            if months := self.months_in(changes):
+                stored = self.read(months)
+                rows = stored.join(changes, list(keys), "left_anti").unionByName(changes)
+                self.replace(rows.select(*map(quote, stored.columns)), months)
 
     def months_in(self, frame: DataFrame) -> list[str]:
         """The months that occur in ``frame``: a short list, as they must be valid ones."""
