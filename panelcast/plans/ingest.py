@@ -11,20 +11,20 @@ from panelcast.sources.inputs import COLUMNS, DELIVERED_TABLES, InputError, Inpu
 from panelcast.sources.stored import StoredTable
 
 # Columns that the delivered files head differently.
-DELIVERED_HEADINGS = {"no_openings": "no. openings"}
+_HEADINGS = {"no_openings": "no. openings"}
 
 
-def delivered_columns(table: str) -> dict[str, str]:
-    """The headings of a table's delivered files, in order, with their types."""
-    return {DELIVERED_HEADINGS.get(name, name): kind for name, kind in COLUMNS[table].items()}
+def delivered_headings(table: str) -> list[str]:
+    """The headings of a table's delivered files, in order."""
+    return [_HEADINGS.get(name, name) for name in COLUMNS[table]]
 
 
 def read_delivered(spark: SparkSession, delivery_dir: str, table: str) -> DataFrame:
     """Read ``<table>.csv``, a file or a folder of files. Empty text and NaN become null."""
-    schema = ", ".join(f"{quote(name)} {kind}" for name, kind in delivered_columns(table).items())
-    rows = read_csv(spark, f"{delivery_dir}/{table}.csv", schema).toDF(*COLUMNS[table])
-    doubles = [name for name, kind in COLUMNS[table].items() if kind == "double"]
-    return extend(rows, **{name: f"nanvl({quote(name)}, NULL)" for name in doubles})
+    schema = ", ".join(f"{quote(heading)} string" for heading in delivered_headings(table))
+    rows = read_csv(spark, f"{delivery_dir}/{table}.csv", schema, empty_is_null=True)
+    typed = {name: _parsed(name, kind) for name, kind in COLUMNS[table].items() if kind != "string"}
+    return extend(rows.toDF(*COLUMNS[table]), **typed)
 
 
 def load_delivery(spark: SparkSession, delivery_dir: str, data_dir: str) -> Inputs:
@@ -62,11 +62,20 @@ def load_report(inputs: Inputs) -> DataFrame:
     return report.drop("is_text")
 
 
+def _parsed(column: str, kind: str) -> str:
+    """The number in a text column, however its sender spells NaN, infinity or a whole number."""
+    text = quote(column)
+    digits = text if kind == "double" else f"regexp_replace({text}, '[.]0+$', '')"
+    failure = f"raise_error(concat({literal(f'{column} is no {kind}: ')}, {text}))"
+    number = f"if({text} IS NULL, NULL, coalesce(try_cast({digits} AS {kind}), {failure}))"
+    return f"nanvl({number}, NULL)" if kind == "double" else number
+
+
 def _delivery_problem(spark: SparkSession, delivery_dir: str, table: str) -> str | None:
     path = f"{delivery_dir}/{table}.csv"
     if not files.exists(spark, path):
         return f"{table}.csv is missing"
-    found, declared = read_header(spark, path), list(delivered_columns(table))
+    found, declared = read_header(spark, path), delivered_headings(table)
     return None if found == declared else f"{table}.csv is headed {found} instead of {declared}"
 
 

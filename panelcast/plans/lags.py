@@ -50,18 +50,21 @@ def with_feature_lags(rows: DataFrame) -> DataFrame:
     return with_lags(rows, SERIES_KEY, "month", LAGGED_COLUMNS, LAG_PERIODS)
 
 
-def append_month(
-    table: MonthlyTable, month: str, sales: DataFrame, requests: DataFrame, activity: DataFrame
-) -> None:
+def append_month(table: MonthlyTable, month: str, inputs: Inputs) -> None:
     """Add one month to a stored lag table, from the input rows of that month.
 
-    Earlier months are read for their last rows but never rewritten. Delivering the newest month
-    again replaces it; an older one is refused, because the months after it depend on it.
+    Earlier months are read for their last rows but never rewritten; only a new table is first
+    filled with them. Delivering the newest month again replaces it. An older one is refused,
+    because the months after it depend on it.
     """
+    sources = [inputs[name] for name in _TABLES]
+    if not table.exists():
+        earlier = (rows.where(F.col("month") < month) for rows in sources)
+        table.replace(with_feature_lags(lag_base(*earlier)))
     stored = table.folders()
     if any(other > month for other in stored):
         raise ValueError(f"Cannot append {month}: the table already reaches {max(stored)}")
-    delivery = (rows.where(F.col("month") == month) for rows in (sales, requests, activity))
+    delivery = (rows.where(F.col("month") == month) for rows in sources)
     history = table.read(other for other in stored if other < month)
     added = continue_lags(
         history, lag_base(*delivery), SERIES_KEY, "month", LAGGED_COLUMNS, LAG_PERIODS
@@ -94,12 +97,9 @@ def append_feature_month(
 ) -> DataFrame:
     """Store the lag features up to the month before the newest sales, then append that month."""
     inputs = Inputs(spark, data_dir)
-    tables = [inputs[name] for name in _TABLES]
     reported = inputs["sales_train"].where(is_valid_month("month"))
-    newest = reported.agg(F.max("month")).first()[0]
+    # Without any reported month, the empty text selects no rows and leaves an empty table.
+    newest = reported.agg(F.max("month")).first()[0] or ""
     table = MonthlyTable(spark, output_dir or scratch_folder(spark, "lag-features"))
-    earlier = (rows.where(F.col("month") < F.lit(newest)) for rows in tables)
-    table.replace(with_feature_lags(lag_base(*earlier)))
-    if newest is not None:
-        append_month(table, newest, *tables)
+    append_month(table, newest, inputs)
     return table.read()

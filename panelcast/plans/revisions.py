@@ -20,12 +20,13 @@ from panelcast.sources.scratch import cached, scratch_folder
 from panelcast.sources.stored import MonthlyTable, StoredTable
 
 
-def store_sales(table: MonthlyTable, sales: DataFrame) -> None:
-    """Start the stored sales afresh from the reports, with repeats averaged."""
-    figures = panel.sales_per_key(sales)
-    table.replace(
-        extend(figures, revision_id="bigint(NULL)", issued_at="CAST(NULL AS timestamp_ntz)")
-    )
+def stored_sales(inputs: Inputs, folder: str) -> MonthlyTable:
+    """The table ``<folder>/sales``. The first call fills it with the reports, repeats averaged."""
+    table = MonthlyTable(inputs.spark, f"{folder}/sales")
+    if not table.exists():
+        unrevised = {"revision_id": "bigint(NULL)", "issued_at": "CAST(NULL AS timestamp_ntz)"}
+        table.replace(extend(panel.sales_per_key(inputs["sales_train"]), **unrevised))
+    return table
 
 
 def current_sales(table: MonthlyTable, months: list[str] | None = None) -> DataFrame:
@@ -103,7 +104,7 @@ def refresh_summary(stored: StoredTable, sales: MonthlyTable) -> None:
     stored.replace(summary, built_from=folders)
 
 
-def _merge_backlog(table: MonthlyTable, revisions: DataFrame) -> None:
+def merge_backlog(table: MonthlyTable, revisions: DataFrame) -> None:
     """Work off a backlog in two batches: what was issued in its earlier part, then the rest."""
     day = F.unix_date(F.to_date("issued_at"))
     middle = revisions.agg(F.avg(day)).first()[0]
@@ -115,12 +116,11 @@ def _merge_backlog(table: MonthlyTable, revisions: DataFrame) -> None:
 def merge_sales_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the reported sales, apply all revisions to them and return the result."""
+    """Store the reported sales unless they are stored, apply all revisions and return the result."""
     inputs = Inputs(spark, data_dir)
-    table = MonthlyTable(spark, output_dir or scratch_folder(spark, "sales"))
-    store_sales(table, inputs["sales_train"])
-    _merge_backlog(table, inputs["sales_revisions"])
-    return current_sales(table)
+    sales = stored_sales(inputs, output_dir or scratch_folder(spark, "revised"))
+    merge_backlog(sales, inputs["sales_revisions"])
+    return current_sales(sales)
 
 
 def refresh_revised_features(
@@ -129,10 +129,9 @@ def refresh_revised_features(
     """Store the market-share panel, apply all revisions to the sales, and refresh the panel."""
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "revised")
-    sales = MonthlyTable(spark, f"{output_dir}/sales")
+    sales = stored_sales(inputs, output_dir)
     stored = MonthlyTable(spark, f"{output_dir}/share_panel")
-    store_sales(sales, inputs["sales_train"])
     refresh_share_panel(stored, sales, inputs["submission_sample"])
-    _merge_backlog(sales, inputs["sales_revisions"])
+    merge_revisions(sales, inputs["sales_revisions"])
     refresh_share_panel(stored, sales, inputs["submission_sample"])
     return stored.read()

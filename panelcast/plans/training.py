@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import KEY
+from panelcast.functions.sql import literal_array
+from panelcast.functions.statistics import deviation
 from panelcast.models.encoding import Roles, design_layout, design_rows
 from panelcast.operators.categories import CategoryIndex
 from panelcast.operators.columns import Standardizer, profile_columns
@@ -149,6 +151,33 @@ def feature_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(feature_table, numeric)
 
 
+def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each numeric feature of the requested rows differs from that of the training rows.
+
+    Most requests are for regions that no model has seen. A large ``shift`` of the mean, counted in
+    training standard deviations, or many more gaps, show where it has to extrapolate.
+    """
+    feature_table = features.build_features(Inputs(spark, data_dir), _WITHOUT_COMPONENTS)
+    roles = input_roles(feature_table)
+    rows = roles.pack(with_features(_read_frame_keys(spark, data_dir), feature_table), ["frame"])
+    trained = "if(frame = 'train', value, NULL)"
+    compared = aggregate(
+        rows.selectExpr("frame", "posexplode(numeric_values) AS (position, value)"),
+        ["position"],
+        train_missing_share="avg(int(value IS NULL)) FILTER (WHERE frame = 'train')",
+        score_missing_share="avg(int(value IS NULL)) FILTER (WHERE frame = 'score')",
+        train_mean=f"avg({trained})",
+        score_mean="avg(value) FILTER (WHERE frame = 'score')",
+        train_deviation=deviation(trained),
+    )
+    named = extend(compared, feature=f"{literal_array(roles.numeric)}[position]")
+    return project(
+        named,
+        ["feature", *compared.drop("position").columns],
+        shift="try_divide(score_mean - train_mean, train_deviation)",
+    )
+
+
 def group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole regions dealt into five folds with nearly equal numbers of training keys."""
     sizes = region_sizes(labelled_keys(Inputs(spark, data_dir)["sales_train"]))

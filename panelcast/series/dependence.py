@@ -53,12 +53,13 @@ def partial_autocorrelation(series: Series) -> DataFrame:
     """Per ``lag``: the last Yule-Walker coefficient of that order, by Durbin-Levinson."""
     # Once an order has no solution, its null spreads to all higher orders.
     explained = "aggregate(transform(fit.phi, (p, m) -> p * acf[k - 1 - m]), 0D, (a, b) -> a + b)"
-    reflection = (
-        f"if(k < n div 2 AND abs(fit.error) > {_SINGULAR}, (acf[k] - {explained}) / fit.error, NULL)"
-    )
+    solvable = f"k < n div 2 AND abs(fit.error) > {_SINGULAR}"
+    reflection = f"if({solvable}, (acf[k] - {explained}) / fit.error, NULL)"
+    # Without the cast Spark takes the state's fields for non-null, and reads a null as 0.
+    state = "struct<phi: array<double>, error: double, partial: array<double>>"
     recursion = f"""aggregate(
         sequence(1, {LISTED_LAGS}),
-        named_struct('phi', array_repeat(0D, 0), 'error', 1D, 'partial', array_repeat(0D, 0)),
+        CAST(struct(array(), 1D, array()) AS {state}),
         (fit, k) -> transform(array({reflection}), last -> named_struct(
             'phi', concat(zip_with(fit.phi, reverse(fit.phi), (p, q) -> p - last * q), array(last)),
             'error', fit.error * (1 - last * last),

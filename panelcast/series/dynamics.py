@@ -121,7 +121,8 @@ def mass_profile(series: Series) -> DataFrame:
         reached=f"earlier + sum(abs(x)) {running}",
         segment=f"{segment} + 1",
     )
-    ends = {f"end_{k}": f"min(if(10 * reached >= {k} * mass, i, NULL))" for k in TENTHS}
+    # A constant series meets each tenth exactly, and must not miss it by a floating-point error.
+    ends = {f"end_{k}": f"min(if(10 * reached >= ({k} - 1e-13) * mass, i, NULL))" for k in TENTHS}
     # The whole mass is reached at the last point that has any, whatever order it was added in.
     ends["end_10"] = "max(if(x != 0, i, NULL))"
     energies = {f"energy_{k}": f"sum(if(segment = {k}, x * x, 0))" for k in TENTHS}

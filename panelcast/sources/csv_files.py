@@ -11,14 +11,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Values may hold line breaks, so a file is read by one task: large tables must come in many files.
-READ_OPTIONS = _DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+READ_OPTIONS = _DIALECT | {
+    # Values may hold line breaks, so one task reads a file: large tables must come in many files.
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    # An empty field is null anyway. Naming an unused text here keeps "" from being null as well.
+    "nullValue": "\0null\0",
+}
 WRITE_OPTIONS = _DIALECT | {"lineSep": "\n"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, empty_is_null: bool = False
+) -> DataFrame:
     """Read a file or folder. A header or a value that does not fit ``schema`` fails the job."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    options = READ_OPTIONS | ({"nullValue": ""} if empty_is_null else {})
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
