@@ -5,16 +5,10 @@ from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-import panelcast
-
-# Functions travel inside their tasks, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(panelcast)
-
 # How many values a kernel gets at once. It keeps the kernel's temporaries in the CPU cache.
 _VALUES_PER_CALL = 16_384
 

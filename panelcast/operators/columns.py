@@ -7,9 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.functions.sql import double_array, finite, literal, quote
+from panelcast.functions.sql import double_array, finite, literal_array
 from panelcast.functions.statistics import deviation, exact_mean
-from panelcast.operators.relational import aggregate, extend, small_frame
+from panelcast.operators.relational import aggregate, extend, map_columns, small_frame
 from panelcast.sources.stored import Versions
 
 
@@ -95,12 +95,9 @@ class Standardizer:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the learned columns by their standard scores, with 0 in the gaps."""
-        scores = {
-            name: f"coalesce(({finite(f'double({quote(name)})')} - {literal(mean)})"
-            f" / {literal(self.scales[name])}, 0D)"
-            for name, mean in self.means.items()
-        }
-        return extend(frame, **scores)
+        means, scales = literal_array(self.means.values()), literal_array(self.scales.values())
+        score = f"coalesce(({finite('value')} - {means}[k]) / {scales}[k], 0D)"
+        return map_columns(frame, list(self.means), score)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the parameters as the current version at ``path``."""

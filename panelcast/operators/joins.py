@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.sql import quote
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.sources.scratch import materialize
 
@@ -60,8 +61,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     hot = F.broadcast(project(frequent, keys, _hot="true"))
     # The salt is the partition that a row comes from. Unlike a hash it also separates identical
     # rows, and unlike a random number it is the same when a lost task runs again.
+    # A null key matches nothing, so its rows may go anywhere.
+    is_spread = " OR ".join(["_hot", *(f"{quote(key)} IS NULL" for key in keys)])
     spread = extend(
-        rows.join(hot, keys, "left"), _salt=f"if(_hot, spark_partition_id() % {SALTS}, 0)"
+        rows.join(hot, keys, "left"), _salt=f"if({is_spread}, spark_partition_id() % {SALTS}, 0)"
     )
     copies = extend(
         lookup.join(hot, keys, "left"), _salt=f"explode(sequence(0, if(_hot, {SALTS - 1}, 0)))"

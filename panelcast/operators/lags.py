@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.functions.calendar import month_index
-from panelcast.functions.sql import literal, quote
+from panelcast.functions.sql import array, literal, quote
 from panelcast.functions.statistics import standard_normal
-from panelcast.operators.relational import extend, over, project
+from panelcast.operators.relational import extend, map_columns, over, project
 
 
 def lag_columns(columns: Sequence[str], periods: int) -> dict[str, tuple[str, int]]:
@@ -86,9 +86,6 @@ def with_jitter(
     partitioning nor a repeated task can change it.
     """
     hashed = extend(frame, _row=f"xxhash64({seed}L, {', '.join(map(quote, keys))})")
-    noisy = {
-        column: f"{quote(column)} + {literal(float(scale))} * "
-        + standard_normal(f"xxhash64(_row, xxhash64({literal(column)}))")
-        for column in columns
-    }
-    return extend(hashed, **noisy).drop("_row")
+    streams = array(f"xxhash64({literal(column)})" for column in columns)
+    draw = standard_normal(f"xxhash64(_row, {streams}[k])")
+    return map_columns(hashed, columns, f"value + {literal(float(scale))} * {draw}").drop("_row")

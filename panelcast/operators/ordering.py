@@ -11,7 +11,11 @@ from panelcast.sources.scratch import materialize
 
 
 def with_positions(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position"
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str = "position",
+    drop_order: bool = False,
 ) -> DataFrame:
     """Add each row's 0-based position within its group. ``order`` must not tie in a group.
 
@@ -22,6 +26,8 @@ def with_positions(
     """
     sort_key = [quote(column) for column in (*keys, *order)]
     ranges = frame.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
+    if drop_order:
+        ranges = ranges.drop(*order)
     numbered = materialize(
         extend(ranges, _range="spark_partition_id()", _row="monotonically_increasing_id()"),
         "sorted",
@@ -32,4 +38,4 @@ def with_positions(
         pieces, piece, _shift=f"coalesce(sum(_size) {over_earlier(keys, '_range')}, 0) - _first"
     )
     shifted = attach(numbered, shifts, piece, "inner")
-    return project(shifted, frame.columns, **{name: "_row + _shift"})
+    return project(shifted, ranges.columns, **{name: "_row + _shift"})

@@ -6,12 +6,13 @@ brackets. Two passes are usual, and eight are the most that doubles can need. On
 are shuffled.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.sql import array, quote
+from panelcast.functions.sql import array, literal_array, quote
 from panelcast.functions.statistics import interpolate
 from panelcast.operators.joins import attach, evaluate_once
 from panelcast.operators.relational import aggregate, extend, over, over_earlier, project
@@ -24,14 +25,12 @@ _PARTS = 1_024
 _FIRST_BUCKET = "if(_value = 0, 0, floor(signum(_value) * 16 * (1100 + log2(abs(_value)))))"
 
 
-def quantile_ranks(fraction: Fraction, count: str) -> tuple[str, str, str]:
-    """Formulas for the two 0-based ranks around a quantile, and the weight of the upper one.
-
-    Whole-number arithmetic keeps a quantile that falls on a rank exactly on it.
-    """
-    scaled, unit = f"({fraction.numerator} * ({count} - 1))", fraction.denominator
-    lower, upper = f"({scaled} div {unit})", f"(({scaled} + {unit - 1}) div {unit})"
-    return lower, upper, f"{scaled} % {unit} / {unit}"
+def sorted_array_quantiles(values: str, fractions: Sequence[Fraction]) -> str:
+    """A formula for the linearly interpolated quantiles of the sorted array ``values``."""
+    unit = math.lcm(*(fraction.denominator for fraction in fractions))
+    lower, upper, weight = _ranks_around("units", unit, f"size({values})")
+    between = interpolate(f"get({values}, int({lower}))", f"get({values}, int({upper}))", weight)
+    return f"transform({literal_array(int(each * unit) for each in fractions)}, units -> {between})"
 
 
 def exact_quantiles(
@@ -47,13 +46,13 @@ def exact_quantiles(
     ``keys`` must not be null, and ``value`` must be finite.
     """
     values = project(frame, keys, _value=f"double({quote(value)})")
-    targets = evaluate_once(_first_brackets(values, keys, fractions))
-    while not (unsettled := targets.where("_low < _high")).isEmpty():
-        narrowed = _narrow(values, unsettled, keys, resolvable_rows)
-        targets = evaluate_once(targets.where("_low = _high").unionByName(narrowed))
+    brackets = evaluate_once(_first_brackets(values, keys, fractions))
+    while not brackets.where(f"_low < _high AND _size > {resolvable_rows}").isEmpty():
+        brackets = evaluate_once(_narrow(values, brackets, keys, resolvable_rows))
+    targets = extend(_narrow(values, brackets, keys, resolvable_rows), _rank="explode(_ranks)")
 
     def quantile(fraction: Fraction) -> str:
-        lower, upper, weight = quantile_ranks(fraction, "_count")
+        lower, upper, weight = _ranks_around(*fraction.as_integer_ratio(), "_count")
         at_lower, at_upper = (f"max(if(_rank = {rank}, _low, NULL))" for rank in (lower, upper))
         return interpolate(at_lower, at_upper, weight)
 
@@ -61,29 +60,46 @@ def exact_quantiles(
     return found.drop("_count")
 
 
+def _ranks_around(numerator: int | str, denominator: int, count: str) -> tuple[str, str, str]:
+    """Formulas for the two 0-based ranks around a quantile, and the weight of the upper one.
+
+    Whole-number arithmetic keeps a quantile that falls on a rank exactly on it.
+    """
+    scaled, unit = f"({numerator} * ({count} - 1))", denominator
+    lower, upper = f"({scaled} div {unit})", f"(({scaled} + {unit - 1}) div {unit})"
+    return lower, upper, f"{scaled} % {unit} / {unit}"
+
+
 def _first_brackets(
     values: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction]
 ) -> DataFrame:
-    """For each group and wanted ``_rank``, the bucket of the first histogram that holds it."""
+    """The buckets of each group's first histogram that hold any of its wanted ``_ranks``."""
     buckets = _histogram(extend(values, _bucket=_FIRST_BUCKET), keys)
     counted = extend(buckets, _count=f"sum(_size) {over(keys)}")
-    ranks = array(rank for each in fractions for rank in quantile_ranks(each, "_count")[:2])
-    return _holding_rank(extend(counted, _rank=f"explode(array_distinct({ranks}))"), keys)
+    around = [_ranks_around(*fraction.as_integer_ratio(), "_count") for fraction in fractions]
+    ranks = array(rank for lower, upper, _ in around for rank in (lower, upper))
+    return _holding_ranks(extend(counted, _ranks=ranks), keys)
 
 
 def _narrow(
-    values: DataFrame, targets: DataFrame, keys: Sequence[str], resolvable_rows: int
+    values: DataFrame, brackets: DataFrame, keys: Sequence[str], resolvable_rows: int
 ) -> DataFrame:
-    """Replace each target's bracket by the part of it that holds the target's rank."""
-    brackets = project(targets, [*keys, "_size"], _from="_low", _to="_high").distinct()
-    inside = attach(values, brackets, keys, "inner").where("_value BETWEEN _from AND _to")
+    """Replace each bracket of differing values by those of its parts that hold a wanted rank."""
+    unsettled = project(
+        brackets.where("_low < _high"),
+        [*keys, "_count", "_ranks", "_size"],
+        _from="_low",
+        _to="_high",
+        _skipped="_before",
+    )
+    inside = attach(values, unsettled, keys, "inner").where("_value BETWEEN _from AND _to")
     part = f"floor((_value - _from) / (_to - _from) * {_PARTS})"
-    bracket = [*keys, "_from"]
     parts = _histogram(
-        extend(inside, _bucket=f"if(_size <= {resolvable_rows}, _value, {part})"), bracket
+        extend(inside, _bucket=f"if(_size <= {resolvable_rows}, _value, {part})"),
+        [*keys, "_count", "_ranks", "_skipped"],
     )
-    wanted = project(targets, [*keys, "_count", "_rank"], _from="_low", _skipped="_before")
-    return _holding_rank(extend(parts.join(wanted, bracket), _before="_before + _skipped"), keys)
+    narrowed = _holding_ranks(extend(parts, _before="_before + _skipped"), keys)
+    return brackets.where("_low = _high").unionByName(narrowed)
 
 
 def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,6 +110,7 @@ def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return extend(buckets, _before=f"coalesce(sum(_size) {over_earlier(keys, '_bucket')}, 0)")
 
 
-def _holding_rank(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    holding = candidates.where("_rank >= _before AND _rank < _before + _size")
-    return project(holding, [*keys, "_count", "_rank", "_before", "_size", "_low", "_high"])
+def _holding_ranks(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    held = "filter(_ranks, rank -> rank >= _before AND rank < _before + _size)"
+    brackets = project(buckets, [*keys, "_count", "_before", "_size", "_low", "_high"], _ranks=held)
+    return brackets.where("size(_ranks) > 0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.functions.sql import array, quote
+from panelcast.functions.sql import array, double_array, quote
 
 
 def project(frame: DataFrame, keep: Iterable[str], /, **formulas: str) -> DataFrame:
@@ -23,6 +23,17 @@ def extend(frame: DataFrame, /, **formulas: str) -> DataFrame:
     return frame.selectExpr(*(columns | dict(zip(formulas, _aliased(formulas)))).values())
 
 
+def map_columns(frame: DataFrame, columns: Sequence[str], formula: str) -> DataFrame:
+    """Replace numeric ``columns`` by one formula in their ``value`` and their number ``k``.
+
+    Spelling the formula out for dozens of columns would make Spark generate a method that is too
+    long for the JVM to compile.
+    """
+    mapped = extend(frame, _mapped=f"transform({double_array(columns)}, (value, k) -> {formula})")
+    unpacked = {name: f"get(_mapped, {k})" for k, name in enumerate(columns)}
+    return extend(mapped, **unpacked).drop("_mapped")
+
+
 def aggregate(frame: DataFrame, keys: Iterable[str], /, **formulas: str) -> DataFrame:
     """One row per combination of ``keys``, with one column per aggregate formula."""
     return frame.groupBy(*map(quote, keys)).agg(*map(F.expr, _aliased(formulas)))

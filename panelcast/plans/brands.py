@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.domain import BRAND_MONTH, KEY, SERIES_KEY, TARGET_MARKET
 from panelcast.functions import statistics
-from panelcast.functions.sql import finite, is_one_of, literal
+from panelcast.functions.sql import is_one_of, literal
 from panelcast.operators.growth import least_squares_growth, log_linear_growth
 from panelcast.operators.peers import peer_statistics
 from panelcast.operators.quantiles import exact_quantiles
@@ -109,7 +109,7 @@ def region_brand_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series of the panel: its brand's and its region's scalers, and how the levels compare."""
     inputs = Inputs(spark, data_dir)
     sales = inputs["sales_train"]
-    keys = project(sales, KEY).unionByName(project(inputs["submission_sample"], KEY))
+    keys = panel.reports_and_requests(sales, inputs["submission_sample"])
     series = project(keys.where(panel.IS_PANEL_KEY), SERIES_KEY).distinct()
     scaled = with_brands(series, brand_scalers(sales)).join(region_scalers(sales), "region", "left")
     return extend(scaled, **BRAND_VS_MARKET)
@@ -134,9 +134,7 @@ def month_brand_stats(
 def other_region_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, its brand's sales that month in all other regions: free of the key's own label."""
     inputs = Inputs(spark, data_dir)
-    rows = project(inputs["sales_train"], KEY, sales=finite("sales")).unionByName(
-        project(inputs["submission_sample"], KEY, sales="double(NULL)")
-    )
+    rows = panel.reports_and_requests(inputs["sales_train"], inputs["submission_sample"])
     others = peer_statistics(rows.where(panel.IS_PANEL_KEY), BRAND_MONTH, "region", "sales")
     return project(others, [*KEY, *(column for column in others.columns if column not in KEY)])
 

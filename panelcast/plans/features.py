@@ -1,12 +1,13 @@
 """The feature job: all inputs become one wide table with a row per key of the spine.
 
-Blocks of the same grain are combined before they meet the spine, and the table is widened last:
-two shuffles carry its narrow form, by key for the contacts and by region for the lags and the
-regional block, and everything per brand or month is broadcast onto the result.
+Features are built side by side in three blocks: per key, per region, and per month and brand. The
+table is widened last. One shuffle by region serves both the lags and the regional block, and the
+small monthly block is broadcast onto the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import reduce
 from typing import Literal
 
@@ -14,15 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, KEY
 from panelcast.functions.calendar import calendar_fields, is_valid_month
-from panelcast.operators.lags import lag_columns
-from panelcast.operators.relational import aggregate, project
+from panelcast.operators.joins import evaluate_once
+from panelcast.operators.matrix import Components
+from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import brands, contacts, descriptors, lags, market, panel, regions
 from panelcast.session import run_concurrently
 from panelcast.sources.inputs import InputError, Inputs
-from panelcast.sources.scratch import scratch_folder
+from panelcast.sources.scratch import materialize, scratch_folder
 from panelcast.sources.stored import StoredTable
 
-CALENDAR_FIELDS = tuple(calendar_fields("date_month"))
+# The order of the table's columns; a star stands for any ending.
+_COLUMN_ORDER = (
+    *KEY,
+    *CONTEXT_SERIES,
+    "brand_penetration_sum",
+    *brands.MONTHLY_SALES,
+    *market.MARKET_RATIOS,
+    "pca_brand_*",
+    "pca_region_*",
+    *brands.MONTHLY_SCALERS,
+    *brands.BRAND_SCALERS,
+    "ss_region_*",
+    *brands.BRAND_VS_MARKET,
+    "date_month",
+    *calendar_fields("date_month"),
+    "brand_sales_aggs_*",
+    *regions.DEMOGRAPHICS,
+    *(name for tab in regions.HCP_TABS for name in tab.columns),
+    *(name for tab in (*contacts.EMAIL_TABS, *contacts.ACTIVITY_TABS) for name in tab.columns),
+)
 
 # The monthly statistics once more, under the second set of names that existing models know.
 _SALES_AGGREGATES = {
@@ -53,50 +74,22 @@ class FeatureSettings:
 def build_features(inputs: Inputs, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """The feature table. It holds no label, but its brand statistics use all regions' sales."""
     sales = inputs["sales_train"]
-    target_sales = sales.where(panel.IS_TARGET)
-    brand_scores, region_scores, (growth, spread) = run_concurrently(
+    brand_scores, keyed, regional, monthly = run_concurrently(
         inputs.spark,
         lambda: _component_scores(descriptors.brand_components, sales, settings),
-        lambda: _component_scores(descriptors.region_components, sales, settings),
-        lambda: _derived_inputs(target_sales, settings.derived_dir),
-    )
-    emails = contacts.email_counts(inputs["rtes"].where(panel.IS_TARGET))
-    activity = contacts.activity_counts(inputs["activity"].where(panel.IS_TARGET))
-    scalers = brands.region_scalers(sales, settings.compat)
-    people = regions.demographics(inputs["regions"], inputs["regions_hcps"])
-    professionals = regions.hcp_counts(inputs["hcps"])
-    monthly = aggregate(
-        panel.usable_sales(target_sales),
-        BRAND_MONTH,
-        **brands.MONTHLY_SALES | brands.MONTHLY_SCALERS | _SALES_AGGREGATES,
+        lambda: materialize(_key_block(inputs), "key-features"),
+        lambda: materialize(_region_block(inputs, settings), "region-features"),
+        lambda: evaluate_once(_brand_month_block(inputs, settings)),
     )
+    shares = project(market.penetration(keyed), [*BRAND_MONTH, "brand_penetration_sum"])
+    monthly = reduce(brands.with_brands, brand_scores, market.with_brand_months(monthly, shares))
+    monthly = evaluate_once(monthly)
 
-    rows = market.market_rows(sales, inputs["submission_sample"])
-    rows = _joined([rows, emails, activity], KEY, "left").repartition("region")
-    rows = lags.with_feature_lags(market.with_brand_months(rows, monthly))
-    regional = _joined([scalers, people, professionals, *region_scores], ["region"], "full")
-    rows = market.with_brand_months(rows.join(regional, "region", "left"), spread)
-    rows = reduce(brands.with_brands, [brands.brand_scalers(sales), growth, *brand_scores], rows)
-    rows = panel.with_calendar(rows, compat=settings.compat)
-
-    columns = [
-        *KEY,
-        *CONTEXT_SERIES,
-        "brand_penetration_sum",
-        *brands.MONTHLY_SALES,
-        *market.MARKET_RATIOS,
-        *_payload(*brand_scores, *region_scores),
-        *brands.MONTHLY_SCALERS,
-        *brands.BRAND_SCALERS,
-        *_payload(scalers),
-        *brands.BRAND_VS_MARKET,
-        "date_month",
-        *CALENDAR_FIELDS,
-        *_SALES_AGGREGATES,
-        *_payload(people, professionals, emails, activity, growth, spread),
-        *lag_columns(lags.LAGGED_COLUMNS, lags.LAG_PERIODS),
-    ]
-    return project(project(rows, rows.columns, **brands.BRAND_VS_MARKET), columns)
+    lagged = [column for column in monthly.columns if column in lags.LAGGED_COLUMNS]
+    rows = market.with_brand_months(keyed.drop("sales"), project(monthly, [*BRAND_MONTH, *lagged]))
+    rows = lags.with_feature_lags(rows.repartition("region")).join(regional, "region", "left")
+    rows = extend(market.with_brand_months(rows, monthly.drop(*lagged)), **brands.BRAND_VS_MARKET)
+    return project(rows, sorted(rows.columns, key=_place_in_table))
 
 
 def run_feature_job(
@@ -121,7 +114,42 @@ def read_features(spark: SparkSession, features_path: str, compat: bool = False)
     return table.read()
 
 
-def _component_scores(components_of, sales: DataFrame, settings: FeatureSettings) -> list[DataFrame]:
+def _key_block(inputs: Inputs) -> DataFrame:
+    """The spine with its own ``sales``, its context series and its contacts."""
+    rows = panel.target_rows(panel.region_months(inputs["sales_train"], inputs["submission_sample"]))
+    emails = contacts.email_counts(inputs["rtes"].where(panel.IS_TARGET))
+    activity = contacts.activity_counts(inputs["activity"].where(panel.IS_TARGET))
+    return _joined([extend(rows, **market.MARKET_RATIOS), emails, activity], KEY, "left")
+
+
+def _region_block(inputs: Inputs, settings: FeatureSettings) -> DataFrame:
+    blocks = [
+        brands.region_scalers(inputs["sales_train"], settings.compat),
+        regions.demographics(inputs["regions"], inputs["regions_hcps"]),
+        regions.hcp_counts(inputs["hcps"]),
+        *_component_scores(descriptors.region_components, inputs["sales_train"], settings),
+    ]
+    return _joined(blocks, ["region"], "full")
+
+
+def _brand_month_block(inputs: Inputs, settings: FeatureSettings) -> DataFrame:
+    """Calendar and sales statistics for every month and brand of the spine."""
+    sales = inputs["sales_train"].where(panel.IS_TARGET)
+    monthly = aggregate(
+        panel.reports_and_requests(sales, inputs["submission_sample"]).where(panel.IS_PANEL_KEY),
+        BRAND_MONTH,
+        **brands.MONTHLY_SALES | brands.MONTHLY_SCALERS | _SALES_AGGREGATES,
+    )
+    growth, spread = _derived_inputs(sales, settings.derived_dir)
+    monthly = reduce(brands.with_brands, [brands.brand_scalers(sales), growth], monthly)
+    return panel.with_calendar(market.with_brand_months(monthly, spread), compat=settings.compat)
+
+
+def _component_scores(
+    components_of: Callable[[DataFrame, bool], Components],
+    sales: DataFrame,
+    settings: FeatureSettings,
+) -> list[DataFrame]:
     if settings.descriptors == "none":
         return []
     return [components_of(sales, settings.descriptors == "full").scores.to_columns()]
@@ -148,8 +176,12 @@ def _joined(frames: Sequence[DataFrame], key: Sequence[str], how: str) -> DataFr
     return reduce(lambda left, right: left.join(right, list(key), how), frames)
 
 
-def _payload(*blocks: DataFrame) -> list[str]:
-    return [column for block in blocks for column in block.columns if column not in KEY]
+def _place_in_table(column: str) -> int:
+    """Columns of supplied tables come after the known ones, and lags come last."""
+    if "_lag_" in column:
+        return len(_COLUMN_ORDER) + 1
+    places = (place for place, name in enumerate(_COLUMN_ORDER) if fnmatchcase(column, name))
+    return next(places, len(_COLUMN_ORDER))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,15 @@ def sales_per_key(sales: DataFrame) -> DataFrame:
     return aggregate(usable_sales(sales), KEY, sales=exact_mean("sales"))
 
 
+def reports_and_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """The keys of all rows of both tables. Only a report with a finite figure has ``sales``."""
+    reports = project(sales, KEY, sales=finite("sales"), is_request="false")
+    return reports.unionByName(project(requests, KEY, sales="double(NULL)", is_request="true"))
+
+
 def spine(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Every reported or requested key of a target brand, and which of the two it is."""
-    keys = _reports_and_requests(sales, requests).where(IS_PANEL_KEY)
+    keys = reports_and_requests(sales, requests).where(IS_PANEL_KEY)
     return aggregate(keys, KEY, in_history="max(NOT is_request)", requested="max(is_request)")
 
 
@@ -37,7 +43,7 @@ def region_months(sales: DataFrame, requests: DataFrame) -> DataFrame:
     stands in for joining the spine to the context series and to its own sales.
     """
     brands = (*CONTEXT_SERIES, *TARGET_BRANDS)
-    rows = _reports_and_requests(sales, requests)
+    rows = reports_and_requests(sales, requests)
     return aggregate(
         rows.where(f"{is_one_of('brand', brands)} AND {HAS_VALID_KEY}"),
         REGION_MONTH,
@@ -68,11 +74,6 @@ def with_calendar(frame: DataFrame, month: str = "month", compat: bool = False)
     return extend(dated, **calendar_fields("date_month", compat))
 
 
-def _reports_and_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    reports = project(sales, KEY, sales=finite("sales"), is_request="false")
-    return reports.unionByName(project(requests, KEY, sales="double(NULL)", is_request="true"))
-
-
 def panel_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that all features attach to: reported or requested, of a target brand."""
     inputs = Inputs(spark, data_dir)
@@ -82,5 +83,5 @@ def panel_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, calendar fields and flags of every month text in use; null for malformed ones."""
     inputs = Inputs(spark, data_dir)
-    rows = _reports_and_requests(inputs["sales_train"], inputs["submission_sample"])
+    rows = reports_and_requests(inputs["sales_train"], inputs["submission_sample"])
     return with_calendar(rows.select("month").dropna().distinct())

@@ -13,6 +13,18 @@ HCP_TABS = (
     CrossTab("HCP region count ", "specialty", Measure.DISTINCT, "hcp", SPECIALTIES),
 )
 
+DEMOGRAPHICS = (
+    "population",
+    "area",
+    "pci16",
+    "pci18",
+    "pci_growth",
+    "density",
+    "n_physicians",
+    "n_pharmacists",
+    "n_nurses",
+)
+
 # The register repeats these columns of the regions table, sometimes with stale values.
 _REPEATED_COLUMNS = ("area", "pci16", "pci18")
 
@@ -23,7 +35,8 @@ def demographics(regions: DataFrame, register: DataFrame) -> DataFrame:
         regions, ["region", "population"], **{name: finite(name) for name in _REPEATED_COLUMNS}
     )
     profile = extend(cleaned, pci_growth="pci18 - pci16", density="try_divide(population, area)")
-    return profile.join(register.drop(*_REPEATED_COLUMNS), "region", "full")
+    both = profile.join(register.drop(*_REPEATED_COLUMNS), "region", "full")
+    return project(both, ["region", *DEMOGRAPHICS])
 
 
 def listed_hcps(hcps: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from panelcast.operators.lags import refresh_lags
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import market, panel
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.scratch import cached, scratch_folder
+from panelcast.sources.scratch import checkpoint, scratch_folder
 from panelcast.sources.stored import MonthlyTable, StoredTable
 
 
@@ -49,13 +49,13 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 def merge_revisions(table: MonthlyTable, revisions: DataFrame) -> None:
     """Apply a batch of revisions. Only months in which one of them wins are rewritten."""
-    with cached(winning_revisions(revisions)) as winners:
-        applied = table.read(table.months_in(winners)).where("revision_id IS NOT NULL")
-        standing = project(applied, KEY, _standing="struct(issued_at, revision_id)")
-        newer = winners.join(standing, list(KEY), "left").where(
-            "_standing IS NULL OR struct(issued_at, revision_id) > _standing"
-        )
-        table.upsert(newer.drop("_standing"), KEY)
+    winners = checkpoint(winning_revisions(revisions))
+    applied = table.read(table.months_in(winners)).where("revision_id IS NOT NULL")
+    standing = project(applied, KEY, _standing="struct(issued_at, revision_id)")
+    newer = winners.join(standing, list(KEY), "left").where(
+        "_standing IS NULL OR struct(issued_at, revision_id) > _standing"
+    )
+    table.upsert(newer.drop("_standing"), KEY)
 
 
 def refresh_share_panel(stored: MonthlyTable, sales: MonthlyTable, requests: DataFrame) -> None:
@@ -75,10 +75,10 @@ def refresh_share_panel(stored: MonthlyTable, sales: MonthlyTable, requests: Dat
     rows = stored.read(stored.folders().keys() - set(revised)).unionByName(
         market.share_rows(current_sales(sales, revised), requested), allowMissingColumns=True
     )
-    with cached(refresh_lags(rows, SERIES_KEY, "month", market.LAGGED_SHARE_COLUMNS, 1)) as rows:
-        months = sorted({*revised, *stored.months_in(rows.where("lags_changed"))})
-        affected = rows.where(F.col("month").isin(months)).drop("lags_changed")
-        stored.replace(affected, months, built_from=folders)
+    rows = checkpoint(refresh_lags(rows, SERIES_KEY, "month", market.LAGGED_SHARE_COLUMNS, 1))
+    months = sorted({*revised, *stored.months_in(rows.where("lags_changed"))})
+    affected = rows.where(F.col("month").isin(months)).drop("lags_changed")
+    stored.replace(affected, months, built_from=folders)
 
 
 def refresh_summary(stored: StoredTable, sales: MonthlyTable) -> None:

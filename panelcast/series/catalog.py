@@ -1,7 +1,7 @@
 """Descriptor sets with one row per series: twelve core descriptors, or the full catalogue."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import product
 
@@ -21,7 +21,7 @@ from panelcast.series import (
 )
 from panelcast.series.layout import LongSeries, Series, ahead
 from panelcast.session import map_concurrently
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import cached, materialize
 
 
 def core_descriptors(series: Series) -> DataFrame:
@@ -127,14 +127,10 @@ def descriptor_catalog(series: Series, families: Sequence[Family] = FAMILIES) ->
     The names do not depend on the data; what a series is too short for is null.
     """
     shared = distribution.with_deciles(series)
-    shared = replace(shared, blocks=shared.blocks.persist())
-    try:
-        shared.blocks.count()
+    with cached(shared.blocks) as blocks:
         parts = map_concurrently(
-            series.blocks.sparkSession, lambda family: _laid_out(family, shared), families
+            blocks.sparkSession, lambda family: _laid_out(family, shared), families
         )
-    finally:
-        shared.blocks.unpersist()
     numbered = union_all(
         project(part.frame, [*series.ids, "cells"], part=str(number))
         for number, part in enumerate(parts)

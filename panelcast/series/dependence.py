@@ -140,9 +140,12 @@ def drift_fit(series: Series) -> DataFrame:
     binned = series.with_quantiles("edges", fractions, skip_last=1).extend(
         usable=f"n >= 5 AND size(array_distinct(edges)) = {len(fractions)}"
     )
-    edges_below = " + ".join(f"int(edges[{edge}] < x)" for edge in range(1, DRIFT_BINS))
+    # A binary search for the number of inner edges below x.
+    points = extend(binned.points(), bin="if(usable AND i < n - 1, 0, NULL)")
+    for bit in reversed(range(DRIFT_BINS.bit_length())):
+        points = extend(points, bin=f"bin + if(get(edges, bin + {2**bit}) < x, {2**bit}, 0)")
     bins = aggregate(
-        extend(binned.points(), bin=f"if(usable AND i < n - 1, {edges_below}, NULL)"),
+        points,
         [*series.ids, "bin"],
         level="avg(x)",
         step=f"avg({STEP})",

@@ -26,11 +26,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.sql import array, quote
-from panelcast.functions.statistics import deviation, exact_mean, interpolate
+from panelcast.functions.sql import quote
+from panelcast.functions.statistics import deviation, exact_mean
 from panelcast.operators.joins import attach
 from panelcast.operators.ordering import with_positions
-from panelcast.operators.quantiles import exact_quantiles, quantile_ranks
+from panelcast.operators.quantiles import exact_quantiles, sorted_array_quantiles
 from panelcast.operators.relational import aggregate, extend, over_earlier, project
 from panelcast.sources.scratch import materialize
 
@@ -119,13 +119,8 @@ class ShortSeries(Series):
     def with_quantiles(
         self, name: str, fractions: Sequence[Fraction], skip_last: int = 0
     ) -> Self:
-        def quantile(fraction: Fraction) -> str:
-            lower, upper, weight = quantile_ranks(fraction, "size(_sorted)")
-            return interpolate(f"get(_sorted, int({lower}))", f"get(_sorted, int({upper}))", weight)
-
-        return self.extend(_sorted=f"sort_array(slice(xs, 1, size - {skip_last}))").extend(
-            **{name: array(map(quantile, fractions))}
-        )
+        ordered = self.extend(_sorted=f"sort_array(slice(xs, 1, size - {skip_last}))")
+        return ordered.extend(**{name: sorted_array_quantiles("_sorted", fractions)})
 
     def with_carry(self, combine: str, initial: str, **per_block: str) -> Self:
         return self.extend(**dict.fromkeys(per_block, initial))
@@ -145,7 +140,8 @@ class LongSeries(Series):
     ) -> Self:
         """Number rows that are unique in ``ids`` and ``order``, and cut them into blocks."""
         values = project(frame, [*ids, *order], x=f"double({quote(value)})")
-        return cls.from_positions(with_positions(values, ids, order, "i"), ids, block_length)
+        points = with_positions(values, ids, order, "i", drop_order=True)
+        return cls.from_positions(points, ids, block_length)
 
     @classmethod
     def from_positions(

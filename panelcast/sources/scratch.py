@@ -54,9 +54,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the length of a ``with`` block."""
-    frame.persist()
+    """Compute ``frame`` and keep it on the executors for the length of a ``with`` block."""
     try:
+        frame.persist().count()
         yield frame
     finally:
         frame.unpersist()

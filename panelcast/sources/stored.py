@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.sql import quote
 from panelcast.sources import csv_files, files
-from panelcast.sources.scratch import cached
+from panelcast.sources.scratch import checkpoint
 
 FILE_FORMATS = ("parquet", "csv")
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
-_WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS | {"compression": "gzip"}}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS | _GZIP}
 
 
 class Versions:
@@ -152,11 +153,11 @@ class MonthlyTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows with the same ``keys``. Safe to repeat."""
-        with cached(changes):
-            if months := self.months_in(changes):
-                stored = self.read(months)
-                rows = stored.join(changes, list(keys), "left_anti").unionByName(changes)
-                self.replace(rows.select(*map(quote, stored.columns)), months)
+        changes = checkpoint(changes)
+        if months := self.months_in(changes):
+            stored = self.read(months)
+            rows = stored.join(changes, list(keys), "left_anti").unionByName(changes)
+            self.replace(rows.select(*map(quote, stored.columns)), months)
 
     def months_in(self, frame: DataFrame) -> list[str]:
         """The months that occur in ``frame``: a short list, as they must be valid ones."""
