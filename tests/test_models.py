@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from panelcast.models.encoding import (
     Roles,
     design_layout,
 )
-from panelcast.models.selection import cross_predict, search
+from panelcast.models.selection import GRID, cross_predict, search
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.relational import extend, small_frame
 from tests.support import assert_same_rows
@@ -111,6 +112,12 @@ def test_the_search_scores_every_fold_and_refits_the_best(planted):
     assert (result.model.settings, result.best_score) == (candidates[1], scores.mean_r2.max())
 
 
+def test_the_grid_has_eight_different_estimators():
+    estimators = [candidate.estimator() for candidate in GRID]
+    tried = {(e.getLossType(), e.getFeatureSubsetStrategy(), e.getMaxDepth()) for e in estimators}
+    assert tried == set(product(["squared", "absolute"], ["0.1", "0.2"], [2, 3]))
+
+
 def test_too_few_rows_or_folds_are_refused(planted):
     with pytest.raises(ValueError, match="no rows"):
         BoostedModel.fit(planted.limit(0), ROLES, QUICK)
