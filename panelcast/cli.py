@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from panelcast.models.selection import GRID
 from panelcast.plans import brands, features, forecast, ingest, lags, revisions, routine, validation
 from panelcast.session import build_session
-from panelcast.sources.inputs import Inputs
+from panelcast.sources.inputs import InputError, Inputs
 from panelcast.sources.stored import FILE_FORMATS, MonthlyTable, StoredTable
 from panelcast.sources.submissions import write_submission
 from panelcast.streaming import contacts, forecasts, sales
@@ -38,6 +38,7 @@ _ARGUMENTS = {
     "landing": {"help": "the folder in which Parquet files arrive"},
     "--compat": {"action": "store_true", "help": "use the legacy features and label"},
     "--descriptors": {"choices": ["core", "full", "none"], "default": "core"},
+    "--all-categories": {"action": "store_true", "help": "add columns for undeclared categories"},
     "--derived": {"help": "a folder with ready exp_fit and month_brand_stats tables"},
     "--format": {"choices": FILE_FORMATS, "default": "csv"},
     "--search": {"action": argparse.BooleanOptionalAction, "default": True},
@@ -122,17 +123,20 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _feature_settings(args: Arguments) -> features.FeatureSettings:
-    return features.FeatureSettings(args.compat, args.descriptors, args.derived)
+    return features.FeatureSettings(
+        args.compat, args.descriptors, args.all_categories, args.derived
+    )
 
 
+_FEATURE_OPTIONS = "--compat --descriptors --all-categories --derived"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "load": (_load, "delivery data"),
     "validate": (_validate, "data output"),
     "derive": (_derive, "data output"),
-    "features": (_features, "data features --compat --descriptors --derived --format"),
+    "features": (_features, f"data features --format {_FEATURE_OPTIONS}"),
     "forecast": (_forecast, "data features output --name --search --compat"),
     "predict": (_predict, "data features model output --name"),
-    "run": (_run, "data output --stop-after --compat --descriptors --derived"),
+    "run": (_run, f"data output --stop-after {_FEATURE_OPTIONS}"),
     "revise": (_revise, "data output"),
     "append": (_append, "data month output"),
     "stream": (_stream, "job landing output --interval"),
@@ -152,4 +156,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (InputError, FileNotFoundError) as problem:
+        raise SystemExit(f"panelcast: {problem}") from problem

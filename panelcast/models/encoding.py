@@ -48,7 +48,7 @@ class Roles:
             raise ValueError(f"Model inputs are missing or not numeric: {sorted(lacking)}")
 
     def pack(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Narrow ``frame`` to ``keep``, its categorical columns and the array ``numeric_values``."""
+        """Narrow ``frame`` to ``keep``, its categories and the array ``numeric_values``."""
         self.check(frame)
         columns = dict.fromkeys([*keep, *self.categorical])
         return project(frame, columns, numeric_values=double_array(self.numeric))

@@ -13,9 +13,10 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.sql import is_one_of, literal, literal_array, quote
-from panelcast.operators.joins import attach, evaluate_once
+from panelcast.operators.joins import attach
 from panelcast.operators.ordering import with_positions
-from panelcast.operators.relational import aggregate, extend, over, project, small_frame, unfold
+from panelcast.operators.relational import aggregate, extend, project, small_frame, unfold
+from panelcast.sources.scratch import checkpoint
 
 MISSING = "missing"
 MAX_LISTED = 256
@@ -37,19 +38,16 @@ class CategoryIndex:
     def fit(cls, frame: DataFrame, columns: Sequence[str], max_listed: int = MAX_LISTED) -> Self:
         """Learn the categories of ``columns``. Null is the category 'missing'."""
         cells = [{"source": literal(column), "category": _category(column)} for column in columns]
-        pairs = unfold(frame, [], cells).distinct()
-        # Spark applies this limit in every partition before it sorts a column's categories.
-        ranked = extend(pairs, rank=f"row_number() {over(['source'], 'category')}")
-        leading = {column: [] for column in columns}
-        for source, category, _ in sorted(ranked.where(f"rank <= {max_listed + 1}").collect()):
-            leading[source].append(category)
-        sizes = {column: len(found) for column, found in leading.items()}
-        listed = {column: found for column, found in leading.items() if len(found) <= max_listed}
+        pairs = checkpoint(unfold(frame, [], cells).distinct())
+        counts = aggregate(pairs, ["source"], n_categories="count(*)").collect()
+        sizes = dict.fromkeys(columns, 0) | dict(counts)
+        listed = {column: [] for column, size in sizes.items() if size <= max_listed}
+        for source, category in sorted(pairs.where(is_one_of("source", listed)).collect()):
+            listed[source].append(category)
         if len(listed) == len(columns):
             return cls(sizes, listed)
         many = pairs.where(f"NOT ({is_one_of('source', listed)})")
-        table = evaluate_once(with_positions(many, ["source"], ["category"]))
-        return cls(sizes | dict(aggregate(table, ["source"], n="count(*)").collect()), listed, table)
+        return cls(sizes, listed, with_positions(many, ["source"], ["category"]))
 
     @property
     def width(self) -> int:

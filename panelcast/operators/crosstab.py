@@ -5,6 +5,8 @@ All cross-tabs of a table share one scan and two aggregations. The first is per
 the members up, so no set of members is ever held in memory.
 """
 
+import hashlib
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
@@ -16,6 +18,7 @@ from panelcast.functions.sql import array, finite, is_one_of, literal, quote, tr
 from panelcast.operators.relational import aggregate, project, union_all
 
 MAX_CATEGORIES = 10_000
+_LONGEST_SLUG = 48
 
 
 class Measure(Enum):
@@ -40,22 +43,30 @@ class CrossTab:
     value: str
     categories: tuple[str | int, ...]
 
+    @property
+    def name(self) -> str:
+        """The prefix in lower case, with underscores between its words."""
+        return _slug(self.prefix)
+
     @property
     def columns(self) -> list[str]:
-        """The cells' column names: the prefix and the category, with underscores for spaces."""
-        return [f"{self.prefix}{each}".replace(" ", "_").lower() for each in self.categories]
+        """The cells' column names, which depend on nothing but the prefix and the category.
+
+        Spark can't tell apart names that differ only in case, so a category that is not plain
+        lower-case words gets a digest of its exact text appended.
+        """
+        return [f"{self.name}_{_column_suffix(str(category))}" for category in self.categories]
 
 
 def cross_tabulate(
-    frame: DataFrame,
-    keys: Sequence[str],
-    tabs: Sequence[CrossTab],
-    columns: Sequence[str] | None = None,
+    frame: DataFrame, keys: Sequence[str], tabs: Sequence[CrossTab], discover: bool = False
 ) -> DataFrame:
-    """One row per key, with the cells of all ``tabs`` under their own names or ``columns``.
+    """One row per key, with the cells of all ``tabs``. ``discover`` adds unlisted categories.
 
     ``frame`` may be a stream. All distinct counts must be of the same column.
     """
+    if discover:
+        tabs = discover_categories(frame, tabs)
     members = sorted({tab.value for tab in tabs if tab.measure is Measure.DISTINCT})
     if len(members) > 1:
         raise ValueError(f"Distinct counts of different columns need separate calls: {members}")
@@ -70,14 +81,14 @@ def cross_tabulate(
             total = f"coalesce(sum({cell}), 0)"
             whole = truncated(total) if tab.measure is Measure.TRUNCATED_SUM else total
             cells.append(f"if(max(_seen_{number}), {whole}, NULL)")
-    names = [name for tab in tabs for name in tab.columns] if columns is None else columns
+    names = [name for tab in tabs for name in tab.columns]
     return aggregate(partial, keys, **dict(zip(names, cells, strict=True)))
 
 
 def discover_categories(
     frame: DataFrame, tabs: Sequence[CrossTab], max_categories: int = MAX_CATEGORIES
 ) -> list[CrossTab]:
-    """``tabs`` with all non-null categories that occur in ``frame``, in sorted order.
+    """``tabs`` with their own categories and all others in ``frame``, in sorted order.
 
     Each category becomes a column, so finding more than ``max_categories`` is an error.
     """
@@ -89,11 +100,23 @@ def discover_categories(
         raise ValueError(f"{sources} hold over {max_categories} categories: too many for columns")
     kinds = dict(frame.dtypes)
 
-    def categories(column: str) -> tuple[str | int, ...]:
-        parse = int if kinds[column].endswith("int") else str
-        return tuple(sorted(parse(text) for source, text in found if sources[source] == column))
+    def categories(tab: CrossTab) -> tuple[str | int, ...]:
+        parse = int if kinds[tab.by].endswith("int") else str
+        occurring = {parse(text) for source, text in found if sources[source] == tab.by}
+        return tuple(sorted(occurring.union(tab.categories)))
+
+    return [replace(tab, categories=categories(tab)) for tab in tabs]
+
+
+def _slug(text: str) -> str:
+    return re.sub("[^a-z0-9]+", "_", text.lower())[:_LONGEST_SLUG].strip("_")
+
 
-    return [replace(tab, categories=categories(tab.by)) for tab in tabs]
+def _column_suffix(category: str) -> str:
+    slug = _slug(category)
+    if slug and slug.replace("_", " ") == category:
+        return slug
+    return f"{slug}__{hashlib.sha256(category.encode()).hexdigest()[:12]}"
 
 
 def _contributions(number: int, tab: CrossTab) -> dict[str, str]:

@@ -1,7 +1,7 @@
 """Contact with professionals, by e-mail and other channels, per month, region and brand."""
 
-import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +43,19 @@ def usable_activity(activity: DataFrame) -> DataFrame:
     return activity.where(HAS_VALID_KEY)
 
 
-def email_counts(emails: DataFrame) -> DataFrame:
+def email_counts(emails: DataFrame, all_categories: bool = False) -> DataFrame:
     """Per key: e-mails and openings by type, and professionals by specialty. Takes streams."""
-    return cross_tabulate(usable_emails(emails), KEY, EMAIL_TABS)
+    return cross_tabulate(usable_emails(emails), KEY, EMAIL_TABS, all_categories)
 
 
-def activity_counts(activity: DataFrame, tabs: Sequence[CrossTab] = ACTIVITY_TABS) -> DataFrame:
+def activity_counts(activity: DataFrame, all_categories: bool = False) -> DataFrame:
     """Per key: contacts by channel, and professionals by specialty. Takes streams."""
-    return cross_tabulate(usable_activity(activity), KEY, tabs)
+    return cross_tabulate(usable_activity(activity), KEY, ACTIVITY_TABS, all_categories)
+
+
+def channel_sums(activity: DataFrame) -> DataFrame:
+    """Per key: only the contacts by channel, which saves the shuffle for distinct counts."""
+    return cross_tabulate(usable_activity(activity), KEY, [CHANNEL_TAB])
 
 
 def store_full_crosstabs(
@@ -58,25 +63,20 @@ def store_full_crosstabs(
 ) -> list[DataFrame]:
     """Store each of ``tabs`` with a column for every category in ``rows``, in sorted order.
 
-    Spark cannot tell apart column names that differ only in case, so a column is stored under a
-    numbered plain name and keeps its exact one in its metadata; see :func:`exact_names`.
+    A column keeps its prefix and unchanged category in its metadata; see :func:`exact_names`.
     """
     spark = rows.sparkSession
-    tabs = discover_categories(rows, tabs)
-    names = {
-        tab: {
-            _plain(f"{tab.prefix} {slot} {category}"): f"{tab.prefix}{category}"
-            for slot, category in enumerate(tab.categories)
-        }
-        for tab in tabs
-    }
-    columns = [column for tab in tabs for column in names[tab]]
-    cells = materialize(cross_tabulate(rows, keys, tabs, columns)) if columns else rows
+    tabs = discover_categories(rows, [replace(tab, categories=()) for tab in tabs])
+    has_cells = any(tab.categories for tab in tabs)
+    cells = materialize(cross_tabulate(rows, keys, tabs), "cells") if has_cells else rows
 
     def store(tab: CrossTab) -> DataFrame:
-        own = [F.col(name).alias(name, metadata={EXACT_NAME: exact}) for name, exact in names[tab].items()]
-        has_category = F.col(next(iter(names[tab]))).isNotNull() if own else F.lit(False)
-        table = StoredTable(spark, f"{output_dir}/{_plain(tab.prefix)}")
+        own = [
+            F.col(name).alias(name, metadata={EXACT_NAME: f"{tab.prefix}{category}"})
+            for name, category in zip(tab.columns, tab.categories)
+        ]
+        has_category = F.col(tab.columns[0]).isNotNull() if own else F.lit(False)
+        table = StoredTable(spark, f"{output_dir}/{tab.name}")
         return table.replace(cells.where(has_category).select(*keys, *own))
 
     return map_concurrently(spark, store, tabs)
@@ -88,13 +88,10 @@ def exact_names(crosstab: DataFrame) -> dict[str, str]:
     return {field.name: field.metadata[EXACT_NAME] for field in fields}
 
 
-def _plain(text: str) -> str:
-    return re.sub("[^a-z0-9]+", "_", text.lower())[:64].strip("_")
-
-
 def _column_report(crosstab: DataFrame) -> DataFrame:
     names = exact_names(crosstab)
-    cells = crosstab.selectExpr(f"posexplode(CAST({array(names)} AS array<bigint>)) AS (slot, cell)")
+    row = f"CAST({array(names)} AS array<bigint>)"
+    cells = crosstab.selectExpr(f"posexplode({row}) AS (slot, cell)")
     totals = aggregate(
         cells, ["slot"], n_keys="count(*)", n_nonzero="count_if(cell != 0)", total="sum(cell)"
     )
@@ -130,7 +127,7 @@ def discovered_crosstabs(
 
 
 def approx_hcp_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated professionals reached by any contact per brand and specialty, monthly and so far."""
+    """Estimated professionals reached per brand and specialty, in each month and up to it."""
     inputs = Inputs(spark, data_dir)
     contact = ["brand", "specialty", "hcp"]
     records = project(inputs["rtes"], contact, month=month_of("time_sent")).unionByName(

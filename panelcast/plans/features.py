@@ -62,12 +62,15 @@ class FeatureSettings:
         means hold the standard deviation, and three calendar flags are off.
     descriptors: What the ``pca_*`` columns condense: the twelve 'core' descriptors of each
         series, the 'full' catalogue, or 'none' to leave these columns out.
+    all_categories: Give a column to every tier, specialty, e-mail type and channel in the data,
+        not only to the declared ones. The table's columns then depend on the data.
     derived_dir: A folder with stored ``exp_fit`` and ``month_brand_stats`` tables to use instead
         of computing them.
     """
 
     compat: bool = False
     descriptors: Literal["core", "full", "none"] = "core"
+    all_categories: bool = False
     derived_dir: str | None = None
 
 
@@ -77,7 +80,7 @@ def build_features(inputs: Inputs, settings: FeatureSettings = FeatureSettings()
     brand_scores, keyed, regional, monthly = run_concurrently(
         inputs.spark,
         lambda: _component_scores(descriptors.brand_components, sales, settings),
-        lambda: materialize(_key_block(inputs), "key-features"),
+        lambda: materialize(_key_block(inputs, settings), "key-features"),
         lambda: materialize(_region_block(inputs, settings), "region-features"),
         lambda: evaluate_once(_brand_month_block(inputs, settings)),
     )
@@ -114,19 +117,23 @@ def read_features(spark: SparkSession, features_path: str, compat: bool = False)
     return table.read()
 
 
-def _key_block(inputs: Inputs) -> DataFrame:
+def _key_block(inputs: Inputs, settings: FeatureSettings) -> DataFrame:
     """The spine with its own ``sales``, its context series and its contacts."""
-    rows = panel.target_rows(panel.region_months(inputs["sales_train"], inputs["submission_sample"]))
-    emails = contacts.email_counts(inputs["rtes"].where(panel.IS_TARGET))
-    activity = contacts.activity_counts(inputs["activity"].where(panel.IS_TARGET))
-    return _joined([extend(rows, **market.MARKET_RATIOS), emails, activity], KEY, "left")
+    by_region_month = panel.region_months(inputs["sales_train"], inputs["submission_sample"])
+    emails, activity = (inputs[table].where(panel.IS_TARGET) for table in ("rtes", "activity"))
+    blocks = [
+        extend(panel.target_rows(by_region_month), **market.MARKET_RATIOS),
+        contacts.email_counts(emails, settings.all_categories),
+        contacts.activity_counts(activity, settings.all_categories),
+    ]
+    return _joined(blocks, KEY, "left")
 
 
 def _region_block(inputs: Inputs, settings: FeatureSettings) -> DataFrame:
     blocks = [
         brands.region_scalers(inputs["sales_train"], settings.compat),
         regions.demographics(inputs["regions"], inputs["regions_hcps"]),
-        regions.hcp_counts(inputs["hcps"]),
+        regions.hcp_counts(inputs["hcps"], settings.all_categories),
         *_component_scores(descriptors.region_components, inputs["sales_train"], settings),
     ]
     return _joined(blocks, ["region"], "full")
@@ -189,9 +196,9 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feature_job(spark, data_dir, scratch_folder(spark, "features"))
 
 
-def feature_table_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table whose ``pca_*`` columns condense the full descriptor catalogue."""
-    settings = FeatureSettings(descriptors="full")
+def feature_table_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The widest feature table: every category found, and components of the full catalogue."""
+    settings = FeatureSettings(descriptors="full", all_categories=True)
     return run_feature_job(spark, data_dir, scratch_folder(spark, "features"), settings, "parquet")
 
 

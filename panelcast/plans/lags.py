@@ -41,7 +41,7 @@ def lag_base(sales: DataFrame, requests: DataFrame, activity: DataFrame) -> Data
     """The spine with the features that get lags. A month's rows depend on that month alone."""
     monthly = aggregate(panel.usable_sales(sales), BRAND_MONTH, **brands.MONTHLY_SALES)
     rows = market.with_brand_months(market.market_rows(sales, requests), monthly)
-    channels = contacts.activity_counts(activity.where(panel.IS_TARGET), [contacts.CHANNEL_TAB])
+    channels = contacts.channel_sums(activity.where(panel.IS_TARGET))
     return project(rows.join(channels, list(KEY), "left"), [*KEY, *LAGGED_COLUMNS])
 
 

@@ -54,13 +54,15 @@ def region_months(sales: DataFrame, requests: DataFrame) -> DataFrame:
 
 def target_rows(by_region_month: DataFrame) -> DataFrame:
     """Unfold :func:`region_months` to the spine's keys, each with its own ``sales``."""
-    per_brand = {name for brand in TARGET_BRANDS for name in (brand, f"has_{brand}")}
-    shared = [column for column in by_region_month.columns if column not in per_brand]
+    per_brand = [name for brand in TARGET_BRANDS for name in (brand, f"has_{brand}")]
+    # Spark prunes no column that passes through the unfolding. Every reader of the result then
+    # has the same aggregation below it, and they share one scan and one shuffle.
+    shared = {name: name for name in by_region_month.drop(*REGION_MONTH, *per_brand).columns}
     rows = [
-        {"brand": literal(brand), "sales": brand, "present": f"has_{brand}"}
+        {"brand": literal(brand), "sales": brand, "present": f"has_{brand}"} | shared
         for brand in TARGET_BRANDS
     ]
-    return unfold(by_region_month, shared, rows).where("present").drop("present")
+    return unfold(by_region_month, REGION_MONTH, rows).where("present").drop("present")
 
 
 def mean_sales_of(brand: str) -> str:

@@ -44,9 +44,9 @@ def listed_hcps(hcps: DataFrame) -> DataFrame:
     return hcps.where("region IS NOT NULL")
 
 
-def hcp_counts(hcps: DataFrame) -> DataFrame:
+def hcp_counts(hcps: DataFrame, all_categories: bool = False) -> DataFrame:
     """Each region's distinct listed professionals, by tier and by specialty."""
-    return cross_tabulate(listed_hcps(hcps), ["region"], HCP_TABS)
+    return cross_tabulate(listed_hcps(hcps), ["region"], HCP_TABS, all_categories)
 
 
 def region_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

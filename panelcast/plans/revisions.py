@@ -116,7 +116,7 @@ def merge_backlog(table: MonthlyTable, revisions: DataFrame) -> None:
 def merge_sales_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the reported sales unless they are stored, apply all revisions and return the result."""
+    """Apply all revisions to the stored sales, which a first run creates, and return them."""
     inputs = Inputs(spark, data_dir)
     sales = stored_sales(inputs, output_dir or scratch_folder(spark, "revised"))
     merge_backlog(sales, inputs["sales_revisions"])

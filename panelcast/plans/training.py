@@ -70,7 +70,7 @@ def region_sizes(keys: DataFrame) -> DataFrame:
 
 
 def with_folds(keys: DataFrame) -> DataFrame:
-    """Add the ``fold`` of each key's region, such that the folds get nearly equal numbers of keys."""
+    """Add the ``fold`` of each key's region, such that the folds are of nearly equal size."""
     folds = with_balanced_folds(region_sizes(keys), "region", "n_rows")
     return project(keys.join(folds.drop("n_rows"), "region"), [*keys.columns, "fold"])
 

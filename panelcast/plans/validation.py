@@ -6,7 +6,7 @@ from panelcast.domain import KEY
 from panelcast.functions.calendar import is_valid_month, month_of
 from panelcast.functions.sql import is_finite, literal, quote
 from panelcast.operators.joins import attach
-from panelcast.operators.relational import aggregate, project, small_frame
+from panelcast.operators.relational import aggregate, extend, project, small_frame
 from panelcast.plans import panel
 from panelcast.session import map_concurrently
 from panelcast.sources.inputs import DELIVERED_TABLES, Inputs
@@ -41,8 +41,10 @@ def with_verdicts(rows: DataFrame, table: str, regions: DataFrame) -> DataFrame:
         reports = aggregate(panel.usable_sales(rows), KEY, _reports="count(*)")
         flagged = attach(flagged, reports.where("_reports > 1"), KEY)
         requirements["repeated_key"] = "_reports IS NULL"
-    flagged = attach(flagged, project(regions, ["region"], _known="true"), ["region"])
-    requirements["unknown_region"] = "_known"
+    # Far fewer regions are unknown than known, so these stay small enough to broadcast for longer.
+    unknown = rows.select("region").distinct().join(regions, "region", "left_anti")
+    flagged = attach(flagged, extend(unknown, _unknown="true"), ["region"])
+    requirements["unknown_region"] = "_unknown IS NULL"
     cases = " ".join(
         f"WHEN ({requirement}) IS NOT TRUE THEN {literal(verdict)}"
         for verdict, requirement in requirements.items()
@@ -57,9 +59,9 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark, "quarantine")
 
     def audit(table: str) -> list[tuple[str, str, int]]:
-        judged = with_verdicts(inputs[table], table, inputs["regions"])
+        audited = with_verdicts(inputs[table], table, inputs["regions"])
         quarantine = StoredTable(spark, f"{output_dir}/{table}")
-        rejected = quarantine.replace(judged.where(f"verdict != {literal(OK)}"))
+        rejected = quarantine.replace(audited.where(f"verdict != {literal(OK)}"))
         counts = dict(aggregate(rejected, ["verdict"], n_rows="count(*)").collect())
         counts[OK] = inputs[table].count() - sum(counts.values())
         return [(table, verdict, n_rows) for verdict, n_rows in sorted(counts.items()) if n_rows]

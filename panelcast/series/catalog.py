@@ -39,7 +39,7 @@ def core_descriptors(series: Series) -> DataFrame:
         variation_coefficient="try_divide(any_value(sigma), any_value(mu))",
         mean_abs_change=f"avg(abs({dynamics.STEP}))",
         trend_slope=f"sum({trends.SLOPE_TERM})",
-        autocorrelation_1=f"try_divide(avg((x - mu) * ({ahead(1)} - mu)), avg((x - mu) * (x - mu)))",
+        autocorrelation_1=f"try_divide(avg((x - mu) * ({ahead(1)} - mu)), avg(sigma * sigma))",
         longest_above_mean="max(above)",
         first_maximum="min(if(x = hi, i, NULL)) / count(*)",
     )

@@ -26,9 +26,8 @@ def autocorrelations(series: Series, max_lag: int) -> DataFrame:
     """Per series: ``n`` and ``acf``, the array R(0..max_lag); null from n on and if constant."""
     covariances = (f"avg((x - mu) * ({ahead(lag)} - mu))" for lag in range(max_lag + 1))
     moments = series.aggregate(n="count(*)", covariances=array(covariances))
-    return project(
-        moments, [*series.ids, "n"], acf="transform(covariances, c -> try_divide(c, covariances[0]))"
-    )
+    scaled = "transform(covariances, c -> try_divide(c, covariances[0]))"
+    return project(moments, [*series.ids, "n"], acf=scaled)
 
 
 def autocorrelation_by_lag(series: Series, max_lag: int = SUMMARISED_LAGS) -> DataFrame:
@@ -79,7 +78,8 @@ def autoregression(series: Series, order: int = AUTOREGRESSION_ORDER) -> DataFra
     lagged = [f"({ahead(order - lag)} - mu)" for lag in (*range(1, order + 1), 0)]
     terms = {f"term_{slot}": term for slot, term in enumerate(["1D", *lagged])}
     rows = extend(
-        series.points(), **{name: f"if(i + {order} < n, {term}, 0D)" for name, term in terms.items()}
+        series.points(),
+        **{name: f"if(i + {order} < n, {term}, 0D)" for name, term in terms.items()},
     )
     sums = aggregate(
         rows,

@@ -61,7 +61,7 @@ def deciles(series: Series) -> DataFrame:
 
 
 def shape_flags(series: Series) -> DataFrame:
-    """Per ``r_percent`` of the range: is the deviation above it, is the mean that near the median?"""
+    """Per ``r_percent`` of the range: is the deviation above it, and |mean - median| below it?"""
     repeated = with_deciles(series).extend(median="deciles[5]")
     repeated = repeated.extend(r_percent=f"explode({literal_array(RANGE_PERCENTS)})")
     threshold = "r_percent / 100 * (hi - lo)"

@@ -74,9 +74,7 @@ class Series(ABC):
         """Add the block column ``name``: the series' sum of ``term``, a formula in x and i."""
 
     @abstractmethod
-    def with_quantiles(
-        self, name: str, fractions: Sequence[Fraction], skip_last: int = 0
-    ) -> Self:
+    def with_quantiles(self, name: str, fractions: Sequence[Fraction], skip_last: int = 0) -> Self:
         """Add the array ``name``: exact quantiles of the series without its last points."""
 
     @abstractmethod
@@ -116,9 +114,7 @@ class ShortSeries(Series):
     def with_sum(self, name: str, term: str) -> Self:
         return self.extend(**{name: _array_sum("x", f"transform(xs, (x, i) -> {term})")})
 
-    def with_quantiles(
-        self, name: str, fractions: Sequence[Fraction], skip_last: int = 0
-    ) -> Self:
+    def with_quantiles(self, name: str, fractions: Sequence[Fraction], skip_last: int = 0) -> Self:
         ordered = self.extend(_sorted=f"sort_array(slice(xs, 1, size - {skip_last}))")
         return ordered.extend(**{name: sorted_array_quantiles("_sorted", fractions)})
 
@@ -176,9 +172,7 @@ class LongSeries(Series):
     def with_sum(self, name: str, term: str) -> Self:
         return self._with_columns_of(self.aggregate(**{name: f"sum({term})"}))
 
-    def with_quantiles(
-        self, name: str, fractions: Sequence[Fraction], skip_last: int = 0
-    ) -> Self:
+    def with_quantiles(self, name: str, fractions: Sequence[Fraction], skip_last: int = 0) -> Self:
         points = self.points().where(f"i < n - {skip_last}")
         return self._with_columns_of(exact_quantiles(points, self.ids, "x", fractions, name))
 

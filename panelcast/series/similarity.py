@@ -137,7 +137,9 @@ def _window_groups(series: Series) -> DataFrame:
         [*keep, "hand"],
         windows="sort_array(collect_list(window))",
     )
-    return project(hands, keep, **{name: f"windows.{name}" for name in ("first", "second", "third")})
+    return project(
+        hands, keep, first="windows.first", second="windows.second", third="windows.third"
+    )
 
 
 @array_function

@@ -19,6 +19,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those that match a glob ``pattern``, if any does."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -12,6 +12,7 @@ deleted. One job at a time may write to a path.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
@@ -25,6 +26,8 @@ from panelcast.functions.sql import quote
 from panelcast.sources import csv_files, files
 from panelcast.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 FILE_FORMATS = ("parquet", "csv")
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
@@ -40,11 +43,8 @@ class Versions:
 
     def current(self) -> dict[str, Any] | None:
         """The newest record, with its number under ``version``; None before the first commit."""
-        folder = self.locate("_versions")
-        records = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not records:
-            return None
-        return json.loads(files.read_text(self.spark, f"{folder}/{records[-1]}"))
+        newest = files.last_match(self.spark, self.locate("_versions/*.json"))
+        return json.loads(files.read_text(self.spark, newest)) if newest else None
 
     def require(self) -> dict[str, Any]:
         """The newest record, which must exist."""
@@ -62,6 +62,7 @@ class Versions:
         version = replaces["version"] + 1 if replaces else 1
         text = json.dumps(record | {"version": version}, indent=1)
         files.publish_text(self.spark, self.locate(f"_versions/{version:010d}.json"), text)
+        log.info("Stored version %d of %s", version, self.path)
 
     def locate(self, name: str) -> str:
         """The full path of a folder or file that a record names."""

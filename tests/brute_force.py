@@ -438,7 +438,8 @@ def matrix_profile(x):
     ]
     names, values = ["minimum", "maximum", "mean", "q25", "median", "q75"], [None] * 6
     if profile:
-        values = [min(profile), max(profile), np.mean(profile), *np.percentile(profile, [25, 50, 75])]
+        quartiles = np.percentile(profile, [25, 50, 75])
+        values = [min(profile), max(profile), np.mean(profile), *quartiles]
     yield {"n_windows": len(profile)} | dict(zip(names, values))
 
 

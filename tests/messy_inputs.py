@@ -15,7 +15,9 @@ SILENT = ["north", "o'neill\\"]
 REGIONS = [*REPORTING, *SILENT]
 
 _BAD_NUMBERS = [None, math.nan, math.inf, -math.inf]
-_SPECIALTIES = [*SPECIALTIES * 3, None, "Cardiology", "cardiology ", "a.b `c`", "${x}", "", "é" * 250]
+_ODD_SPECIALTIES = [None, "Cardiology", "cardiology ", "a.b `c`", "${x}", "", "é" * 250]
+_SPECIALTIES = [*SPECIALTIES * 3, *_ODD_SPECIALTIES]
+_CONTENTS = ["c", None, "", " a,b ", 'say "hi"\\', "one\r\ntwo\rthree\n", "#\\N", " "]
 _BRANDS = [*TARGET_BRANDS * 8, "Brand_1", None]
 
 
@@ -47,7 +49,8 @@ def _sales(chance: random.Random) -> list[tuple]:
                 if chance.random() < 0.9:
                     rows.append((month, region, brand, level * chance.uniform(0.9, 1.1)))
     rows += chance.sample(rows, 30)
-    rows += [(*row[:3], chance.choice([0.0, -2.5, *_BAD_NUMBERS])) for row in chance.sample(rows, 40)]
+    other_figures = [0.0, -2.5, *_BAD_NUMBERS]
+    rows += [(*row[:3], chance.choice(other_figures)) for row in chance.sample(rows, 40)]
     rows += [(month, "north", "brand_1", 5.0) for month in BAD_MONTHS]
     return rows + [
         (None, None, None, None),
@@ -106,7 +109,7 @@ def _emails(chance: random.Random) -> list[tuple]:
             *_contact(chance),
             chance.choice(_SPECIALTIES),
             chance.choice([*EMAIL_TYPES * 2, "Event", None]),
-            chance.choice(["c", None, "", " a,b ", 'say "hi"\\', "one\r\ntwo\rthree\n", "#\\N", " "]),
+            chance.choice(_CONTENTS),
             chance.choice([*times, *BAD_MONTHS, "2020-03", "28/03/2020"]),
             chance.choice([0, 0, 1, 2**40, None]),
         )

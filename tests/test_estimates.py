@@ -30,7 +30,8 @@ def test_reach_is_within_five_percent(spark, data_dir):
 def test_quartiles_are_within_their_rank_error(spark, data_dir):
     periods = f"SELECT *, unnest([month, 'all']) AS period FROM ({USABLE_SALES})"
     groups = run_sql(f"SELECT brand, period, list(sales) FROM ({periods}) GROUP BY ALL", data_dir)
-    found = {tuple(row[:2]): row for row in brands.approx_sales_quartiles(spark, data_dir).collect()}
+    estimates = brands.approx_sales_quartiles(spark, data_dir).collect()
+    found = {(row.brand, row.period): row for row in estimates}
     assert len(found) == groups.num_rows
     for brand, period, values in map(dict.values, records(groups)):
         n, *quartiles = found[brand, period][2:]

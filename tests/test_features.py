@@ -37,6 +37,16 @@ def test_the_legacy_switch_and_stored_inputs_change_nothing_else(spark, messy, t
     )
 
 
+def test_undeclared_categories_only_add_columns(spark, messy):
+    settings = FeatureSettings(descriptors="none", all_categories=True)
+    table = build_features(Inputs(spark, messy), settings).toArrow()
+    usual = run_sql(FEATURES_WITHOUT_COMPONENTS, messy)
+    assert_same_rows(table.select(usual.column_names), usual)
+    added = table.drop(usual.column_names).column_names
+    assert "hcps_priority_10" in added
+    assert sum(name.startswith("hcp_activity_cardiology__") for name in added) == 2
+
+
 def test_a_supplied_table_must_not_repeat_a_key(spark, messy, tmp_path):
     repeated = small_frame(spark, [("brand_1", 1.0)] * 2, "brand string, rate double")
     StoredTable(spark, f"{tmp_path}/exp_fit").replace(repeated)

@@ -46,6 +46,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, small, plan_of):
     assert "content_id" not in plan_of(contacts.approx_hcp_reach(spark, small))
 
 
+def test_shares_and_panel_rows_share_one_shuffle(spark, small, plan_of):
+    panel = market.market_share_panel(spark, small)
+    panel.collect()
+    assert "ReusedExchange" in plan_of(panel)
+
+
 def test_all_email_crosstabs_share_one_scan(spark, small, plan_of):
     plan = plan_of(contacts.email_features(spark, small))
     assert (count(plan, "Scan"), count(plan, "Exchange"), count(plan, "Expand")) == (1, 2, 0)

@@ -27,7 +27,7 @@ BLOCKWISE = (complexity.lz_complexity, similarity.matrix_profile)
 def odd_series() -> dict[str, np.ndarray]:
     noise = np.random.default_rng(3).normal
     series = {
-        **{f"noise_{n}": 50 + 10 * noise(size=n) for n in (1, 2, 3, 4, 5, 6, 7, 12, 16, 21, 22, 60)},
+        **{f"noise_{n}": 50 + 10 * noise(size=n) for n in (*range(1, 8), 12, 16, 21, 22, 60)},
         "zeros": np.zeros(30),
         "constant": np.full(30, 0.1),
         "line": 2.5 * np.arange(40) - 20,

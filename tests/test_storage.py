@@ -1,4 +1,4 @@
-"""CSV round trips, and stored tables that survive a job that stops halfway."""
+"""CSV that reads back unchanged, and stored tables that survive a job that stops halfway."""
 
 import gzip
 from datetime import date
@@ -94,7 +94,8 @@ def test_replacing_months_removes_the_empty_ones_and_refuses_others(spark, tmp_p
 
 
 def test_earlier_submissions_are_kept(spark, tmp_path):
-    rows = small_frame(spark, [("2020-01", "a", "b", 1.0, 0.9, 1.1)], schema_of("submission_sample"))
+    forecast = ("2020-01", "a", "b", 1.0, 0.9, 1.1)
+    rows = small_frame(spark, [forecast], schema_of("submission_sample"))
     paths = [write_submission(rows, str(tmp_path), "trial") for _ in range(2)]
     assert paths[0] < paths[1]
     for path in paths:
