@@ -126,7 +126,7 @@ def descriptor_catalog(series: Series, families: Sequence[Family] = FAMILIES) ->
     They are named ``<family>__<column>``, followed by ``__<axis>_<value>`` for each parameter.
     The names do not depend on the data; what a series is too short for is null.
     """
-    shared = distribution.with_deciles(series)
+    shared = distribution.with_deciles(series.settled())
     with cached(shared.blocks) as blocks:
         parts = map_concurrently(
             blocks.sparkSession, lambda family: _laid_out(family, shared), families

@@ -32,7 +32,7 @@ from panelcast.operators.joins import attach
 from panelcast.operators.ordering import with_positions
 from panelcast.operators.quantiles import exact_quantiles, sorted_array_quantiles
 from panelcast.operators.relational import aggregate, extend, over_earlier, project
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import checkpoint, materialize
 
 BLOCK_LENGTH = 2_048
 # The furthest that any descriptor looks ahead: to the end of a 256-point Welch segment.
@@ -69,6 +69,10 @@ class Series(ABC):
         """Add columns to the blocks. An ``explode`` repeats every block once per parameter."""
         return replace(self, blocks=extend(self.blocks, **formulas))
 
+    def settled(self) -> Self:
+        """The same series in a form that is cheap to read many times."""
+        return self
+
     @abstractmethod
     def with_sum(self, name: str, term: str) -> Self:
         """Add the block column ``name``: the series' sum of ``term``, a formula in x and i."""
@@ -111,6 +115,13 @@ class ShortSeries(Series):
         )
         return cls(blocks, tuple(ids))
 
+    def settled(self) -> Self:
+        # A checkpoint has partitions that suit the amount of data, but forgets that they are by
+        # series. Restating that once spares every later aggregate its shuffle.
+        blocks = checkpoint(self.blocks)
+        by_series = blocks.repartition(max(1, blocks.rdd.getNumPartitions()), *map(quote, self.ids))
+        return replace(self, blocks=by_series)
+
     def with_sum(self, name: str, term: str) -> Self:
         return self.extend(**{name: _array_sum("x", f"transform(xs, (x, i) -> {term})")})
 

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETUP_LOCK = threading.Lock()
@@ -25,7 +27,7 @@ def enable_checkpoints(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP_LOCK:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not root and context.master.partition("[")[0] != "local":
+        if not root and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         root = root or tempfile.mkdtemp(prefix="panelcast-")
         if context.getCheckpointDir() is None:

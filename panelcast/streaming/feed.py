@@ -1,11 +1,13 @@
 """Reading the files that arrive in a folder as a stream, and starting a query over them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelcast.session import is_local
 from panelcast.sources.inputs import schema_of
 
 # No row is ever too late, so state is never dropped and belongs on disk, not on the heap. These
@@ -46,15 +48,12 @@ class Feed:
         """Start or resume the job that ends in ``writer``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger)
-        unset = _STATE_SETTINGS.keys() - self.spark.conf.getAll.keys()
-        try:
-            for name in unset:
-                self.spark.conf.set(name, _STATE_SETTINGS[name])
+        defaults = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every partition is a store of its own, and Spark's 200 are too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with _session_defaults(self.spark, defaults):
             return writer.start()
-        finally:
-            # The query has its own copy of the settings by now.
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def for_each_batch(
         self, stream: DataFrame, output_mode: str, handle: Callable[[DataFrame], object]
@@ -62,3 +61,16 @@ class Feed:
         """Pass each batch to ``handle``, which gets a batch again if the job stops during it."""
         writer = stream.writeStream.outputMode(output_mode)
         return self.start(writer.foreachBatch(lambda batch, _: handle(batch)))
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in the settings that the session lacks. A query that starts meanwhile keeps a copy."""
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
