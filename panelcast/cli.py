@@ -50,7 +50,8 @@ _ARGUMENTS = {
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load a delivery of CSV files into typed tables."""
-    ingest.load_report(ingest.load_delivery(spark, args.delivery, args.data)).show(100)
+    report = ingest.load_report(ingest.load_delivery(spark, args.delivery, args.data))
+    report.orderBy("table_name", "column_name").show(100)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> None:

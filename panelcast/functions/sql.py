@@ -8,7 +8,7 @@ Names and values that come from a caller or from data go through :func:`quote` a
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,:=-]*")
 
@@ -18,6 +18,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def schema_text(columns: Mapping[str, str]) -> str:
+    """A schema in DDL, from column names and their types."""
+    return ", ".join(f"{quote(name)} {kind}" for name, kind in columns.items())
+
+
 def literal(value: str | float | int | bool | None) -> str:
     """A Python value as a formula that evaluates to exactly that value."""
     if value is None:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what was measured, and stay balanced when one key has many rows."""
 
 from collections.abc import Sequence
 
@@ -41,10 +41,27 @@ def attach(
     if small is not None:
         return rows.join(F.broadcast(small), list(keys), how)
     if rows.isStreaming:
-        return rows.join(lookup, list(keys), how)
+        return join_large(rows, lookup, keys, how)
     return _salted_join(rows, materialize(lookup, "lookup"), list(keys), how)
 
 
+def join_large(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data and have few rows for each key.
+
+    Spark guesses their sizes from compressed files, often many times too low, and would broadcast
+    one of them on that guess.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Measure the right side of a join that has no hot keys, and mark it for the fitting join."""
+    small = _if_small(frame, BROADCAST_ROWS)
+    return frame.hint("merge") if small is None else F.broadcast(small)
+
+
 def _if_small(frame: DataFrame, max_rows: int) -> DataFrame | None:
     """``frame`` as an in-memory table, or None if it is over the limits."""
     head = frame.limit(max_rows + 1).toArrow()
@@ -69,4 +86,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     copies = extend(
         lookup.join(hot, keys, "left"), _salt=f"explode(sequence(0, if(_hot, {SALTS - 1}, 0)))"
     )
-    return spread.drop("_hot").join(copies.drop("_hot"), [*keys, "_salt"], how).drop("_salt")
+    return join_large(spread.drop("_hot"), copies.drop("_hot"), [*keys, "_salt"], how).drop("_salt")

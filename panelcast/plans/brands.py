@@ -12,6 +12,7 @@ from panelcast.domain import BRAND_MONTH, KEY, SERIES_KEY, TARGET_MARKET
 from panelcast.functions import statistics
 from panelcast.functions.sql import is_one_of, literal
 from panelcast.operators.growth import least_squares_growth, log_linear_growth
+from panelcast.operators.joins import join_large
 from panelcast.operators.peers import peer_statistics
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.relational import aggregate, extend, project
@@ -111,8 +112,8 @@ def region_brand_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = inputs["sales_train"]
     keys = panel.reports_and_requests(sales, inputs["submission_sample"])
     series = project(keys.where(panel.IS_PANEL_KEY), SERIES_KEY).distinct()
-    scaled = with_brands(series, brand_scalers(sales)).join(region_scalers(sales), "region", "left")
-    return extend(scaled, **BRAND_VS_MARKET)
+    scaled = with_brands(series, brand_scalers(sales))
+    return extend(join_large(scaled, region_scalers(sales), ["region"], "left"), **BRAND_VS_MARKET)
 
 
 def brand_exp_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, KEY
 from panelcast.functions.calendar import calendar_fields, is_valid_month
-from panelcast.operators.joins import evaluate_once
+from panelcast.functions.sql import schema_text
+from panelcast.operators.joins import evaluate_once, join_large
 from panelcast.operators.matrix import Components
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import brands, contacts, descriptors, lags, market, panel, regions
 from panelcast.session import run_concurrently
+from panelcast.sources import files
+from panelcast.sources.csv_files import read_csv, read_header
 from panelcast.sources.inputs import InputError, Inputs
 from panelcast.sources.scratch import materialize, scratch_folder
 from panelcast.sources.stored import StoredTable
@@ -64,8 +67,8 @@ class FeatureSettings:
         series, the 'full' catalogue, or 'none' to leave these columns out.
     all_categories: Give a column to every tier, specialty, e-mail type and channel in the data,
         not only to the declared ones. The table's columns then depend on the data.
-    derived_dir: A folder with stored ``exp_fit`` and ``month_brand_stats`` tables to use instead
-        of computing them.
+    derived_dir: A folder with ``exp_fit`` and ``month_brand_stats`` to use instead of computing
+        them: stored tables, or CSV files with their keys and any numeric columns.
     """
 
     compat: bool = False
@@ -90,7 +93,8 @@ def build_features(inputs: Inputs, settings: FeatureSettings = FeatureSettings()
 
     lagged = [column for column in monthly.columns if column in lags.LAGGED_COLUMNS]
     rows = market.with_brand_months(keyed.drop("sales"), project(monthly, [*BRAND_MONTH, *lagged]))
-    rows = lags.with_feature_lags(rows.repartition("region")).join(regional, "region", "left")
+    rows = lags.with_feature_lags(rows.repartition("region"))
+    rows = join_large(rows, regional, ["region"], "left")
     rows = extend(market.with_brand_months(rows, monthly.drop(*lagged)), **brands.BRAND_VS_MARKET)
     return project(rows, sorted(rows.columns, key=_place_in_table))
 
@@ -173,18 +177,22 @@ def _derived_inputs(sales: DataFrame, derived_dir: str | None) -> tuple[DataFram
 
 def _read_derived(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """A supplied table. A repeated key would multiply feature rows, so it is an error."""
-    table = StoredTable(spark, path).read()
+    if files.exists(spark, csv_path := f"{path}.csv"):
+        kinds = dict.fromkeys(read_header(spark, csv_path), "double") | dict.fromkeys(key, "string")
+        table = read_csv(spark, csv_path, schema_text(kinds))
+    else:
+        table = StoredTable(spark, path).read()
     if not aggregate(table, key, copies="count(*)").where("copies > 1").isEmpty():
         raise InputError(f"{path} has several rows for one {' and '.join(key)}")
     return table
 
 
 def _joined(frames: Sequence[DataFrame], key: Sequence[str], how: str) -> DataFrame:
-    return reduce(lambda left, right: left.join(right, list(key), how), frames)
+    return reduce(lambda left, right: join_large(left, right, key, how), frames)
 
 
 def _place_in_table(column: str) -> int:
-    """Columns of supplied tables come after the known ones, and lags come last."""
+    """Columns that depend on the data come after the fixed ones, and lags come last."""
     if "_lag_" in column:
         return len(_COLUMN_ORDER) + 1
     places = (place for place, name in enumerate(_COLUMN_ORDER) if fnmatchcase(column, name))

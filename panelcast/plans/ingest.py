@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.functions.sql import literal, quote
+from panelcast.functions.sql import literal, quote, schema_text
 from panelcast.operators.relational import aggregate, extend, project, unfold, union_all
 from panelcast.session import map_concurrently
 from panelcast.sources import files
@@ -21,7 +21,7 @@ def delivered_headings(table: str) -> list[str]:
 
 def read_delivered(spark: SparkSession, delivery_dir: str, table: str) -> DataFrame:
     """Read ``<table>.csv``, a file or a folder of files. Empty text and NaN become null."""
-    schema = ", ".join(f"{quote(heading)} string" for heading in delivered_headings(table))
+    schema = schema_text(dict.fromkeys(delivered_headings(table), "string"))
     rows = read_csv(spark, f"{delivery_dir}/{table}.csv", schema, empty_is_null=True)
     typed = {name: _parsed(name, kind) for name, kind in COLUMNS[table].items() if kind != "string"}
     return extend(rows.toDF(*COLUMNS[table]), **typed)

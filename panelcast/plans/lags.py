@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, KEY, SERIES_KEY
 from panelcast.functions.calendar import is_valid_month
+from panelcast.operators.joins import join_large
 from panelcast.operators.lags import (
     continue_lags,
     lag_columns,
@@ -42,7 +43,7 @@ def lag_base(sales: DataFrame, requests: DataFrame, activity: DataFrame) -> Data
     monthly = aggregate(panel.usable_sales(sales), BRAND_MONTH, **brands.MONTHLY_SALES)
     rows = market.with_brand_months(market.market_rows(sales, requests), monthly)
     channels = contacts.channel_sums(activity.where(panel.IS_TARGET))
-    return project(rows.join(channels, list(KEY), "left"), [*KEY, *LAGGED_COLUMNS])
+    return project(join_large(rows, channels, KEY, "left"), [*KEY, *LAGGED_COLUMNS])
 
 
 def with_feature_lags(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.domain import BRAND_MONTH, HAS_VALID_KEY, KEY, SERIES_KEY
 from panelcast.functions.sql import is_finite
+from panelcast.operators.joins import join_large
 from panelcast.operators.lags import refresh_lags
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import market, panel
@@ -52,7 +53,7 @@ def merge_revisions(table: MonthlyTable, revisions: DataFrame) -> None:
     winners = checkpoint(winning_revisions(revisions))
     applied = table.read(table.months_in(winners)).where("revision_id IS NOT NULL")
     standing = project(applied, KEY, _standing="struct(issued_at, revision_id)")
-    newer = winners.join(standing, list(KEY), "left").where(
+    newer = join_large(winners, standing, KEY, "left").where(
         "_standing IS NULL OR struct(issued_at, revision_id) > _standing"
     )
     table.upsert(newer.drop("_standing"), KEY)

@@ -9,6 +9,7 @@ from panelcast.models.encoding import Roles, design_layout, design_rows
 from panelcast.operators.categories import CategoryIndex
 from panelcast.operators.columns import Standardizer, profile_columns
 from panelcast.operators.folds import with_balanced_folds, with_hashed_folds
+from panelcast.operators.joins import attach, join_large
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import features, lags, panel
 from panelcast.session import run_concurrently
@@ -54,7 +55,7 @@ def frame_keys(sales: DataFrame, requests: DataFrame) -> DataFrame:
 def with_features(keys: DataFrame, feature_table: DataFrame) -> DataFrame:
     """Look up each key's features. They are all null for a key that the table lacks."""
     return project(
-        keys.join(feature_table, list(KEY), "left"),
+        join_large(keys, feature_table, KEY, "left"),
         dict.fromkeys([*keys.columns, *feature_table.columns]),
     )
 
@@ -72,7 +73,7 @@ def region_sizes(keys: DataFrame) -> DataFrame:
 def with_folds(keys: DataFrame) -> DataFrame:
     """Add the ``fold`` of each key's region, such that the folds are of nearly equal size."""
     folds = with_balanced_folds(region_sizes(keys), "region", "n_rows")
-    return project(keys.join(folds.drop("n_rows"), "region"), [*keys.columns, "fold"])
+    return project(attach(keys, folds.drop("n_rows"), ["region"]), [*keys.columns, "fold"])
 
 
 def _read_frame_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.domain import KEY
 from panelcast.functions.calendar import is_valid_month, month_of
 from panelcast.functions.sql import is_finite, literal, quote
-from panelcast.operators.joins import attach
+from panelcast.operators.joins import attach, join_large
 from panelcast.operators.relational import aggregate, extend, project, small_frame
 from panelcast.plans import panel
 from panelcast.session import map_concurrently
@@ -42,7 +42,7 @@ def with_verdicts(rows: DataFrame, table: str, regions: DataFrame) -> DataFrame:
         flagged = attach(flagged, reports.where("_reports > 1"), KEY)
         requirements["repeated_key"] = "_reports IS NULL"
     # Far fewer regions are unknown than known, so these stay small enough to broadcast for longer.
-    unknown = rows.select("region").distinct().join(regions, "region", "left_anti")
+    unknown = join_large(rows.select("region").distinct(), regions, ["region"], "left_anti")
     flagged = attach(flagged, extend(unknown, _unknown="true"), ["region"])
     requirements["unknown_region"] = "_unknown IS NULL"
     cases = " ".join(

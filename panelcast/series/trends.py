@@ -10,7 +10,13 @@ from panelcast.operators.relational import aggregate, extend, project, unfold
 from panelcast.series.layout import Series
 
 CHUNK_LENGTHS = (5, 10, 50)
-CHUNK_STATISTICS = {"max": "max(x)", "min": "min(x)", "mean": exact_mean("x"), "var": "var_pop(x)"}
+CHUNK_STATISTICS = {
+    "max": "max(x)",
+    "min": "min(x)",
+    "mean": exact_mean("x"),
+    # Without the series' level, chunks of equal variance also come out equal.
+    "var": "var_pop(x - lo)",
+}
 
 # Summed over the points, this is the least-squares slope of x on i; null for a single point.
 SLOPE_TERM = "try_divide(12 * (i - (n - 1) / 2) * (x - mu), n * (double(n) * n - 1))"
@@ -58,7 +64,7 @@ def _fit_lines(
         n_fitted="count(*)",
         mean_t=f"avg({t})",
         mean_y=exact_mean(y),
-        flat=f"max({y}) - min({y}) <= 1e-14 * max(abs({y}))",
+        flat=f"max({y}) - min({y}) <= 1e-13 * max(abs({y}))",
         var_t=f"var_pop({t})",
         var_y=f"var_pop({y})",
         covariance=f"covar_pop({t}, {y})",

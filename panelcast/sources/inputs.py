@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.functions.sql import quote
+from panelcast.functions.sql import schema_text
 from panelcast.session import map_concurrently
 from panelcast.sources import files
 from panelcast.sources.stored import StoredTable
@@ -61,7 +61,7 @@ class InputError(ValueError):
 
 def schema_of(table: str) -> str:
     """The declared schema of an input table, as DDL text."""
-    return ", ".join(f"{quote(name)} {kind}" for name, kind in COLUMNS[table].items())
+    return schema_text(COLUMNS[table])
 
 
 @dataclass(frozen=True)

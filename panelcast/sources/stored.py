@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.sql import quote
+from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.relational import project
 from panelcast.sources import csv_files, files
 from panelcast.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "csv")
+_DATA_PREFIX = "data-"
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS | _GZIP}
@@ -64,6 +67,17 @@ class Versions:
         files.publish_text(self.spark, self.locate(f"_versions/{version:010d}.json"), text)
         log.info("Stored version %d of %s", version, self.path)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not need: replaced or never finished.
+
+        They can be expired once no job is reading an older version or writing a new one.
+        """
+        record = self.require()
+        needed = [*record["months"].values()] if "months" in record else [record.get("folder", "")]
+        in_use = {folder.partition("/")[0] for folder in needed}
+        names = set(files.list_names(self.spark, self.path)) - in_use
+        return [self.locate(name) for name in sorted(names) if name.startswith(_DATA_PREFIX)]
+
     def locate(self, name: str) -> str:
         """The full path of a folder or file that a record names."""
         return f"{self.path}/{name}"
@@ -71,7 +85,7 @@ class Versions:
     @staticmethod
     def new_folder() -> str:
         """A folder name that no other write uses."""
-        return f"data-{uuid.uuid4().hex}"
+        return f"{_DATA_PREFIX}{uuid.uuid4().hex}"
 
 
 class StoredTable:
@@ -156,9 +170,9 @@ class MonthlyTable:
         """Insert ``changes``, replacing stored rows with the same ``keys``. Safe to repeat."""
         changes = checkpoint(changes)
         if months := self.months_in(changes):
-            stored = self.read(months)
-            rows = stored.join(changes, list(keys), "left_anti").unionByName(changes)
-            self.replace(rows.select(*map(quote, stored.columns)), months)
+            stored, replaced = self.read(months), broadcast_if_small(project(changes, keys))
+            rows = stored.join(replaced, list(keys), "left_anti").unionByName(changes)
+            self.replace(project(rows, stored.columns), months)
 
     def months_in(self, frame: DataFrame) -> list[str]:
         """The months that occur in ``frame``: a short list, as they must be valid ones."""

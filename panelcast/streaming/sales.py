@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.domain import BRAND_MONTH, KEY, SERIES_KEY
+from panelcast.operators.joins import broadcast_if_small, join_large
 from panelcast.operators.lags import refresh_lags, with_lags
-from panelcast.operators.relational import aggregate, extend
+from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import brands, panel, revisions
 from panelcast.plans.lags import LAG_PERIODS
 from panelcast.sources.scratch import checkpoint
@@ -36,8 +37,9 @@ def keep_sales_lags(feed: Feed, table: MonthlyTable) -> StreamingQuery:
 def upsert_with_lags(table: MonthlyTable, figures: DataFrame) -> None:
     """Store new or corrected ``figures``, and every later row of their series whose lags change."""
     figures = checkpoint(figures)
-    series = table.read().join(figures, list(SERIES_KEY), "left_semi")
-    rows = series.join(figures, list(KEY), "left_anti").unionByName(
+    affected = broadcast_if_small(project(figures, SERIES_KEY).distinct())
+    series = table.read().join(affected, list(SERIES_KEY), "left_semi")
+    rows = join_large(series, figures, KEY, "left_anti").unionByName(
         extend(figures, is_new="true"), allowMissingColumns=True
     )
     changed = refresh_lags(rows, *_SALES_LAGS).where("is_new OR lags_changed")

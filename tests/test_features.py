@@ -47,6 +47,16 @@ def test_undeclared_categories_only_add_columns(spark, messy):
     assert sum(name.startswith("hcp_activity_cardiology__") for name in added) == 2
 
 
+def test_supplied_csv_files_replace_the_computed_inputs(spark, messy, tmp_path):
+    (tmp_path / "exp_fit.csv").write_text("rate,brand\n0.5,brand_1\n")
+    (tmp_path / "month_brand_stats.csv").write_text("brand,month,p. 90\nbrand_1,2020-01,7\n")
+    settings = FeatureSettings(descriptors="none", derived_dir=str(tmp_path))
+    table = build_features(Inputs(spark, messy), settings)
+    supplied = table.where("month = '2020-01'").select("brand", "rate", "`p. 90`").distinct()
+    assert sorted(map(tuple, supplied.collect())) == [("brand_1", 0.5, 7), ("brand_2", None, None)]
+    assert "exp_fit_a" not in table.columns
+
+
 def test_a_supplied_table_must_not_repeat_a_key(spark, messy, tmp_path):
     repeated = small_frame(spark, [("brand_1", 1.0)] * 2, "brand string, rate double")
     StoredTable(spark, f"{tmp_path}/exp_fit").replace(repeated)

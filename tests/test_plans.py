@@ -64,7 +64,12 @@ def test_descriptors_add_no_shuffle_to_gathering_the_series(spark, small, plan_o
     assert count(plan_of(query(spark, small)), "Exchange") == 2
 
 
-def test_the_feature_table_is_widened_after_its_only_shuffle(spark, small, plan_of):
+def test_the_feature_table_is_widened_after_its_last_shuffle(spark, small, plan_of):
     plan = plan_of(build_features(Inputs(spark, small), FeatureSettings(descriptors="none")))
-    (shuffled_columns,) = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)
-    assert count(plan, "Window") == 1 and int(shuffled_columns) <= 30
+    of_keys, of_regions = map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))
+    assert count(plan, "Window") == 1 and max(of_keys, of_regions) <= 30
+
+
+def test_features_are_never_broadcast_to_their_keys(spark, small, plan_of):
+    sales = Inputs(spark, small)["sales_train"]
+    assert "Broadcast" not in plan_of(training.with_features(sales.drop("sales"), sales))

@@ -33,6 +33,7 @@ def odd_series() -> dict[str, np.ndarray]:
         "line": 2.5 * np.arange(40) - 20,
         "square": np.arange(25) ** 2,
         "alternating": np.tile([1, -1], 16),
+        "raised": np.tile([5000.25, 5005.25], 6),
         "sawtooth": np.tile([0, 1, 5], 12),
         "spike": np.eye(41)[17] * 1e5,
         "launch": np.concatenate([np.zeros(20), np.ceil(np.abs(noise(size=25)) * 40) / 4]),

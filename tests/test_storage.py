@@ -65,6 +65,16 @@ def test_a_failed_write_leaves_the_last_version(spark, tmp_path, kind):
     assert_same_rows(table.read(), monthly(spark, ("2020-01", "a", 1)))
 
 
+def test_a_folder_is_unused_once_its_last_month_is_replaced(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    table.replace(monthly(spark, ("2020-01", "a", 1), ("2020-02", "a", 1)))
+    (first,) = tmp_path.glob("data-*")
+    table.replace(monthly(spark, ("2020-01", "a", 2)), ["2020-01"])
+    assert table.versions.unused_folders() == []
+    table.replace(monthly(spark, ("2020-02", "a", 2)), ["2020-02"])
+    assert table.versions.unused_folders() == [str(first)]
+
+
 def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     versions.commit({"by": "first"}, replaces=None)
