@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from panelcast.domain import TARGET_BRANDS
 from panelcast.operators.matrix import Matrix, principal_components
 from panelcast.operators.relational import small_frame
 from panelcast.plans import descriptors, descriptors_sql
+from panelcast.plans.features import feature_table_full
 from panelcast.plans.panel_sql import SALES_PER_KEY
 from panelcast.series.catalog import FAMILIES
 from tests import brute_force
@@ -93,3 +95,16 @@ def test_brand_catalog_describes_each_whole_series(spark, small):
     for row in catalog:
         expected = expected_catalog(sales.sales[sales.brand == row["brand"]], exact)
         assert_same_rows([{name: row[name] for name in expected}], [expected], relative=1e-7)
+
+
+@pytest.mark.slow
+def test_components_of_the_full_catalogues(spark, small):
+    regions = descriptors.region_descriptor_catalog(spark, small).toArrow().to_pandas()
+    expected = expected_components(regions, "region", count=10)
+    assert_same_rows(descriptors.region_catalog_pca(spark, small), expected, absolute=1e-6)
+    brands = descriptors.brand_descriptor_catalog(spark, small).toArrow().to_pandas()
+    expected = expected_components(brands, "brand", variance=0.95)
+    assert_same_rows(descriptors.brand_catalog_pca(spark, small), expected, absolute=1e-6)
+    first = {row["brand"]: row["score"] for row in expected if row["component"] == 0}
+    in_table = feature_table_full(spark, small).select("brand", "pca_brand_0").distinct().collect()
+    assert dict(in_table) == pytest.approx({brand: first[brand] for brand in TARGET_BRANDS})

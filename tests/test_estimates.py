@@ -1,5 +1,7 @@
 """The queries whose values are estimated or drawn, against the bounds that they promise."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -14,7 +16,7 @@ from panelcast.plans.training_sql import GROUP_FOLDS
 from panelcast.series.layout import LongSeries
 from panelcast.series.similarity import sample_entropy
 from tests import brute_force
-from tests.support import assert_same_rows, on, records, run_sql
+from tests.support import assert_same_rows, on, records, run_sql, write_inputs
 
 
 @on("medium", "messy")
@@ -71,6 +73,15 @@ def test_jitter_depends_on_the_seed_and_not_on_the_layout(spark):
     assert first.intersect(with_jitter(rows, ["id"], ["v"], 1.0, seed=2)).isEmpty()
 
 
+def test_growth_curves_fit_the_averaged_positive_target_sales(spark, tmp_path):
+    figures = [("2019-11", 0.0), ("2019-12", 9.0), ("2019-12", 11.0), ("2020-01", 15.0)]
+    figures += [("2020-02", math.nan), ("2020-03", 33.75), ("2020-13", 1.0)]
+    sales = [(month, "a", brand, y) for month, y in figures for brand in ("brand_1", "brand_3")]
+    curves = brands.regional_growth_curves(spark, write_inputs(tmp_path, sales_train=sales))
+    fit = {"n_points": 3, "a": 10.0, "b": math.log(1.5), "squared_error": 0.0}
+    assert_same_rows(curves, [{"region": "a", "brand": "brand_1"} | fit])
+
+
 def test_stable_folds_count_every_training_key(spark, messy):
     folds = training.stable_group_folds(spark, messy)
     assert_same_rows(folds.drop("fold"), run_sql(GROUP_FOLDS, messy).drop("fold"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from panelcast.operators.relational import small_frame
-from panelcast.plans.descriptors import regional_series
+from panelcast.plans import descriptors, regional_series
 from panelcast.plans.panel_sql import SALES_PER_KEY
 from panelcast.series import complexity, dependence, similarity, spectral
 from panelcast.series.catalog import FAMILIES, core_descriptors
@@ -87,13 +87,29 @@ def test_long_layout_bounds_the_matrix_profile_from_above(long_series):
         assert (blockwise["mean"] or 0) >= (exact["mean"] or 0) - 1e-9
 
 
-@pytest.mark.parametrize("describe", [family.compute for family in FAMILIES])
-def test_regional_sales_series(spark, small, describe):
-    gathered = f"SELECT region, brand, list(sales ORDER BY month) AS xs FROM ({SALES_PER_KEY})"
-    expected = [
-        {"region": series["region"], "brand": series["brand"]} | row
-        for series in records(run_sql(f"{gathered} GROUP BY region, brand", small))
-        for row in getattr(brute_force, describe.__name__)(np.array(series["xs"]))
+def described_sales(data_dir: str, ids: str, family: str) -> list[dict]:
+    """The brute-force rows of a family over the sales series that ``ids`` tell apart."""
+    values = "list(sales ORDER BY month, region) AS xs"
+    gathered = run_sql(f"SELECT {ids}, {values} FROM ({SALES_PER_KEY}) GROUP BY ALL", data_dir)
+    return [
+        series | row
+        for series in records(gathered)
+        for row in getattr(brute_force, family)(np.array(series.pop("xs")))
     ]
-    found = describe(regional_series(spark.read.parquet(f"{small}/sales_train.parquet")))
-    assert_same_rows(found, expected, relative=1e-7)
+
+
+@pytest.mark.parametrize("family", [family.compute.__name__ for family in FAMILIES])
+def test_regional_sales_series(spark, small, family):
+    found = getattr(regional_series, f"series_{family}")(spark, small)
+    assert_same_rows(found, described_sales(small, "region, brand", family), relative=1e-7)
+
+
+@pytest.mark.parametrize(
+    ("query", "family"),
+    [
+        (descriptors.brand_series_spectrum, "spectrum"),
+        (descriptors.approx_brand_sample_entropy, "sample_entropy"),
+    ],
+)
+def test_brand_sales_series(spark, messy, query, family):
+    assert_same_rows(query(spark, messy), described_sales(messy, "brand", family), relative=1e-7)
