@@ -162,9 +162,10 @@ class InputEncoding:
 def _means_and_gaps(packed: DataFrame) -> tuple[tuple[float, ...], tuple[int, ...]]:
     """Each number's mean, and one position for each distinct set of rows with a gap.
 
-    Columns that come from the same join are missing together, and one flag serves them all.
+    Columns that come from the same join are missing together, and one flag serves them all. A set
+    of rows is recognised by the sum of their hashes, which are too short for it to overflow.
     """
-    cells = extend(packed, row="hash(numeric_values)").selectExpr(
+    cells = extend(packed, row="shiftright(hash(numeric_values), 8)").selectExpr(
         "row", "posexplode(numeric_values) AS (position, value)"
     )
     summary = aggregate(
