@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.sql import quote
 from panelcast.operators.relational import aggregate, extend, project
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import Measured, materialize, materialize_with_totals, measure
 
 # A table is broadcast only if it was measured to be within both limits.
 BROADCAST_ROWS = 100_000
@@ -19,30 +19,30 @@ SALTS = 1_024
 
 
 def evaluate_once(frame: DataFrame) -> DataFrame:
-    """Compute a table that is usually small: in memory if it is, as a written table if not."""
-    small = _if_small(frame, BROADCAST_ROWS)
-    return materialize(frame, "summary") if small is None else small
+    """Compute a summary that several steps read."""
+    return materialize(frame, "summary")
 
 
 def attach(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "left",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Left or inner join of ``rows`` to a ``lookup`` that has few rows for each key.
 
-    The lookup is measured at once. A small one is broadcast, so that ``rows`` are not shuffled
-    at all. A large one is joined by shuffle, with the hot keys of ``rows`` salted unless they are
-    a stream, whose keys are not known yet.
+    The lookup is written and measured at once, unless it has been. A small one is broadcast, so
+    that ``rows`` are not shuffled at all. A large one is joined by shuffle, with the hot keys of
+    ``rows`` salted unless they are a stream, whose keys are not known yet. Neither side is
+    computed twice.
     """
-    small = _if_small(lookup, broadcast_rows)
-    if small is not None:
-        return rows.join(F.broadcast(small), list(keys), how)
+    measured = lookup if isinstance(lookup, Measured) else measure(lookup, "lookup")
+    if _is_small(measured, broadcast_rows):
+        return rows.join(F.broadcast(measured.rows), list(keys), how)
     if rows.isStreaming:
-        return join_large(rows, lookup, keys, how)
-    return _salted_join(rows, materialize(lookup, "lookup"), list(keys), how)
+        return join_large(rows, measured.rows, keys, how)
+    return _salted_join(rows, measured.rows, list(keys), how)
 
 
 def join_large(
@@ -58,24 +58,21 @@ def join_large(
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Measure the right side of a join that has no hot keys, and mark it for the fitting join."""
-    small = _if_small(frame, BROADCAST_ROWS)
-    return frame.hint("merge") if small is None else F.broadcast(small)
+    measured = measure(frame, "lookup")
+    return measured.rows.hint("broadcast" if _is_small(measured, BROADCAST_ROWS) else "merge")
 
 
-def _if_small(frame: DataFrame, max_rows: int) -> DataFrame | None:
-    """``frame`` as an in-memory table, or None if it is over the limits."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return None
-    return frame.sparkSession.createDataFrame(head, frame.schema)
+def _is_small(table: Measured, max_rows: int) -> bool:
+    return table.n_rows <= max_rows and table.n_bytes <= BROADCAST_BYTES
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    sizes = materialize(aggregate(rows, keys, _rows="count(*)"), "key-sizes")
-    total = sizes.agg(F.sum("_rows")).first()[0] or 0
+    rows, totals = materialize_with_totals(rows, "facts", n_rows="count(*)")
     # Fewer than HOT_KEYS keys can be this frequent, which bounds the broadcast.
-    frequent = sizes.where(F.col("_rows") > max(total // HOT_KEYS, SALTS))
-    hot = F.broadcast(project(frequent, keys, _hot="true"))
+    frequent = aggregate(rows, keys, _rows="count(*)").where(
+        F.col("_rows") > max(totals["n_rows"] // HOT_KEYS, SALTS)
+    )
+    hot = F.broadcast(materialize(project(frequent, keys, _hot="true"), "hot-keys"))
     # The salt is the partition that a row comes from. Unlike a hash it also separates identical
     # rows, and unlike a random number it is the same when a lost task runs again.
     # A null key matches nothing, so its rows may go anywhere.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,11 +44,15 @@ def map_concurrently(
 ) -> list[Result]:
     """Call ``job`` on each item from its own thread, so that their Spark jobs overlap.
 
-    Results keep the order of ``items``. The threads inherit the caller's job group and pool.
+    Results keep the order of ``items``. The threads inherit the caller's job group, scheduler
+    pool and context variables.
     """
     pool = ThreadPoolExecutor(threads)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -49,6 +49,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for one that the caller named and made itself in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

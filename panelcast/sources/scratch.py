@@ -1,22 +1,39 @@
 """Intermediate results: cached for a few passes, or written to the shared checkpoint folder.
 
-Written ones outlive any executor. Each application writes below a folder of its own, which can
-be expired once the application has ended.
+Written ones outlive any executor. Those of a :func:`scratch_scope` are freed when it ends. The
+rest lie below one folder per application, which can be expired once the application has ended.
 """
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from panelcast.functions.sql import quote
 from panelcast.session import is_local
+from panelcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETUP_LOCK = threading.Lock()
+_FOLDERS_OF_SCOPE: ContextVar[list[str] | None] = ContextVar("folders_of_scope", default=None)
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A written table, with the number of its rows and the bytes of their values."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
 
 
 def enable_checkpoints(spark: SparkSession) -> str:
@@ -38,14 +55,53 @@ def enable_checkpoints(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path below ``spark.checkpoint.dir`` that nothing has used yet."""
     application = spark.sparkContext.applicationId
-    return f"{enable_checkpoints(spark)}/panelcast-{application}/{label}-{uuid.uuid4().hex}"
+    path = f"{enable_checkpoints(spark)}/panelcast-{application}/{label}-{uuid.uuid4().hex}"
+    if (folders := _FOLDERS_OF_SCOPE.get()) is not None:
+        folders.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a ``with`` block makes. They can't be read after it."""
+    folders: list[str] = []
+    token = _FOLDERS_OF_SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _FOLDERS_OF_SCOPE.reset(token)
+        for folder in folders:
+            files.remove_own(spark, folder)
 
 
 def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``frame`` once and continue from the written table, which cuts its lineage."""
-    path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _write(frame, scratch_folder(frame.sparkSession, label))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Write what ``job`` returns, and free the tables that it wrote along the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _write(job(), path)
+
+
+def materialize_with_totals(
+    frame: DataFrame, label: str, /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, with ``aggregates`` of all rows taken during the write."""
+    totals = Observation()
+    columns = [F.expr(formula).alias(name) for name, formula in aggregates.items()]
+    return materialize(frame.observe(totals, *columns), label), totals.get
+
+
+def measure(frame: DataFrame, label: str = "table") -> Measured:
+    """Like :func:`materialize`, and have the executors measure what they write."""
+    row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in frame.schema)
+    rows, totals = materialize_with_totals(
+        frame, label, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)"
+    )
+    return Measured(rows, **totals)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -62,3 +118,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """About the bytes that Spark needs for ``value``: a slot of eight, and whatever it holds."""
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, ArrayType):
+        item = _bytes_of("item", kind.elementType)
+        content = f"aggregate({value}, 0L, (so_far, item) -> so_far + {item})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_bytes_of(f"{value}.{quote(of.name)}", of.dataType) for of in kind)
+    else:
+        return "8L"
+    return f"(8L + coalesce({content}, 0))"
