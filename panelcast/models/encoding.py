@@ -1,44 +1,49 @@
 """Turning feature columns into the vector that a model reads."""
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
-from panelcast.functions.sql import array, double_array, finite, literal_array, quote
-from panelcast.operators.categories import CategoryIndex
+from panelcast.functions.sql import array, double_array, finite, literal, literal_array, quote
+from panelcast.operators.categories import CategoryIndex, category_pairs
 from panelcast.operators.relational import aggregate, extend, project, small_frame
 from panelcast.session import run_concurrently
+from panelcast.sources.scratch import checkpoint
 
 VECTOR = "input_vector"
 
-# MLlib's trees keep a dense row of all inputs, so the vector must not widen as the data grows.
-# Up to MAX_INDICATORS categories of a column get one indicator each. Among more, a single category
-# is too small to win a split, and all of them are dealt over SHARED_INDICATORS.
-MAX_INDICATORS = 256
-SHARED_INDICATORS = 32
-
 
 @dataclass(frozen=True)
 class Roles:
-    """Which columns a model reads as numbers, and which as categories. A column can be both."""
+    """Which columns a model reads as numbers, and which as categories. A column can be both.
+
+    ``numbered`` are the categorical columns whose categories grow with the data. MLlib's trees keep
+    a dense row of all inputs, so they get such a category's own number, not an indicator for each.
+    """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
+    numbered: tuple[str, ...] = ()
 
     @classmethod
     def from_schema(
-        cls, schema: StructType, ignore: Collection[str] = (), also_categorical: Sequence[str] = ()
+        cls,
+        schema: StructType,
+        ignore: Collection[str] = (),
+        also_categorical: Sequence[str] = (),
+        numbered: Sequence[str] = (),
     ) -> Self:
         """Numbers and booleans are numeric, in order of name, and text is categorical."""
         kinds = {field.name: field.dataType for field in schema if field.name not in ignore}
         numeric = [name for name in kinds if isinstance(kinds[name], NumericType | BooleanType)]
         text = [name for name in kinds if isinstance(kinds[name], StringType)]
-        return cls(tuple(sorted(numeric)), (*text, *also_categorical))
+        return cls(tuple(sorted(numeric)), (*text, *also_categorical), tuple(numbered))
 
     def check(self, frame: DataFrame) -> None:
         """Raise an error that lists the inputs which ``frame`` lacks or has in an unusable type."""
@@ -55,12 +60,17 @@ class Roles:
 
 
 def design_rows(
-    frame: DataFrame, keep: Sequence[str], roles: Roles, categories: CategoryIndex
+    frame: DataFrame,
+    keep: Sequence[str],
+    roles: Roles,
+    categories: CategoryIndex,
+    indexed: Sequence[str] = (),
 ) -> DataFrame:
     """The full design matrix in sparse form, for any learner that accepts missing values.
 
     A row's vector has ``width`` positions: its ``numeric_values``, then one indicator for every
-    category, of which those at ``hot_positions`` are 1.
+    category, of which those at ``hot_positions`` are 1. For each of the ``indexed`` columns,
+    ``<column>_index`` tells which of that column's own indicators it is.
     """
     first = len(roles.numeric)
     positions = array(f"{first} + {quote(slot)}" for slot in categories.slot_columns)
@@ -69,6 +79,7 @@ def design_rows(
         [*keep, "numeric_values"],
         hot_positions=f"array_compact({positions})",
         width=str(first + categories.width),
+        **{f"{of}_index": f"{quote(f'{of}_slot')} - {categories.offsets[of]}" for of in indexed},
     )
 
 
@@ -89,8 +100,8 @@ class InputEncoding:
     """What was learned from training rows to give any row a vector without gaps.
 
     The vector holds the numbers, with the training ``means`` in their gaps; an indicator of a gap
-    for each of the numbers at ``flagged``; and the category indicators, all 0 for an unseen value.
-    Rows are taken as :meth:`Roles.pack` returns them.
+    for each of the numbers at ``flagged``; and each category, as indicators or as its number from
+    1. An unseen category is all 0. Rows are taken as :meth:`Roles.pack` returns them.
     """
 
     roles: Roles
@@ -101,14 +112,7 @@ class InputEncoding:
     @classmethod
     def fit(cls, packed: DataFrame, roles: Roles) -> Self:
         """Learn the means, the gaps worth flagging and the categories of ``packed`` rows."""
-        (means, flagged), categories = run_concurrently(
-            packed.sparkSession,
-            lambda: _means_and_gaps(packed),
-            lambda: CategoryIndex.fit(packed, roles.categorical),
-        )
-        if len(means) < len(roles.numeric):
-            raise ValueError("There are no rows to learn from")
-        return cls(roles, means, flagged, categories)
+        return EncodingSummary.of(packed, roles).encoding()
 
     @property
     def sources(self) -> list[str]:
@@ -127,7 +131,9 @@ class InputEncoding:
         ]
         offsets = self.categories.offsets
         for (name, width), slot in zip(self._widths.items(), self.categories.slot_columns):
-            parts.append(_indicators(f"({quote(slot)} - {offsets[name]}) % {width}", width))
+            rank = f"({quote(slot)} - {offsets[name]})"
+            number = f"array(coalesce({rank} + 1D, 0D))"
+            parts.append(number if name in self.roles.numbered else _indicators(rank, width))
         vector = array_to_vector(F.expr(f"concat({', '.join(parts)})"))
         encoded = self.categories.with_slots(packed).withColumn(VECTOR, vector)
         return project(encoded, [*packed.columns, VECTOR])
@@ -154,29 +160,60 @@ class InputEncoding:
     @property
     def _widths(self) -> dict[str, int]:
         return {
-            name: size if size <= MAX_INDICATORS else SHARED_INDICATORS
+            name: 1 if name in self.roles.numbered else size
             for name, size in self.categories.sizes.items()
         }
 
 
-def _means_and_gaps(packed: DataFrame) -> tuple[tuple[float, ...], tuple[int, ...]]:
-    """Each number's mean, and one position for each distinct set of rows with a gap.
+@dataclass(frozen=True)
+class EncodingSummary:
+    """What encodings are learned from, per fold, so that leaving a fold out reads no row again.
 
-    Columns that come from the same join are missing together, and one flag serves them all. A set
-    of rows is recognised by the sum of their hashes, which are too short for it to overflow.
+    ``numbers`` has the count and the total of each fold's values at each position, and a digest of
+    the rows that have a gap there. ``categories`` has the categories of each fold.
     """
-    cells = extend(packed, row="shiftright(hash(numeric_values), 8)").selectExpr(
-        "row", "posexplode(numeric_values) AS (position, value)"
-    )
-    summary = aggregate(
-        extend(cells, value=finite("value")),
-        ["position"],
-        mean="coalesce(avg(value), 0D)",
-        gaps="sum(row) FILTER (WHERE value IS NULL)",
-    )
-    columns = sorted(summary.collect())
-    first_with = {gaps: position for position, _, gaps in reversed(columns) if gaps is not None}
-    return tuple(mean for _, mean, _ in columns), tuple(sorted(first_with.values()))
+
+    roles: Roles
+    numbers: list[Row]
+    categories: DataFrame
+
+    @classmethod
+    def of(cls, packed: DataFrame, roles: Roles, fold: str = "0") -> Self:
+        """Summarise ``packed`` rows for each value of the formula ``fold``."""
+        # A set of rows is recognised by the sum of their hashes, which are too short to overflow.
+        rows = extend(packed, _fold=fold, _row="shiftright(hash(numeric_values), 8)")
+        cells = rows.selectExpr("_fold", "_row", "posexplode(numeric_values) AS (position, value)")
+        numbers = aggregate(
+            extend(cells, value=finite("value")),
+            ["_fold", "position"],
+            n_values="count(value)",
+            total="coalesce(sum(value), 0D)",
+            gaps="sum(_row) FILTER (WHERE value IS NULL)",
+        )
+        found = run_concurrently(
+            packed.sparkSession,
+            lambda: sorted(numbers.collect()),
+            lambda: checkpoint(category_pairs(rows, roles.categorical, ["_fold"])),
+        )
+        return cls(roles, *found)
+
+    def encoding(self, without_fold: int | None = None) -> InputEncoding:
+        """The encoding of all rows, or of those of the other folds."""
+        counts, totals, gaps = Counter(), Counter(), Counter()
+        for fold, position, n_values, total, digest in self.numbers:
+            if fold != without_fold:
+                counts[position] += n_values
+                totals[position] += total
+                if digest is not None:
+                    gaps[position] += digest
+        if len(counts) < len(self.roles.numeric):
+            raise ValueError("There are no rows to learn from")
+        means = tuple(totals[position] / max(1, counts[position]) for position in sorted(counts))
+        # Columns that come from the same join are missing together, and one flag serves them all.
+        first_with = {gaps[position]: position for position in sorted(gaps, reverse=True)}
+        pairs = self.categories.where(f"NOT _fold <=> {literal(without_fold)}").drop("_fold")
+        categories = CategoryIndex.from_pairs(pairs.distinct(), self.roles.categorical)
+        return InputEncoding(self.roles, means, tuple(sorted(first_with.values())), categories)
 
 
 def _indicators(hot: str, width: int) -> str:

@@ -37,8 +37,13 @@ class CategoryIndex:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str], max_listed: int = MAX_LISTED) -> Self:
         """Learn the categories of ``columns``. Null is the category 'missing'."""
-        cells = [{"source": literal(column), "category": _category(column)} for column in columns]
-        pairs = checkpoint(unfold(frame, [], cells).distinct())
+        return cls.from_pairs(checkpoint(category_pairs(frame, columns)), columns, max_listed)
+
+    @classmethod
+    def from_pairs(
+        cls, pairs: DataFrame, columns: Sequence[str], max_listed: int = MAX_LISTED
+    ) -> Self:
+        """Number the result of :func:`category_pairs`, which is read several times."""
         counts = aggregate(pairs, ["source"], n_categories="count(*)").collect()
         sizes = dict.fromkeys(columns, 0) | dict(counts)
         listed = {column: [] for column, size in sizes.items() if size <= max_listed}
@@ -107,5 +112,11 @@ class CategoryIndex:
         return cls(record["sizes"], record["listed"], table)
 
 
+def category_pairs(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Each distinct ``source`` column and ``category``, per value of the ``keep`` columns."""
+    cells = [{"source": literal(column), "category": _category(column)} for column in columns]
+    return unfold(frame, keep, cells).distinct()
+
+
 def _category(column: str) -> str:
     return f"coalesce(string({quote(column)}), {literal(MISSING)})"

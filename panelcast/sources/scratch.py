@@ -107,7 +107,10 @@ def measure(frame: DataFrame, label: str = "table") -> Measured:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but every row keeps its partition and its place in it."""
     enable_checkpoints(frame.sparkSession)
-    return frame.checkpoint()
+    written = frame.checkpoint()
+    if (folders := _FOLDERS_OF_SCOPE.get()) is not None:
+        folders.append(written._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return written
 
 
 @contextmanager

@@ -8,20 +8,13 @@ import numpy as np
 import pytest
 
 from panelcast.models.boosting import BoostedModel, BoostingSettings
-from panelcast.models.encoding import (
-    MAX_INDICATORS,
-    SHARED_INDICATORS,
-    VECTOR,
-    InputEncoding,
-    Roles,
-    design_layout,
-)
+from panelcast.models.encoding import VECTOR, EncodingSummary, InputEncoding, Roles, design_layout
 from panelcast.models.selection import GRID, cross_predict, search
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.relational import extend, small_frame
 from tests.support import assert_same_rows
 
-ROLES = Roles(("absent", "noise", "signal"), ("kind", "region"))
+ROLES = Roles(("absent", "noise", "signal"), ("kind", "region"), numbered=("region",))
 QUICK = BoostingSettings(column_percent=100, n_trees=6, min_rows_per_leaf=5)
 
 
@@ -64,9 +57,23 @@ def test_vectors_hold_means_gap_flags_and_indicators(spark):
     assert [feature for _, feature in layout] == ["a", "b", "kind=x", "kind=y", "a=5", "a=7"]
 
 
-def test_the_vector_does_not_widen_with_the_number_of_regions(model):
-    assert model.encoding.categories.sizes["region"] > MAX_INDICATORS
-    assert model.encoding.sources.count("region") == SHARED_INDICATORS
+@pytest.mark.parametrize("n_regions", [200, 2_000])
+def test_every_region_has_a_code_of_its_own_and_unseen_ones_share_another(spark, n_regions):
+    roles = Roles(("x",), ("region",), numbered=("region",))
+    regions = spark.range(n_regions + 5).selectExpr("id", "1 AS x", "'r' || id AS region")
+    rows = roles.pack(regions, ["id"])
+    encoding = InputEncoding.fit(rows.where(f"id < {n_regions}"), roles)
+    codes = [tuple(row[VECTOR]) for row in encoding.transform(rows).orderBy("id").collect()]
+    assert encoding.sources == ["x", "region"]
+    assert (len(set(codes[:n_regions])), len(set(codes))) == (n_regions, n_regions + 1)
+
+
+def test_an_encoding_without_a_fold_equals_that_of_the_other_rows(planted):
+    packed = ROLES.pack(planted, ["fold"])
+    found = EncodingSummary.of(packed, ROLES, "fold").encoding(without_fold=0)
+    expected = InputEncoding.fit(packed.where("fold != 0"), ROLES)
+    assert found.means == pytest.approx(expected.means) and found.flagged == expected.flagged
+    assert found.categories == expected.categories and found.categories.sizes["region"] == 200
 
 
 def test_the_model_finds_the_planted_signal(planted, model):
@@ -104,7 +111,7 @@ def test_a_fold_is_predicted_without_its_own_labels(planted):
 
 def test_the_search_scores_every_fold_and_refits_the_best(planted):
     candidates = [replace(QUICK, max_leaves=2), replace(QUICK, loss="percentage")]
-    result = search(planted, ROLES, candidates)
+    result = search(planted, ROLES, candidates, parallel_fits=2)
     scores = result.scores.toPandas()
     assert list(scores.fold) == [0, 1, 2] * 2 and set(scores.n_rows) == {300}
     assert np.allclose(scores.mean_r2, scores.groupby("loss").r2.transform("mean"))
