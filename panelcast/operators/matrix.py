@@ -6,7 +6,7 @@ columns get their names back only at the very end.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.arrays import array_function, to_list_array, to_numpy
 from panelcast.functions.sql import double_array, literal, literal_array, quote
 from panelcast.operators.columns import array_statistics
-from panelcast.operators.relational import aggregate, project
+from panelcast.operators.relational import aggregate, project, union_all
 from panelcast.sources.scratch import materialize
 
 # Components with less than this share of the variance are numerical noise.
@@ -41,6 +41,18 @@ class Matrix:
         names = tuple(name for name in frame.columns if name not in keys)
         return cls(project(frame, keys, cells=double_array(names)), tuple(keys), names)
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The columns of all ``parts``, which each have a row for the same keys."""
+        keys = parts[0].keys
+        numbered = union_all(
+            project(part.frame, [*keys, "cells"], part=str(number))
+            for number, part in enumerate(parts)
+        )
+        cells = "flatten(sort_array(collect_list(struct(part, cells))).cells)"
+        names = tuple(name for part in parts for name in part.names)
+        return cls(aggregate(numbered, keys, cells=cells), keys, names)
+
     def to_columns(self) -> DataFrame:
         """One column per name."""
         columns = {name: f"cells[{slot}]" for slot, name in enumerate(self.names)}
@@ -63,27 +75,85 @@ class Matrix:
         names = tuple(f"{each}__{name}" for each in kinds for name in self.names)
         return type(self)(aggregate(self.frame, keys, cells=f"concat({parts})"), keys, names)
 
-    def standardized(self) -> Self:
+    def means_per(self, keys: Sequence[str], prefix: str) -> Self:
+        """Each column's mean over the rows that share ``keys``, as ``<prefix><name>``."""
+        means = aggregate(self.to_rows(), [*keys, "position"], mean="avg(value)")
+        in_order = "sort_array(collect_list(struct(position, mean))).mean"
+        frame = aggregate(means, keys, cells=in_order)
+        return type(self)(frame, tuple(keys), tuple(prefix + name for name in self.names))
+
+    def written(self) -> Self:
+        """The same matrix in a form that is cheap to read several times."""
+        return replace(self, frame=materialize(self.frame, "matrix"))
+
+    def standardized(self) -> "Matrix":
         """Drop the columns that have a gap or are constant, and turn the rest into z-scores."""
-        frame = materialize(self.frame, "matrix")
-        statistics = array_statistics(frame, "cells", len(self.names))
-        kept = [slot for slot, of in enumerate(statistics) if of.verdict == "complete"]
-        means = literal_array(statistics[slot].mean for slot in kept)
-        deviations = literal_array(statistics[slot].deviation for slot in kept)
-        scores = (
-            f"transform(CAST({literal_array(kept)} AS array<int>),"
-            f" (slot, k) -> (cells[slot] - {means}[k]) / {deviations}[k])"
+        written = self.written()
+        return Scaling.fit(written).apply(written)
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """The columns of a matrix that are complete and not constant, with their mean and spread."""
+
+    names: Sequence[str]
+    means: Sequence[float]
+    deviations: Sequence[float]
+
+    @classmethod
+    def fit(cls, matrix: Matrix) -> Self:
+        """Measure ``matrix`` in one pass."""
+        statistics = array_statistics(matrix.frame, "cells", len(matrix.names))
+        kept = {name: of for name, of in zip(matrix.names, statistics) if of.verdict == "complete"}
+        return cls(
+            list(kept), [of.mean for of in kept.values()], [of.deviation for of in kept.values()]
         )
-        names = tuple(self.names[slot] for slot in kept)
-        return replace(self, frame=project(frame, self.keys, cells=scores), names=names)
+
+    def apply(self, matrix: Matrix) -> Matrix:
+        """The z-scores of any rows that have these columns. A gap counts as the mean."""
+        slot_of = {name: slot for slot, name in enumerate(matrix.names)}
+        slots = f"CAST({literal_array(slot_of[name] for name in self.names)} AS array<int>)"
+        means, deviations = literal_array(self.means), literal_array(self.deviations)
+        score = f"coalesce((cells[slot] - {means}[k]) / {deviations}[k], 0D)"
+        scores = f"transform({slots}, (slot, k) -> {score})"
+        frame = project(matrix.frame, matrix.keys, cells=scores)
+        return Matrix(frame, matrix.keys, tuple(self.names))
+
+
+@dataclass(frozen=True)
+class Projection:
+    """Turns rows into component scores: a ``scaling``, then each named component's loadings."""
+
+    scaling: Scaling
+    loadings: dict[str, list[float]]
+
+    @classmethod
+    def from_record(cls, record: dict[str, Any]) -> Self:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(Scaling(**record["scaling"]), record["loadings"])
+
+    def apply(self, matrix: Matrix) -> Matrix:
+        """The scores of any rows that have the fitted columns."""
+        standard = self.scaling.apply(matrix)
+        if not self.loadings:
+            return standard
+        loadings = np.array(list(self.loadings.values())).T
+
+        @array_function
+        def component_scores(rows: np.ndarray) -> np.ndarray:
+            return rows @ loadings
+
+        scores = standard.frame.withColumn("cells", component_scores("cells"))
+        return Matrix(scores, matrix.keys, tuple(self.loadings))
 
 
 @dataclass(frozen=True)
 class Components:
-    """Every row's principal-component ``scores``, and each component's share of the variance."""
+    """Every row's ``scores``, each component's share of the variance, and how to score more."""
 
     scores: Matrix
     shares: tuple[float, ...]
+    projection: Projection
 
     def to_rows(self) -> DataFrame:
         """One row per key and ``component``, with its ``score`` and ``variance_share``."""
@@ -105,23 +175,20 @@ def principal_components(
     ``variance``. The rows stay distributed. Only the columns' correlation matrix is collected and
     decomposed, which NumPy does in seconds at widths where MLlib's solver needs minutes.
     """
-    standard = matrix.standardized()
+    written = matrix.written()
+    scaling = Scaling.fit(written)
+    standard = scaling.apply(written)
     if not standard.names:
-        return Components(standard, ())
+        return Components(standard, (), Projection(scaling, {}))
     variances, directions = np.linalg.eigh(_gram_matrix(standard.frame))
     shares = variances[::-1] / variances.sum()
     shares = shares[shares >= _NEGLIGIBLE_SHARE][:count]
     if variance is not None:
         shares = shares[: np.searchsorted(np.cumsum(shares), variance, side="right") + 1]
     loadings = _with_fixed_signs(directions[:, ::-1][:, : len(shares)], standard.names)
-
-    @array_function
-    def component_scores(rows: np.ndarray) -> np.ndarray:
-        return rows @ loadings
-
-    scores = standard.frame.withColumn("cells", component_scores("cells"))
-    names = tuple(f"{prefix}{number}" for number in range(len(shares)))
-    return Components(Matrix(scores, matrix.keys, names), tuple(shares.tolist()))
+    named = {f"{prefix}{number}": each for number, each in enumerate(loadings.T.tolist())}
+    projection = Projection(scaling, named)
+    return Components(projection.apply(written), tuple(shares.tolist()), projection)
 
 
 def _gram_matrix(frame: DataFrame) -> np.ndarray:

@@ -1,4 +1,7 @@
-"""Describing regions and brands by their sales series, and condensing that with PCA."""
+"""Describing regions and brands by their sales series, and condensing that with PCA.
+
+``figures`` are sales with one row per key, as ``panel.sales_per_key`` returns them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +11,14 @@ from panelcast.operators.matrix import Components, Matrix, principal_components
 from panelcast.operators.relational import aggregate, project
 from panelcast.plans import panel
 from panelcast.series import dependence, similarity, spectral
-from panelcast.series.catalog import core_descriptors, descriptor_catalog
+from panelcast.series.catalog import (
+    SCALABLE_FAMILIES,
+    SHORT_SERIES_FAMILIES,
+    core_descriptors,
+    descriptor_catalog,
+)
 from panelcast.series.layout import LongSeries, ShortSeries
+from panelcast.session import run_concurrently
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.stored import StoredTable
@@ -19,19 +28,19 @@ REGION_COMPONENTS = 10
 BRAND_VARIANCE = 0.95
 
 
-def regional_series(sales: DataFrame) -> ShortSeries:
+def regional_series(figures: DataFrame) -> ShortSeries:
     """One series per region and brand: each month's mean sales in order, gaps closed up."""
-    return ShortSeries.from_rows(panel.sales_per_key(sales), SERIES_KEY, "month", "sales")
+    return ShortSeries.from_rows(figures, SERIES_KEY, "month", "sales")
 
 
-def brand_series(sales: DataFrame) -> LongSeries:
+def brand_series(figures: DataFrame) -> LongSeries:
     """One series per brand, through all months and, within a month, all regions by name."""
-    return LongSeries.from_rows(panel.sales_per_key(sales), ["brand"], REGION_MONTH, "sales")
+    return LongSeries.from_rows(figures, ["brand"], REGION_MONTH, "sales")
 
 
-def region_descriptors(sales: DataFrame) -> DataFrame:
+def region_descriptors(figures: DataFrame) -> DataFrame:
     """Per region, the core descriptors of each context series, as ``<series>__<descriptor>``."""
-    described = core_descriptors(regional_series(sales.where(panel.IS_CONTEXT)))
+    described = core_descriptors(regional_series(figures.where(panel.IS_CONTEXT)))
     columns = {
         f"{series}__{name}": f"max({name}) FILTER (WHERE brand = {literal(series)})"
         for series in CONTEXT_SERIES
@@ -40,37 +49,51 @@ def region_descriptors(sales: DataFrame) -> DataFrame:
     return aggregate(described, ["region"], **columns)
 
 
-def region_catalog(sales: DataFrame) -> Matrix:
-    """Per region, the full descriptor catalogue of each context series."""
-    catalog = descriptor_catalog(regional_series(sales.where(panel.IS_CONTEXT)))
+def region_matrix(figures: DataFrame, full_catalog: bool = False) -> Matrix:
+    """Per region, the core descriptors or the full catalogue of each context series."""
+    if not full_catalog:
+        return Matrix.from_columns(region_descriptors(figures), ["region"])
+    catalog = descriptor_catalog(regional_series(figures.where(panel.IS_CONTEXT)))
     return catalog.side_by_side("brand", CONTEXT_SERIES)
 
 
-def region_components(sales: DataFrame, full_catalog: bool = False) -> Components:
+def brand_matrix(figures: DataFrame, full_catalog: bool = False) -> Matrix:
+    """Per brand, the core descriptors or the full catalogue of its one long series.
+
+    No cluster can parse such a series in sequence or compare all its windows. So for Lempel-Ziv
+    complexity and the matrix profile, the catalogue has ``regional_mean__*``: the mean of their
+    exact values over the brand's regional series.
+    """
+    if not full_catalog:
+        return Matrix.from_columns(core_descriptors(brand_series(figures)), ["brand"])
+    whole, regional = run_concurrently(
+        figures.sparkSession,
+        lambda: descriptor_catalog(brand_series(figures), SCALABLE_FAMILIES),
+        lambda: descriptor_catalog(regional_series(figures), SHORT_SERIES_FAMILIES),
+    )
+    return Matrix.joined([whole, regional.means_per(["brand"], "regional_mean__")])
+
+
+def region_components(figures: DataFrame, full_catalog: bool = False) -> Components:
     """The leading principal components of the regions' descriptors, ``pca_region_<number>``."""
-    if full_catalog:
-        matrix = region_catalog(sales)
-    else:
-        matrix = Matrix.from_columns(region_descriptors(sales), ["region"])
+    matrix = region_matrix(figures, full_catalog)
     return principal_components(matrix, "pca_region_", count=REGION_COMPONENTS)
 
 
-def brand_components(sales: DataFrame, full_catalog: bool = False) -> Components:
+def brand_components(figures: DataFrame, full_catalog: bool = False) -> Components:
     """The leading principal components of the brands' descriptors, ``pca_brand_<number>``."""
-    if full_catalog:
-        matrix = descriptor_catalog(brand_series(sales))
-    else:
-        matrix = Matrix.from_columns(core_descriptors(brand_series(sales)), ["brand"])
+    matrix = brand_matrix(figures, full_catalog)
     return principal_components(matrix, "pca_brand_", variance=BRAND_VARIANCE)
 
 
-def _read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir)["sales_train"]
+def read_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of an input folder, with one figure per key."""
+    return panel.sales_per_key(Inputs(spark, data_dir)["sales_train"])
 
 
 def region_descriptor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per region with twelve descriptors of each of its three context series."""
-    return region_descriptors(_read_sales(spark, data_dir))
+    return region_descriptors(read_figures(spark, data_dir))
 
 
 def region_descriptor_catalog(
@@ -78,55 +101,56 @@ def region_descriptor_catalog(
 ) -> DataFrame:
     """Store one row per region with every descriptor of its three context series."""
     table = StoredTable(spark, output_dir or scratch_folder(spark, "region-catalog"))
-    return table.replace(region_catalog(_read_sales(spark, data_dir)).to_columns())
+    catalog = region_matrix(read_figures(spark, data_dir), full_catalog=True)
+    return table.replace(catalog.to_columns())
 
 
 def standardized_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions' z-scores in each core descriptor that is complete and not constant."""
-    matrix = Matrix.from_columns(region_descriptor_matrix(spark, data_dir), ["region"])
+    matrix = region_matrix(read_figures(spark, data_dir))
     return project(matrix.standardized().to_rows(), ["region"], feature="name", z_score="value")
 
 
 def region_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's scores on the ten leading components of the core descriptors."""
-    return region_components(_read_sales(spark, data_dir)).to_rows()
+    return region_components(read_figures(spark, data_dir)).to_rows()
 
 
 def region_catalog_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's scores on the ten leading components of the full catalogue."""
-    return region_components(_read_sales(spark, data_dir), full_catalog=True).to_rows()
+    return region_components(read_figures(spark, data_dir), full_catalog=True).to_rows()
 
 
 def brand_series_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve descriptors of each brand's one long series."""
-    return core_descriptors(brand_series(_read_sales(spark, data_dir)))
+    return core_descriptors(brand_series(read_figures(spark, data_dir)))
 
 
 def brand_series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty lags of autocorrelation of each brand's one long series."""
-    return dependence.autocorrelation_by_lag(brand_series(_read_sales(spark, data_dir)))
+    return dependence.autocorrelation_by_lag(brand_series(read_figures(spark, data_dir)))
 
 
 def brand_series_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading Fourier magnitudes and Welch power of each brand's one long series."""
-    return spectral.spectrum(brand_series(_read_sales(spark, data_dir)))
+    return spectral.spectrum(brand_series(read_figures(spark, data_dir)))
 
 
 def approx_brand_sample_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated sample entropy of each brand's one long series."""
-    return similarity.sample_entropy(brand_series(_read_sales(spark, data_dir)))
+    return similarity.sample_entropy(brand_series(read_figures(spark, data_dir)))
 
 
 def brand_descriptor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per brand with every descriptor of its one long series."""
-    return descriptor_catalog(brand_series(_read_sales(spark, data_dir))).to_columns()
+    return brand_matrix(read_figures(spark, data_dir), full_catalog=True).to_columns()
 
 
 def brand_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's scores on the components that explain 95% of the core descriptors."""
-    return brand_components(_read_sales(spark, data_dir)).to_rows()
+    return brand_components(read_figures(spark, data_dir)).to_rows()
 
 
 def brand_catalog_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's scores on the components that explain 95% of the full catalogue."""
-    return brand_components(_read_sales(spark, data_dir), full_catalog=True).to_rows()
+    return brand_components(read_figures(spark, data_dir), full_catalog=True).to_rows()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.plans.descriptors import regional_series
+from panelcast.plans.descriptors import read_figures, regional_series
 from panelcast.series import (
     complexity,
     dependence,
@@ -12,12 +12,11 @@ from panelcast.series import (
     spectral,
     trends,
 )
-from panelcast.series.layout import Series
-from panelcast.sources.inputs import Inputs
+from panelcast.series.layout import ShortSeries
 
 
-def _read_series(spark: SparkSession, data_dir: str) -> Series:
-    return regional_series(Inputs(spark, data_dir)["sales_train"])
+def _read_series(spark: SparkSession, data_dir: str) -> ShortSeries:
+    return regional_series(read_figures(spark, data_dir))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:

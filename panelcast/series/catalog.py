@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import array, double_array, literal, literal_array
 from panelcast.operators.matrix import Matrix
-from panelcast.operators.relational import aggregate, project, union_all
+from panelcast.operators.relational import aggregate, project
 from panelcast.series import (
     complexity,
     dependence,
@@ -50,7 +50,7 @@ class Family:
     """A descriptor function and how its result is laid out in the catalogue.
 
     It returns at most one row per series and ``grid`` point, a value for each column in ``axes``.
-    ``long_name`` labels a family that is not exact for long series.
+    ``long_name`` labels a family that is estimated for long series.
     """
 
     compute: Callable[[Series], DataFrame]
@@ -64,7 +64,8 @@ def _grid(*values: Iterable) -> tuple[tuple, ...]:
     return tuple(product(*values))
 
 
-FAMILIES = (
+# The families that can describe a series of any length.
+SCALABLE_FAMILIES = (
     Family(distribution.summary),
     Family(distribution.moments),
     Family(distribution.deciles),
@@ -106,18 +107,19 @@ FAMILIES = (
         _grid(spectral.WAVELET_WIDTHS, range(spectral.WAVELET_POSITIONS)),
     ),
     Family(complexity.histogram_stats),
+    Family(similarity.template_entropy, long_name="estimated_template_entropy"),
+)
+# One of these is a sequential parse, and the other compares all pairs of a series' windows.
+SHORT_SERIES_FAMILIES = (
     Family(
         complexity.lz_complexity,
         ("n_levels",),
         _grid(complexity.SYMBOL_LEVELS),
         leave_out=("n_phrases",),
-        long_name="blockwise_lz_complexity",
-    ),
-    Family(similarity.template_entropy, long_name="estimated_template_entropy"),
-    Family(
-        similarity.matrix_profile, leave_out=("n_windows",), long_name="blockwise_matrix_profile"
     ),
+    Family(similarity.matrix_profile, leave_out=("n_windows",)),
 )
+FAMILIES = (*SCALABLE_FAMILIES, *SHORT_SERIES_FAMILIES)
 
 
 def descriptor_catalog(series: Series, families: Sequence[Family] = FAMILIES) -> Matrix:
@@ -131,13 +133,7 @@ def descriptor_catalog(series: Series, families: Sequence[Family] = FAMILIES) ->
         parts = map_concurrently(
             blocks.sparkSession, lambda family: _laid_out(family, shared), families
         )
-    numbered = union_all(
-        project(part.frame, [*series.ids, "cells"], part=str(number))
-        for number, part in enumerate(parts)
-    )
-    cells = "flatten(sort_array(collect_list(struct(part, cells))).cells)"
-    names = tuple(name for part in parts for name in part.names)
-    return Matrix(aggregate(numbered, series.ids, cells=cells), series.ids, names)
+    return Matrix.joined(parts)
 
 
 def _laid_out(family: Family, series: Series) -> Matrix:

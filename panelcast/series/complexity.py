@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from panelcast.functions.arrays import array_function
 from panelcast.functions.sql import literal, literal_array
 from panelcast.functions.statistics import entropy, equal_width_bin
-from panelcast.operators.relational import aggregate, extend, unfold
-from panelcast.series.layout import Series, ahead
+from panelcast.operators.relational import aggregate, extend, project, unfold
+from panelcast.series.layout import Series, ShortSeries, ahead
 
 # Bins of the value histogram, lengths of order patterns, and Lempel-Ziv alphabet sizes.
 VALUE_BINS = 10
@@ -55,20 +55,14 @@ def histogram_stats(series: Series) -> DataFrame:
     )
 
 
-def lz_complexity(series: Series) -> DataFrame:
-    """Per ``n_levels``: how many Lempel-Ziv phrases the series has at that resolution.
-
-    The parse is sequential by nature, so it starts afresh in every block of a long series.
-    """
-    repeated = series.extend(n_levels=f"explode({literal_array(SYMBOL_LEVELS)})").blocks
-    parsed = repeated.withColumn(
-        "phrases", _phrase_count("slice(xs, 1, size)", "lo", "hi", "n_levels")
-    )
-    return aggregate(
-        parsed,
+def lz_complexity(series: ShortSeries) -> DataFrame:
+    """Per ``n_levels``: how many Lempel-Ziv phrases the series has at that resolution."""
+    repeated = extend(series.whole(), n_levels=f"explode({literal_array(SYMBOL_LEVELS)})")
+    return project(
+        repeated.withColumn("phrases", _phrase_count("xs", "lo", "hi", "n_levels")),
         [*series.ids, "n_levels"],
-        n_phrases="bigint(sum(phrases[0]))",
-        complexity="sum(phrases[0]) / max(n)",
+        n_phrases="bigint(phrases[0])",
+        complexity="phrases[0] / n",
     )
 
 

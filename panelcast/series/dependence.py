@@ -195,6 +195,19 @@ def _fit_cubic(levels: np.ndarray, steps: np.ndarray) -> np.ndarray:
     fits[:, 0], fits[:, 1] = a, b - 3 * a * centre
     fits[:, 2] = c - centre * (2 * b - 3 * a * centre)
     fits[:, 3] = d - centre * (c - centre * (b - a * centre))
-    for row, roots in enumerate(map(np.roots, cubics)):
-        fits[row, 4] = centre[row] + radius[row] * max(roots[roots.imag == 0].real, default=np.nan)
+    fits[:, 4] = centre + radius * _largest_real_roots(cubics)
     return fits
+
+
+def _largest_real_roots(cubics: np.ndarray) -> np.ndarray:
+    """From the eigenvalues of the companion matrices, for all polynomials of a degree at once."""
+    largest = np.full(len(cubics), np.nan)
+    degrees = ((cubics != 0) * np.arange(3, -1, -1)).max(axis=1)
+    for degree in (1, 2, 3):
+        own = cubics[degrees == degree, 3 - degree :]
+        companions = np.tile(np.eye(degree, k=-1), (len(own), 1, 1))
+        companions[:, 0] = -own[:, 1:] / own[:, :1]
+        roots = np.linalg.eigvals(companions)
+        real = np.where(roots.imag == 0, roots.real, np.nan)
+        largest[degrees == degree] = np.fmax.reduce(real, axis=1)
+    return largest

@@ -115,6 +115,10 @@ class ShortSeries(Series):
         )
         return cls(blocks, tuple(ids))
 
+    def whole(self) -> DataFrame:
+        """One row per series with all its points, for descriptors that can't work in blocks."""
+        return self.blocks
+
     def settled(self) -> Self:
         # A checkpoint has partitions that suit the amount of data, but forgets that they are by
         # series. Restating that once spares every later aggregate its shuffle.

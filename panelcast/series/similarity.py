@@ -2,7 +2,7 @@
 
 Comparing all windows is quadratic. For short series it is done exactly, inside the task that
 holds the series and in slabs of bounded size, so pairs never become rows. A long series has too
-many pairs for any cluster; each function says what it measures there.
+many pairs for any cluster; its entropies are estimated, here and in ``entropy_grid``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from panelcast.functions.arrays import array_function
 from panelcast.functions.sql import array, literal
 from panelcast.operators.relational import aggregate, extend, project
+from panelcast.series.entropy_grid import matches_on_grid
 from panelcast.series.layout import Series, ShortSeries, ahead
 
 # Match radii, as percentages of the standard deviation.
@@ -33,12 +34,11 @@ _PAIRS_PER_SLAB = 2**16
 def template_entropy(series: Series) -> DataFrame:
     """Sample entropy and approximate entropy: do windows that match still match one step on?
 
-    For long series these are estimates, as described for :func:`sample_entropy`. Approximate
-    entropy then comes out somewhat low, as a rare window's share of matches is overrated.
+    For long series these are estimates, for which every window is counted against all others.
     """
-    matches = _template_matches(series, (SAMPLE_ENTROPY_PERCENT, *APPROXIMATE_ENTROPY_PERCENTS))
+    count = _template_matches if isinstance(series, ShortSeries) else matches_on_grid
     return aggregate(
-        matches,
+        _with_entropies(count(series, (SAMPLE_ENTROPY_PERCENT, *APPROXIMATE_ENTROPY_PERCENTS))),
         series.ids,
         sample_entropy=f"max(if(percent = {SAMPLE_ENTROPY_PERCENT}, sample_entropy, NULL))",
         **{
@@ -57,7 +57,7 @@ def sample_entropy(series: Series) -> DataFrame:
     there is one group and the result is exact.
     """
     return project(
-        _template_matches(series, (SAMPLE_ENTROPY_PERCENT,)),
+        _with_entropies(_template_matches(series, (SAMPLE_ENTROPY_PERCENT,))),
         series.ids,
         n_points="n",
         radius=_radius(SAMPLE_ENTROPY_PERCENT),
@@ -65,16 +65,10 @@ def sample_entropy(series: Series) -> DataFrame:
     )
 
 
-def matrix_profile(series: Series) -> DataFrame:
-    """A summary of each standardised window's distance to its nearest other window.
-
-    In a long series the nearest window is sought within the same block, and the quartiles are
-    estimates.
-    """
-    stretch = f"slice(xs, 1, size + {PROFILE_WINDOW - 1})"
-    profiles = series.blocks.withColumn("profile", _nearest_distances(stretch))
-    percentile = "percentile" if isinstance(series, ShortSeries) else "percentile_approx"
-    quartiles = f"{percentile}(distance, array(0.25D, 0.5D, 0.75D))"
+def matrix_profile(series: ShortSeries) -> DataFrame:
+    """A summary of each standardised window's distance to its nearest other window."""
+    profiles = series.whole().withColumn("profile", _nearest_distances("xs"))
+    quartiles = "percentile(distance, array(0.25D, 0.5D, 0.75D))"
     return aggregate(
         project(profiles, series.ids, distance="explode_outer(profile)"),
         series.ids,
@@ -93,7 +87,7 @@ def _radius(percent: int) -> str:
 
 
 def _template_matches(series: Series, percents: Sequence[int]) -> DataFrame:
-    """Both entropies per series and radius ``percent``."""
+    """Per series, radius ``percent`` and window length: matching pairs, and mean log share."""
     counted = _window_groups(series).withColumn(
         "tallies", _tally_matches("first", "second", "third", array(map(_radius, percents)))
     )
@@ -108,8 +102,12 @@ def _template_matches(series: Series, percents: Sequence[int]) -> DataFrame:
         share = f"try_divide(sum({matching}), sum({windows} * ({windows} - 1)))"
         totals[f"pairs_{length}"] = f"{share} * sum({windows}) * (sum({windows}) - 1)"
         totals[f"phi_{length}"] = f"try_divide(sum({log_shares}), sum({windows}))"
+    return aggregate(per_radius, [*series.ids, "n", "sigma", "percent"], **totals)
+
+
+def _with_entropies(matches: DataFrame) -> DataFrame:
     return extend(
-        aggregate(per_radius, [*series.ids, "n", "sigma", "percent"], **totals),
+        matches,
         sample_entropy="ln(try_divide(pairs_2, pairs_3))",
         approximate_entropy="if(n < 4, NULL, abs(phi_2 - phi_3))",
     )

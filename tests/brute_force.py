@@ -395,19 +395,15 @@ def histogram_stats(x):
     yield row | {"benford_correlation": np.corrcoef(law, counts)[0, 1] if np.ptp(counts) else None}
 
 
-def lz_complexity(x, block_length=None):
+def lz_complexity(x):
     for levels in (2, 3, 5, 10, 100):
-        symbols = np.maximum(1, np.ceil(levels * (x - x.min()) / (np.ptp(x) or 1)))
-        count, step = 0, block_length or len(x)
-        for start in range(0, len(x), step):
-            phrases, piece = set(), ()
-            for symbol in symbols[start : start + step]:
-                piece += (symbol,)
-                if piece not in phrases:
-                    phrases.add(piece)
-                    piece = ()
-            count += len(phrases)
-        yield {"n_levels": levels, "n_phrases": count, "complexity": count / len(x)}
+        phrases, piece = set(), ()
+        for symbol in np.maximum(1, np.ceil(levels * (x - x.min()) / (np.ptp(x) or 1))):
+            piece += (symbol,)
+            if piece not in phrases:
+                phrases.add(piece)
+                piece = ()
+        yield {"n_levels": levels, "n_phrases": len(phrases), "complexity": len(phrases) / len(x)}
 
 
 def sample_entropy(x):

@@ -4,13 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelcast.domain import TARGET_BRANDS
 from panelcast.operators.matrix import Matrix, principal_components
 from panelcast.operators.relational import small_frame
 from panelcast.plans import descriptors, descriptors_sql
-from panelcast.plans.features import feature_table_full
 from panelcast.plans.panel_sql import SALES_PER_KEY
-from panelcast.series.catalog import FAMILIES
+from panelcast.series.catalog import FAMILIES, SCALABLE_FAMILIES, SHORT_SERIES_FAMILIES
 from tests import brute_force
 from tests.support import assert_same_rows, on, records, run_sql
 
@@ -74,37 +72,55 @@ def test_components_of_wide_and_of_tall_matrices(spark, n_rows, width):
     assert_same_rows(found, expected_components(table.reset_index(), "index", count=5))
 
 
-def test_region_catalog_names_every_descriptor(spark, small):
+@pytest.fixture
+def shared_catalogs(monkeypatch):
+    """Each catalogue takes long, so the queries that start from it are given the same one."""
+    for name in ("region_matrix", "brand_matrix"):
+        monkeypatch.setattr(descriptors, name, first_result_of(getattr(descriptors, name)))
+
+
+def first_result_of(function):
+    results = []
+
+    def call(*arguments, **options):
+        if not results:
+            results.append(function(*arguments, **options))
+        return results[0]
+
+    return call
+
+
+@pytest.mark.usefixtures("shared_catalogs")
+def test_the_region_catalog_and_its_components(spark, small):
     sales = run_sql(SALES_PER_KEY, small).to_pandas().sort_values("month")
-    catalog = records(descriptors.region_descriptor_catalog(spark, small))
-    assert len(catalog[0]) > 2_300
-    assert sorted(row["region"] for row in catalog) == sorted(sales.region.unique())
-    for row in catalog:
+    table = descriptors.region_descriptor_catalog(spark, small).toArrow()
+    assert table.num_columns > 2_300
+    assert sorted(table["region"].to_pylist()) == sorted(sales.region.unique())
+    for row in records(table):
         expected = dict.fromkeys(row) | {"region": row["region"]}
         for brand, series in sales[sales.region == row["region"]].groupby("brand").sales:
             if f"{brand}__summary__mean" in row:
                 expected |= {f"{brand}__{k}": v for k, v in expected_catalog(series).items()}
         assert_same_rows([row], [expected], relative=1e-7)
+    expected = expected_components(table.to_pandas(), "region", count=10)
+    assert_same_rows(descriptors.region_catalog_pca(spark, small), expected, absolute=1e-6)
 
 
-def test_brand_catalog_describes_each_whole_series(spark, small):
+@pytest.mark.usefixtures("shared_catalogs")
+def test_the_brand_catalog_and_its_components(spark, small):
     sales = run_sql(SALES_PER_KEY, small).to_pandas().sort_values(["month", "region"])
-    catalog = records(descriptors.brand_descriptor_catalog(spark, small))
-    assert len(catalog) == sales.brand.nunique()
-    exact = [family for family in FAMILIES if family.long_name is None]
-    for row in catalog:
-        expected = expected_catalog(sales.sales[sales.brand == row["brand"]], exact)
-        assert_same_rows([{name: row[name] for name in expected}], [expected], relative=1e-7)
-
-
-@pytest.mark.slow
-def test_components_of_the_full_catalogues(spark, small):
-    regions = descriptors.region_descriptor_catalog(spark, small).toArrow().to_pandas()
-    expected = expected_components(regions, "region", count=10)
-    assert_same_rows(descriptors.region_catalog_pca(spark, small), expected, absolute=1e-6)
-    brands = descriptors.brand_descriptor_catalog(spark, small).toArrow().to_pandas()
-    expected = expected_components(brands, "brand", variance=0.95)
+    table = descriptors.brand_descriptor_catalog(spark, small).toArrow()
+    assert table.num_rows == sales.brand.nunique()
+    for row in records(table):
+        own = sales[sales.brand == row.pop("brand")]
+        expected = expected_catalog(own.sales, SCALABLE_FAMILIES)
+        for name in [name for name in row if name.startswith("estimated_")]:
+            assert row.pop(name) == pytest.approx(expected.pop(name[len("estimated_") :]), rel=0.05)
+        by_region = own.groupby("region").sales
+        regional = [expected_catalog(series, SHORT_SERIES_FAMILIES) for _, series in by_region]
+        means = pd.DataFrame(regional, dtype=float).mean().add_prefix("regional_mean__")
+        expected |= means.replace({np.nan: None}).to_dict()
+        assert row.keys() == expected.keys()
+        assert_same_rows([row], [{name: expected[name] for name in row}], relative=1e-7)
+    expected = expected_components(table.to_pandas(), "brand", variance=0.95)
     assert_same_rows(descriptors.brand_catalog_pca(spark, small), expected, absolute=1e-6)
-    first = {row["brand"]: row["score"] for row in expected if row["component"] == 0}
-    in_table = feature_table_full(spark, small).select("brand", "pca_brand_0").distinct().collect()
-    assert dict(in_table) == pytest.approx({brand: first[brand] for brand in TARGET_BRANDS})

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from panelcast.operators.relational import small_frame
 from panelcast.plans import descriptors, regional_series
@@ -21,7 +22,11 @@ DESCRIPTORS = [
     similarity.sample_entropy,
     spectral.spectrum,
 ]
-BLOCKWISE = (complexity.lz_complexity, similarity.matrix_profile)
+NOT_EXACT_IF_LONG = (
+    complexity.lz_complexity,
+    similarity.matrix_profile,
+    similarity.template_entropy,
+)
 
 
 def odd_series() -> dict[str, np.ndarray]:
@@ -69,22 +74,49 @@ def test_short_layout(odd_points, describe):
     assert_same_rows(describe(series), expected_rows(describe), relative=1e-7)
 
 
-@pytest.mark.parametrize("describe", [each for each in DESCRIPTORS if each not in BLOCKWISE])
+@pytest.mark.parametrize("describe", [of for of in DESCRIPTORS if of not in NOT_EXACT_IF_LONG])
 def test_long_layout_is_exact_across_block_borders(long_series, describe):
     assert_same_rows(describe(long_series), expected_rows(describe), relative=1e-7)
 
 
-def test_long_layout_parses_phrases_block_by_block(long_series):
-    expected = expected_rows(complexity.lz_complexity, block_length=BLOCK_LENGTH)
-    assert_same_rows(complexity.lz_complexity(long_series), expected)
-
-
-def test_long_layout_bounds_the_matrix_profile_from_above(long_series):
-    found = {row["name"]: row for row in records(similarity.matrix_profile(long_series))}
-    for exact in expected_rows(similarity.matrix_profile):
-        blockwise = found[exact["name"]]
-        assert blockwise["n_windows"] == exact["n_windows"]
-        assert (blockwise["mean"] or 0) >= (exact["mean"] or 0) - 1e-9
+def true_entropies(x: np.ndarray) -> dict[str, float]:
+    """From exact counts. Sorting by their first point leaves few windows to compare with each."""
+    windows = sliding_window_view(np.append(x, np.nan), 3)
+    first, second, third = windows[np.argsort(windows[:, 0])].T.astype(np.float32, order="C")
+    entropies = {}
+    for percent in (20, 10, 30, 50, 70, 90):
+        radius, counts = np.float32(percent / 100 * x.std()), np.zeros((2, len(first)))
+        stretches = np.searchsorted(first, first - radius), np.searchsorted(first, first + radius)
+        for own, near in enumerate(map(slice, *stretches)):
+            of_two = np.abs(second[near] - second[own]) <= radius
+            of_three = of_two & (np.abs(third[near] - third[own]) <= radius)
+            counts[:, own] = np.count_nonzero(of_two), np.count_nonzero(of_three)
+        two, three = counts[0], counts[1][counts[1] > 0]
+        if percent == 20:
+            entropies["sample_entropy"] = np.log((two - 1).sum() / (three - 1).sum())
+        else:
+            phi_2, phi_3 = (np.log(each / len(each)).mean() for each in (two, three))
+            entropies[f"approximate_entropy_{percent}"] = phi_2 - phi_3
+    return entropies
+
+
+def test_entropies_of_a_long_series_are_close_whatever_its_blocks(spark):
+    x = np.exp(np.random.default_rng(2).normal(size=50_000) + np.sin(np.arange(50_000) / 500))
+    x[np.arange(50_000) % 1_000 < 150] = 0
+    points = small_frame(spark, [(1, *point) for point in enumerate(x)], "id int, at int, v double")
+    short_blocks, long_blocks = (
+        records(similarity.template_entropy(LongSeries.from_rows(points, ["id"], ["at"], "v", n)))
+        for n in (BLOCK_LENGTH, 2_048)
+    )
+    assert_same_rows(short_blocks, long_blocks)
+    assert_same_rows(long_blocks, [{"id": 1} | true_entropies(x)], relative=0.05)
+
+
+def test_estimated_entropies_of_tiny_and_regular_series_are_exact(long_series):
+    names = ("noise_1", "noise_2", "noise_3", "zeros", "constant", "alternating", "spike")
+    found = records(similarity.template_entropy(long_series))
+    expected = expected_rows(similarity.template_entropy)
+    assert_same_rows(*([row for row in rows if row["name"] in names] for rows in (found, expected)))
 
 
 def described_sales(data_dir: str, ids: str, family: str) -> list[dict]:
