@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from panelcast.domain import BRAND_MONTH, HAS_VALID_KEY, KEY, SERIES_KEY
 from panelcast.functions.sql import is_finite
 from panelcast.operators.joins import join_large
-from panelcast.operators.lags import refresh_lags
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import market, panel
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.lagged import LaggedTable
 from panelcast.sources.scratch import checkpoint, scratch_folder
 from panelcast.sources.stored import MonthlyTable, StoredTable
 
@@ -73,13 +73,9 @@ def refresh_share_panel(stored: MonthlyTable, sales: MonthlyTable, requests: Dat
     if not revised:
         return
     requested = requests.where(F.col("month").isin(revised))
-    rows = stored.read(stored.folders().keys() - set(revised)).unionByName(
-        market.share_rows(current_sales(sales, revised), requested), allowMissingColumns=True
-    )
-    rows = checkpoint(refresh_lags(rows, SERIES_KEY, "month", market.LAGGED_SHARE_COLUMNS, 1))
-    months = sorted({*revised, *stored.months_in(rows.where("lags_changed"))})
-    affected = rows.where(F.col("month").isin(months)).drop("lags_changed")
-    stored.replace(affected, months, built_from=folders)
+    rows = market.share_rows(current_sales(sales, revised), requested)
+    lagged = LaggedTable(stored, SERIES_KEY, market.LAGGED_SHARE_COLUMNS, 1)
+    lagged.replace_months(rows, revised, built_from=folders)
 
 
 def refresh_summary(stored: StoredTable, sales: MonthlyTable) -> None:

@@ -7,8 +7,9 @@ folders are current::
     <path>/_versions/0000000002.json
     <path>/data-<id>/...
 
-A job that stops halfway therefore leaves the last complete version readable. Nothing is ever
-deleted. One job at a time may write to a path.
+A job that stops halfway therefore leaves the last complete version readable. One job at a time may
+write to a path. A job that writes many versions, as a stream does, removes its own older ones;
+what an earlier run has written is never deleted.
 """
 
 import json
@@ -31,7 +32,11 @@ from panelcast.sources.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("parquet", "csv")
+# How many of its own versions a job keeps, for readers that are still at work on an older one.
+KEPT_VERSIONS = 4
 _DATA_PREFIX = "data-"
+# How Spark spells the empty text in a folder's name.
+_EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS | _GZIP}
@@ -40,9 +45,14 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS | _GZIP}
 class Versions:
     """The numbered records of one stored output, of which the newest is the current one."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, kept: int = KEPT_VERSIONS):
+        if kept < 1:
+            raise ValueError("The current version must be kept")
         self.spark = spark
         self.path = path.rstrip("/")
+        self._kept = kept
+        self._own_folders: set[str] = set()
+        self._own_records: list[dict[str, Any]] = []
 
     def current(self) -> dict[str, Any] | None:
         """The newest record, with its number under ``version``; None before the first commit."""
@@ -63,65 +73,102 @@ class Versions:
     def commit(self, record: dict[str, Any], replaces: dict[str, Any] | None) -> None:
         """Make ``record`` current. Fails if something newer than ``replaces`` got there first."""
         version = replaces["version"] + 1 if replaces else 1
-        text = json.dumps(record | {"version": version}, indent=1)
-        files.publish_text(self.spark, self.locate(f"_versions/{version:010d}.json"), text)
+        record = record | {"version": version}
+        files.publish_text(self.spark, self._file_of(record), json.dumps(record, indent=1))
         log.info("Stored version %d of %s", version, self.path)
+        self._own_records.append(record)
+        if len(self._own_records) > self._kept:
+            self._expire(self._own_records.pop(0))
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version does not need: replaced or never finished.
 
         They can be expired once no job is reading an older version or writing a new one.
         """
-        record = self.require()
-        needed = [*record["months"].values()] if "months" in record else [record.get("folder", "")]
-        in_use = {folder.partition("/")[0] for folder in needed}
-        names = set(files.list_names(self.spark, self.path)) - in_use
+        names = set(files.list_names(self.spark, self.path)) - _folders_of(self.require())
         return [self.locate(name) for name in sorted(names) if name.startswith(_DATA_PREFIX)]
 
     def locate(self, name: str) -> str:
         """The full path of a folder or file that a record names."""
         return f"{self.path}/{name}"
 
-    @staticmethod
-    def new_folder() -> str:
+    def new_folder(self) -> str:
         """A folder name that no other write uses."""
-        return f"{_DATA_PREFIX}{uuid.uuid4().hex}"
+        name = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
+        self._own_folders.add(name)
+        return name
+
+    def _file_of(self, record: dict[str, Any]) -> str:
+        return self.locate(f"_versions/{record['version']:010d}.json")
+
+    def _expire(self, record: dict[str, Any]) -> None:
+        """Remove a record that this object wrote, and its own folders that no later one needs."""
+        files.remove_own(self.spark, self._file_of(record))
+        unneeded = _folders_of(record).difference(*map(_folders_of, self._own_records))
+        for name in self._own_folders & unneeded:
+            files.remove_own(self.spark, self.locate(name))
+            self._own_folders.remove(name)
 
 
 class StoredTable:
     """A table that is replaced as a whole, kept as Parquet or as gzip CSV with its types."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, kept_versions: int = KEPT_VERSIONS):
         self.spark = spark
-        self.versions = Versions(spark, path)
+        self.versions = Versions(spark, path, kept_versions)
 
     def read(self) -> DataFrame:
-        """The current version."""
-        record = self.versions.require()
-        reader = self.spark.read.format(record["format"]).schema(_schema(record))
-        return reader.options(**_READ_OPTIONS[record["format"]]).load(
-            self.versions.locate(record["folder"])
-        )
+        """The current version, with its supplement."""
+        return self._read(self.versions.require(), "folder", "supplement")
+
+    def read_original(self) -> DataFrame:
+        """The rows that :meth:`replace` stored, without the supplement."""
+        return self._read(self.versions.require(), "folder")
 
     def replace(self, frame: DataFrame, file_format: str = "parquet", **notes: Any) -> DataFrame:
         """Store ``frame``, with ``notes`` in its record, and return it as read back."""
-        previous, folder = self.versions.current(), self.versions.new_folder()
-        writer = frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-        writer.save(self.versions.locate(folder))
+        previous, folder = self.versions.current(), self._write(frame, file_format)
         record = {"format": file_format, "folder": folder, "schema": frame.schema.jsonValue()}
         self.versions.commit(notes | record, previous)
         return self.read()
 
+    def supplement(self, frame: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows without rewriting the original ones. They replace added rows by ``keys``."""
+        record = self.versions.require()
+        rows = frame.to(_schema(record).toNullable())
+        if "supplement" in record:
+            replaced = broadcast_if_small(project(rows, keys).distinct())
+            earlier = self._read(record, "supplement").join(replaced, list(keys), "left_anti")
+            rows = rows.unionByName(earlier)
+        self.versions.commit(record | {"supplement": self._write(rows, record["format"])}, record)
+
+    def _read(self, record: dict[str, Any], *parts: str) -> DataFrame:
+        paths = [self.versions.locate(record[part]) for part in parts if part in record]
+        reader = self.spark.read.format(record["format"]).schema(_schema(record))
+        return reader.options(**_READ_OPTIONS[record["format"]]).load(paths)
+
+    def _write(self, frame: DataFrame, file_format: str) -> str:
+        folder = self.versions.new_folder()
+        writer = frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+        writer.save(self.versions.locate(folder))
+        return folder
+
 
 class MonthlyTable:
     """A Parquet table with a folder per month, of which a change rewrites only those it touches."""
 
     _FOLDER_COLUMN = "for_month"
 
-    def __init__(self, spark: SparkSession, path: str, month: str = "month"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        month: str = "month",
+        kept_versions: int = KEPT_VERSIONS,
+    ):
         self.spark = spark
         self.month = month
-        self.versions = Versions(spark, path)
+        self.versions = Versions(spark, path, kept_versions)
 
     def exists(self) -> bool:
         """Whether a first version is complete, even an empty one."""
@@ -186,7 +233,7 @@ class MonthlyTable:
         rows = rows.hint("rebalance", self._FOLDER_COLUMN)
         rows.write.partitionBy(self._FOLDER_COLUMN).parquet(self.versions.locate(folder))
         return {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
+            unquote(name.removeprefix(prefix).removesuffix(_EMPTY_TEXT)): f"{folder}/{name}"
             for name in files.list_names(self.spark, self.versions.locate(folder))
             if name.startswith(prefix)
         }
@@ -194,3 +241,9 @@ class MonthlyTable:
 
 def _schema(record: dict[str, Any]) -> StructType:
     return StructType.fromJson(record["schema"])
+
+
+def _folders_of(record: dict[str, Any]) -> set[str]:
+    """The data folders that a version needs."""
+    named = [record.get("folder"), record.get("supplement"), *record.get("months", {}).values()]
+    return {folder.partition("/")[0] for folder in named if folder}

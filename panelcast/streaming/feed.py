@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.session import is_local
 from panelcast.sources.inputs import schema_of
+from panelcast.sources.scratch import scratch_scope
 
 # No row is ever too late, so state is never dropped and belongs on disk, not on the heap. These
 # apply unless the session says otherwise.
@@ -58,9 +59,16 @@ class Feed:
     def for_each_batch(
         self, stream: DataFrame, output_mode: str, handle: Callable[[DataFrame], object]
     ) -> StreamingQuery:
-        """Pass each batch to ``handle``, which gets a batch again if the job stops during it."""
-        writer = stream.writeStream.outputMode(output_mode)
-        return self.start(writer.foreachBatch(lambda batch, _: handle(batch)))
+        """Pass each batch to ``handle``, which gets a batch again if the job stops during it.
+
+        The scratch tables of a batch are freed when it is done.
+        """
+
+        def handle_and_free(batch: DataFrame, _: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch)
+
+        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_free))
 
 
 @contextmanager

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.domain import BRAND_MONTH, KEY, SERIES_KEY
-from panelcast.operators.joins import broadcast_if_small, join_large
-from panelcast.operators.lags import refresh_lags, with_lags
-from panelcast.operators.relational import aggregate, extend, project
+from panelcast.domain import BRAND_MONTH, SERIES_KEY
+from panelcast.operators.lags import with_lags
+from panelcast.operators.relational import aggregate
 from panelcast.plans import brands, panel, revisions
 from panelcast.plans.lags import LAG_PERIODS
-from panelcast.sources.scratch import checkpoint
+from panelcast.sources.lagged import LaggedTable
 from panelcast.sources.stored import MonthlyTable, StoredTable
 from panelcast.streaming.feed import Feed
 
-_SALES_LAGS = (SERIES_KEY, "month", ["sales"], LAG_PERIODS)
-
 
 def keep_sales_scalers(feed: Feed, table: StoredTable) -> StreamingQuery:
     """Keep each brand's monthly sales statistics and scaling parameters current."""
@@ -30,20 +27,9 @@ def keep_sales_scalers(feed: Feed, table: StoredTable) -> StreamingQuery:
 def keep_sales_lags(feed: Feed, table: MonthlyTable) -> StreamingQuery:
     """Keep the context series and their lags current. A late report corrects the rows after it."""
     figures = panel.sales_per_key(feed.read("sales_train").where(panel.IS_CONTEXT))
-    table.create(with_lags(figures, *_SALES_LAGS).schema)
-    return feed.for_each_batch(figures, "update", lambda changed: upsert_with_lags(table, changed))
-
-
-def upsert_with_lags(table: MonthlyTable, figures: DataFrame) -> None:
-    """Store new or corrected ``figures``, and every later row of their series whose lags change."""
-    figures = checkpoint(figures)
-    affected = broadcast_if_small(project(figures, SERIES_KEY).distinct())
-    series = table.read().join(affected, list(SERIES_KEY), "left_semi")
-    rows = join_large(series, figures, KEY, "left_anti").unionByName(
-        extend(figures, is_new="true"), allowMissingColumns=True
-    )
-    changed = refresh_lags(rows, *_SALES_LAGS).where("is_new OR lags_changed")
-    table.upsert(changed.drop("is_new", "lags_changed"), KEY)
+    table.create(with_lags(figures, SERIES_KEY, "month", ["sales"], LAG_PERIODS).schema)
+    lagged = LaggedTable(table, SERIES_KEY, ["sales"], LAG_PERIODS)
+    return feed.for_each_batch(figures, "update", lagged.upsert)
 
 
 def keep_revised_sales(feed: Feed, sales: MonthlyTable, summary: StoredTable) -> StreamingQuery:

@@ -1,15 +1,18 @@
 """Writing small input tables, running DuckDB over them and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.models.boosting import BoostingSettings
 from panelcast.sources.inputs import COLUMNS
 
 _ARROW_TYPES = {
@@ -21,6 +24,9 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Two small candidates, with which a search takes seconds.
+QUICK_GRID = tuple(BoostingSettings(max_leaves=leaves, n_trees=5) for leaves in (7, 2))
+
 Rows = DataFrame | pa.Table | list[dict]
 
 
@@ -51,6 +57,22 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards has the rows which each stage of a ``with`` block has shuffled."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 def records(rows: Rows) -> list[dict]:
     """Any kind of result as a list of dictionaries."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -4,12 +4,15 @@ from datetime import datetime
 
 import pytest
 
+from panelcast.operators.lags import with_lags
+from panelcast.operators.relational import extend, small_frame
 from panelcast.plans import lags, market, revisions
 from panelcast.plans.lags_sql import APPEND_FEATURE_MONTH
 from panelcast.plans.revisions_sql import MERGE_SALES_REVISIONS
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.lagged import LaggedTable
 from panelcast.sources.stored import MonthlyTable
-from tests.support import assert_same_rows, run_sql, write_inputs
+from tests.support import assert_same_rows, run_sql, shuffled_rows, write_inputs
 
 
 def test_batches_may_come_in_any_order_and_again(spark, messy, tmp_path):
@@ -48,6 +51,30 @@ def test_a_refresh_rewrites_only_the_months_that_it_affects(spark, tmp_path):
     assert stored.versions.current() == refreshed
 
 
+def test_one_change_opens_only_its_neighbours_and_shuffles_only_its_series(spark, tmp_path):
+    months = [f"2020-{number:02d}" for number in range(1, 13)]
+    rows = [(month, f"series_{n}", float(n)) for month in months for n in range(20)]
+    rows += [(months[at], "sparse", float(at)) for at in (0, 1, 5, 9, 11)]
+    schema, lagging = "month string, name string, v double", (["name"], "month", ["v"], 1)
+    needed = ("2020-02", "2020-06", "2020-10")
+
+    class Guarded(MonthlyTable):
+        """Fails if a value of an unrelated month is looked at."""
+
+        def read(self, months=None):
+            return extend(super().read(months), v=f"if(month IN {needed}, v, raise_error(month))")
+
+    table = Guarded(spark, str(tmp_path))
+    table.replace(with_lags(small_frame(spark, rows, schema), *lagging))
+    before, change = table.folders(), ("2020-06", "sparse", -1.0)
+    with shuffled_rows(spark) as moved:
+        LaggedTable(table, ["name"], ["v"], 1).upsert(small_frame(spark, [change], schema))
+    assert 0 < sum(moved) < len(rows) / 2
+    assert table.changed_since(before) == ["2020-06", "2020-10"]
+    changed = small_frame(spark, [change if row[:2] == change[:2] else row for row in rows], schema)
+    assert_same_rows(MonthlyTable(spark, str(tmp_path)).read(), with_lags(changed, *lagging))
+
+
 def test_the_newest_month_can_be_delivered_again_but_no_older_one(spark, messy, tmp_path):
     lags.append_feature_month(spark, messy, str(tmp_path))
     table, inputs = MonthlyTable(spark, str(tmp_path)), Inputs(spark, messy)

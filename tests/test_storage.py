@@ -8,10 +8,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from panelcast.operators.relational import extend, small_frame
+from panelcast.operators.relational import extend, small_frame, union_all
+from panelcast.session import run_concurrently
 from panelcast.sources.csv_files import read_csv, write_csv
 from panelcast.sources.inputs import schema_of
-from panelcast.sources.scratch import enable_checkpoints, materialize
+from panelcast.sources.scratch import (
+    checkpoint,
+    enable_checkpoints,
+    materialize,
+    materialize_result,
+    measure,
+)
 from panelcast.sources.stored import FILE_FORMATS, MonthlyTable, StoredTable, Versions
 from panelcast.sources.submissions import read_submission, write_submission
 from tests.support import assert_same_rows
@@ -75,6 +82,38 @@ def test_a_folder_is_unused_once_its_last_month_is_replaced(spark, tmp_path):
     assert table.versions.unused_folders() == [str(first)]
 
 
+def test_a_job_removes_its_own_old_versions_and_nothing_else(spark, tmp_path):
+    MonthlyTable(spark, str(tmp_path)).replace(monthly(spark, ("2020-01", "a", 0)))
+    of_earlier_run = set(tmp_path.rglob("*"))
+    table = MonthlyTable(spark, str(tmp_path), kept_versions=2)
+    table.replace(monthly(spark, ("2020-02", "a", 0)), ["2020-02"])
+    for value in range(6):
+        table.replace(monthly(spark, ("2020-01", "a", value)), ["2020-01"])
+    assert_same_rows(table.read(), monthly(spark, ("2020-01", "a", 5), ("2020-02", "a", 0)))
+    assert of_earlier_run <= set(tmp_path.rglob("*"))
+    assert (len(list(tmp_path.glob("data-*"))), len(list(tmp_path.glob("*/*.json")))) == (4, 3)
+
+
+def test_a_scope_frees_its_scratch_tables_but_not_its_result(spark):
+    root = Path(enable_checkpoints(spark).split(":")[-1])
+    before = set(root.rglob("part-*"))
+
+    def job():
+        parts = run_concurrently(
+            spark, lambda: materialize(spark.range(3)), lambda: checkpoint(spark.range(2))
+        )
+        return union_all(parts).coalesce(1)
+
+    assert materialize_result(spark, job, "result").count() == 5
+    assert len(set(root.rglob("part-*")) - before) == 1
+
+
+def test_a_table_is_measured_by_what_its_rows_hold(spark):
+    rows = spark.range(10).selectExpr("struct(repeat('é', 500)) AS a", "array_repeat(id, 100) AS b")
+    measured = measure(rows)
+    assert measured.n_rows == 10 and 18_000 <= measured.n_bytes <= 19_000
+
+
 def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     versions.commit({"by": "first"}, replaces=None)
