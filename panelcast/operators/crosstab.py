@@ -3,6 +3,9 @@
 All cross-tabs of a table share one scan and two aggregations. The first is per key and member
 (the thing that is counted distinctly), which spreads a hot key over many tasks. The second adds
 the members up, so no set of members is ever held in memory.
+
+A few declared categories are aggregated as columns right away. Categories that come from the data
+can be many, so their cells are aggregated as rows, and only the result is widened.
 """
 
 import hashlib
@@ -10,14 +13,24 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.functions.sql import finite, is_one_of, literal, literal_array, quote, truncated
+from panelcast.operators.joins import attach
+from panelcast.operators.relational import (
+    aggregate,
+    extend,
+    project,
+    small_frame,
+    unfold,
+    union_all,
+)
+from panelcast.sources.scratch import materialize
 
-from panelcast.functions.sql import array, finite, is_one_of, literal, quote, truncated
-from panelcast.operators.relational import aggregate, project, union_all
-
-MAX_CATEGORIES = 10_000
 _LONGEST_SLUG = 48
 
 
@@ -58,15 +71,11 @@ class CrossTab:
         return [f"{self.name}_{_column_suffix(str(category))}" for category in self.categories]
 
 
-def cross_tabulate(
-    frame: DataFrame, keys: Sequence[str], tabs: Sequence[CrossTab], discover: bool = False
-) -> DataFrame:
-    """One row per key, with the cells of all ``tabs``. ``discover`` adds unlisted categories.
+def cross_tabulate(frame: DataFrame, keys: Sequence[str], tabs: Sequence[CrossTab]) -> DataFrame:
+    """One row per key, with the cells of the declared categories of all ``tabs``.
 
     ``frame`` may be a stream. All distinct counts must be of the same column.
     """
-    if discover:
-        tabs = discover_categories(frame, tabs)
     members = sorted({tab.value for tab in tabs if tab.measure is Measure.DISTINCT})
     if len(members) > 1:
         raise ValueError(f"Distinct counts of different columns need separate calls: {members}")
@@ -85,27 +94,88 @@ def cross_tabulate(
     return aggregate(partial, keys, **dict(zip(names, cells, strict=True)))
 
 
-def discover_categories(
-    frame: DataFrame, tabs: Sequence[CrossTab], max_categories: int = MAX_CATEGORIES
-) -> list[CrossTab]:
-    """``tabs`` with their own categories and all others in ``frame``, in sorted order.
+@dataclass(frozen=True)
+class DiscoveredCrossTabs:
+    """``tabs`` with all categories that occur in a table, sorted, and their ``cells`` as rows.
 
-    Each category becomes a column, so finding more than ``max_categories`` is an error.
+    A row has the ``keys``, the number of its ``tab``, its ``slot`` among the columns of all tabs,
+    and the whole number in its ``cell``. Empty cells have no row.
     """
-    sources = sorted({tab.by for tab in tabs})
-    texts = array(f"string({quote(column)})" for column in sources)
-    pairs = frame.selectExpr(f"posexplode({texts}) AS (source, category)")
-    found = pairs.where("category IS NOT NULL").distinct().take(max_categories + 1)
-    if len(found) > max_categories:
-        raise ValueError(f"{sources} hold over {max_categories} categories: too many for columns")
-    kinds = dict(frame.dtypes)
-
-    def categories(tab: CrossTab) -> tuple[str | int, ...]:
-        parse = int if kinds[tab.by].endswith("int") else str
-        occurring = {parse(text) for source, text in found if sources[source] == tab.by}
-        return tuple(sorted(occurring.union(tab.categories)))
-
-    return [replace(tab, categories=categories(tab)) for tab in tabs]
+
+    keys: Sequence[str]
+    tabs: Sequence[CrossTab]
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: Sequence[str], tabs: Sequence[CrossTab]) -> Self:
+        """Aggregate ``frame``. The work per row does not depend on the number of categories."""
+        entries = unfold(frame, keys, [_entry(number, tab) for number, tab in enumerate(tabs)])
+        place = [*keys, "tab", "category"]
+        per_member = aggregate(
+            entries.where("category IS NOT NULL"),
+            [*place, "member"],
+            whole="sum(whole)",
+            fraction="sum(fraction)",
+        )
+        cell = f"coalesce(sum(whole), {truncated('sum(fraction)')}, count(member))"
+        cells = materialize(aggregate(per_member, place, cell=cell), "cells")
+
+        found, kinds = cells.select("tab", "category").distinct().collect(), dict(frame.dtypes)
+        filled, slots = [], []
+        for number, tab in enumerate(tabs):
+            parse = int if kinds[tab.by].endswith("int") else str
+            categories = sorted(parse(text) for of, text in found if of == number)
+            filled.append(replace(tab, categories=tuple(categories)))
+            slots += [(number, str(each), slot) for slot, each in enumerate(categories, len(slots))]
+        lookup = small_frame(frame.sparkSession, slots, "tab int, category string, slot int")
+        return cls(keys, filled, attach(cells, lookup, ["tab", "category"], "inner"))
+
+    def wide(self, only: CrossTab | None = None) -> DataFrame:
+        """The columns of all tabs or of ``only`` one, for each key that has a cell in them."""
+        chosen = [number for number, tab in enumerate(self.tabs) if only in (None, tab)]
+        gathered = aggregate(
+            self.cells.where(is_one_of("tab", chosen)),
+            self.keys,
+            _tabs="collect_set(tab)",
+            _cells="sort_array(collect_list(struct(slot, cell)))",
+        )
+        zeros = "array_repeat(0L, own.slot - coalesce(get(_cells, n - 1).slot + 1, 0))"
+        dense = extend(
+            gathered,
+            _row=f"flatten(transform(_cells, (own, n) -> array_append({zeros}, own.cell)))",
+        )
+        named = [(number, name) for number, tab in enumerate(self.tabs) for name in tab.columns]
+        columns = {
+            name: f"if(array_contains(_tabs, {number}), coalesce(get(_row, {slot}), 0L), NULL)"
+            for slot, (number, name) in enumerate(named)
+            if number in chosen
+        }
+        return project(dense, self.keys, **columns)
+
+    def report(self) -> DataFrame:
+        """Per exact ``column_name``: its tab's ``n_keys``, its ``n_nonzero`` and its ``total``."""
+        keys_of_tabs = self.cells.select(*self.keys, "tab").distinct()
+        sizes = aggregate(keys_of_tabs, ["tab"], n_keys="count(*)")
+        totals = aggregate(
+            self.cells, ["tab", "category"], n_nonzero="count_if(cell != 0)", total="sum(cell)"
+        )
+        prefix = f"{literal_array(tab.prefix for tab in self.tabs)}[tab]"
+        named = extend(totals.join(F.broadcast(sizes), "tab"), column_name=f"{prefix} || category")
+        return project(named, ["column_name", "n_keys", "n_nonzero", "total"])
+
+
+def _entry(number: int, tab: CrossTab) -> dict[str, str]:
+    """What one row adds to the cell of its category: a member, a whole number or a fraction."""
+    value = quote(tab.value)
+    nothing = {"member": "string(NULL)", "whole": "bigint(NULL)", "fraction": "double(NULL)"}
+    amounts = {
+        Measure.COUNT: {"whole": f"bigint({value} IS NOT NULL)"},
+        Measure.DISTINCT: {"member": f"string({value})"},
+        Measure.SUM: {"whole": f"bigint({value})"},
+        Measure.TRUNCATED_SUM: {"fraction": finite(f"double({value})")},
+    }
+    place = {"tab": str(number), "category": f"string({quote(tab.by)})"}
+    return place | nothing | amounts[tab.measure]
 
 
 def _slug(text: str) -> str:

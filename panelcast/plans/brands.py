@@ -13,6 +13,7 @@ from panelcast.functions import statistics
 from panelcast.functions.sql import is_one_of, literal
 from panelcast.operators.growth import least_squares_growth, log_linear_growth
 from panelcast.operators.joins import join_large
+from panelcast.operators.moments import moments_of, pooled_moments
 from panelcast.operators.peers import peer_statistics
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.relational import aggregate, extend, project
@@ -37,35 +38,46 @@ MONTHLY_SCALERS = {
     "ss_sales_scale": statistics.standard_scale("sales"),
     "ss_sales_min": "avg(sales)",
 }
+# These are formulas in the columns of ``moments.moments_of``.
+_STANDARD_SCALE = "if(lowest = highest, 1D, sqrt(variance))"
+_MIN_MAX_SCALE = "if(lowest = highest, 1D, try_divide(1D, highest - lowest))"
 BRAND_SCALERS = {
-    "mm_brand_scale": statistics.min_max_scale("sales"),
-    "mm_brand_min": statistics.min_max_offset("sales"),
-    "ss_brand_scale": statistics.standard_scale("sales"),
-    "ss_brand_mean": "avg(sales)",
+    "mm_brand_scale": _MIN_MAX_SCALE,
+    "mm_brand_min": f"0D - lowest * {_MIN_MAX_SCALE}",
+    "ss_brand_scale": _STANDARD_SCALE,
+    "ss_brand_mean": "mean",
 }
 BRAND_VS_MARKET = {
     "scale_brand_vs_market": f"try_divide(ss_brand_mean, ss_region_{TARGET_MARKET}_mean)"
 }
 SCALED_CONTEXT_SERIES = ("brand_3", TARGET_MARKET)
 
+MONTHLY_SPREAD = {
+    "month_brand_count": "count(*)",
+    "month_brand_std": statistics.deviation("sales"),
+}
 _QUARTILES = {"q25": Fraction(1, 4), "q50": Fraction(1, 2), "q75": Fraction(3, 4)}
 
 
-def brand_scalers(sales: DataFrame) -> DataFrame:
-    """Scaling parameters of each target brand over its whole history."""
-    return aggregate(panel.usable_sales(sales.where(panel.IS_TARGET)), ["brand"], **BRAND_SCALERS)
+def brand_scalers(parts: DataFrame) -> DataFrame:
+    """Each target brand's scaling parameters, from the moments of ``parts`` of its history."""
+    wholes = pooled_moments(parts.where(panel.IS_TARGET), ["brand"])
+    return project(wholes, ["brand"], **BRAND_SCALERS)
+
 
+def region_scalers(parts: DataFrame, compat: bool = False) -> DataFrame:
+    """Scale and mean of two context series per region, from the moments of ``parts`` of them.
 
-def region_scalers(sales: DataFrame, compat: bool = False) -> DataFrame:
-    """Scale and mean of two context series per region. With ``compat``, "mean" holds the scale."""
-    formulas = {}
-    for series in SCALED_CONTEXT_SERIES:
-        own = f"if(brand = {literal(series)}, sales, NULL)"
-        scale = statistics.standard_scale(own)
-        formulas[f"ss_region_{series}_scale"] = scale
-        formulas[f"ss_region_{series}_mean"] = scale if compat else f"avg({own})"
-    rows = panel.usable_sales(sales.where(is_one_of("brand", SCALED_CONTEXT_SERIES)))
-    return aggregate(rows, ["region"], **formulas)
+    With ``compat``, "mean" holds the scale.
+    """
+    measures = {"scale": _STANDARD_SCALE, "mean": _STANDARD_SCALE if compat else "mean"}
+    formulas = {
+        f"ss_region_{series}_{name}": f"max({formula}) FILTER (WHERE brand = {literal(series)})"
+        for series in SCALED_CONTEXT_SERIES
+        for name, formula in measures.items()
+    }
+    scaled = parts.where(is_one_of("brand", SCALED_CONTEXT_SERIES)).repartition("region")
+    return aggregate(pooled_moments(scaled, SERIES_KEY), ["region"], **formulas)
 
 
 def with_brands(rows: DataFrame, per_brand: DataFrame) -> DataFrame:
@@ -73,25 +85,24 @@ def with_brands(rows: DataFrame, per_brand: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(per_brand.where(panel.IS_TARGET)), "brand", "left")
 
 
-def exponential_fit(sales: DataFrame) -> DataFrame:
-    """Per brand, the curve a·exp(b·t) through its positive monthly totals."""
-    totals = aggregate(panel.usable_sales(sales), BRAND_MONTH, total="sum(sales)")
-    curves = log_linear_growth(totals, ["brand"], "month", "total")
+def exponential_fit(monthly: DataFrame) -> DataFrame:
+    """Per brand, the curve a·exp(b·t) through the positive totals among its ``MONTHLY_SALES``."""
+    curves = log_linear_growth(monthly, ["brand"], "month", "brand_total_sales_per_month")
     return project(curves, ["brand"], n_months="n_points", exp_fit_a="a", exp_fit_b="b")
 
 
+def monthly_quartiles(sales: DataFrame) -> DataFrame:
+    """The exact quartiles of the reports per month and brand."""
+    fractions = list(_QUARTILES.values())
+    quartiles = exact_quantiles(panel.usable_sales(sales), BRAND_MONTH, "sales", fractions)
+    named = {f"month_brand_{name}": f"quantiles[{slot}]" for slot, name in enumerate(_QUARTILES)}
+    return project(quartiles, BRAND_MONTH, **named)
+
+
 def monthly_spread(sales: DataFrame) -> DataFrame:
     """Per month and brand: the number of reports, their deviation and their exact quartiles."""
-    usable = panel.usable_sales(sales)
-    moments = aggregate(
-        usable,
-        BRAND_MONTH,
-        month_brand_count="count(*)",
-        month_brand_std=statistics.deviation("sales"),
-    )
-    quartiles = exact_quantiles(usable, BRAND_MONTH, "sales", list(_QUARTILES.values()))
-    named = {f"month_brand_{name}": f"quantiles[{slot}]" for slot, name in enumerate(_QUARTILES)}
-    return project(moments.join(quartiles, list(BRAND_MONTH)), moments.columns, **named)
+    spread = aggregate(panel.usable_sales(sales), BRAND_MONTH, **MONTHLY_SPREAD)
+    return spread.join(monthly_quartiles(sales), list(BRAND_MONTH))
 
 
 def brand_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +123,16 @@ def region_brand_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = inputs["sales_train"]
     keys = panel.reports_and_requests(sales, inputs["submission_sample"])
     series = project(keys.where(panel.IS_PANEL_KEY), SERIES_KEY).distinct()
-    scaled = with_brands(series, brand_scalers(sales))
-    return extend(join_large(scaled, region_scalers(sales), ["region"], "left"), **BRAND_VS_MARKET)
+    parts = aggregate(panel.usable_sales(sales), SERIES_KEY, **moments_of("sales"))
+    wholes = aggregate(panel.usable_sales(sales), ["brand"], **moments_of("sales"))
+    scaled = with_brands(series, brand_scalers(wholes))
+    return extend(join_large(scaled, region_scalers(parts), ["region"], "left"), **BRAND_VS_MARKET)
 
 
 def brand_exp_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit each brand's growth curve and store it as the feature job's ``exp_fit`` input."""
     output_dir = output_dir or scratch_folder(spark, "derived")
-    curves = exponential_fit(Inputs(spark, data_dir)["sales_train"])
+    curves = exponential_fit(brand_month_sales(spark, data_dir))
     return StoredTable(spark, f"{output_dir}/exp_fit").replace(curves)
 
 

@@ -1,21 +1,17 @@
 """Contact with professionals, by e-mail and other channels, per month, region and brand."""
 
-from collections.abc import Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.domain import CHANNELS, EMAIL_TYPES, HAS_VALID_KEY, KEY, SPECIALTIES
 from panelcast.functions.calendar import is_valid_month, month_of
-from panelcast.functions.sql import array, literal_array
-from panelcast.operators.crosstab import CrossTab, Measure, cross_tabulate, discover_categories
-from panelcast.operators.relational import aggregate, extend, project, union_all
+from panelcast.operators.crosstab import CrossTab, DiscoveredCrossTabs, Measure, cross_tabulate
+from panelcast.operators.relational import extend, project, union_all
 from panelcast.operators.sketches import cumulative_reach
 from panelcast.plans import regions
 from panelcast.session import map_concurrently
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.scratch import materialize, scratch_folder
+from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.stored import StoredTable
 
 EMAIL_TABS = (
@@ -43,14 +39,14 @@ def usable_activity(activity: DataFrame) -> DataFrame:
     return activity.where(HAS_VALID_KEY)
 
 
-def email_counts(emails: DataFrame, all_categories: bool = False) -> DataFrame:
+def email_counts(emails: DataFrame) -> DataFrame:
     """Per key: e-mails and openings by type, and professionals by specialty. Takes streams."""
-    return cross_tabulate(usable_emails(emails), KEY, EMAIL_TABS, all_categories)
+    return cross_tabulate(usable_emails(emails), KEY, EMAIL_TABS)
 
 
-def activity_counts(activity: DataFrame, all_categories: bool = False) -> DataFrame:
+def activity_counts(activity: DataFrame) -> DataFrame:
     """Per key: contacts by channel, and professionals by specialty. Takes streams."""
-    return cross_tabulate(usable_activity(activity), KEY, ACTIVITY_TABS, all_categories)
+    return cross_tabulate(usable_activity(activity), KEY, ACTIVITY_TABS)
 
 
 def channel_sums(activity: DataFrame) -> DataFrame:
@@ -58,28 +54,33 @@ def channel_sums(activity: DataFrame) -> DataFrame:
     return cross_tabulate(usable_activity(activity), KEY, [CHANNEL_TAB])
 
 
-def store_full_crosstabs(
-    rows: DataFrame, keys: Sequence[str], tabs: Sequence[CrossTab], output_dir: str
-) -> list[DataFrame]:
-    """Store each of ``tabs`` with a column for every category in ``rows``, in sorted order.
+def discover_crosstabs(inputs: Inputs) -> list[DiscoveredCrossTabs]:
+    """The cross-tabs of professionals, of e-mails and of contacts, with every category found."""
+    sources = [
+        (regions.listed_hcps(inputs["hcps"]), ["region"], regions.HCP_TABS),
+        (usable_emails(inputs["rtes"]), KEY, EMAIL_TABS),
+        (usable_activity(inputs["activity"]), KEY, ACTIVITY_TABS),
+    ]
+    return map_concurrently(inputs.spark, lambda source: DiscoveredCrossTabs.of(*source), sources)
+
 
-    A column keeps its prefix and unchanged category in its metadata; see :func:`exact_names`.
-    """
-    spark = rows.sparkSession
-    tabs = discover_categories(rows, [replace(tab, categories=()) for tab in tabs])
-    has_cells = any(tab.categories for tab in tabs)
-    cells = materialize(cross_tabulate(rows, keys, tabs), "cells") if has_cells else rows
+def is_crosstab_column(column: str) -> bool:
+    """Whether a column of the feature table holds the cells of a category."""
+    tabs = (*regions.HCP_TABS, *EMAIL_TABS, *ACTIVITY_TABS)
+    return column.startswith(tuple(f"{tab.name}_" for tab in tabs))
 
-    def store(tab: CrossTab) -> DataFrame:
-        own = [
-            F.col(name).alias(name, metadata={EXACT_NAME: f"{tab.prefix}{category}"})
-            for name, category in zip(tab.columns, tab.categories)
-        ]
-        has_category = F.col(tab.columns[0]).isNotNull() if own else F.lit(False)
-        table = StoredTable(spark, f"{output_dir}/{tab.name}")
-        return table.replace(cells.where(has_category).select(*keys, *own))
 
-    return map_concurrently(spark, store, tabs)
+def store_crosstab(found: DiscoveredCrossTabs, tab: CrossTab, output_dir: str) -> None:
+    """Store one of the tabs that were ``found``, with a column for every category.
+
+    A column keeps its prefix and unchanged category in its metadata; see :func:`exact_names`.
+    """
+    columns = [
+        F.col(name).alias(name, metadata={EXACT_NAME: f"{tab.prefix}{category}"})
+        for name, category in zip(tab.columns, tab.categories)
+    ]
+    table = StoredTable(found.cells.sparkSession, f"{output_dir}/{tab.name}")
+    table.replace(found.wide(tab).select(*found.keys, *columns))
 
 
 def exact_names(crosstab: DataFrame) -> dict[str, str]:
@@ -88,17 +89,6 @@ def exact_names(crosstab: DataFrame) -> dict[str, str]:
     return {field.name: field.metadata[EXACT_NAME] for field in fields}
 
 
-def _column_report(crosstab: DataFrame) -> DataFrame:
-    names = exact_names(crosstab)
-    row = f"CAST({array(names)} AS array<bigint>)"
-    cells = crosstab.selectExpr(f"posexplode({row}) AS (slot, cell)")
-    totals = aggregate(
-        cells, ["slot"], n_keys="count(*)", n_nonzero="count_if(cell != 0)", total="sum(cell)"
-    )
-    named = extend(totals, column_name=f"string({literal_array(names.values())}[slot])")
-    return project(named, ["column_name", "n_keys", "n_nonzero", "total"])
-
-
 def email_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mails sent and opened, and professionals e-mailed, per month, region and brand."""
     return email_counts(Inputs(spark, data_dir)["rtes"])
@@ -113,17 +103,11 @@ def discovered_crosstabs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store all seven cross-tabs with every category in the data, and describe their columns."""
-    inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "crosstabs")
-    sources = [
-        (regions.listed_hcps(inputs["hcps"]), ["region"], regions.HCP_TABS),
-        (usable_emails(inputs["rtes"]), KEY, EMAIL_TABS),
-        (usable_activity(inputs["activity"]), KEY, ACTIVITY_TABS),
-    ]
-    stored = map_concurrently(
-        spark, lambda source: store_full_crosstabs(*source, output_dir), sources
-    )
-    return union_all(_column_report(crosstab) for of_source in stored for crosstab in of_source)
+    sources = discover_crosstabs(Inputs(spark, data_dir))
+    tabs = [(found, tab) for found in sources for tab in found.tabs]
+    map_concurrently(spark, lambda each: store_crosstab(*each, output_dir), tabs)
+    return union_all(found.report() for found in sources)
 
 
 def approx_hcp_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,36 @@
 """The feature job: all inputs become one wide table with a row per key of the spine.
 
-Features are built side by side in three blocks: per key, per region, and per month and brand. The
-table is widened last. One shuffle by region serves both the lags and the regional block, and the
-small monthly block is broadcast onto the result.
+Features are built side by side in blocks: per key, per region, per brand, and per month and brand.
+The table is widened last. One shuffle by region serves both the lags and the regional block, and
+the small blocks of the brands are broadcast onto the result.
+
+The sales are read four times: for the moments of each key, from which the spine, the series and
+the regional scalers follow; for the monthly statistics; and twice for the exact quartiles.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from fnmatch import fnmatchcase
 from functools import reduce
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, KEY
+from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, HAS_VALID_KEY, KEY
 from panelcast.functions.calendar import calendar_fields, is_valid_month
-from panelcast.functions.sql import schema_text
+from panelcast.functions.sql import finite
 from panelcast.operators.joins import evaluate_once, join_large
-from panelcast.operators.matrix import Components
+from panelcast.operators.matrix import Components, Projection
+from panelcast.operators.moments import moments_of
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import brands, contacts, descriptors, lags, market, panel, regions
 from panelcast.session import run_concurrently
 from panelcast.sources import files
-from panelcast.sources.csv_files import read_csv, read_header
-from panelcast.sources.inputs import InputError, Inputs
-from panelcast.sources.scratch import materialize, scratch_folder
-from panelcast.sources.stored import StoredTable
+from panelcast.sources.csv_files import read_open_csv
+from panelcast.sources.inputs import COLUMNS, InputError, Inputs
+from panelcast.sources.scratch import materialize, scratch_folder, scratch_scope
+from panelcast.sources.stored import StoredTable, Versions
 
 # The order of the table's columns; a star stands for any ending.
 _COLUMN_ORDER = (
@@ -46,8 +51,16 @@ _COLUMN_ORDER = (
     *regions.DEMOGRAPHICS,
     *(name for tab in regions.HCP_TABS for name in tab.columns),
     *(name for tab in (*contacts.EMAIL_TABS, *contacts.ACTIVITY_TABS) for name in tab.columns),
+    "n_months",
+    "exp_fit_*",
+    "month_brand_*",
 )
 
+# What training puts beside the features, and what is added last. No supplied column may hide these.
+_RESERVED_NAMES = frozenset(
+    [*KEY, "sales", "label", "frame", "fold", "date_month", *brands.BRAND_VS_MARKET]
+).union(calendar_fields("date_month"))
+
 # The monthly statistics once more, under the second set of names that existing models know.
 _SALES_AGGREGATES = {
     "brand_sales_aggs_max": "max(sales)",
@@ -68,35 +81,98 @@ class FeatureSettings:
     all_categories: Give a column to every tier, specialty, e-mail type and channel in the data,
         not only to the declared ones. The table's columns then depend on the data.
     derived_dir: A folder with ``exp_fit`` and ``month_brand_stats`` to use instead of computing
-        them: stored tables, or CSV files with their keys and any numeric columns.
+        them: stored tables, or CSV files with their keys and any other columns.
+    regional_dir: A folder with ``regions.csv`` and ``regions_hcps.csv`` to use instead of those
+        inputs. They may have more columns than the declared ones.
+
+    Every undeclared column of these files becomes a feature: a number if all its values are
+    numbers, and otherwise a category.
     """
 
     compat: bool = False
     descriptors: Literal["core", "full", "none"] = "core"
     all_categories: bool = False
     derived_dir: str | None = None
+    regional_dir: str | None = None
+
+
+FULL = FeatureSettings(descriptors="full", all_categories=True)
+
+
+@dataclass(frozen=True)
+class PanelState:
+    """What the feature job learns from all regions together. All else is each region's own."""
+
+    per_brand: DataFrame
+    per_brand_month: DataFrame
+    region_projection: Projection | None
+
+    def save(self, path: str, settings: FeatureSettings) -> None:
+        """Store the state, and the ``settings`` behind it, as the current version at ``path``."""
+        versions = Versions(self.per_brand.sparkSession, path)
+        previous, folder = versions.current(), versions.new_folder()
+        self.per_brand.write.parquet(versions.locate(f"{folder}/brands"))
+        self.per_brand_month.write.parquet(versions.locate(f"{folder}/months"))
+        projection = self.region_projection and asdict(self.region_projection)
+        record = {"folder": folder, "projection": projection, "settings": asdict(settings)}
+        versions.commit(record, previous)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> tuple[Self, FeatureSettings]:
+        """What :meth:`save` stored."""
+        versions = Versions(spark, path)
+        record = versions.require()
+        folder, projection = versions.locate(record["folder"]), record["projection"]
+        tables = [spark.read.parquet(f"{folder}/{name}") for name in ("brands", "months")]
+        state = cls(*tables, projection and Projection.from_record(projection))
+        return state, FeatureSettings(**record["settings"])
 
 
 def build_features(inputs: Inputs, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """The feature table. It holds no label, but its brand statistics use all regions' sales."""
-    sales = inputs["sales_train"]
-    brand_scores, keyed, regional, monthly = run_concurrently(
+    return fit_features(inputs, settings)[0]
+
+
+def fit_features(inputs: Inputs, settings: FeatureSettings) -> tuple[DataFrame, PanelState]:
+    """The feature table, and the state with which further regions can be given features."""
+
+    def from_key_moments() -> list:
+        moments = _key_moments(inputs["sales_train"])
+        return run_concurrently(
+            inputs.spark,
+            lambda: _components(descriptors.brand_components, moments, settings),
+            lambda: _components(descriptors.region_components, moments, settings),
+            lambda: _own_blocks(inputs, moments, settings),
+        )
+
+    (of_brands, of_regions, (keyed, regional)), (per_brand, monthly) = run_concurrently(
         inputs.spark,
-        lambda: _component_scores(descriptors.brand_components, sales, settings),
-        lambda: materialize(_key_block(inputs, settings), "key-features"),
-        lambda: materialize(_region_block(inputs, settings), "region-features"),
-        lambda: evaluate_once(_brand_month_block(inputs, settings)),
+        from_key_moments,
+        lambda: _brand_blocks(inputs["sales_train"].where(panel.IS_TARGET), settings),
     )
+    if of_regions:
+        per_brand.append(of_brands.scores.to_columns())
+        regional = materialize(_with_scores(regional, of_regions.scores.to_columns()), "regions")
     shares = project(market.penetration(keyed), [*BRAND_MONTH, "brand_penetration_sum"])
-    monthly = reduce(brands.with_brands, brand_scores, market.with_brand_months(monthly, shares))
-    monthly = evaluate_once(monthly)
+    tables = run_concurrently(
+        inputs.spark,
+        lambda: evaluate_once(_joined(per_brand, ["brand"], "full")),
+        lambda: evaluate_once(reduce(market.with_brand_months, monthly, shares)),
+    )
+    state = PanelState(*tables, of_regions and of_regions.projection)
+    return _widen(keyed, regional, state.per_brand_month, state.per_brand, settings), state
 
-    lagged = [column for column in monthly.columns if column in lags.LAGGED_COLUMNS]
-    rows = market.with_brand_months(keyed.drop("sales"), project(monthly, [*BRAND_MONTH, *lagged]))
-    rows = lags.with_feature_lags(rows.repartition("region"))
-    rows = join_large(rows, regional, ["region"], "left")
-    rows = extend(market.with_brand_months(rows, monthly.drop(*lagged)), **brands.BRAND_VS_MARKET)
-    return project(rows, sorted(rows.columns, key=_place_in_table))
+
+def apply_features(inputs: Inputs, state: PanelState, settings: FeatureSettings) -> DataFrame:
+    """Features of the regions in ``inputs``, from each one's own rows and a fitted ``state``."""
+    moments = _key_moments(inputs["sales_train"])
+    keyed, regional = _own_blocks(inputs, moments, settings)
+    if state.region_projection:
+        described = descriptors.region_matrix(_figures(moments), settings.descriptors == "full")
+        regional = _with_scores(regional, state.region_projection.apply(described).to_columns())
+    months = project(keyed, BRAND_MONTH).distinct()
+    monthly = evaluate_once(market.with_brand_months(months, state.per_brand_month))
+    return _widen(keyed, regional, monthly, state.per_brand, settings)
 
 
 def run_feature_job(
@@ -110,7 +186,8 @@ def run_feature_job(
     inputs = Inputs(spark, data_dir)
     inputs.check()
     table = StoredTable(spark, features_path)
-    return table.replace(build_features(inputs, settings), file_format, compat=settings.compat)
+    with scratch_scope(spark):
+        return table.replace(build_features(inputs, settings), file_format, compat=settings.compat)
 
 
 def read_features(spark: SparkSession, features_path: str, compat: bool = False) -> DataFrame:
@@ -121,74 +198,129 @@ def read_features(spark: SparkSession, features_path: str, compat: bool = False)
     return table.read()
 
 
-def _key_block(inputs: Inputs, settings: FeatureSettings) -> DataFrame:
-    """The spine with its own ``sales``, its context series and its contacts."""
-    by_region_month = panel.region_months(inputs["sales_train"], inputs["submission_sample"])
-    emails, activity = (inputs[table].where(panel.IS_TARGET) for table in ("rtes", "activity"))
-    blocks = [
-        extend(panel.target_rows(by_region_month), **market.MARKET_RATIOS),
-        contacts.email_counts(emails, settings.all_categories),
-        contacts.activity_counts(activity, settings.all_categories),
-    ]
-    return _joined(blocks, KEY, "left")
+def _key_moments(sales: DataFrame) -> DataFrame:
+    """Every valid key that was reported, with the moments of its finite figures."""
+    reports = project(sales.where(HAS_VALID_KEY), KEY, sales=finite("sales"))
+    return materialize(aggregate(reports, KEY, **moments_of("sales")), "key-moments")
 
 
-def _region_block(inputs: Inputs, settings: FeatureSettings) -> DataFrame:
-    blocks = [
-        brands.region_scalers(inputs["sales_train"], settings.compat),
-        regions.demographics(inputs["regions"], inputs["regions_hcps"]),
-        regions.hcp_counts(inputs["hcps"], settings.all_categories),
-        *_component_scores(descriptors.region_components, inputs["sales_train"], settings),
-    ]
-    return _joined(blocks, ["region"], "full")
+def _figures(moments: DataFrame) -> DataFrame:
+    return project(moments.where("n_values > 0"), KEY, sales="mean")
 
 
-def _brand_month_block(inputs: Inputs, settings: FeatureSettings) -> DataFrame:
-    """Calendar and sales statistics for every month and brand of the spine."""
-    sales = inputs["sales_train"].where(panel.IS_TARGET)
-    monthly = aggregate(
-        panel.reports_and_requests(sales, inputs["submission_sample"]).where(panel.IS_PANEL_KEY),
-        BRAND_MONTH,
-        **brands.MONTHLY_SALES | brands.MONTHLY_SCALERS | _SALES_AGGREGATES,
-    )
-    growth, spread = _derived_inputs(sales, settings.derived_dir)
-    monthly = reduce(brands.with_brands, [brands.brand_scalers(sales), growth], monthly)
-    return panel.with_calendar(market.with_brand_months(monthly, spread), compat=settings.compat)
-
-
-def _component_scores(
+def _components(
     components_of: Callable[[DataFrame, bool], Components],
-    sales: DataFrame,
+    moments: DataFrame,
     settings: FeatureSettings,
-) -> list[DataFrame]:
+) -> Components | None:
     if settings.descriptors == "none":
-        return []
-    return [components_of(sales, settings.descriptors == "full").scores.to_columns()]
+        return None
+    return components_of(_figures(moments), settings.descriptors == "full")
 
 
-def _derived_inputs(sales: DataFrame, derived_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    if derived_dir is None:
-        growth, spread = brands.exponential_fit(sales), brands.monthly_spread(sales)
+def _own_blocks(inputs: Inputs, moments: DataFrame, settings: FeatureSettings) -> list[DataFrame]:
+    """The features that need no other region: per key, with its own ``sales``, and per region."""
+    if settings.all_categories:
+        professionals, *contacted = (found.wide() for found in contacts.discover_crosstabs(inputs))
     else:
-        growth = _read_derived(sales.sparkSession, f"{derived_dir}/exp_fit", ["brand"])
-        spread = _read_derived(sales.sparkSession, f"{derived_dir}/month_brand_stats", BRAND_MONTH)
-    return growth.drop("n_months"), spread.where(is_valid_month("month"))
+        professionals = regions.hcp_counts(inputs["hcps"])
+        contacted = [
+            contacts.email_counts(inputs["rtes"]),
+            contacts.activity_counts(inputs["activity"]),
+        ]
+    reports = project(moments, KEY, sales="mean")
+    spine = panel.target_rows(panel.region_months(reports, inputs["submission_sample"]))
+    per_key = [extend(spine, **market.MARKET_RATIOS)]
+    per_key += [counts.where(panel.IS_TARGET) for counts in contacted]
+    per_region = [
+        brands.region_scalers(moments, settings.compat),
+        regions.demographics(*_regional_inputs(inputs, settings.regional_dir)),
+        professionals,
+    ]
+    return run_concurrently(
+        inputs.spark,
+        lambda: materialize(_joined(per_key, KEY, "left"), "key-features"),
+        lambda: materialize(_joined(per_region, ["region"], "full"), "region-features"),
+    )
+
+
+def _with_scores(regional: DataFrame, scores: DataFrame) -> DataFrame:
+    return join_large(regional, scores, ["region"], "full")
+
+
+def _brand_blocks(sales: DataFrame, settings: FeatureSettings) -> list[list[DataFrame]]:
+    """The tables of sales statistics per brand, and those per month and brand."""
+    statistics = brands.MONTHLY_SALES | brands.MONTHLY_SCALERS | _SALES_AGGREGATES
+    everything = statistics | brands.MONTHLY_SPREAD | moments_of("sales")
+    monthly = evaluate_once(aggregate(panel.usable_sales(sales), BRAND_MONTH, **everything))
+    if (folder := settings.derived_dir) is None:
+        growth = brands.exponential_fit(monthly)
+        spread = market.with_brand_months(
+            project(monthly, [*BRAND_MONTH, *brands.MONTHLY_SPREAD]),
+            brands.monthly_quartiles(sales),
+        )
+    else:
+        growth = _read_supplied(sales.sparkSession, f"{folder}/exp_fit", ["brand"])
+        spread = _read_supplied(sales.sparkSession, f"{folder}/month_brand_stats", BRAND_MONTH)
+    per_brand = evaluate_once(_joined([brands.brand_scalers(monthly), growth], ["brand"], "full"))
+    spread = evaluate_once(spread.where(is_valid_month("month")))
+    return [[per_brand], [project(monthly, [*BRAND_MONTH, *statistics]), spread]]
+
+
+def _widen(
+    keyed: DataFrame,
+    regional: DataFrame,
+    per_brand_month: DataFrame,
+    per_brand: DataFrame,
+    settings: FeatureSettings,
+) -> DataFrame:
+    """Put the blocks together. ``per_brand_month`` has a row for every month and brand in use."""
+    monthly = panel.with_calendar(per_brand_month, compat=settings.compat)
+    lagged = [column for column in monthly.columns if column in lags.LAGGED_COLUMNS]
+    rows = market.with_brand_months(keyed.drop("sales"), project(monthly, [*BRAND_MONTH, *lagged]))
+    rows = lags.with_feature_lags(rows.repartition("region"))
+    rows = join_large(rows, regional, ["region"], "left")
+    rows = market.with_brand_months(rows, monthly.drop(*lagged))
+    rows = _unambiguous(brands.with_brands(rows, per_brand))
+    rows = extend(rows, **brands.BRAND_VS_MARKET)
+    return project(rows, sorted(rows.columns, key=_place_in_table))
 
 
-def _read_derived(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """A supplied table. A repeated key would multiply feature rows, so it is an error."""
+def _regional_inputs(inputs: Inputs, folder: str | None) -> list[DataFrame]:
+    names = ("regions", "regions_hcps")
+    if folder is None:
+        return [inputs[name] for name in names]
+    return [_read_supplied(inputs.spark, f"{folder}/{of}", ["region"], COLUMNS[of]) for of in names]
+
+
+def _read_supplied(
+    spark: SparkSession, path: str, key: Sequence[str], declared: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A CSV file or stored table. A repeated key would multiply feature rows, so it is an error."""
+    declared = declared or dict.fromkeys(key, "string")
     if files.exists(spark, csv_path := f"{path}.csv"):
-        kinds = dict.fromkeys(read_header(spark, csv_path), "double") | dict.fromkeys(key, "string")
-        table = read_csv(spark, csv_path, schema_text(kinds))
+        table = read_open_csv(spark, csv_path, declared)
     else:
         table = StoredTable(spark, path).read()
-    if not aggregate(table, key, copies="count(*)").where("copies > 1").isEmpty():
+    if lacking := sorted(declared.keys() - set(table.columns)):
+        raise InputError(f"{path} lacks the columns {lacking}")
+    if taken := sorted(_RESERVED_NAMES.intersection(table.drop(*key).columns)):
+        raise InputError(f"{path} has columns whose names are taken: {taken}")
+    sizes = aggregate(table.dropna(subset=key), key, copies="count(*)")
+    if not sizes.where("copies > 1").isEmpty():
         raise InputError(f"{path} has several rows for one {' and '.join(key)}")
     return table
 
 
+def _unambiguous(rows: DataFrame) -> DataFrame:
+    counts = Counter(column.lower() for column in rows.columns)
+    if taken := sorted(name for name, count in counts.items() if count > 1):
+        raise InputError(f"Supplied tables have columns whose names are taken: {taken}")
+    return rows
+
+
 def _joined(frames: Sequence[DataFrame], key: Sequence[str], how: str) -> DataFrame:
-    return reduce(lambda left, right: join_large(left, right, key, how), frames)
+    return _unambiguous(reduce(lambda left, right: join_large(left, right, key, how), frames))
 
 
 def _place_in_table(column: str) -> int:
@@ -206,8 +338,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The widest feature table: every category found, and components of the full catalogue."""
-    settings = FeatureSettings(descriptors="full", all_categories=True)
-    return run_feature_job(spark, data_dir, scratch_folder(spark, "features"), settings, "parquet")
+    return run_feature_job(spark, data_dir, scratch_folder(spark, "features"), FULL, "parquet")
 
 
 def feature_table_compat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ SELECT month, region, brand, brand_12_market, brand_3, brand_3_market, brand_pen
        professionals.* EXCLUDE (region),
        emails.* EXCLUDE (month, region, brand),
        contacts.* EXCLUDE (month, region, brand),
-       exp_fit_a, exp_fit_b,
+       n_months, exp_fit_a, exp_fit_b,
        spread.* EXCLUDE (month, brand),
        lags.* EXCLUDE (month, region, brand)
 FROM ({PANEL_SPINE}) spine

@@ -6,7 +6,7 @@ from panelcast.functions.sql import literal, quote, schema_text
 from panelcast.operators.relational import aggregate, extend, project, unfold, union_all
 from panelcast.session import map_concurrently
 from panelcast.sources import files
-from panelcast.sources.csv_files import read_csv, read_header
+from panelcast.sources.csv_files import read_csv, read_header, with_types
 from panelcast.sources.inputs import COLUMNS, DELIVERED_TABLES, InputError, Inputs
 from panelcast.sources.stored import StoredTable
 
@@ -23,8 +23,7 @@ def read_delivered(spark: SparkSession, delivery_dir: str, table: str) -> DataFr
     """Read ``<table>.csv``, a file or a folder of files. Empty text and NaN become null."""
     schema = schema_text(dict.fromkeys(delivered_headings(table), "string"))
     rows = read_csv(spark, f"{delivery_dir}/{table}.csv", schema, empty_is_null=True)
-    typed = {name: _parsed(name, kind) for name, kind in COLUMNS[table].items() if kind != "string"}
-    return extend(rows.toDF(*COLUMNS[table]), **typed)
+    return with_types(rows.toDF(*COLUMNS[table]), COLUMNS[table])
 
 
 def load_delivery(spark: SparkSession, delivery_dir: str, data_dir: str) -> Inputs:
@@ -62,15 +61,6 @@ def load_report(inputs: Inputs) -> DataFrame:
     return report.drop("is_text")
 
 
-def _parsed(column: str, kind: str) -> str:
-    """The number in a text column, however its sender spells NaN, infinity or a whole number."""
-    text = quote(column)
-    digits = text if kind == "double" else f"regexp_replace({text}, '[.]0+$', '')"
-    failure = f"raise_error(concat({literal(f'{column} is no {kind}: ')}, {text}))"
-    number = f"if({text} IS NULL, NULL, coalesce(try_cast({digits} AS {kind}), {failure}))"
-    return f"nanvl({number}, NULL)" if kind == "double" else number
-
-
 def _delivery_problem(spark: SparkSession, delivery_dir: str, table: str) -> str | None:
     path = f"{delivery_dir}/{table}.csv"
     if not files.exists(spark, path):

@@ -47,8 +47,9 @@ def lag_base(sales: DataFrame, requests: DataFrame, activity: DataFrame) -> Data
 
 
 def with_feature_lags(rows: DataFrame) -> DataFrame:
-    """Add the lags of all lagged features to panel rows that hold them."""
-    return with_lags(rows, SERIES_KEY, "month", LAGGED_COLUMNS, LAG_PERIODS)
+    """Add the lags of those lagged features that the panel ``rows`` hold."""
+    held = [column for column in LAGGED_COLUMNS if column in rows.columns]
+    return with_lags(rows, SERIES_KEY, "month", held, LAG_PERIODS)
 
 
 def append_month(table: MonthlyTable, month: str, inputs: Inputs) -> None:

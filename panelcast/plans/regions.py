@@ -30,13 +30,16 @@ _REPEATED_COLUMNS = ("area", "pci16", "pci18")
 
 
 def demographics(regions: DataFrame, register: DataFrame) -> DataFrame:
-    """One profile per region of either table, with income growth and population density."""
-    cleaned = project(
-        regions, ["region", "population"], **{name: finite(name) for name in _REPEATED_COLUMNS}
+    """One profile per region of either table, with income growth and population density.
+
+    Any further columns of the two tables come last, unchanged.
+    """
+    cleaned = extend(regions, **{name: finite(name) for name in _REPEATED_COLUMNS})
+    profile = project(
+        cleaned, cleaned.columns, pci_growth="pci18 - pci16", density="try_divide(population, area)"
     )
-    profile = extend(cleaned, pci_growth="pci18 - pci16", density="try_divide(population, area)")
     both = profile.join(register.drop(*_REPEATED_COLUMNS), "region", "full")
-    return project(both, ["region", *DEMOGRAPHICS])
+    return project(both, dict.fromkeys(["region", *DEMOGRAPHICS, *both.columns]))
 
 
 def listed_hcps(hcps: DataFrame) -> DataFrame:
@@ -44,9 +47,9 @@ def listed_hcps(hcps: DataFrame) -> DataFrame:
     return hcps.where("region IS NOT NULL")
 
 
-def hcp_counts(hcps: DataFrame, all_categories: bool = False) -> DataFrame:
+def hcp_counts(hcps: DataFrame) -> DataFrame:
     """Each region's distinct listed professionals, by tier and by specialty."""
-    return cross_tabulate(listed_hcps(hcps), ["region"], HCP_TABS, all_categories)
+    return cross_tabulate(listed_hcps(hcps), ["region"], HCP_TABS)
 
 
 def region_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

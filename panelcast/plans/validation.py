@@ -1,6 +1,7 @@
 """Auditing the raw inputs, and setting aside the rows that can't be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.domain import KEY
 from panelcast.functions.calendar import is_valid_month, month_of
@@ -10,10 +11,11 @@ from panelcast.operators.relational import aggregate, extend, project, small_fra
 from panelcast.plans import panel
 from panelcast.session import map_concurrently
 from panelcast.sources.inputs import DELIVERED_TABLES, Inputs
-from panelcast.sources.scratch import scratch_folder
+from panelcast.sources.scratch import scratch_folder, scratch_scope
 from panelcast.sources.stored import StoredTable
 
 OK = "ok"
+VERDICTS = ("bad_key", "missing_value", "repeated_key", "unknown_region", OK)
 
 # What each key column must satisfy in any table that has it, and the measure of each fact table.
 _KEY_RULES = {
@@ -59,13 +61,18 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark, "quarantine")
 
     def audit(table: str) -> list[tuple[str, str, int]]:
-        audited = with_verdicts(inputs[table], table, inputs["regions"])
+        audited = with_verdicts(inputs[table], table, regions)
+        tallies = Observation()
+        counted = audited.observe(
+            tallies, *(F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS)
+        )
         quarantine = StoredTable(spark, f"{output_dir}/{table}")
-        rejected = quarantine.replace(audited.where(f"verdict != {literal(OK)}"))
-        counts = dict(aggregate(rejected, ["verdict"], n_rows="count(*)").collect())
-        counts[OK] = inputs[table].count() - sum(counts.values())
+        quarantine.replace(counted.where(f"verdict != {literal(OK)}"))
+        counts = tallies.get
         return [(table, verdict, n_rows) for verdict, n_rows in sorted(counts.items()) if n_rows]
 
-    audits = map_concurrently(spark, audit, DELIVERED_TABLES)
+    regions = inputs["regions"]
+    with scratch_scope(spark):
+        audits = map_concurrently(spark, audit, DELIVERED_TABLES)
     report = [line for of_table in audits for line in of_table]
     return small_frame(spark, report, "table_name string, verdict string, n_rows bigint")

@@ -1,8 +1,13 @@
 """Headed UTF-8 CSV in the RFC 4180 dialect, read and written without altering any text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelcast.functions.sql import literal, quote, schema_text
+from panelcast.operators.relational import aggregate, extend
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -21,6 +26,10 @@ READ_OPTIONS = _DIALECT | {
 }
 WRITE_OPTIONS = _DIALECT | {"lineSep": "\n"}
 
+# The types that an undeclared column can get, narrowest first, and how a number is spelt.
+_FOUND_TYPES = ("bigint", "double", "string")
+_NUMBER = literal(r"(?i)\A[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\z|\Anan\z")
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, empty_is_null: bool = False
@@ -35,6 +44,41 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**READ_OPTIONS).csv(path).columns
 
 
+def read_open_csv(spark: SparkSession, path: str, declared: Mapping[str, str]) -> DataFrame:
+    """Read a file that may have more columns than those ``declared`` with their types.
+
+    Such a column holds numbers if all its values in the whole file are numbers, and else text.
+    Empty text and NaN become null.
+    """
+    headings = read_header(spark, path)
+    rows = read_csv(spark, path, schema_text(dict.fromkeys(headings, "string")), empty_is_null=True)
+    widest = {
+        name: f"""max(CASE WHEN {quote(name)} IS NULL THEN 0
+            WHEN {quote(name)} NOT RLIKE {_NUMBER} THEN 2
+            ELSE int(try_cast({quote(name)} AS bigint) IS NULL) END)"""
+        for name in headings
+        if name not in declared
+    }
+    found = aggregate(rows, [], **widest).first().asDict() if widest else {}
+    kinds = {name: declared.get(name) or _FOUND_TYPES[found[name] or 0] for name in headings}
+    return with_types(rows, kinds)
+
+
+def with_types(texts: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Parse the columns of ``texts`` whose kind is a number. Any other value fails the job."""
+    numbers = {name: _parsed(name, kind) for name, kind in kinds.items() if kind != "string"}
+    return extend(texts, **numbers)
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder with one headed file per partition."""
     frame.write.options(**WRITE_OPTIONS).csv(path)
+
+
+def _parsed(column: str, kind: str) -> str:
+    """The number in a text column, however its sender spells NaN, infinity or a whole number."""
+    text = quote(column)
+    digits = text if kind == "double" else f"regexp_replace({text}, '[.]0+$', '')"
+    failure = f"raise_error(concat({literal(f'{column} is no {kind}: ')}, {text}))"
+    number = f"if({text} IS NULL, NULL, coalesce(try_cast({digits} AS {kind}), {failure}))"
+    return f"nanvl({number}, NULL)" if kind == "double" else number
