@@ -7,8 +7,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from panelcast.models.selection import GRID
-from panelcast.plans import brands, features, forecast, ingest, lags, revisions, routine, validation
+from panelcast.models.selection import GRID, PARALLEL_FITS
+from panelcast.plans import (
+    brands,
+    features,
+    forecast,
+    ingest,
+    lags,
+    newcomers,
+    revisions,
+    routine,
+    validation,
+)
 from panelcast.session import build_session
 from panelcast.sources.inputs import InputError, Inputs
 from panelcast.sources.stored import FILE_FORMATS, MonthlyTable, StoredTable
@@ -40,6 +50,8 @@ _ARGUMENTS = {
     "--descriptors": {"choices": ["core", "full", "none"], "default": "core"},
     "--all-categories": {"action": "store_true", "help": "add columns for undeclared categories"},
     "--derived": {"help": "a folder with ready exp_fit and month_brand_stats tables"},
+    "--regional": {"help": "a folder with regions.csv and regions_hcps.csv, extra columns allowed"},
+    "--parallel-fits": {"type": int, "default": PARALLEL_FITS, "help": "models fitted at once"},
     "--format": {"choices": FILE_FORMATS, "default": "csv"},
     "--search": {"action": argparse.BooleanOptionalAction, "default": True},
     "--name": {"default": "submission", "help": "the submission's name before its timestamp"},
@@ -74,7 +86,8 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Tune and store a model on the stored features, and write a submission."""
     candidates = GRID if args.search else forecast.CHOSEN
     paths = (args.data, args.features, args.output)
-    print(forecast.run_forecast_job(spark, *paths, args.name, candidates, args.compat))
+    options = (args.name, candidates, args.compat, args.parallel_fits)
+    print(forecast.run_forecast_job(spark, *paths, *options))
 
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
@@ -91,6 +104,16 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     print(submission or f"Stopped after the {args.stop_after}")
 
 
+def _prepare(spark: SparkSession, args: Arguments) -> None:
+    """Store the features, the model and all else that is needed to admit new regions later."""
+    newcomers.prepare_for_newcomers(Inputs(spark, args.data), args.output, _feature_settings(args))
+
+
+def _admit(spark: SparkSession, args: Arguments) -> None:
+    """Add new regions to the output of prepare and forecast them, without fitting anything."""
+    print(newcomers.admit_regions(Inputs(spark, args.data), args.output, args.name, args.regional))
+
+
 def _revise(spark: SparkSession, args: Arguments) -> None:
     """Apply sales revisions to the stored sales and refresh the market-share panel."""
     revisions.refresh_revised_features(spark, args.data, args.output)
@@ -110,7 +133,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         query = sales.keep_revised_sales(feed, stored, StoredTable(spark, target))
     elif args.job == "requests":
         stored = (f"{args.output}/model", f"{args.output}/features")
-        query = forecasts.answer_requests(feed, *stored, target)
+        query = forecasts.answer_requests(feed, *stored, MonthlyTable(spark, target))
     else:
         keep, kind = _TABLE_STREAMS[args.job]
         query = keep(feed, kind(spark, target))
@@ -125,19 +148,21 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _feature_settings(args: Arguments) -> features.FeatureSettings:
     return features.FeatureSettings(
-        args.compat, args.descriptors, args.all_categories, args.derived
+        args.compat, args.descriptors, args.all_categories, args.derived, args.regional
     )
 
 
-_FEATURE_OPTIONS = "--compat --descriptors --all-categories --derived"
+_FEATURE_OPTIONS = "--compat --descriptors --all-categories --derived --regional"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "load": (_load, "delivery data"),
     "validate": (_validate, "data output"),
     "derive": (_derive, "data output"),
     "features": (_features, f"data features --format {_FEATURE_OPTIONS}"),
-    "forecast": (_forecast, "data features output --name --search --compat"),
+    "forecast": (_forecast, "data features output --name --search --compat --parallel-fits"),
     "predict": (_predict, "data features model output --name"),
     "run": (_run, f"data output --stop-after {_FEATURE_OPTIONS}"),
+    "prepare": (_prepare, f"data output {_FEATURE_OPTIONS}"),
+    "admit": (_admit, "data output --name --regional"),
     "revise": (_revise, "data output"),
     "append": (_append, "data month output"),
     "stream": (_stream, "job landing output --interval"),

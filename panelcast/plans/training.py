@@ -1,5 +1,7 @@
 """What a model learns from: labelled and requested rows, their encodings and their folds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import KEY
@@ -8,6 +10,7 @@ from panelcast.functions.statistics import deviation
 from panelcast.models.encoding import Roles, design_layout, design_rows
 from panelcast.operators.categories import CategoryIndex
 from panelcast.operators.columns import Standardizer, profile_columns
+from panelcast.operators.correlations import pairwise_correlations
 from panelcast.operators.folds import with_balanced_folds, with_hashed_folds
 from panelcast.operators.joins import attach, join_large
 from panelcast.operators.relational import aggregate, extend, project
@@ -61,8 +64,11 @@ def with_features(keys: DataFrame, feature_table: DataFrame) -> DataFrame:
 
 
 def input_roles(feature_table: DataFrame) -> Roles:
-    """A model reads every feature but the month; calendar fields count as categories as well."""
-    return Roles.from_schema(feature_table.schema, ["month"], CALENDAR_CATEGORIES)
+    """A model reads every feature but the month; calendar fields count as categories as well.
+
+    Each training region has a number of its own, however many regions there are.
+    """
+    return Roles.from_schema(feature_table.schema, ["month"], CALENDAR_CATEGORIES, ["region"])
 
 
 def region_sizes(keys: DataFrame) -> DataFrame:
@@ -76,11 +82,34 @@ def with_folds(keys: DataFrame) -> DataFrame:
     return project(attach(keys, folds.drop("n_rows"), ["region"]), [*keys.columns, "fold"])
 
 
+def encode_frames(
+    inputs: Inputs, feature_table: DataFrame, shown: Sequence[str], output_dir: str
+) -> DataFrame:
+    """Store both frames as ``rows`` of a design matrix, with its ``layout``, and return the rows.
+
+    They also hold the features that are ``shown``, and for each categorical one of these its
+    ``<column>_index``: the number of its indicator within that column, or null if it is unseen.
+    """
+    keys = frame_keys(inputs["sales_train"], inputs["submission_sample"])
+    frames = materialize(with_features(keys, feature_table), "frames")
+    roles = input_roles(feature_table)
+    categories = CategoryIndex.fit(_train(frames), roles.categorical)
+    layout = design_layout(inputs.spark, roles, categories)
+    StoredTable(inputs.spark, f"{output_dir}/layout").replace(layout)
+    indexed = [column for column in shown if column in roles.categorical]
+    rows = design_rows(frames, [*FRAME_KEY, "label", *shown], roles, categories, indexed)
+    return StoredTable(inputs.spark, f"{output_dir}/rows").replace(rows)
+
+
 def _read_frame_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return frame_keys(inputs["sales_train"], inputs["submission_sample"])
 
 
+def _numbers(feature_table: DataFrame) -> list[str]:
+    return [name for name, kind in feature_table.dtypes if kind in ("int", "bigint", "double")]
+
+
 def _train(frames: DataFrame) -> DataFrame:
     return frames.where("frame = 'train'")
 
@@ -148,8 +177,18 @@ def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def feature_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, range and mean of each numeric feature, and whether it is fit to learn from."""
     feature_table = features.build_features(Inputs(spark, data_dir), _WITHOUT_COMPONENTS)
-    numeric = [name for name, kind in feature_table.dtypes if kind in ("int", "bigint", "double")]
-    return profile_columns(feature_table, numeric)
+    return profile_columns(feature_table, _numbers(feature_table))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric features and the label correlate, pair by pair, over the training rows.
+
+    It shows redundant features, and those that track sales, before any model is fitted.
+    """
+    inputs = Inputs(spark, data_dir)
+    feature_table = features.build_features(inputs, _WITHOUT_COMPONENTS)
+    rows = with_features(labelled_keys(inputs["sales_train"]), feature_table)
+    return pairwise_correlations(rows, ["label", *_numbers(feature_table)])
 
 
 def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,30 @@ FROM numbers UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS(* EXCLUDE
 GROUP BY column_name
 """
 
+_CORRELATED = """COLUMNS(* EXCLUDE (month, region, brand, sales, date_month,
+    is_quarter_start, is_quarter_end, is_year_start, is_year_end))::DOUBLE"""
+
+FEATURE_CORRELATIONS = f"""
+WITH numbers AS (
+    SELECT row_number() OVER () AS line, ln(1 + sales) AS label, {_CORRELATED}
+    FROM ({LABELLED_KEYS})
+    LEFT JOIN ({FEATURES_WITHOUT_COMPONENTS}) USING (month, region, brand)
+    UNION ALL BY NAME
+    SELECT 0 AS line
+), cells AS MATERIALIZED (
+    SELECT * FROM numbers UNPIVOT INCLUDE NULLS (number FOR name IN (COLUMNS(* EXCLUDE (line))))
+), pairs AS (
+    SELECT a.name AS column_a, b.name AS column_b,
+           if(isfinite(a.number + b.number), a.number, NULL) AS x,
+           if(isfinite(a.number + b.number), b.number, NULL) AS y
+    FROM cells a JOIN cells b ON a.line = b.line AND a.name < b.name
+)
+SELECT column_a, column_b, count(x) AS n_rows,
+       if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
+FROM pairs
+GROUP BY column_a, column_b
+"""
+
 GROUP_FOLDS = f"""
 WITH RECURSIVE queue AS MATERIALIZED (
     SELECT region, count(*) AS n_rows, row_number() OVER (ORDER BY count(*) DESC, region) AS turn

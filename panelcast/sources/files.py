@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme, so that different spellings of it compare equal."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     system, location = _resolve(spark, folder)

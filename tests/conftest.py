@@ -2,10 +2,13 @@
 
 import os
 from collections.abc import Iterator
+from contextvars import Context
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
+from panelcast.plans import features
 from panelcast.session import build_session
 from tests.messy_inputs import messy_tables
 from tests.support import write_inputs
@@ -28,13 +31,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small() -> str:
     """The supplied tables with 20 regions."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """The supplied tables with 200 regions."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +56,24 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The data set that the test is parametrised with, by name."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def remembered_features():
+    """``fit_features`` with its results kept, outside any scratch scope that would free them."""
+    fit = features.fit_features
+    return cache(lambda inputs, settings: Context().run(fit, inputs, settings))
+
+
+@pytest.fixture(scope="module")
+def shared_features(remembered_features) -> Iterator[None]:
+    """Whole jobs all start from the same feature table. This builds it once for all of them."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(features, "fit_features", remembered_features)
+        yield
+
+
+def _supplied(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -8,10 +8,13 @@ from panelcast.operators.relational import small_frame
 from panelcast.plans import descriptors
 from panelcast.plans.features import FeatureSettings, build_features, feature_table
 from panelcast.plans.features_sql import FEATURE_TABLE_COMPAT, FEATURES_WITHOUT_COMPONENTS
-from panelcast.sources.inputs import InputError, Inputs
+from panelcast.plans.training import encode_frames
+from panelcast.sources.inputs import COLUMNS, InputError, Inputs
 from panelcast.sources.stored import StoredTable
 from tests.support import assert_same_rows, on, run_sql
 
+pytestmark = pytest.mark.usefixtures("shared_features")
+
 
 @on("small", "messy")
 def test_the_written_table_has_every_feature(spark, data_dir):
@@ -26,6 +29,23 @@ def test_the_written_table_has_every_feature(spark, data_dir):
     )
 
 
+def test_the_sales_are_scanned_at_most_four_times(spark, small):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    class Watched(Inputs):
+        def __getitem__(self, table):
+            rows = super().__getitem__(table)
+            return rows.mapInArrow(counting, rows.schema) if table == "sales_train" else rows
+
+    build_features(Watched(spark, small)).write.format("noop").mode("overwrite").save()
+    assert 0 < rows_read.value <= 4 * Inputs(spark, small)["sales_train"].count()
+
+
 def test_the_legacy_switch_and_stored_inputs_change_nothing_else(spark, messy, tmp_path):
     main(["derive", messy, f"{tmp_path}/derived"])
     options = ["--compat", "--descriptors", "none", "--derived", f"{tmp_path}/derived"]
@@ -57,6 +77,33 @@ def test_supplied_csv_files_replace_the_computed_inputs(spark, messy, tmp_path):
     assert "exp_fit_a" not in table.columns
 
 
+def write_regional_files(folder, extra: str, *values: str) -> FeatureSettings:
+    lines = [f"{region},9,3,1,2,{value}" for region, value in zip(("north", "region_2"), values)]
+    header = f"region,population,area,pci16,pci18,{extra}"
+    (folder / "regions.csv").write_text("\n".join([header, *lines]))
+    (folder / "regions_hcps.csv").write_text(",".join(COLUMNS["regions_hcps"]) + "\n")
+    return FeatureSettings(descriptors="none", regional_dir=str(folder))
+
+
+def test_undeclared_columns_become_numbers_or_categories(spark, messy, tmp_path):
+    settings = write_regional_files(tmp_path, "beds,share,code", "7,NaN,12", ",2,3d")
+    table = build_features(Inputs(spark, messy), settings)
+    extra = table.select("region", "beds", "share", "code").dropna(subset="code").distinct()
+    assert [kind for _, kind in extra.dtypes] == ["string", "bigint", "double", "string"]
+    assert sorted(extra.collect()) == [("north", 7, None, "12"), ("region_2", None, 2.0, "3d")]
+    rows = encode_frames(Inputs(spark, messy), table, ["code"], f"{tmp_path}/design")
+    indices = dict(rows.select("code", "code_index").distinct().collect())
+    assert indices == {"3d": 0, None: 1, "12": None}
+    layout = StoredTable(spark, f"{tmp_path}/design/layout").read()
+    assert {"beds", "share", "code=3d"} <= {row.feature for row in layout.collect()}
+
+
+@pytest.mark.parametrize("name", ["label", "brand_3"])
+def test_an_undeclared_column_must_not_hide_another(spark, messy, tmp_path, name):
+    with pytest.raises(InputError, match=f"taken: .'{name}'"):
+        build_features(Inputs(spark, messy), write_regional_files(tmp_path, name, "1"))
+
+
 def test_a_supplied_table_must_not_repeat_a_key(spark, messy, tmp_path):
     repeated = small_frame(spark, [("brand_1", 1.0)] * 2, "brand string, rate double")
     StoredTable(spark, f"{tmp_path}/exp_fit").replace(repeated)

@@ -11,15 +11,17 @@ from hypothesis import strategies as st
 from panelcast.functions.sql import literal
 from panelcast.operators.categories import CategoryIndex
 from panelcast.operators.columns import Standardizer
-from panelcast.operators.crosstab import CrossTab, Measure, cross_tabulate, discover_categories
+from panelcast.operators.correlations import pairwise_correlations
+from panelcast.operators.crosstab import CrossTab, DiscoveredCrossTabs, Measure, cross_tabulate
 from panelcast.operators.folds import fold_rotations, with_balanced_folds, with_hashed_folds
 from panelcast.operators.growth import least_squares_growth
 from panelcast.operators.joins import attach
 from panelcast.operators.lags import with_calendar_lags, with_lags
+from panelcast.operators.moments import moments_of, pooled_moments
 from panelcast.operators.ordering import with_positions
 from panelcast.operators.peers import peer_statistics
 from panelcast.operators.quantiles import exact_quantiles
-from panelcast.operators.relational import extend, small_frame
+from panelcast.operators.relational import aggregate, extend, small_frame
 from tests.support import assert_same_rows, records
 
 
@@ -110,11 +112,34 @@ def test_a_cell_is_truncated_only_after_summing(spark):
     assert column(table, "sum_b", "k") == [0, 0, None, 0]
 
 
-def test_too_many_categories_for_columns_is_an_error(spark):
-    tab = CrossTab("n_", "id", Measure.COUNT, "id", ())
-    assert discover_categories(spark.range(12), [tab])[0].categories == tuple(range(12))
-    with pytest.raises(ValueError, match="too many"):
-        discover_categories(spark.range(12), [tab], max_categories=11)
+def test_a_thousand_categories_get_a_column_each(spark):
+    rows = spark.range(20_000).selectExpr("id % 7 AS k", "id * id % 2003 AS kind", "id % 3 AS who")
+    tab = CrossTab("n_", "kind", Measure.DISTINCT, "who", ())
+    found = DiscoveredCrossTabs.of(rows, ["k"], [tab]).wide()
+    expected = rows.toPandas().groupby(["k", "kind"]).who.nunique().unstack(fill_value=0)
+    assert len(expected.columns) > 1_000
+    assert_same_rows(found, expected.add_prefix("n_").reset_index().to_dict("records"))
+
+
+def test_the_number_of_categories_has_no_limit(spark):
+    rows = spark.range(12_000).selectExpr("id % 2 AS k", "id")
+    tab = CrossTab("n_", "id", Measure.SUM, "id", ())
+    report = DiscoveredCrossTabs.of(rows, ["k"], [tab]).report()
+    assert sorted(report.collect()) == sorted((f"n_{n}", 2, int(n > 0), n) for n in range(12_000))
+
+
+def test_pooled_moments_keep_their_precision_beside_a_large_mean(spark):
+    rows = spark.range(500).selectExpr("id % 2 AS g", "id % 14 AS part", "1e8 + id % 11 AS v")
+    parts = aggregate(rows, ["g", "part"], **moments_of("v"))
+    assert_same_rows(pooled_moments(parts, ["g"]), aggregate(rows, ["g"], **moments_of("v")), 1e-8)
+
+
+def test_correlations_use_the_rows_that_each_pair_has(spark):
+    rows = [(1e9, 5.0, 1.0), (1e9 + 1, 3.0, 1.0), (1e9 + 2, 1.0, math.inf), (1e9 + 9, None, 2.0)]
+    frame = small_frame(spark, rows, "a double, b double, c double").repartition(2)
+    found = [row[2:] for row in sorted(pairwise_correlations(frame, ["c", "b", "a"]).collect())]
+    a_with_c = np.corrcoef([0, 1, 9], [1, 1, 2])[0, 1]
+    assert found == [(3, pytest.approx(-1)), (3, pytest.approx(a_with_c)), (2, None)]
 
 
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 40), max_size=8), st.integers(1, 7))

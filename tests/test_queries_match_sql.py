@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelcast import plans
 from tests.support import assert_same_rows, on, run_sql
 
+pytestmark = pytest.mark.usefixtures("shared_features")
+
 
 def queries_with_sql():
     """The query ``name`` of a module is stated by ``NAME`` in the ``_sql`` module beside it."""
