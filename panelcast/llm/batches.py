@@ -131,7 +131,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct ``values`` in order. For integers, sorting beats the hashing of ``np.unique``."""
+    """The distinct ``values`` in order. For integers, sorting beats the hashing of np.unique."""
     ordered = np.sort(values)
     return ordered[run_starts(ordered)]
 

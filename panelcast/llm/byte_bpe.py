@@ -41,7 +41,8 @@ class ByteLevelBpe:
         library = Tokenizer.from_str(definition)
         self._merge = library.model.tokenize
         self._cut = library.pre_tokenizer.pre_tokenize_str
-        self._added = {token.content: id_ for id_, token in library.get_added_tokens_decoder().items()}
+        added = library.get_added_tokens_decoder()
+        self._added = {token.content: number for number, token in added.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, longest_first)) or r"\A(?!)")
         self._classes = CharacterClasses(self._class_of)

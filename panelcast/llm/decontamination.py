@@ -32,7 +32,7 @@ BLOCK_BYTES = 16 * 2**20
 _SPACE, _END_OF_TEXT = ord(" "), 0
 # Words are runs of ASCII letters, lower-cased, of digits, and of any characters beyond ASCII.
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)).lower()
-_SEARCH_SCHEMA = "n_words bigint, spans array<struct<start bigint, end bigint>>, items array<string>"
+_SEARCH_SCHEMA = "n_words long, spans array<struct<start long, end long>>, items array<string>"
 
 
 def find_contamination(
@@ -57,7 +57,8 @@ def find_contamination(
     own, texts of any length are searched in full, and other columns are ignored.
     """
     rows = texts(docs, text_hash=TEXT_HASH)
-    items = measure(project(benchmark, [], item_id="string(item_id)", text=TEXT).distinct(), "items")
+    listed = project(benchmark, [], item_id="string(item_id)", text=TEXT)
+    items = measure(listed.distinct(), "items")
     n_blocks = max(1, math.ceil(items.n_bytes / block_bytes))
 
     def search(block: int, keep: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A word's automaton has a state for each number of letters read and of edits spent; all states with
 the same number of edits are the bits of one integer. Walking down the trie feeds it the terms'
-letters, and a branch is left as soon as no state is alive. The automata of many words walk together,
+letters, and a branch is left once no state is alive. The automata of many words walk together,
 one level of the trie per array operation.
 """
 

@@ -88,7 +88,7 @@ def cut_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces: its ``doc_ids``, their ``offsets``, its ``ids``."""
+    """Per ``sequence_id`` of packed pieces: its ``doc_ids``, their ``offsets`` and its ``ids``."""
     in_order = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     return project(
         aggregate(packed, ["sequence_id"], pieces=in_order),

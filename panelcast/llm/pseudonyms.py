@@ -77,7 +77,7 @@ class Feistel:
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of personal data. ``pseudonym`` gives a formula in ``value``: null if it is invalid."""
+    """A kind of personal data. ``pseudonym`` gives a formula in ``value``, null if invalid."""
 
     kind: str
     pattern: str

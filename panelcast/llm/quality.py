@@ -142,7 +142,7 @@ def quality_signals(rows: DataFrame) -> DataFrame:
     # Sorting puts equal windows next to each other. The last ones end in null and equal nothing.
     ordered = extend(shifted, windows="sort_array(arrays_zip(words, second, third, start))")
     repeats = " OR ".join(
-        " AND ".join(f"own.{word} = get(windows, {at}).{word}" for word in ("third", "second", "words"))
+        " AND ".join(f"own.{of} = get(windows, {at}).{of}" for of in ("third", "second", "words"))
         for at in ("i - 1", "i + 1")
     )
     found = extend(ordered, starts=f"sort_array(filter(windows, (own, i) -> {repeats}).start)")

@@ -50,7 +50,7 @@ RULES = (
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)bearer +([\w.~+/-]{20,}=*)", group=1),
     SecretRule("url_password", r"://[^\s:/@]++:([^\s/@\[\]]++)(?=@)", group=1),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]+-----"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]+-{5}"),
 )
 
 
@@ -116,7 +116,7 @@ def _with_spans(rows: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
 
 
 def _spans(rule: SecretRule, rank: int) -> str:
-    """Spark reports no positions of matches. They are the lengths of all gaps and matches so far."""
+    """Spark reports no positions of matches, so they are summed from the lengths before them."""
     pattern = literal(rule.pattern)
     gaps = f"slice(split(text, {pattern}), 1, size(matches))"
     steps = f"zip_with({gaps}, matches, (gap, match) -> bigint(length(gap) + length(match)))"

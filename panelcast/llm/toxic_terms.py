@@ -14,15 +14,13 @@ from panelcast.llm.levenshtein import LexiconTrie
 PER_EDIT = 0.7
 # How many words around a hit are searched for cues, and for quotation marks.
 CUE_WINDOW, QUOTE_WINDOW = 4, 25
-# What a hit is multiplied by inside quotation marks, near a reporting cue, and when aimed at someone.
+# A hit's factor inside quotation marks, near a reporting cue, and when it is aimed at someone.
 QUOTED, REPORTED, AIMED = 0.25, 0.4, 1.5
 
 # Words that talk about an insult, and words that aim it at the reader.
-REPORTING_CUES = (
-    "called", "calling", "calls", "insult", "means", "quote", "quoted",
-    "said", "says", "slur", "term", "word", "words", "wrote",
-)
-ADDRESSING_CUES = ("u", "you", "your", "yourself", "yourselves")
+REPORTING_CUES = """called calling calls insult means quote quoted said says slur term word words
+    wrote""".split()
+ADDRESSING_CUES = "u you your yourself yourselves".split()
 
 # Signs that are written in place of letters.
 _LOOKALIKES = dict(zip("013457@$!", "oieastasi"))

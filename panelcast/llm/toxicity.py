@@ -151,14 +151,17 @@ def _document_frequencies(examples: DataFrame) -> DataFrame:
                 "n_toxic": np.bincount(terms[is_toxic[holders]], minlength=len(spellings)),
             }
             sizes = pc.utf8_length(spellings).to_numpy()
-            tables.append(pa.table(table).filter(sizes == length if length else sizes <= LONGEST_TERM))
+            fits = sizes == length if length else sizes <= LONGEST_TERM
+            tables.append(pa.table(table).filter(fits))
         return [column.combine_chunks() for column in pa.concat_tables(tables).columns]
 
     partial = map_slices(examples, count, "text string, is_stem boolean, n_docs long, n_toxic long")
     return aggregate(partial, ["text", "is_stem"], n_docs="sum(n_docs)", n_toxic="sum(n_toxic)")
 
 
-def _send(spark: SparkSession, terms: Sequence[Term], harmless: Sequence[str]) -> PerWorker[Lexicon]:
+def _send(
+    spark: SparkSession, terms: Sequence[Term], harmless: Sequence[str]
+) -> PerWorker[Lexicon]:
     # Plain tuples can be read by a worker that does not have this package.
     return PerWorker(spark, Lexicon, [tuple(term) for term in terms], harmless)
 

@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import is_one_of, literal
-from panelcast.operators.relational import aggregate, project
+from panelcast.operators.relational import aggregate, extend, project
 
 # Where a document is in the index. Rows that share a place can only add false candidates.
 _PLACE = "coalesce(doc_id, xxhash64(text))"
@@ -62,14 +62,14 @@ def build_index(rows: DataFrame, only: Collection[str] | None = None) -> DataFra
     """
     folded = project(rows, [], block=BLOCK, bit=BIT, folded="binary(lower(text))")
     # Trigrams are of bytes, because finding the n-th character means reading all before it.
-    positions = folded.selectExpr("*", "explode(sequence(1, greatest(length(folded) - 2, 1))) AS at")
+    positions = extend(folded, at="explode(sequence(1, greatest(length(folded) - 2, 1)))")
     found = project(positions, ["block", "bit"], trigram="string(substring(folded, at, 3))")
     wanted = "is_valid_utf8(trigram)" if only is None else is_one_of("trigram", sorted(only))
     return aggregate(found.where(wanted), ["trigram", "block"], bitmap="bit_or(bit)")
 
 
 def search_index(index: DataFrame, queries: Mapping[str, str | Combination]) -> DataFrame:
-    """For each ``block`` with a candidate: a column per query, with the bitmap of its candidates."""
+    """Per ``block`` with a candidate: a column for each query, the bitmap of its candidates."""
     asked = sorted(set().union(*map(trigrams_of, queries.values())))
     blocks = aggregate(
         index.where(is_one_of("trigram", asked)),

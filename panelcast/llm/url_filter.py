@@ -61,7 +61,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     linked = project(links, [], url="explode(array(url, target))").distinct()
     urls = project(crawled, ["page_id", "url"], is_page="true").unionByName(linked, True)
     parts = project(
-        urls, ["page_id", "is_page"], host=_host("url"), path=_part("url", 2), address=_address("url")
+        urls,
+        ["page_id", "is_page"],
+        host=_host("url"),
+        path=_part("url", 2),
+        address=_address("url"),
     )
     grouped = attach(_with_rule(parts, rules), aliases, ["address"])
     judged = materialize(extend(grouped, alias_group="coalesce(component, address)"), "judged")
@@ -120,9 +124,11 @@ def _resolved(base: str, target: str) -> str:
 def _address(url: str) -> str:
     """What all spellings of a URL have in common; null if it has no host."""
     host = f"nullif(regexp_replace({_host(url)}, {_DEFAULT_PORT}, ''), '')"
-    step = """CASE segment WHEN '.' THEN kept WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 1))
+    step = """CASE segment WHEN '.' THEN kept
+        WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 1))
         ELSE array_append(kept, segment) END"""
-    walked = f"aggregate(split(raw, '/'), CAST(array() AS array<string>), (kept, segment) -> {step})"
+    nothing = "CAST(array() AS array<string>)"
+    walked = f"aggregate(split(raw, '/'), {nothing}, (kept, segment) -> {step})"
     path = let("raw", _part(url, 2), f"if(contains(raw, '/.'), array_join({walked}, '/'), raw)")
     parameters = f"filter(split({_part(url, 3)}, '&'), each -> each NOT RLIKE {_TRACKING})"
     query = f"coalesce('?' || nullif(array_join({parameters}, '&'), ''), '')"

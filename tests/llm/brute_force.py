@@ -50,7 +50,8 @@ def quality_signals(text: str | None) -> tuple[int, int, int, int, int]:
     counts = Counter(windows)
     repeated = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), n_dup_lines, len(repeated)
 
 
 def secrets(text: str | None, rules: Sequence[SecretRule]) -> list[tuple[str, int, int]]:

@@ -13,8 +13,8 @@ from panelcast.llm.byte_bpe import DEFAULT_VOCABULARY
 from panelcast.operators.relational import small_frame
 
 # Names that the operators use for columns of their own.
-CLASHING = """text_hash document words spans block bit original kept size leader component host found
-    toxic ids length evidence score rare value start redacted _pool _salt""".split()
+CLASHING = """text_hash document words spans block bit original kept size leader component
+    host found toxic ids length evidence score rare value start redacted _pool _salt""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -35,7 +35,7 @@ def odd_rows(first_id: int = 1_000) -> list[tuple[int | None, str | None]]:
         (first_id + 4, prose(9_200, 60)),
         (first_id + 5, prose(9_300, 60)),
         (first_id + 5, prose(9_400, 70)),
-        (-first_id, "😀 \x00 İİ ß   é 漢字"),
+        (-first_id, "😀 \x00 İİ ß\u00a0\u2028 é 漢字"),
         (None, prose(9_500, 60)),
         (None, None),
     ]

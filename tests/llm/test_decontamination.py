@@ -56,7 +56,8 @@ def test_hits_equal_those_of_looking_up_every_window(spark, block_bytes):
         *("why_though why  though", "x", "xx", "la " * 12, "La. " * 30, prose(3, 14)),
     ]
     rows = [*enumerate(texts), *odd_rows(), (None, prose(1, 20)), (30, texts[30])]
-    found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS), block_bytes=block_bytes)
+    docs = documents(spark, rows)
+    found = find_contamination(docs, benchmark(spark, ITEMS), block_bytes=block_bytes)
     assert listed(found, *COLUMNS) == ordered(brute_force.contamination(rows, ITEMS))
 
 

@@ -19,7 +19,8 @@ def test_each_item_goes_where_the_sum_of_squares_is_smallest(sizes):
 
     gaps = [12] * len(sizes)
     for size, chosen, offset in zip(sizes, *sum_of_squares(np.array(sizes), 12)):
-        options = [[*gaps[:k], gap - size, *gaps[k + 1 :]] for k, gap in enumerate(gaps) if gap >= size]
+        fitting = [k for k, gap in enumerate(gaps) if gap >= size]
+        options = [[*gaps[:k], gaps[k] - size, *gaps[k + 1 :]] for k in fitting]
         assert offset == 12 - gaps[chosen]
         gaps[chosen] -= size
         assert gaps[chosen] >= 0 and squares(gaps) == min(map(squares, options))
@@ -40,8 +41,10 @@ def test_sequences_hold_every_document_once_and_whole(spark):
         cuts = sorted({0, *range(len(ids), 0, -128)})
         expected += [(doc_id, k, a, b - a, ids[a:b]) for k, (a, b) in enumerate(pairwise(cuts))]
 
-    packed = pack_documents(documents(spark, rows), None, 128, end_id=7, pieces_per_pool=1_000).cache()
-    assert listed(packed, "doc_id", "piece", "start", "length") == ordered(of[:4] for of in expected)
+    docs = documents(spark, rows)
+    packed = pack_documents(docs, sequence_length=128, end_id=7, pieces_per_pool=1_000).cache()
+    cut = listed(packed, "doc_id", "piece", "start", "length")
+    assert cut == ordered(piece[:4] for piece in expected)
     unpacked = []
     for sequence in assemble_sequences(packed).collect():
         ids = np.frombuffer(sequence.ids, "<u4")

@@ -31,7 +31,8 @@ QUERIES = [
 
 
 def table(folder: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    read = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*read.to_pydict().values()))
 
 
 def sha256(text: str) -> str:
@@ -90,7 +91,8 @@ def test_packing_plan(spark, small, rows):
     for doc_id, text in rows:
         ids[doc_id] = b"".join(each.to_bytes(4, "little") for each in [*library_ids(text), 0])
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start :][: 4 * piece.length])
+        own = ids[piece.doc_id][4 * piece.start :][: 4 * piece.length]
+        assert piece.ids_crc32 == zlib.crc32(own)
     n_tokens = sum(map(len, ids.values())) // 4
     assert sum(piece.length for piece in pieces) == n_tokens
     assert len({piece.sequence_id for piece in pieces}) <= math.ceil(n_tokens / 2_048) + 1
@@ -127,7 +129,8 @@ def test_toxicity_scores_are_accurate_on_held_out_documents(spark, medium):
     assert all(row.held_out == (zlib.crc32(b"%d" % of) % 3 == 1) for of, row in found.items())
     labels = table(medium, "labels", "doc_id", "toxic")
     outcomes = Counter((toxic, found[of].predicted) for of, toxic in labels if found[of].held_out)
-    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.8, outcomes
+    f1 = 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0])
+    assert f1 > 0.8, outcomes
 
 
 def test_contamination_report(spark, small, rows):
@@ -144,7 +147,7 @@ def test_token_counts(spark, small, rows):
 
 
 def test_the_pipeline_packs_exactly_what_every_stage_keeps(spark, small, rows):
-    good = {of for of, kept in listed(queries.quality_verdicts(spark, small), "doc_id", "kept") if kept}
+    good = {row.doc_id for row in queries.quality_verdicts(spark, small).where("kept").collect()}
     fine = [row for row in rows if row[0] in good]
     single = [row for row, of in zip(fine, brute_force.near_duplicates(fine, 80)) if of[-1]]
     verdicts = brute_force.contamination(single, table(small, "benchmark", "item_id", "text"))

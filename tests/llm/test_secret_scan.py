@@ -15,13 +15,14 @@ from tests.llm import brute_force
 from tests.llm.support import documents, listed, odd_rows, ordered, runs_python
 
 PARTS = [
-    *("PassWord", "api_key", "token", '"', " = ", ":", "=", " ", "\n", "é😀", "﻿", "ſecret"),
-    *("short", "0123456789abcdef", "AKIA", "EXAMPLE0EXAMPLE0", "ghp_" + "x" * 36, "xoxb-000-000-test"),
+    *("PassWord", "api_key", "token", '"', " = ", ":", "=", " ", "\n", "é😀", "\ufeff", "ſecret"),
+    *("short", "0123456789abcdef", "AKIA", "EXAMPLE0EXAMPLE0"),
+    *("ghp_" + "x" * 36, "xoxb-000-000-test"),
     *("Bearer " + "t" * 20, "https://me:made-up@host", "sk_live_" + "0" * 16, "AIza" + "z" * 35),
     "eyJmadeupone.eyJmadeuptwo.madeupthree",
     "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
 ]
-PATTERNS = [r"ab?cd(e|fg)+hi", r"(abc|x)def", r"a[bc]{2}de[^f]ghi", r"(?:abc)*xyz\b", r"(abc|)é1234"]
+PATTERNS = ["ab?cd(e|fg)+hi", "(abc|x)def", "a[bc]{2}de[^f]ghi", r"(?:abc)*xyz\b", "(abc|)é1234"]
 
 
 def mixed_rows() -> list[tuple]:
@@ -29,7 +30,8 @@ def mixed_rows() -> list[tuple]:
     rows = [(3 * n - 200, "".join(chance.choices(PARTS, k=n % 14))) for n in range(400)]
     dump = "é token=0123456789abcdef\n" * 3_000
     consumed = "token=token: abcdefghijklmnop"
-    return [*rows, *odd_rows(5_000), (None, "x SECRET: abcdefghijkl"), (7_000, dump), (7_001, consumed)]
+    rows += [(None, "x SECRET: abcdefghijkl"), (7_000, dump), (7_001, consumed)]
+    return rows + odd_rows(5_000)
 
 
 def satisfies(query, text: str) -> bool:
@@ -40,7 +42,8 @@ def satisfies(query, text: str) -> bool:
 
 def test_queries_ask_for_what_a_match_must_hold():
     assert trigram_query("AKIA[A-Z]+") == Combination("&", ("aki", "kia"))
-    assert trigram_query("ab[cd].*xyz") == Combination("&", (Combination("|", ("abc", "abd")), "xyz"))
+    either = Combination("|", ("abc", "abd"))
+    assert trigram_query("ab[cd].*xyz") == Combination("&", (either, "xyz"))
     assert trigram_query("abc|d") is None
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) is None] == ["hex"]
 
@@ -49,7 +52,8 @@ def test_queries_ask_for_what_a_match_must_hold():
 @settings(max_examples=30, deadline=None)
 @given(data=st.data())
 def test_no_match_fails_its_query(pattern, data):
-    assert satisfies(trigram_query(pattern), data.draw(st.from_regex(re.compile(pattern, re.ASCII))))
+    text = data.draw(st.from_regex(re.compile(pattern, re.ASCII)))
+    assert satisfies(trigram_query(pattern), text)
 
 
 def test_the_index_returns_exactly_the_documents_that_satisfy_a_query(spark):
@@ -64,17 +68,20 @@ def test_spans_equal_those_of_scanning_everything(spark, rules):
     found = find_secrets(documents(spark, mixed_rows()), rules)
     expected = [(doc_id, brute_force.secrets(text, rules)) for doc_id, text in mixed_rows()]
     assert {span[0] for _, spans in expected for span in spans} == {rule.kind for rule in rules}
-    assert ordered((of, list(map(tuple, spans))) for of, spans in found.collect()) == ordered(expected)
+    rows = [(doc_id, list(map(tuple, spans))) for doc_id, spans in found.collect()]
+    assert ordered(rows) == ordered(expected)
     assert not runs_python(found)
 
 
 def test_redaction_removes_the_secrets_and_nothing_else(spark):
     expected = []
     for doc_id, text in mixed_rows():
-        hidden = {at for _, start, end in brute_force.secrets(text, RULES) for at in range(start, end)}
+        spans = brute_force.secrets(text, RULES)
+        hidden = {at for _, start, end in spans for at in range(start, end)}
         runs = groupby(enumerate(text or ""), lambda pair: pair[0] in hidden)
         clean = "".join(MARKER if hide else "".join(dict(run).values()) for hide, run in runs)
-        expected.append((doc_id, clean, len(clean), "extra") if hidden else (doc_id, text, -1, "extra"))
+        text_and_length = (clean, len(clean)) if hidden else (text, -1)
+        expected.append((doc_id, *text_and_length, "extra"))
     docs = documents(spark, [(*row, -1) for row in mixed_rows()], ", n_chars bigint")
     redacted = redact_secrets(docs)
     assert redacted.dtypes == docs.dtypes

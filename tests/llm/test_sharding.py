@@ -16,7 +16,10 @@ def test_an_item_goes_to_the_room_that_points_its_way():
 @pytest.mark.parametrize("groups_per_task", [10_000, 300])
 def test_bytes_tokens_and_rows_are_all_even(spark, groups_per_task):
     # Two kinds of text, of which one has several times as many tokens per byte.
-    rows = [(n, prose(n, 1 + n % 40) if n % 3 else f"{n}" + " something" * (n % 50)) for n in range(1_200)]
+    rows = [
+        (n, prose(n, 1 + n % 40) if n % 3 else f"{n}" + " something" * (n % 50))
+        for n in range(1_200)
+    ]
     found = shard_documents(documents(spark, rows), 4, groups_per_task=groups_per_task).toPandas()
     loads = found.assign(rows=1).groupby("shard")[["size", "n_tokens", "rows"]].sum()
     assert len(loads) == 4
@@ -36,7 +39,8 @@ def test_written_shards_hold_every_row_in_a_slot_of_its_own(spark, tmp_path):
     write_shards(shard_documents(documents(spark, rows), 3), str(tmp_path / "shards"))
     found = spark.read.parquet(str(tmp_path / "shards"))
     expected = ordered(
-        (of, text or "", len((text or "").encode()) + 1, len(library_ids(text))) for of, text in rows
+        (doc_id, text or "", len((text or "").encode()) + 1, len(library_ids(text)))
+        for doc_id, text in rows
     )
     assert listed(found, "doc_id", "content", "size", "n_tokens") == expected
     table = found.toPandas()

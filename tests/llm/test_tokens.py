@@ -21,7 +21,8 @@ from tests.llm.support import (
     vocabulary_file,
 )
 
-TRICKY = [*" '\n\ta1!é½  \x85\x1c", "  ", "'s", "'ll", "'S", "re", "<|endoftext|>", "<|end"]
+TRICKY = [*" '\n\ta1!é½\u00a0\u2003\x85\x1c", "  ", "'s", "'ll", "'S", "re"]
+TRICKY += ["<|endoftext|>", "<|end"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join)
 
 
@@ -34,7 +35,8 @@ def tokenizer() -> ByteLevelBpe:
 @given(st.lists(TEXTS, min_size=1, max_size=6))
 def test_ids_equal_those_of_the_library(texts):
     ids, bounds = tokenizer().encode(pa.array(texts))
-    assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == list(map(library_ids, texts))
+    found = [ids[first:end].tolist() for first, end in pairwise(bounds)]
+    assert found == list(map(library_ids, texts))
 
 
 @pytest.mark.parametrize("common_bytes", [0, 400, COMMON_BYTES])
@@ -42,7 +44,9 @@ def test_counts_do_not_depend_on_which_pre_tokens_are_broadcast(spark, common_by
     rows = [(n, f"It's the {prose(n % 7, n)}  of the\n\n<|endoftext|> 2024") for n in range(30)]
     rows += odd_rows()
     found = count_tokens(documents(spark, rows), common_bytes=common_bytes)
-    expected = ordered((of, len((text or "").encode()), len(library_ids(text))) for of, text in rows)
+    expected = ordered(
+        (doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in rows
+    )
     assert listed(found, "doc_id", "n_bytes", "n_tokens") == expected
 
 

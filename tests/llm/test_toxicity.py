@@ -29,7 +29,8 @@ def test_the_automaton_accepts_exactly_the_terms_within_their_edits(allowed, wor
     for w, word in enumerate(words):
         for t, (spelling, edits, is_stem) in enumerate(terms):
             distance = brute_force.edit_distance(word[1:], spelling[1:])
-            if word.startswith(spelling) if is_stem else word[0] == spelling[0] and distance <= edits:
+            is_near = word[0] == spelling[0] and distance <= edits
+            if word.startswith(spelling) if is_stem else is_near:
                 expected.append([w, t, 0 if is_stem else distance])
     assert sorted(LexiconTrie(terms).matches(pa.array(words)).T.tolist()) == expected
 
@@ -59,12 +60,13 @@ def test_a_fitted_model_is_right_on_documents_that_it_never_saw(spark):
         for _ in range(3 if n % 5 == 0 else 0):
             words.insert(chance.randrange(len(words)), chance.choice(slurs))
         rows.append((n, " ".join(words)))
-    labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(0, 0), (None, 1), (401, None), (1_000, 0)]
+    labels = [(n, int(n % 5 == 0)) for n in range(400)]
+    labels += [(0, 0), (None, 1), (401, None), (1_000, 0)]
     docs = documents(spark, rows + odd_rows())
     model = ToxicityModel.fit(docs, small_frame(spark, labels, "doc_id bigint, toxic int"))
     assert "snaffle" in model.harmless
     found = listed(model.score(docs), "doc_id", "score")
-    assert [of for of, _ in found] == [of for of, _ in ordered((of, 0) for of, _ in rows + odd_rows())]
+    assert ordered(row[:1] for row in found) == listed(docs, "doc_id")
     assert {of for of, score in found if score >= 0.7} == set(range(0, 600, 5))
     assert all(0 <= score <= 1 for _, score in found)
     assert scores(spark, model, [f"grumbelwortt {prose(1, 30)} wazock bl1ghter"])[0] > 0.7

@@ -34,7 +34,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    ties = [("block", "tie.io", "/"), ("allow", "TIE.io", "/"), ("block", None, "/"), (None, "io", "")]
+    ties = [("block", "tie.io", "/"), ("allow", "TIE.io", "/")]
+    ties += [("block", None, "/"), (None, "io", "")]
     pages = [(number, url, None) for number, url in enumerate(cases)]
     pages += [pages[1], (None, pages[1][1], "")]
     found = judge(spark, pages, [*URL_RULES, *URL_RULES, *ties])
