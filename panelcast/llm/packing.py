@@ -31,7 +31,7 @@ def pack_documents(
 ) -> DataFrame:
     """Give each piece of :func:`cut_documents` a ``sequence_id`` and a gapless ``offset`` there.
 
-    Pieces are dealt into pools of bounded size, and each pool is packed by :func:`sum_of_squares`.
+    Pieces are dealt into pools of bounded size, and each pool is packed by :func:`pack_pool`.
     They are shuffled once, with the ``payload`` formulas in place of their ``ids``; a job that
     only plans sequences can leave the ids behind.
 
@@ -48,7 +48,7 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         ordered = pool.drop_columns("_pool").sort_by(order)
-        bins, offsets = sum_of_squares(ordered["length"].to_numpy(), sequence_length)
+        bins, offsets = pack_pool(ordered["length"].to_numpy(), sequence_length)
         placed = ordered.append_column("sequence_id", pa.array(bins * n_pools + key[0].as_py()))
         return placed.append_column("offset", pa.array(offsets))
 
@@ -99,6 +99,25 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def pack_pool(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`sum_of_squares`, for items that are all known beforehand.
+
+    The rule ends with gaps still on offer for items that never come. So the emptier half of the
+    bins is packed again by itself, then the emptiest quarter and so on, unless that takes more.
+    """
+    bins, offsets = sum_of_squares(sizes, capacity)
+    n_loose = len(np.unique(bins)) // 2
+    while n_loose > 1:
+        fills = np.bincount(bins, sizes)
+        loose = np.argsort(np.where(fills > 0, fills, np.inf), kind="stable")[:n_loose]
+        items = np.flatnonzero(np.isin(bins, loose))
+        again, new_offsets = sum_of_squares(sizes[items], capacity)
+        if again.max() < n_loose:
+            bins[items], offsets[items] = loose[again], new_offsets
+        n_loose //= 2
+    return bins, offsets
+
+
 def sum_of_squares(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item and its offset there (Csirik et al., Journal of the ACM, 2006).
 

@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from panelcast.llm.packing import assemble_sequences, pack_documents, sum_of_squares
+from panelcast.llm.packing import assemble_sequences, pack_documents, pack_pool, sum_of_squares
 from tests.llm.support import documents, library_ids, listed, odd_rows, ordered, prose
 
 
@@ -28,8 +28,8 @@ def test_each_item_goes_where_the_sum_of_squares_is_smallest(sizes):
 
 def test_a_pool_needs_hardly_more_sequences_than_its_tokens_fill():
     sizes = np.random.default_rng(0).lognormal(6.3, 1, 8_000).astype(int) % 2_048 + 1
-    bins, _ = sum_of_squares(np.sort(sizes)[::-1], 2_048)
-    assert bins.max() + 1 <= 1.005 * math.ceil(sizes.sum() / 2_048)
+    bins, _ = pack_pool(np.sort(sizes)[::-1], 2_048)
+    assert len(set(bins)) <= 1.001 * math.ceil(sizes.sum() / 2_048)
 
 
 def test_sequences_hold_every_document_once_and_whole(spark):
