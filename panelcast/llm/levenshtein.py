@@ -23,7 +23,7 @@ class LexiconTrie:
     """Terms as (spelling, allowed edits, is a stem).
 
     An edit inserts, deletes or replaces a letter, or swaps two neighbours. The first letter must be
-    right, which keeps 'closer' apart from 'loser'. A stem matches the words that begin with it.
+    right, which keeps 'closer' apart from 'loser'. A stem matches longer words that it begins.
     """
 
     def __init__(self, terms: Sequence[tuple[str, int, bool]]):
@@ -66,6 +66,7 @@ class LexiconTrie:
         half_swapped = np.zeros_like(states[1:])
         while len(word):
             ends = np.flatnonzero((self._stems[node] >= 0) & (states[0] != 0))
+            ends = ends[states[0, ends] >> lengths[word[ends]] == 0]
             yield word[ends], self._stems[node[ends]], np.zeros_like(ends)
             ends = np.flatnonzero(self._words[node] >= 0)
             terms = self._words[node[ends]]

@@ -1,23 +1,22 @@
 """Scoring documents for toxicity with a lexicon that is learned from labels and matched fuzzily."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from panelcast.functions.sql import double_array, literal
-from panelcast.llm.batches import PerWorker, describe_texts, map_slices, numbered, tally
+from panelcast.functions.sql import double_array, literal, literal_array
+from panelcast.llm.batches import PerWorker, describe_texts, map_slices, tally
 from panelcast.llm.corpus import texts
 from panelcast.llm.levenshtein import LONGEST_TERM
+from panelcast.llm.minhash import shingle_sets
 from panelcast.llm.toxic_terms import EVIDENCE_SCHEMA, Lexicon, Term
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.relational import aggregate, extend, project
-from panelcast.sources.scratch import materialize_with_totals, scratch_scope
+from panelcast.sources.scratch import materialize, materialize_with_totals, scratch_scope
 
 # Common English insults, which a model knows before it has seen a label.
 INSULTS = "asshole bastard cretin dumbass idiot imbecile jackass loser moron scumbag stupid"
@@ -30,11 +29,13 @@ FEATURES = {
     "log1p(100 * evidence / (n_words + 20))": 4.0,
     "strongest": 2.0,
 }
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(3, 9)
 MAX_TERMS = 2_000
 MAX_HARMLESS = 50_000
 MAX_EXAMPLES = 200_000
 
+_SUMS = {"n_uses": "sum(n_uses)", "n_toxic": "sum(n_toxic)"}
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -98,65 +99,80 @@ def _learn_lexicon(
     examples: DataFrame, seeds: Sequence[Term], max_terms: int
 ) -> tuple[tuple[Term, ...], tuple[str, ...]]:
     """The terms and the harmless words of a model."""
-    counts, totals = materialize_with_totals(
-        _document_frequencies(examples),
-        "terms",
-        toxic_share="try_divide(sum(n_toxic), sum(n_docs))",
-        n_tested="count_if(n_docs > 3)",
-    )
-    learned, share = [], totals["toxic_share"]
-    if share and share < 1:
-        # Half the G statistic. Chance exceeds ln(n) for about one of n terms.
-        surprise = " + ".join(
-            f"if({n} = 0, 0, ({n}) * ln(({n}) / n_docs / {literal(expected)}))"
-            for n, expected in (("n_toxic", share), ("n_docs - n_toxic", 1 - share))
-        )
-        leaning = counts.where(f"n_toxic >= n_docs * {literal((1 + share) / 2)}")
-        clear = extend(leaning, surprise=surprise, weight="n_toxic / (n_docs + 2)").where(
-            f"surprise > {literal(math.log(totals['n_tested'] + 20))}"
-        )
-        best = clear.orderBy(-clear["surprise"], "text", "is_stem").limit(max_terms)
-        learned = [Term(row.text, row.weight, row.is_stem) for row in best.collect()]
-    by_weight = sorted([*seeds, *learned], key=lambda term: term.weight)
+    words = materialize(_document_frequencies(examples), "words")
+    by_weight = sorted([*seeds, *_leaning_terms(words, max_terms)], key=lambda term: term.weight)
     terms = tuple({(term.spelling, term.is_stem): term for term in by_weight}.values())
 
     lexicon = _send(examples.sparkSession, terms, ())
-    usual = counts.where("NOT is_stem AND n_docs - n_toxic > 2 * n_toxic + 1")
     weighed = map_slices(
-        usual.select("text", "n_docs"),
+        words.where("n_uses - n_toxic > 2 * n_toxic + 1").select("text", "n_uses"),
         lambda batch: [*batch.columns, lexicon.get().weigh(batch["text"])[0]],
-        "text string, n_docs bigint, weight double",
+        "text string, n_uses bigint, weight double",
     )
-    alike = weighed.where("weight > 0").orderBy(-weighed["n_docs"], "text").limit(MAX_HARMLESS)
+    alike = weighed.where("weight > 0").orderBy(-weighed["n_uses"], "text").limit(MAX_HARMLESS)
     return terms, tuple(row.text for row in alike.collect())
 
 
 def _document_frequencies(examples: DataFrame) -> DataFrame:
-    """For each word and each stem, as ``text``: in how many documents it is, and in toxic ones."""
+    """For each word, as ``text``: how many documents use it, and how many toxic ones.
+
+    Thirty copies of a toxic document must not condemn each of its rare words. So a document sets
+    one of 64 bits by its smallest shingle, which its copies share, and a word that gathers few bits
+    counts these instead of its documents.
+    """
     lexicon = _send(examples.sparkSession, (), ())
 
-    def count(batch: pa.RecordBatch) -> list[pa.Array]:
+    def count(batch: pa.RecordBatch) -> list:
         words = lexicon.get().words(batch["text"])
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         owners, numbers, _ = tally(words.owners, words.numbers)
-        tables = []
-        for length in (None, *STEM_LENGTHS):
-            cut = pc.utf8_slice_codeunits(words.vocabulary, 0, length or LONGEST_TERM + 1)
-            stem_of, spellings = numbered(cut)
-            holders, terms, _ = tally(owners, stem_of[numbers])
-            table = {
-                "text": spellings,
-                "is_stem": np.full(len(spellings), length is not None),
-                "n_docs": np.bincount(terms, minlength=len(spellings)),
-                "n_toxic": np.bincount(terms[is_toxic[holders]], minlength=len(spellings)),
-            }
-            sizes = pc.utf8_length(spellings).to_numpy()
-            fits = sizes == length if length else sizes <= LONGEST_TERM
-            tables.append(pa.table(table).filter(fits))
-        return [column.combine_chunks() for column in pa.concat_tables(tables).columns]
-
-    partial = map_slices(examples, count, "text string, is_stem boolean, n_docs long, n_toxic long")
-    return aggregate(partial, ["text", "is_stem"], n_docs="sum(n_docs)", n_toxic="sum(n_toxic)")
+        bits = 1 << np.array([int(each[:1].sum()) % 64 for each in shingle_sets(batch["text"])])
+        cells = 2 * numbers + batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+        counts = np.bincount(cells, minlength=2 * len(words.vocabulary))
+        origins = np.zeros_like(counts)
+        np.bitwise_or.at(origins, cells, bits[owners])
+        return [words.vocabulary, counts[::2], counts[1::2], origins[::2], origins[1::2]]
+
+    schema = "text string, clean bigint, toxic bigint, clean_bits bigint, toxic_bits bigint"
+    clean, toxic = (
+        f"if(bit_count(bit_or({kind}_bits)) < 32, bit_count(bit_or({kind}_bits)), sum({kind}))"
+        for kind in ("clean", "toxic")
+    )
+    partial = map_slices(examples, count, schema)
+    return aggregate(partial, ["text"], n_uses=f"{clean} + {toxic}", n_toxic=toxic)
+
+
+def _leaning_terms(words: DataFrame, max_terms: int) -> list[Term]:
+    """The words and stems whose uses are mostly toxic, and more so than chance can explain."""
+    prefixes = extend(words, size=f"explode({literal_array(STEM_LENGTHS)})")
+    cut = extend(prefixes.where("size < length(text)"), text="left(text, size)")
+    stems = extend(aggregate(cut, ["text"], **_SUMS), is_stem="true")
+    whole = extend(words.where(f"length(text) <= {LONGEST_TERM}"), is_stem="false")
+    counts, totals = materialize_with_totals(
+        whole.unionByName(stems).where("n_uses > 2"),
+        "terms",
+        toxic_share="try_divide(sum(n_toxic), sum(n_uses))",
+        n_tested="count(*)",
+    )
+    share = totals["toxic_share"]
+    if not share or share == 1:
+        return []
+    # Half the G statistic. Chance exceeds ln(n) for about one of n terms.
+    surprise = " + ".join(
+        f"if({n} = 0, 0, ({n}) * ln(({n}) / n_uses / {literal(expected)}))"
+        for n, expected in (("n_toxic", share), ("n_uses - n_toxic", 1 - share))
+    )
+    clear = extend(counts, surprise=surprise, weight="n_toxic / (n_uses + 2)").where(
+        f"weight > {literal((1 + share) / 2)} AND surprise > ln({totals['n_tested']} + 20)"
+    )
+    best = clear.orderBy(-clear["surprise"], "text", "is_stem").limit(max_terms).collect()
+
+    def adds_little(stem: Row) -> bool:
+        """If 'path' is toxic only as 'pathetic', the longer term says all."""
+        longer = [row.n_toxic for row in best if row.text[:-1].startswith(stem.text)]
+        return max(longer, default=0) >= 0.9 * stem.n_toxic
+
+    kept = [row for row in best if not (row.is_stem and adds_little(row))]
+    return [Term(row.text, row.weight, row.is_stem) for row in kept]
 
 
 def _send(

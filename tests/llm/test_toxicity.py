@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.llm.levenshtein import LONGEST_TERM, LexiconTrie
-from panelcast.llm.toxicity import ToxicityModel
+from panelcast.llm.toxicity import SEED_TERMS, ToxicityModel
 from panelcast.operators.relational import small_frame
 from tests.llm import brute_force
 from tests.llm.support import documents, listed, odd_rows, ordered, prose
@@ -30,7 +30,7 @@ def test_the_automaton_accepts_exactly_the_terms_within_their_edits(allowed, wor
         for t, (spelling, edits, is_stem) in enumerate(terms):
             distance = brute_force.edit_distance(word[1:], spelling[1:])
             is_near = word[0] == spelling[0] and distance <= edits
-            if word.startswith(spelling) if is_stem else is_near:
+            if word[:-1].startswith(spelling) if is_stem else is_near:
                 expected.append([w, t, 0 if is_stem else distance])
     assert sorted(LexiconTrie(terms).matches(pa.array(words)).T.tolist()) == expected
 
@@ -61,12 +61,15 @@ def test_a_fitted_model_is_right_on_documents_that_it_never_saw(spark):
             words.insert(chance.randrange(len(words)), chance.choice(slurs))
         rows.append((n, " ".join(words)))
     labels = [(n, int(n % 5 == 0)) for n in range(400)]
+    rows += [(n, f"{rows[0][1]} {prose(n, 1)}") for n in range(600, 750, 5)]
+    labels += [(n, 1) for n in range(600, 750, 5)]
     labels += [(0, 0), (None, 1), (401, None), (1_000, 0)]
     docs = documents(spark, rows + odd_rows())
     model = ToxicityModel.fit(docs, small_frame(spark, labels, "doc_id bigint, toxic int"))
+    assert {term.spelling for term in model.terms if term not in SEED_TERMS} == set(slurs)
     assert "snaffle" in model.harmless
     found = listed(model.score(docs), "doc_id", "score")
     assert ordered(row[:1] for row in found) == listed(docs, "doc_id")
-    assert {of for of, score in found if score >= 0.7} == set(range(0, 600, 5))
+    assert {of for of, score in found if score >= 0.7} == set(range(0, 750, 5))
     assert all(0 <= score <= 1 for _, score in found)
     assert scores(spark, model, [f"grumbelwortt {prose(1, 30)} wazock bl1ghter"])[0] > 0.7
