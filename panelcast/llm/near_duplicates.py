@@ -22,13 +22,20 @@ from panelcast.llm.batches import PerWorker, describe_texts
 from panelcast.llm.components import connected_components, smallest_reachable
 from panelcast.llm.corpus import DOCUMENT, TEXT_HASH, is_document, texts, without
 from panelcast.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, similar_pairs
-from panelcast.operators.joins import attach, broadcast_if_small, join_large
-from panelcast.operators.relational import aggregate, extend, project
-from panelcast.sources.scratch import materialize, materialize_result, measure
+from panelcast.operators.joins import HOT_KEYS, SALTS, attach, broadcast_if_small, join_large
+from panelcast.operators.relational import aggregate, extend, over, project
+from panelcast.sources.scratch import (
+    materialize,
+    materialize_result,
+    materialize_with_totals,
+    measure,
+)
 
 BLOCK_DOCUMENTS = 768
 # In a block, a document with more shingles than this counts as several.
 _SHINGLES_PER_DOCUMENT = 512
+# The probe for large buckets decides only how rows are dealt out, never what is found.
+_PROBE_ONE_IN = 32
 
 
 def near_duplicate_groups(
@@ -49,11 +56,14 @@ def near_duplicate_groups(
         raise ValueError(f"Near duplicates are 50 to 100 percent alike, not {percent}")
 
     def group() -> DataFrame:
-        sketches = materialize(_sketches(docs, percent, seed), "sketches")
+        sketches, totals = materialize_with_totals(
+            _sketches(docs, percent, seed), "sketches", n_cells="coalesce(sum(size(buckets)), 0)"
+        )
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        marked = attach(comparable, _shared_by_several(comparable, "fingerprint"), ["fingerprint"])
+        marked = attach(comparable, _repeated_sets(comparable), ["fingerprint"])
         copies = project(marked, [], one="doc_id", other="leader")
-        members = _neighbourhoods(marked.where("leader IS NULL OR leader = doc_id"))
+        distinct_sets = marked.where("leader IS NULL OR leader = doc_id")
+        members = _neighbourhoods(distinct_sets, totals["n_cells"])
         links = _confirmed_links(docs, members, percent, block_documents)
         groups = _groups(copies.unionByName(links))
         return project(
@@ -96,22 +106,36 @@ def _sketches(docs: DataFrame, percent: int, seed: int) -> DataFrame:
     return describe_texts(texts(docs, text_hash=TEXT_HASH), sketch, schema)
 
 
-def _shared_by_several(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that more than one document has, and the ``leader`` of each."""
-    spans = aggregate(rows, [key], leader="min(doc_id)", last="max(doc_id)")
+def _repeated_sets(sketches: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` that several documents have, with the first of them as ``leader``."""
+    spans = aggregate(sketches, ["fingerprint"], leader="min(doc_id)", last="max(doc_id)")
     return spans.where("leader < last").drop("last")
 
 
-def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """One row per ``leader`` and member ``doc_id``, with the member's ``weight`` in a block."""
-    cells = project(
-        sketches,
-        ["doc_id"],
-        weight=f"ceil(n_shingles / {_SHINGLES_PER_DOCUMENT})",
-        bucket="explode(buckets)",
+def _neighbourhoods(sketches: DataFrame, n_cells: int) -> DataFrame:
+    """One row per ``leader`` and member ``doc_id``, with the member's ``weight`` in a block.
+
+    The ``n_cells`` pairs of a document and a bucket are the bulk of this job's traffic, and are
+    shuffled only once. The buckets that are too large for one task are recognised beforehand from
+    a share of the documents; they are salted, and their leaders are broadcast.
+    """
+    weight = f"ceil(n_shingles / {_SHINGLES_PER_DOCUMENT})"
+    cells = project(sketches, ["doc_id"], weight=weight, bucket="explode(buckets)")
+    probe = cells.where(f"xxhash64(doc_id) % {_PROBE_ONE_IN} = 0")
+    probed = aggregate(probe, ["bucket"], n="count(*)")
+    fewest = max(n_cells // HOT_KEYS, SALTS) // _PROBE_ONE_IN
+    hot = attach(cells, probed.where(f"n > {fewest}"), ["bucket"], "inner")
+    salted = extend(
+        attach(cells, aggregate(hot, ["bucket"], hot_leader="min(doc_id)"), ["bucket"]),
+        salt=f"if(hot_leader IS NULL, 0, pmod(hash(doc_id), {SALTS}))",
+    )
+    in_bucket = over(["bucket", "salt"])
+    led = project(
+        salted,
+        ["doc_id", "weight"],
+        leader=f"coalesce(hot_leader, if(count(*) {in_bucket} > 1, min(doc_id) {in_bucket}, NULL))",
     )
-    met = attach(cells, _shared_by_several(cells, "bucket"), ["bucket"], "inner")
-    return materialize(met.drop("bucket").distinct(), "neighbourhoods")
+    return materialize(led.where("leader IS NOT NULL").distinct(), "neighbourhoods")
 
 
 def _confirmed_links(

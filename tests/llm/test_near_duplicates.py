@@ -61,12 +61,21 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, percent, block_documen
         *("Few Words", "few\twords ", "few words more", "É", "é"),
     ]
     ids = random.Random(0).sample(range(len(texts)), len(texts))
-    rows = [*zip(ids, texts), *odd_rows(), (None, texts[0]), (2_000, edited(odd_rows()[3][1], 90, 0))]
+    rows = [*zip(ids, texts), *odd_rows(), (None, texts[0])]
+    rows.append((2_000, edited(odd_rows()[3][1], 90, 0)))
     found = near_duplicate_groups(documents(spark, rows), percent, block_documents=block_documents)
     expected = ordered(brute_force.near_duplicates(rows, percent))
     assert listed(found, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_a_crowd_of_near_copies_that_no_task_could_hold_is_one_group(spark):
+    shared = prose(1, 80)
+    rows = [(n, f"{shared} ending{n}" if n % 5 else prose(10 + n, 20)) for n in range(4_000)]
+    found = near_duplicate_groups(documents(spark, rows))
+    expected = ordered((n, 1 if n % 5 else n) for n, _ in rows)
+    assert listed(found, "doc_id", "component_id") == expected
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 1, 0)), (9, prose(1, 200)), *odd_rows()]
     docs = documents(spark, rows)
