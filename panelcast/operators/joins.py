@@ -18,11 +18,6 @@ HOT_KEYS = 10_000
 SALTS = 1_024
 
 
-def evaluate_once(frame: DataFrame) -> DataFrame:
-    """Compute a summary that several steps read."""
-    return materialize(frame, "summary")
-
-
 def attach(
     rows: DataFrame,
     lookup: DataFrame | Measured,

@@ -8,14 +8,16 @@ are shuffled.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import array, literal_array, quote
 from panelcast.functions.statistics import interpolate
-from panelcast.operators.joins import attach, evaluate_once
+from panelcast.operators.joins import attach
 from panelcast.operators.relational import aggregate, extend, over, over_earlier, project
+from panelcast.sources.scratch import Measured, measure
 
 # A bracket with at most this many rows is resolved value by value; a larger one is cut in parts.
 RESOLVABLE_ROWS = 500_000
@@ -46,9 +48,10 @@ def exact_quantiles(
     ``keys`` must not be null, and ``value`` must be finite.
     """
     values = project(frame, keys, _value=f"double({quote(value)})")
-    brackets = evaluate_once(_first_brackets(values, keys, fractions))
-    while not brackets.where(f"_low < _high AND _size > {resolvable_rows}").isEmpty():
-        brackets = evaluate_once(_narrow(values, brackets, keys, resolvable_rows))
+    found = _first_brackets(values, keys, fractions)
+    too_large = f"count_if(_low < _high AND _size > {resolvable_rows})"
+    while (brackets := measure(found, "brackets", too_large=too_large)).totals["too_large"]:
+        found = _narrow(values, brackets, keys, resolvable_rows)
     targets = extend(_narrow(values, brackets, keys, resolvable_rows), _rank="explode(_ranks)")
 
     def quantile(fraction: Fraction) -> str:
@@ -82,24 +85,26 @@ def _first_brackets(
 
 
 def _narrow(
-    values: DataFrame, brackets: DataFrame, keys: Sequence[str], resolvable_rows: int
+    values: DataFrame, brackets: Measured, keys: Sequence[str], resolvable_rows: int
 ) -> DataFrame:
     """Replace each bracket of differing values by those of its parts that hold a wanted rank."""
     unsettled = project(
-        brackets.where("_low < _high"),
+        brackets.rows.where("_low < _high"),
         [*keys, "_count", "_ranks", "_size"],
         _from="_low",
         _to="_high",
         _skipped="_before",
     )
-    inside = attach(values, unsettled, keys, "inner").where("_value BETWEEN _from AND _to")
+    # A part of the brackets is no larger than what was measured.
+    beside = attach(values, replace(brackets, rows=unsettled), keys, "inner")
+    inside = beside.where("_value BETWEEN _from AND _to")
     part = f"floor((_value - _from) / (_to - _from) * {_PARTS})"
     parts = _histogram(
         extend(inside, _bucket=f"if(_size <= {resolvable_rows}, _value, {part})"),
         [*keys, "_count", "_ranks", "_skipped"],
     )
     narrowed = _holding_ranks(extend(parts, _before="_before + _skipped"), keys)
-    return brackets.where("_low = _high").unionByName(narrowed)
+    return brackets.rows.where("_low = _high").unionByName(narrowed)
 
 
 def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:

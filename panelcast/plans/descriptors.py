@@ -3,6 +3,9 @@
 ``figures`` are sales with one row per key, as ``panel.sales_per_key`` returns them.
 """
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.domain import CONTEXT_SERIES, REGION_MONTH, SERIES_KEY
@@ -12,6 +15,7 @@ from panelcast.operators.relational import aggregate, project
 from panelcast.plans import panel
 from panelcast.series import dependence, similarity, spectral
 from panelcast.series.catalog import (
+    MIDDLE,
     SCALABLE_FAMILIES,
     SHORT_SERIES_FAMILIES,
     core_descriptors,
@@ -20,7 +24,7 @@ from panelcast.series.catalog import (
 from panelcast.series.layout import LongSeries, ShortSeries
 from panelcast.session import run_concurrently
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.scratch import scratch_folder
+from panelcast.sources.scratch import materialize, scratch_folder
 from panelcast.sources.stored import StoredTable
 
 # Regions get a fixed number of components, brands as many as explain this share of the variance.
@@ -33,9 +37,9 @@ def regional_series(figures: DataFrame) -> ShortSeries:
     return ShortSeries.from_rows(figures, SERIES_KEY, "month", "sales")
 
 
-def brand_series(figures: DataFrame) -> LongSeries:
+def brand_series(figures: DataFrame, **quantiles: Sequence[Fraction]) -> LongSeries:
     """One series per brand, through all months and, within a month, all regions by name."""
-    return LongSeries.from_rows(figures, ["brand"], REGION_MONTH, "sales")
+    return LongSeries.from_rows(figures, ["brand"], REGION_MONTH, "sales", **quantiles)
 
 
 def region_descriptors(figures: DataFrame) -> DataFrame:
@@ -65,7 +69,8 @@ def brand_matrix(figures: DataFrame, full_catalog: bool = False) -> Matrix:
     exact values over the brand's regional series.
     """
     if not full_catalog:
-        return Matrix.from_columns(core_descriptors(brand_series(figures)), ["brand"])
+        described = core_descriptors(brand_series(figures, middle=MIDDLE))
+        return Matrix.from_columns(described, ["brand"])
     whole, regional = run_concurrently(
         figures.sparkSession,
         lambda: descriptor_catalog(brand_series(figures), SCALABLE_FAMILIES),
@@ -91,6 +96,11 @@ def read_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.sales_per_key(Inputs(spark, data_dir)["sales_train"])
 
 
+def _written_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laying out a long series takes several passes, which should not each aggregate again."""
+    return materialize(read_figures(spark, data_dir), "figures")
+
+
 def region_descriptor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per region with twelve descriptors of each of its three context series."""
     return region_descriptors(read_figures(spark, data_dir))
@@ -123,34 +133,34 @@ def region_catalog_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_series_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve descriptors of each brand's one long series."""
-    return core_descriptors(brand_series(read_figures(spark, data_dir)))
+    return core_descriptors(brand_series(_written_figures(spark, data_dir), middle=MIDDLE))
 
 
 def brand_series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty lags of autocorrelation of each brand's one long series."""
-    return dependence.autocorrelation_by_lag(brand_series(read_figures(spark, data_dir)))
+    return dependence.autocorrelation_by_lag(brand_series(_written_figures(spark, data_dir)))
 
 
 def brand_series_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading Fourier magnitudes and Welch power of each brand's one long series."""
-    return spectral.spectrum(brand_series(read_figures(spark, data_dir)))
+    return spectral.spectrum(brand_series(_written_figures(spark, data_dir)))
 
 
 def approx_brand_sample_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated sample entropy of each brand's one long series."""
-    return similarity.sample_entropy(brand_series(read_figures(spark, data_dir)))
+    return similarity.sample_entropy(brand_series(_written_figures(spark, data_dir)))
 
 
 def brand_descriptor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per brand with every descriptor of its one long series."""
-    return brand_matrix(read_figures(spark, data_dir), full_catalog=True).to_columns()
+    return brand_matrix(_written_figures(spark, data_dir), full_catalog=True).to_columns()
 
 
 def brand_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's scores on the components that explain 95% of the core descriptors."""
-    return brand_components(read_figures(spark, data_dir)).to_rows()
+    return brand_components(_written_figures(spark, data_dir)).to_rows()
 
 
 def brand_catalog_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's scores on the components that explain 95% of the full catalogue."""
-    return brand_components(read_figures(spark, data_dir), full_catalog=True).to_rows()
+    return brand_components(_written_figures(spark, data_dir), full_catalog=True).to_rows()

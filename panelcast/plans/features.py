@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, HAS_VALID_KEY, KEY
 from panelcast.functions.calendar import calendar_fields, is_valid_month
 from panelcast.functions.sql import finite
-from panelcast.operators.joins import evaluate_once, join_large
+from panelcast.operators.joins import join_large
 from panelcast.operators.matrix import Components, Projection
 from panelcast.operators.moments import moments_of
 from panelcast.operators.relational import aggregate, extend, project
@@ -139,28 +139,32 @@ def fit_features(inputs: Inputs, settings: FeatureSettings) -> tuple[DataFrame,
     def from_key_moments() -> list:
         moments = _key_moments(inputs["sales_train"])
         return run_concurrently(
+            inputs.spark, lambda: brand_scores(moments), lambda: from_regions(moments)
+        )
+
+    def brand_scores(moments: DataFrame) -> list[DataFrame]:
+        found = _components(descriptors.brand_components, moments, settings)
+        return [materialize(found.scores.to_columns(), "brand-scores")] if found else []
+
+    def from_regions(moments: DataFrame) -> tuple:
+        found, (keyed, regional) = run_concurrently(
             inputs.spark,
-            lambda: _components(descriptors.brand_components, moments, settings),
             lambda: _components(descriptors.region_components, moments, settings),
             lambda: _own_blocks(inputs, moments, settings),
         )
+        if found:
+            regional = materialize(_with_scores(regional, found.scores.to_columns()), "regions")
+        shares = project(market.penetration(keyed), [*BRAND_MONTH, "brand_penetration_sum"])
+        return keyed, regional, materialize(shares, "shares"), found and found.projection
 
-    (of_brands, of_regions, (keyed, regional)), (per_brand, monthly) = run_concurrently(
+    (scores, (keyed, regional, shares, projection)), (per_brand, monthly) = run_concurrently(
         inputs.spark,
         from_key_moments,
         lambda: _brand_blocks(inputs["sales_train"].where(panel.IS_TARGET), settings),
     )
-    if of_regions:
-        per_brand.append(of_brands.scores.to_columns())
-        regional = materialize(_with_scores(regional, of_regions.scores.to_columns()), "regions")
-    shares = project(market.penetration(keyed), [*BRAND_MONTH, "brand_penetration_sum"])
-    tables = run_concurrently(
-        inputs.spark,
-        lambda: evaluate_once(_joined(per_brand, ["brand"], "full")),
-        lambda: evaluate_once(reduce(market.with_brand_months, monthly, shares)),
-    )
-    state = PanelState(*tables, of_regions and of_regions.projection)
-    return _widen(keyed, regional, state.per_brand_month, state.per_brand, settings), state
+    per_brand = reduce(brands.with_brands, scores, per_brand)
+    state = PanelState(per_brand, market.with_brand_months(shares, monthly), projection)
+    return _widen(keyed, regional, state.per_brand_month, per_brand, settings), state
 
 
 def apply_features(inputs: Inputs, state: PanelState, settings: FeatureSettings) -> DataFrame:
@@ -171,7 +175,7 @@ def apply_features(inputs: Inputs, state: PanelState, settings: FeatureSettings)
         described = descriptors.region_matrix(_figures(moments), settings.descriptors == "full")
         regional = _with_scores(regional, state.region_projection.apply(described).to_columns())
     months = project(keyed, BRAND_MONTH).distinct()
-    monthly = evaluate_once(market.with_brand_months(months, state.per_brand_month))
+    monthly = materialize(market.with_brand_months(months, state.per_brand_month), "months")
     return _widen(keyed, regional, monthly, state.per_brand, settings)
 
 
@@ -248,11 +252,11 @@ def _with_scores(regional: DataFrame, scores: DataFrame) -> DataFrame:
     return join_large(regional, scores, ["region"], "full")
 
 
-def _brand_blocks(sales: DataFrame, settings: FeatureSettings) -> list[list[DataFrame]]:
-    """The tables of sales statistics per brand, and those per month and brand."""
+def _brand_blocks(sales: DataFrame, settings: FeatureSettings) -> list[DataFrame]:
+    """The sales statistics per brand, and those per month and brand."""
     statistics = brands.MONTHLY_SALES | brands.MONTHLY_SCALERS | _SALES_AGGREGATES
     everything = statistics | brands.MONTHLY_SPREAD | moments_of("sales")
-    monthly = evaluate_once(aggregate(panel.usable_sales(sales), BRAND_MONTH, **everything))
+    monthly = materialize(aggregate(panel.usable_sales(sales), BRAND_MONTH, **everything), "months")
     if (folder := settings.derived_dir) is None:
         growth = brands.exponential_fit(monthly)
         spread = market.with_brand_months(
@@ -262,9 +266,14 @@ def _brand_blocks(sales: DataFrame, settings: FeatureSettings) -> list[list[Data
     else:
         growth = _read_supplied(sales.sparkSession, f"{folder}/exp_fit", ["brand"])
         spread = _read_supplied(sales.sparkSession, f"{folder}/month_brand_stats", BRAND_MONTH)
-    per_brand = evaluate_once(_joined([brands.brand_scalers(monthly), growth], ["brand"], "full"))
-    spread = evaluate_once(spread.where(is_valid_month("month")))
-    return [[per_brand], [project(monthly, [*BRAND_MONTH, *statistics]), spread]]
+        spread = spread.where(is_valid_month("month"))
+    per_brand = _joined([brands.brand_scalers(monthly), growth], ["brand"], "full")
+    per_month = [project(monthly, [*BRAND_MONTH, *statistics]), spread]
+    return run_concurrently(
+        sales.sparkSession,
+        lambda: materialize(per_brand, "brand-features"),
+        lambda: materialize(_joined(per_month, BRAND_MONTH, "full"), "month-features"),
+    )
 
 
 def _widen(
@@ -275,7 +284,7 @@ def _widen(
     settings: FeatureSettings,
 ) -> DataFrame:
     """Put the blocks together. ``per_brand_month`` has a row for every month and brand in use."""
-    monthly = panel.with_calendar(per_brand_month, compat=settings.compat)
+    monthly = panel.with_calendar(_unambiguous(per_brand_month), compat=settings.compat)
     lagged = [column for column in monthly.columns if column in lags.LAGGED_COLUMNS]
     rows = market.with_brand_months(keyed.drop("sales"), project(monthly, [*BRAND_MONTH, *lagged]))
     rows = lags.with_feature_lags(rows.repartition("region"))

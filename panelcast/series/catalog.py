@@ -23,12 +23,14 @@ from panelcast.series.layout import LongSeries, Series, ahead
 from panelcast.session import map_concurrently
 from panelcast.sources.scratch import cached, materialize
 
+MIDDLE = (Fraction(1, 2),)
+
 
 def core_descriptors(series: Series) -> DataFrame:
     """Twelve descriptors of level, spread, trend and persistence, in one pass over the points."""
-    prepared = dynamics.with_longest_runs(
-        series.with_quantiles("middle", [Fraction(1, 2)]), above="x > mu"
-    )
+    if "middle" not in series.blocks.columns:
+        series = series.with_quantiles("middle", MIDDLE)
+    prepared = dynamics.with_longest_runs(series, above="x > mu")
     return prepared.aggregate(
         length="count(*)",
         mean="any_value(mu)",

@@ -22,6 +22,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,8 @@ from panelcast.operators.joins import attach
 from panelcast.operators.ordering import with_positions
 from panelcast.operators.quantiles import exact_quantiles, sorted_array_quantiles
 from panelcast.operators.relational import aggregate, extend, over_earlier, project
-from panelcast.sources.scratch import checkpoint, materialize
+from panelcast.session import map_concurrently, run_concurrently
+from panelcast.sources.scratch import Measured, checkpoint, materialize, measure
 
 BLOCK_LENGTH = 2_048
 # The furthest that any descriptor looks ahead: to the end of a 256-point Welch segment.
@@ -148,17 +150,36 @@ class LongSeries(Series):
         order: Sequence[str],
         value: str,
         block_length: int = BLOCK_LENGTH,
+        **quantiles: Sequence[Fraction],
     ) -> Self:
-        """Number rows that are unique in ``ids`` and ``order``, and cut them into blocks."""
+        """Number rows that are unique in ``ids`` and ``order``, and cut them into blocks.
+
+        The series' statistics, and any ``quantiles`` as in :meth:`with_quantiles`, do not depend
+        on the order, and are found while the rows are sorted. So ``frame`` is read several times.
+        """
         values = project(frame, [*ids, *order], x=f"double({quote(value)})")
-        points = with_positions(values, ids, order, "i", drop_order=True)
-        return cls.from_positions(points, ids, block_length)
+        summaries = [partial(_statistics, values, ids)] + [
+            partial(exact_quantiles, values, ids, "x", fractions, name)
+            for name, fractions in quantiles.items()
+        ]
+        points, measured = run_concurrently(
+            frame.sparkSession,
+            lambda: with_positions(values, ids, order, "i", drop_order=True),
+            lambda: map_concurrently(frame.sparkSession, lambda find: measure(find()), summaries),
+        )
+        return cls._in_blocks(points, ids, block_length, measured)
 
     @classmethod
     def from_positions(
         cls, points: DataFrame, ids: Sequence[str], block_length: int = BLOCK_LENGTH
     ) -> Self:
         """Cut points with a value ``x`` and a gapless position ``i`` into blocks."""
+        return cls._in_blocks(points, ids, block_length, [measure(_statistics(points, ids))])
+
+    @classmethod
+    def _in_blocks(
+        cls, points: DataFrame, ids: Sequence[str], block_length: int, summaries: Sequence[Measured]
+    ) -> Self:
         if block_length < OVERLAP:
             raise ValueError(f"Blocks must hold at least {OVERLAP} points")
         earliest = f"greatest(i - {OVERLAP}, 0) div {block_length}"
@@ -172,17 +193,9 @@ class LongSeries(Series):
             start=f"_block * {block_length}",
             size=f"least(size(xs), {block_length})",
         )
-        statistics = aggregate(
-            points,
-            ids,
-            n="count(*)",
-            lo="min(x)",
-            hi="max(x)",
-            total="sum(x)",
-            mu=exact_mean("x"),
-            sigma=deviation("x"),
-        )
-        return cls(materialize(attach(blocks, statistics, ids, "inner"), "blocks"), tuple(ids))
+        for summary in summaries:
+            blocks = attach(blocks, summary, ids, "inner")
+        return cls(materialize(blocks, "blocks"), tuple(ids))
 
     def with_sum(self, name: str, term: str) -> Self:
         return self._with_columns_of(self.aggregate(**{name: f"sum({term})"}))
@@ -221,5 +234,18 @@ class LongSeries(Series):
         return replace(self, blocks=attach(self.blocks, per_series, self.ids))
 
 
+def _statistics(points: DataFrame, ids: Sequence[str]) -> DataFrame:
+    return aggregate(
+        points,
+        ids,
+        n="count(*)",
+        lo="min(x)",
+        hi="max(x)",
+        total="sum(x)",
+        mu=exact_mean("x"),
+        sigma=deviation("x"),
+    )
+
+
 def _array_sum(term: str, values: str = "xs") -> str:
     return f"aggregate({values}, 0D, (so_far, x) -> so_far + {term})"

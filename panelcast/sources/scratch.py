@@ -29,11 +29,12 @@ _FOLDERS_OF_SCOPE: ContextVar[list[str] | None] = ContextVar("folders_of_scope",
 
 @dataclass(frozen=True)
 class Measured:
-    """A written table, with the number of its rows and the bytes of their values."""
+    """A written table, with its number of rows, the bytes of their values and other ``totals``."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
+    totals: dict[str, Any]
 
 
 def enable_checkpoints(spark: SparkSession) -> str:
@@ -95,13 +96,13 @@ def materialize_with_totals(
     return materialize(frame.observe(totals, *columns), label), totals.get
 
 
-def measure(frame: DataFrame, label: str = "table") -> Measured:
-    """Like :func:`materialize`, and have the executors measure what they write."""
+def measure(frame: DataFrame, label: str = "table", /, **aggregates: str) -> Measured:
+    """Like :func:`materialize_with_totals`, and have the executors measure what they write."""
     row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in frame.schema)
     rows, totals = materialize_with_totals(
-        frame, label, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)"
+        frame, label, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)", **aggregates
     )
-    return Measured(rows, **totals)
+    return Measured(rows, totals.pop("n_rows"), totals.pop("n_bytes"), totals)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
