@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.relational import project
+from panelcast.sources import files
 
 # Null counts as the empty text, and bytes that are not UTF-8 as replacement characters.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
@@ -17,6 +18,8 @@ TEXT_HASH = f"hash({TEXT})"
 # Structs are equal even if a field is null in both, so rows without an id can be joined on this.
 DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', text_hash)"
 
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet``."""
@@ -24,9 +27,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``documents``, dealt out if its files are too few to keep the cores busy."""
+    """The table ``documents``, dealt out if it is too small for Spark to give each core a part."""
     docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
-    return docs.repartition(cores) if 2 * docs.rdd.getNumPartitions() <= cores else docs
+    is_small = files.size_of(spark, f"{folder}/documents.parquet") < cores * _SMALLEST_SPLIT
+    return docs.repartition(cores) if is_small else docs
 
 
 def texts(docs: DataFrame, /, **formulas: str) -> DataFrame:

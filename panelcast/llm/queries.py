@@ -149,3 +149,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it has more than ``TOKEN_LIMIT`` of those."""
     counts = count_tokens(read_documents(spark, data_dir))
     return extend(counts, over_limit=f"n_tokens > {TOKEN_LIMIT}")
+
+
+QUERIES = (
+    url_verdicts,
+    near_duplicates,
+    quality_verdicts,
+    packing_plan,
+    pseudonymized_documents,
+    shard_plan,
+    secret_report,
+    toxicity_scores,
+    contamination_report,
+    token_counts,
+)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from panelcast.functions.sql import double_array, literal, literal_array
+from panelcast.functions.sql import array, literal, literal_array
 from panelcast.llm.batches import PerWorker, describe_texts, map_slices, tally
 from panelcast.llm.corpus import texts
 from panelcast.llm.levenshtein import LONGEST_TERM
@@ -69,9 +69,10 @@ class ToxicityModel:
         with scratch_scope(docs.sparkSession):
             examples = texts(docs).join(broadcast_if_small(verdicts), "doc_id")
             model = cls(*_learn_lexicon(examples, seeds, max_terms))
-            inputs = {f"x{number}": formula for number, formula in enumerate(FEATURES)}
-            features = project(model._evidence(examples), ["doc_id", "toxic"], **inputs)
-            rows = project(features, ["toxic"], x=double_array(inputs), draw="xxhash64(doc_id)")
+            one_in = verdicts.count() // max_examples + 1
+            drawn = model._evidence(examples.where(f"xxhash64(doc_id) % {one_in} = 0"))
+            inputs = array(f"double({formula})" for formula in FEATURES)
+            rows = project(drawn, ["toxic"], x=inputs, draw="hash(doc_id)")
             sample = rows.orderBy("draw", "x").limit(max_examples).toArrow()
         x = sample["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
         fitted = _logistic_fit(x, sample["toxic"].to_numpy(), np.array(model.coefficients))

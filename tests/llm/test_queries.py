@@ -15,20 +15,6 @@ from panelcast.llm.secret_scan import BASE_RULES, RULES
 from tests.llm import brute_force
 from tests.llm.support import documents, library_ids, listed, odd_rows, ordered, prose
 
-QUERIES = [
-    queries.url_verdicts,
-    queries.near_duplicates,
-    queries.quality_verdicts,
-    queries.packing_plan,
-    queries.pseudonymized_documents,
-    queries.shard_plan,
-    queries.secret_report,
-    queries.toxicity_scores,
-    queries.contamination_report,
-    queries.token_counts,
-    corpus_pipeline.run,
-]
-
 
 def table(folder: str, name: str, *columns: str) -> list[tuple]:
     read = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
@@ -53,7 +39,7 @@ def no_rows(small, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, no_rows, query):
     assert query(spark, no_rows).collect() == []
 
