@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A kernel gets about this much text at once, plus the rest of the last text: none is ever cut.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 Tool = TypeVar("Tool")
 

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from panelcast.llm.batches import bounds_of, map_slices, owners_of
 from panelcast.llm.byte_bpe import load_tokenizer
 from panelcast.llm.corpus import texts
+from panelcast.operators.joins import join_large
 from panelcast.operators.relational import aggregate, extend, project
+from panelcast.sources.scratch import materialize_with_totals
 
 SEQUENCE_LENGTH = 2_048
 PIECES_PER_POOL = 16_384
@@ -31,31 +32,35 @@ def pack_documents(
 ) -> DataFrame:
     """Give each piece of :func:`cut_documents` a ``sequence_id`` and a gapless ``offset`` there.
 
-    Pieces are dealt into pools of bounded size, and each pool is packed by :func:`pack_pool`.
-    They are shuffled once, with the ``payload`` formulas in place of their ``ids``; a job that
-    only plans sequences can leave the ids behind.
+    Pieces are written once, with the ``payload`` formulas in place of their ``ids``; a job that
+    only plans sequences can leave the ids behind. A piece that fills a sequence stays where it is.
+    The lengths of the others are dealt into pools of bounded size, each pool is packed by
+    :func:`pack_pool`, and the places are joined back. So no task ever holds a pool's ids.
 
     A null or empty text is one piece that holds only ``end_id``. Repeated rows and rows without an
     id are each packed on their own, and other columns are ignored. Equally long pieces are placed
     in order of ``doc_id``.
     """
-    # No text has more tokens than bytes, which bounds the pieces before anything is tokenized.
-    most_pieces = f"sum(1 + coalesce(octet_length(string(text)), 0) div {sequence_length})"
-    n_pools = math.ceil((aggregate(docs, [], most=most_pieces).first()[0] or 1) / pieces_per_pool)
     cut = cut_documents(docs, tokenizer_file, sequence_length, end_id)
-    pieces = project(cut, ["doc_id", "piece", "start", "length"], **payload)
+    carried = project(cut, ["doc_id", "piece", "start", "length"], **payload)
+    is_short = f"length < {sequence_length}"
+    pieces, totals = materialize_with_totals(
+        extend(carried, _row="monotonically_increasing_id()"), "pieces", n=f"count_if({is_short})"
+    )
+    n_pools = max(1, math.ceil(totals["n"] / pieces_per_pool))
 
     def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        ordered = pool.drop_columns("_pool").sort_by(order)
+        ordered = pool.sort_by([("length", "descending"), ("doc_id", "ascending")])
         bins, offsets = pack_pool(ordered["length"].to_numpy(), sequence_length)
-        placed = ordered.append_column("sequence_id", pa.array(bins * n_pools + key[0].as_py()))
-        return placed.append_column("offset", pa.array(offsets))
-
-    # The partition separates identical rows, and is the same when a lost task runs again.
-    pool = f"pmod(xxhash64(doc_id, piece, length, spark_partition_id()), {n_pools})"
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return extend(pieces, _pool=pool).groupBy("_pool").applyInArrow(pack, schema)
+        sequences = 2 * (bins * n_pools + key[0].as_py())
+        return pa.table({"_row": ordered["_row"], "sequence_id": sequences, "offset": offsets})
+
+    short = pieces.where(is_short)
+    pools = project(short, ["_row", "doc_id", "length"], pool=f"pmod(xxhash64(_row), {n_pools})")
+    places = pools.groupBy("pool").applyInArrow(pack, "_row long, sequence_id long, offset long")
+    # Packed sequences have even numbers, and those of a single full piece odd ones.
+    full = extend(pieces.where(f"NOT {is_short}"), sequence_id="2 * _row + 1", offset="0L")
+    return full.unionByName(join_large(short, places, ["_row"])).drop("_row")
 
 
 def cut_documents(
