@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and running several jobs in it at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -39,6 +40,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in the settings that the session lacks. A query that starts meanwhile keeps a copy."""
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -1,13 +1,12 @@
 """Reading the files that arrive in a folder as a stream, and starting a query over them."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelcast.session import is_local
+from panelcast.session import is_local, session_defaults
 from panelcast.sources.inputs import schema_of
 from panelcast.sources.scratch import scratch_scope
 
@@ -53,7 +52,7 @@ class Feed:
         if is_local(self.spark):
             # Every partition is a store of its own, and Spark's 200 are too many for one machine.
             defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        with _session_defaults(self.spark, defaults):
+        with session_defaults(self.spark, defaults):
             return writer.start()
 
     def for_each_batch(
@@ -69,16 +68,3 @@ class Feed:
                 handle(batch)
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_free))
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
-    """Fill in the settings that the session lacks. A query that starts meanwhile keeps a copy."""
-    unset = defaults.keys() - spark.conf.getAll.keys()
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
