@@ -6,6 +6,7 @@ each text begins in that array, with one more entry for where the last one ends.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Any, Generic, TypeVar
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelcast.session import session_defaults
+
 # A kernel gets about this much text at once, plus the rest of the last text: none is ever cut.
 SLICE_BYTES = 2**20
 
@@ -41,6 +44,14 @@ class PerWorker(Generic[Tool]):
         self._shared.destroy()
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs that run in a ``with`` block, Spark hands Python about one slice at a time.
+
+    By default that is ten thousand texts, which both sides then keep outside the heap.
+    """
+    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES})
+
+
 def map_slices(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], schema: str | StructType
 ) -> DataFrame:
@@ -53,6 +64,7 @@ def map_slices(
             starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
             for first, end in pairwise([*run_starts(starts // SLICE_BYTES), len(batch)]):
                 yield pa.record_batch(list(kernel(batch[first:end])), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(on_partition, struct)
 

@@ -9,12 +9,14 @@ import json
 import os
 import re
 from array import array
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from panelcast.llm.batches import (
     CharacterClasses,
@@ -40,12 +42,11 @@ class ByteLevelBpe:
     def __init__(self, definition: str):
         library = Tokenizer.from_str(definition)
         self._merge = library.model.tokenize
-        self._cut = library.pre_tokenizer.pre_tokenize_str
         added = library.get_added_tokens_decoder()
         self._added = {token.content: number for number, token in added.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile("|".join(map(re.escape, longest_first)) or r"\A(?!)")
-        self._classes = CharacterClasses(self._class_of)
+        self._classes = CharacterClasses(partial(_class_of, library.pre_tokenizer))
         # The vocabulary spells each unprintable byte as one of the characters from 256 on.
         unprintable = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         self._spelling = list(range(256))
@@ -126,13 +127,6 @@ class ByteLevelBpe:
     def _pieces(self, pre_token: str) -> list:
         return self._merge(pre_token.encode().decode("latin-1").translate(self._spelling))
 
-    def _class_of(self, character: str) -> int:
-        """Ask the library, whose Unicode tables can be older or newer than Python's."""
-        for kind, example in ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!")):
-            if len(self._cut(example + character)) == 1:
-                return kind
-        return _WHITE
-
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> PerWorker[ByteLevelBpe]:
     """Send the tokenizer at ``path`` to the workers, which need not be able to read that file.
@@ -152,3 +146,11 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> PerWorker[By
     ):
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
     return PerWorker(spark, ByteLevelBpe, definition)
+
+
+def _class_of(cutter: PreTokenizer, character: str) -> int:
+    """Ask the library, whose Unicode tables can be older or newer than Python's."""
+    for kind, example in ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!")):
+        if len(cutter.pre_tokenize_str(example + character)) == 1:
+            return kind
+    return _WHITE

@@ -16,6 +16,7 @@ from panelcast.llm.batches import (
     owners_of,
     ranges,
     run_starts,
+    small_batches,
     tally,
     utf8,
 )
@@ -65,7 +66,8 @@ def find_contamination(
         own = items.rows.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}")
         windows = PerWorker(docs.sparkSession, _Windows, own.toArrow(), window_words)
         found = describe_texts(rows, lambda batch: windows.get().search(batch), _SEARCH_SCHEMA)
-        written = materialize(found.where(keep), "hits")
+        with small_batches(docs.sparkSession):
+            written = materialize(found.where(keep), "hits")
         windows.release()
         return written
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from panelcast.llm.batches import PerWorker, describe_texts
+from panelcast.llm.batches import PerWorker, describe_texts, small_batches
 from panelcast.llm.components import connected_components, smallest_reachable
 from panelcast.llm.corpus import DOCUMENT, TEXT_HASH, is_document, texts, without
 from panelcast.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, similar_pairs
@@ -74,7 +74,8 @@ def near_duplicate_groups(
             text_hash="text_hash",
         )
 
-    return materialize_result(docs.sparkSession, group, "near-duplicates")
+    with small_batches(docs.sparkSession):
+        return materialize_result(docs.sparkSession, group, "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

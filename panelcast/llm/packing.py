@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelcast.llm.batches import bounds_of, map_slices, owners_of
+from panelcast.llm.batches import bounds_of, map_slices, owners_of, small_batches
 from panelcast.llm.byte_bpe import load_tokenizer
 from panelcast.llm.corpus import texts
 from panelcast.operators.joins import join_large
@@ -44,9 +44,9 @@ def pack_documents(
     cut = cut_documents(docs, tokenizer_file, sequence_length, end_id)
     carried = project(cut, ["doc_id", "piece", "start", "length"], **payload)
     is_short = f"length < {sequence_length}"
-    pieces, totals = materialize_with_totals(
-        extend(carried, _row="monotonically_increasing_id()"), "pieces", n=f"count_if({is_short})"
-    )
+    numbered = extend(carried, _row="monotonically_increasing_id()")
+    with small_batches(docs.sparkSession):
+        pieces, totals = materialize_with_totals(numbered, "pieces", n=f"count_if({is_short})")
     n_pools = max(1, math.ceil(totals["n"] / pieces_per_pool))
 
     def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:

@@ -12,6 +12,7 @@ from panelcast.llm.batches import (
     map_slices,
     numbered,
     owners_of,
+    small_batches,
     tally,
 )
 from panelcast.llm.byte_bpe import ByteLevelBpe, load_tokenizer
@@ -39,14 +40,15 @@ def count_tokens(
     on their own, texts of any length count in full, and other columns are ignored.
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_file)
-    vocabulary = materialize(pre_token_vocabulary(docs, tokenizer), "pre-tokens")
-    common = PerWorker(docs.sparkSession, pa.table, _most_frequent(vocabulary, common_bytes))
-    joined = describe_texts(
-        texts(docs, text_hash=TEXT_HASH, n_bytes=f"bigint(octet_length({TEXT}))"),
-        lambda batch: _join_common(batch, tokenizer.get(), common.get()),
-        "of_common bigint, rare array<struct<pre_token string, frequency int>>",
-    )
-    rows = materialize(joined, "frequencies")
+    with small_batches(docs.sparkSession):
+        vocabulary = materialize(pre_token_vocabulary(docs, tokenizer), "pre-tokens")
+        common = PerWorker(docs.sparkSession, pa.table, _most_frequent(vocabulary, common_bytes))
+        joined = describe_texts(
+            texts(docs, text_hash=TEXT_HASH, n_bytes=f"bigint(octet_length({TEXT}))"),
+            lambda batch: _join_common(batch, tokenizer.get(), common.get()),
+            "of_common bigint, rare array<struct<pre_token string, frequency int>>",
+        )
+        rows = materialize(joined, "frequencies")
     rare = join_large(
         rows.selectExpr("doc_id", "text_hash", "inline(rare)"), vocabulary, ["pre_token"]
     )
