@@ -64,12 +64,6 @@ def discover_crosstabs(inputs: Inputs) -> list[DiscoveredCrossTabs]:
     return map_concurrently(inputs.spark, lambda source: DiscoveredCrossTabs.of(*source), sources)
 
 
-def is_crosstab_column(column: str) -> bool:
-    """Whether a column of the feature table holds the cells of a category."""
-    tabs = (*regions.HCP_TABS, *EMAIL_TABS, *ACTIVITY_TABS)
-    return column.startswith(tuple(f"{tab.name}_" for tab in tabs))
-
-
 def store_crosstab(found: DiscoveredCrossTabs, tab: CrossTab, output_dir: str) -> None:
     """Store one of the tabs that were ``found``, with a column for every category.
 

@@ -21,6 +21,7 @@ from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, HAS_VALID_KEY, KEY
 from panelcast.functions.calendar import calendar_fields, is_valid_month
 from panelcast.functions.sql import finite
 from panelcast.operators.joins import join_large
+from panelcast.operators.lags import lag_columns
 from panelcast.operators.matrix import Components, Projection
 from panelcast.operators.moments import moments_of
 from panelcast.operators.relational import aggregate, extend, project
@@ -202,6 +203,14 @@ def read_features(spark: SparkSession, features_path: str, compat: bool = False)
     return table.read()
 
 
+def crosstab_columns(columns: Sequence[str]) -> list[str]:
+    """Those of the feature table's ``columns`` that hold a category's cells, not lags of them."""
+    tabs = (*regions.HCP_TABS, *contacts.EMAIL_TABS, *contacts.ACTIVITY_TABS)
+    prefixes = tuple(f"{tab.name}_" for tab in tabs)
+    lagged = lag_columns(lags.LAGGED_COLUMNS, lags.LAG_PERIODS)
+    return [column for column in columns if column.startswith(prefixes) and column not in lagged]
+
+
 def _key_moments(sales: DataFrame) -> DataFrame:
     """Every valid key that was reported, with the moments of its finite figures."""
     reports = project(sales.where(HAS_VALID_KEY), KEY, sales=finite("sales"))
