@@ -104,8 +104,7 @@ def _join_common(batch: pa.Array, tokenizer: ByteLevelBpe, common: pa.Table) ->
     pre_tokens, bounds = tokenizer.pre_tokens(batch)
     numbers, distinct = numbered(pre_tokens)
     owners, numbers, frequencies = tally(owners_of(bounds), numbers)
-    looked_up = common["n_pieces"].take(pc.index_in(distinct, common["pre_token"]))
-    n_pieces = looked_up.fill_null(0).to_numpy()[numbers]
+    n_pieces = _pieces_if_common(distinct, common)[numbers]
     of_common = np.bincount(owners, frequencies * n_pieces, len(batch)).astype(np.int64)
     is_rare = n_pieces == 0
     rare = pa.StructArray.from_arrays(
@@ -113,3 +112,12 @@ def _join_common(batch: pa.Array, tokenizer: ByteLevelBpe, common: pa.Table) ->
         ["pre_token", "frequency"],
     )
     return [of_common, lists_by_owner(owners[is_rare], rare, len(batch))]
+
+
+def _pieces_if_common(distinct: pa.Array, common: pa.Table) -> np.ndarray:
+    """The ``n_pieces`` of each of the ``distinct`` pre-tokens, or 0 if ``common`` lacks it."""
+    # Arrow hashes the second argument anew in every call, so that is the smaller side.
+    places = pc.index_in(common["pre_token"], distinct)
+    n_pieces = np.zeros(len(distinct), np.int64)
+    n_pieces[places.drop_null().to_numpy()] = common["n_pieces"].filter(places.is_valid())
+    return n_pieces
