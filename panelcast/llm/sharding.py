@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelcast.llm.batches import describe_texts
+from panelcast.llm.batches import describe_texts, small_batches
 from panelcast.llm.byte_bpe import load_tokenizer
 from panelcast.llm.corpus import texts
 from panelcast.operators.joins import attach
@@ -50,7 +50,8 @@ def shard_documents(
         texts(docs), size="octet_length(text) + 1L", text_group="unhex(md5(text))", **payload
     )
     counted = describe_texts(sized, lambda batch: [tokenizer.get().count(batch)], "n_tokens bigint")
-    rows = materialize(extend(counted, _tie="monotonically_increasing_id()"), "sizes")
+    with small_batches(docs.sparkSession):
+        rows = materialize(extend(counted, _tie="monotonically_increasing_id()"), "sizes")
     groups = aggregate(
         rows, ["text_group"], bytes="sum(size)", tokens="sum(n_tokens)", rows="count(*)"
     )
