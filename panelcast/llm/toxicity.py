@@ -53,13 +53,15 @@ class ToxicityModel:
         seeds: Sequence[Term] = SEED_TERMS,
         max_terms: int = MAX_TERMS,
         max_examples: int = MAX_EXAMPLES,
+        max_harmless: int = MAX_HARMLESS,
     ) -> Self:
         """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) cover.
 
         Words and stems are counted in all labelled documents. The ``max_terms`` that lean most
-        clearly to the toxic ones join the ``seeds``, and words that resemble a term but lean to
-        the clean ones are noted as harmless. Only the four coefficients are fitted on a sample:
-        at most ``max_examples`` documents, chosen by a hash of their id.
+        clearly to the toxic ones join the ``seeds``. Of the words that resemble a term but lean to
+        the clean ones, the ``max_harmless`` most used are noted as harmless. These two numbers
+        bound the model, which is broadcast. Only the four coefficients are fitted on a sample: at
+        most ``max_examples`` documents, chosen by a hash of their id.
 
         Labels with a null are ignored, and an id that is labelled both ways is toxic. Without
         labels the model is the unfitted one.
@@ -68,7 +70,7 @@ class ToxicityModel:
         verdicts = aggregate(known, ["doc_id"], toxic="max(toxic)")
         with scratch_scope(docs.sparkSession):
             examples = texts(docs).join(broadcast_if_small(verdicts), "doc_id")
-            model = cls(*_learn_lexicon(examples, seeds, max_terms))
+            model = cls(*_learn_lexicon(examples, seeds, max_terms, max_harmless))
             one_in = verdicts.count() // max_examples + 1
             drawn = model._evidence(examples.where(f"xxhash64(doc_id) % {one_in} = 0"))
             inputs = array(f"double({formula})" for formula in FEATURES)
@@ -97,7 +99,7 @@ class ToxicityModel:
 
 
 def _learn_lexicon(
-    examples: DataFrame, seeds: Sequence[Term], max_terms: int
+    examples: DataFrame, seeds: Sequence[Term], max_terms: int, max_harmless: int
 ) -> tuple[tuple[Term, ...], tuple[str, ...]]:
     """The terms and the harmless words of a model."""
     words = materialize(_document_frequencies(examples), "words")
@@ -110,7 +112,7 @@ def _learn_lexicon(
         lambda batch: [*batch.columns, lexicon.get().weigh(batch["text"])[0]],
         "text string, n_uses bigint, weight double",
     )
-    alike = weighed.where("weight > 0").orderBy(-weighed["n_uses"], "text").limit(MAX_HARMLESS)
+    alike = weighed.where("weight > 0").orderBy(-weighed["n_uses"], "text").limit(max_harmless)
     return terms, tuple(row.text for row in alike.collect())
 
 
