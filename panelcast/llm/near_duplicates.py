@@ -9,10 +9,10 @@
 4. If a neighbourhood has several blocks, its members outside the largest group found so far are
    compared with all its members, block by block. So no candidate is dropped, and a crowd of close
    copies costs linear work.
+5. A crowd that merely shares a template has no large group. Before step 4, an upper bound on the
+   similarity takes out its members that cannot gain a link, in linear work too.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -36,6 +36,7 @@ BLOCK_DOCUMENTS = 768
 _SHINGLES_PER_DOCUMENT = 512
 # The probe for large buckets decides only how rows are dealt out, never what is found.
 _PROBE_ONE_IN = 32
+_MEMBER = ("leader", "doc_id", "weight")
 
 
 def near_duplicate_groups(
@@ -143,36 +144,84 @@ def _confirmed_links(
     docs: DataFrame, members: DataFrame, percent: int, block_documents: int
 ) -> DataFrame:
     """Edges that connect whatever the links within the neighbourhoods connect."""
-    verify = _verifier(docs, members, percent)
+    wanted = broadcast_if_small(members.select("doc_id").distinct())
+    candidates = materialize(texts(docs).join(wanted, "doc_id", "left_semi"), "candidates")
     sizes = aggregate(members, ["leader"], n_blocks=f"ceil(sum(weight) / {block_documents})")
     crowded = measure(sizes.where("n_blocks > 1"), "crowded")
     sized = extend(attach(members, crowded, ["leader"]), n_blocks="coalesce(n_blocks, 1)")
     blocks = "if(doc_id = leader, sequence(0L, n_blocks - 1), array(pmod(hash(doc_id), n_blocks)))"
-    links = verify(project(sized, ["leader", "doc_id"], tile=f"explode({blocks})"))
+    within = project(sized, ["leader", "doc_id"], tile=f"explode({blocks})")
+    links = _links_in_tiles(within, candidates, percent)
     if not crowded.n_rows:
         return links
     groups = _groups(links)
     grouped = join_large(sized.where("n_blocks > 1"), groups, ["doc_id"], "left")
-    crowds = materialize(extend(grouped, component="coalesce(component, doc_id)"), "crowds")
-    known = project(groups, [], one="doc_id", other="component")
-    return known.unionByName(verify(_tiles_across_blocks(crowds, block_documents)))
+    crowds = project(grouped, _MEMBER, component="coalesce(component, doc_id)")
+    crowds = _thinned(materialize(crowds, "crowds"), candidates, percent, block_documents)
+    across = _links_in_tiles(_tiles_across_blocks(crowds, block_documents), candidates, percent)
+    return project(groups, [], one="doc_id", other="component").unionByName(across)
 
 
-def _tiles_across_blocks(crowds: DataFrame, block_documents: int) -> DataFrame:
-    """Pairs of blocks in which any two members meet, unless both are in the ``largest`` group.
-
-    The members outside that group fill the first ``n_open`` blocks, and the group the rest.
-    """
-    weights = aggregate(crowds, ["leader", "component"], weight="sum(weight)")
-    layouts = aggregate(
-        weights,
+def _layouts(crowds: DataFrame, block_documents: int) -> DataFrame:
+    """Each crowd's ``largest`` group, its ``n_settled`` blocks, and the ``n_open`` of the rest."""
+    return aggregate(
+        aggregate(crowds, ["leader", "component"], weight="sum(weight)"),
         ["leader"],
         largest="max_by(component, struct(weight, component))",
         n_open=f"ceil((sum(weight) - max(weight)) / {block_documents})",
         n_settled=f"ceil(max(weight) / {block_documents})",
     )
+
+
+def _thinned(
+    crowds: DataFrame, candidates: DataFrame, percent: int, block_documents: int
+) -> DataFrame:
+    """``crowds`` with :func:`able_to_link` applied to those that would cost over linear work."""
+    layouts = _layouts(crowds, block_documents)
+    scattered = measure(project(layouts.where("n_open > 1"), ["leader", "n_open"]), "scattered")
+    if not scattered.n_rows:
+        return crowds
+    marked = attach(crowds, scattered, ["leader"])
+    able = able_to_link(marked.where("n_open > 1").drop("n_open"), candidates, percent)
+    return materialize(marked.where("n_open IS NULL").drop("n_open").unionByName(able), "thinned")
+
+
+def able_to_link(crowds: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``crowds`` whose ``doc_id`` may link to another ``component`` of its ``leader``.
+
+    A shingle that only one component holds lies in no intersection with another, but in the union.
+    So a document's similarity is at most its number of other shingles, divided by its size plus
+    the fewest private shingles of any possible partner. No link is lost by this bound.
+    """
+
+    def hashes(batch: pa.Array) -> list[list]:
+        return [[shingles.view(np.int64) for shingles in shingle_sets(batch)]]
+
+    held = join_large(crowds.select("doc_id", "component").distinct(), texts(docs), ["doc_id"])
+    sets = materialize(describe_texts(held, hashes, "shingles array<bigint>"), "sets")
+    cells = project(
+        sets, ["doc_id", "component"], size="bigint(size(shingles))", shingle="explode(shingles)"
+    )
+    holders = aggregate(cells, ["shingle"], is_shared="min(component) < max(component)")
+    shared = attach(cells, holders.where("is_shared").select("shingle"), ["shingle"], "inner")
+    # Rows that share an id may be counted together, which only loosens the bound.
+    counts = aggregate(shared, ["doc_id", "size"], n_shared="least(count(*), size)")
+    close = counts.where(f"100 * n_shared >= {percent} * size")
+    partners = materialize(join_large(crowds, close, ["doc_id"]), "partners")
+    fewest = aggregate(partners, ["leader"], fewest_private="min(size - n_shared)")
+    able = attach(partners, fewest, ["leader"], "inner").where(
+        f"100 * n_shared >= {percent} * (size + fewest_private)"
+    )
+    return project(able, crowds.columns).distinct()
+
+
+def _tiles_across_blocks(crowds: DataFrame, block_documents: int) -> DataFrame:
+    """Pairs of blocks in which any two members meet, unless both are in the ``largest`` group.
+
+    The members outside that group fill the first ``n_open`` blocks, and the group the rest.
+    """
     placed = extend(
-        attach(crowds, layouts.where("n_open > 0"), ["leader"], "inner"),
+        attach(crowds, _layouts(crowds, block_documents).where("n_open > 0"), ["leader"], "inner"),
         block="if(component = largest,"
         " n_open + pmod(hash(doc_id), n_settled), pmod(hash(doc_id), n_open))",
         partner="explode(sequence(0L, n_open - 1 + if(component = largest, 0, n_settled)))",
@@ -181,12 +230,8 @@ def _tiles_across_blocks(crowds: DataFrame, block_documents: int) -> DataFrame:
     return project(placed, ["leader", "doc_id"], tile=tile)
 
 
-def _verifier(
-    docs: DataFrame, members: DataFrame, percent: int
-) -> Callable[[DataFrame], DataFrame]:
-    """A function from rows of ``leader``, ``tile`` and ``doc_id`` to the links within each tile."""
-    wanted = broadcast_if_small(members.select("doc_id").distinct())
-    candidates = materialize(texts(docs).join(wanted, "doc_id", "left_semi"), "candidates")
+def _links_in_tiles(placed: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """The links within each tile, from rows of ``leader``, ``tile`` and ``doc_id``."""
 
     def spanning_links(tile: pa.Table) -> pa.Table:
         ids = tile["doc_id"].to_numpy()
@@ -195,11 +240,8 @@ def _verifier(
         below = np.flatnonzero(roots != ids)
         return pa.table({"one": ids[below], "other": roots[below]})
 
-    def verify(placed: DataFrame) -> DataFrame:
-        tiles = join_large(placed, candidates, ["doc_id"]).groupBy("leader", "tile")
-        return tiles.applyInArrow(spanning_links, "one bigint, other bigint")
-
-    return verify
+    tiles = join_large(placed, candidates, ["doc_id"]).groupBy("leader", "tile")
+    return tiles.applyInArrow(spanning_links, "one bigint, other bigint")
 
 
 def _groups(links: DataFrame) -> DataFrame:

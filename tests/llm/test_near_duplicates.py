@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, similar_pairs
-from panelcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from panelcast.llm.near_duplicates import able_to_link, drop_near_duplicates, near_duplicate_groups
+from panelcast.operators.relational import small_frame
 from tests.llm import brute_force
 from tests.llm.support import documents, listed, odd_rows, ordered, prose
 
@@ -76,6 +77,29 @@ def test_a_crowd_of_near_copies_that_no_task_could_hold_is_one_group(spark):
     assert listed(found, "doc_id", "component_id") == expected
 
 
+def test_links_are_found_within_a_crowd_that_shares_only_a_template(spark):
+    template = prose(1, 104)
+    texts = [f"{template} {prose(10 + n, 14 + n % 20)}" for n in range(150)]
+    texts += [f"{text} more" for text in texts[:10]]
+    # These two have exactly 100 of 125 shingles in common.
+    texts += [f"{template} {prose(500, 12)}", f"{template} {prose(501, 13)}"]
+    rows = [*enumerate(texts), (20, texts[20]), (21, texts[41])]
+    found = near_duplicate_groups(documents(spark, rows), block_documents=12)
+    expected = ordered(brute_force.near_duplicates(rows, 80))
+    assert (161, 113, 160, False) in expected
+    assert listed(found, "doc_id", "n_shingles", "component_id", "kept") == expected
+
+
+def test_the_bound_keeps_only_members_that_could_link_to_another_group(spark):
+    template, own_words = prose(1, 104), [12, 13, 14, 25, 26, 60]
+    rows = [(n, f"{template} {prose(10 + n, size)}") for n, size in enumerate(own_words)]
+    # What the last two have in common is private to their group.
+    rows.append((6, f"{rows[5][1]} more"))
+    members = [(0, doc_id, min(doc_id, 5)) for doc_id, _ in rows]
+    crowds = small_frame(spark, members, "leader bigint, doc_id bigint, component bigint")
+    assert listed(able_to_link(crowds, documents(spark, rows), 80), "doc_id") == [(0,), (1,)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 1, 0)), (9, prose(1, 200)), *odd_rows()]
     docs = documents(spark, rows)
