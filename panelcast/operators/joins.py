@@ -33,7 +33,7 @@ def attach(
     computed twice.
     """
     measured = lookup if isinstance(lookup, Measured) else measure(lookup, "lookup")
-    if _is_small(measured, broadcast_rows):
+    if is_small(measured, broadcast_rows):
         return rows.join(F.broadcast(measured.rows), list(keys), how)
     if rows.isStreaming:
         return join_large(rows, measured.rows, keys, how)
@@ -54,10 +54,11 @@ def join_large(
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Measure the right side of a join that has no hot keys, and mark it for the fitting join."""
     measured = measure(frame, "lookup")
-    return measured.rows.hint("broadcast" if _is_small(measured, BROADCAST_ROWS) else "merge")
+    return measured.rows.hint("broadcast" if is_small(measured) else "merge")
 
 
-def _is_small(table: Measured, max_rows: int) -> bool:
+def is_small(table: Measured, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether a measured table may be broadcast."""
     return table.n_rows <= max_rows and table.n_bytes <= BROADCAST_BYTES
 
 
