@@ -2,7 +2,7 @@
 
 A document is a row with an integer ``doc_id`` and a ``text``. Operators look only at the columns
 that they name, so other columns never clash with their own. Ids may be null or repeated; a
-decision about a row is therefore tied to its id together with a hash of its text.
+decision about a row is therefore tied to its id together with a 64-bit hash of its text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from panelcast.sources import files
 
 # Null counts as the empty text, and bytes that are not UTF-8 as replacement characters.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
-TEXT_HASH = f"hash({TEXT})"
+TEXT_HASH = f"xxhash64({TEXT})"
 # Structs are equal even if a field is null in both, so rows without an id can be joined on this.
 DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', text_hash)"
 
