@@ -5,10 +5,9 @@ that they name, so other columns never clash with their own. Ids may be null or
 decision about a row is therefore tied to its id together with a 64-bit hash of its text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.llm.sieve import join_sifted
 from panelcast.operators.relational import project
 from panelcast.sources import files
 
@@ -18,6 +17,7 @@ TEXT_HASH = f"xxhash64({TEXT})"
 # Structs are equal even if a field is null in both, so rows without an id can be joined on this.
 DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', text_hash)"
 
+_OWN_DOCUMENT = f"named_struct('doc_id', bigint(doc_id), 'text_hash', {TEXT_HASH})"
 _SMALLEST_SPLIT = 4 * 2**20
 
 
@@ -38,12 +38,15 @@ def texts(docs: DataFrame, /, **formulas: str) -> DataFrame:
     return project(docs, [], doc_id="bigint(doc_id)", text=TEXT, **formulas)
 
 
-def is_document(key: Column) -> Column:
-    """Whether a row of documents is the one that ``key``, a ``DOCUMENT``, stands for."""
-    return F.expr(f"named_struct('doc_id', bigint(doc_id), 'text_hash', {TEXT_HASH})") == key
+def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``doc_id`` and ``text_hash`` are ``chosen``."""
+    return join_sifted(docs, _OWN_DOCUMENT, _keys(chosen), "left_semi")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` and ``text_hash`` are not ``rejected``."""
-    keys = broadcast_if_small(project(rejected, [], document=DOCUMENT).distinct())
-    return docs.join(keys, is_document(keys["document"]), "left_anti")
+    return join_sifted(docs, _OWN_DOCUMENT, _keys(rejected), "left_anti")
+
+
+def _keys(listed: DataFrame) -> DataFrame:
+    return project(listed, [], key=DOCUMENT).distinct()

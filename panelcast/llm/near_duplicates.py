@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 
 from panelcast.llm.batches import PerWorker, describe_texts, small_batches
 from panelcast.llm.components import connected_components, smallest_reachable
-from panelcast.llm.corpus import DOCUMENT, TEXT_HASH, is_document, texts, without
+from panelcast.llm.corpus import TEXT_HASH, among, texts, without
 from panelcast.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, similar_pairs
+from panelcast.llm.sieve import join_sifted
 from panelcast.operators.joins import HOT_KEYS, SALTS, attach, broadcast_if_small, join_large
 from panelcast.operators.relational import aggregate, extend, over, project
 from panelcast.sources.scratch import (
@@ -86,11 +87,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     groups = near_duplicate_groups(docs, percent)
     kept = aggregate(groups.where("kept"), ["doc_id", "text_hash"], n_rows="count(*)")
-    repeated = broadcast_if_small(project(kept.where("n_rows > 1"), [], document=DOCUMENT))
+    repeated = measure(kept.where("n_rows > 1").drop("n_rows"), "repeated")
     dropped = project(groups.where("NOT kept"), ["doc_id", "text_hash"])
-    single = without(docs, dropped.unionByName(repeated.select("document.*")))
-    several = docs.join(repeated, is_document(repeated["document"]), "left_semi")
-    return single.union(several.dropDuplicates(["doc_id", "text"]))
+    single = without(docs, dropped.unionByName(repeated.rows))
+    if not repeated.n_rows:
+        return single
+    return single.union(among(docs, repeated.rows).dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(docs: DataFrame, percent: int, seed: int) -> DataFrame:
@@ -144,8 +146,8 @@ def _confirmed_links(
     docs: DataFrame, members: DataFrame, percent: int, block_documents: int
 ) -> DataFrame:
     """Edges that connect whatever the links within the neighbourhoods connect."""
-    wanted = broadcast_if_small(members.select("doc_id").distinct())
-    candidates = materialize(texts(docs).join(wanted, "doc_id", "left_semi"), "candidates")
+    wanted = project(members, [], key="doc_id").distinct()
+    candidates = materialize(join_sifted(texts(docs), "doc_id", wanted, "left_semi"), "candidates")
     sizes = aggregate(members, ["leader"], n_blocks=f"ceil(sum(weight) / {block_documents})")
     crowded = measure(sizes.where("n_blocks > 1"), "crowded")
     sized = extend(attach(members, crowded, ["leader"]), n_blocks="coalesce(n_blocks, 1)")

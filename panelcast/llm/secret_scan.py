@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from panelcast.functions.sql import array, literal, quote
 from panelcast.llm.corpus import texts
 from panelcast.llm.formulas import let, running
-from panelcast.llm.trigrams import BIT, BLOCK, build_index, search_index, trigram_query, trigrams_of
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.llm.sieve import join_sifted
+from panelcast.llm.trigrams import PLACE, build_index, list_candidates, trigram_query, trigrams_of
 from panelcast.operators.relational import extend, project
 
 MARKER = "[REDACTED]"
@@ -105,10 +105,9 @@ def _with_spans(rows: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
     indexed = {name: query for name, query in queries.items() if query is not None}
     if index is None:
         index = build_index(rows, set().union(*map(trigrams_of, indexed.values())))
-    candidates = broadcast_if_small(search_index(index, indexed))
-    marked = extend(rows, block=BLOCK, bit=BIT).join(candidates, "block", "left")
+    marked = join_sifted(rows, PLACE, list_candidates(index, indexed), "left")
     per_rule = [
-        f"if({f'{name} & bit != 0' if name in indexed else 'true'}, {_spans(rule, rank)}, array())"
+        f"if({name if name in indexed else 'true'}, {_spans(rule, rank)}, array())"
         for rank, (name, rule) in enumerate(zip(queries, rules))
     ]
     spans = f"sort_array(flatten({array([_NO_SPANS, *per_rule])}))"

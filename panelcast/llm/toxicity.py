@@ -13,8 +13,8 @@ from panelcast.llm.batches import PerWorker, describe_texts, map_slices, tally
 from panelcast.llm.corpus import texts
 from panelcast.llm.levenshtein import LONGEST_TERM
 from panelcast.llm.minhash import shingle_sets
+from panelcast.llm.sieve import join_sifted
 from panelcast.llm.toxic_terms import EVIDENCE_SCHEMA, Lexicon, Term
-from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.sources.scratch import materialize, materialize_with_totals, scratch_scope
 
@@ -66,10 +66,10 @@ class ToxicityModel:
         Labels with a null are ignored, and an id that is labelled both ways is toxic. Without
         labels the model is the unfitted one.
         """
-        known = project(labels, [], doc_id="bigint(doc_id)", toxic="int(toxic) > 0").dropna()
-        verdicts = aggregate(known, ["doc_id"], toxic="max(toxic)")
+        known = project(labels, [], key="bigint(doc_id)", toxic="int(toxic) > 0").dropna()
+        verdicts = aggregate(known, ["key"], toxic="max(toxic)")
         with scratch_scope(docs.sparkSession):
-            examples = texts(docs).join(broadcast_if_small(verdicts), "doc_id")
+            examples = join_sifted(texts(docs), "doc_id", verdicts, "inner")
             model = cls(*_learn_lexicon(examples, seeds, max_terms, max_harmless))
             one_in = verdicts.count() // max_examples + 1
             drawn = model._evidence(examples.where(f"xxhash64(doc_id) % {one_in} = 0"))

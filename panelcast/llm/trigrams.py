@@ -17,9 +17,9 @@ from panelcast.functions.sql import is_one_of, literal
 from panelcast.operators.relational import aggregate, extend, project
 
 # Where a document is in the index. Rows that share a place can only add false candidates.
-_PLACE = "coalesce(doc_id, xxhash64(text))"
-BLOCK = f"shiftright({_PLACE}, 6)"
-BIT = f"shiftleft(1L, int({_PLACE} & 63))"
+PLACE = "coalesce(doc_id, xxhash64(text))"
+_BLOCK = f"shiftright({PLACE}, 6)"
+_BIT = f"shiftleft(1L, int({PLACE} & 63))"
 
 # A part of a pattern that matches more strings than this is not spelt out.
 _MOST_SPELLINGS = 8
@@ -60,7 +60,7 @@ def build_index(rows: DataFrame, only: Collection[str] | None = None) -> DataFra
     The whole index can be stored and will answer any later query. If the queries are known,
     ``only`` their trigrams need to be indexed.
     """
-    folded = project(rows, [], block=BLOCK, bit=BIT, folded="binary(lower(text))")
+    folded = project(rows, [], block=_BLOCK, bit=_BIT, folded="binary(lower(text))")
     # Trigrams are of bytes, because finding the n-th character means reading all before it.
     positions = extend(folded, at="explode(sequence(1, greatest(length(folded) - 2, 1)))")
     found = project(positions, ["block", "bit"], trigram="string(substring(folded, at, 3))")
@@ -80,6 +80,14 @@ def search_index(index: DataFrame, queries: Mapping[str, str | Combination]) ->
     return bitmaps.where(" OR ".join(["false", *(f"`{name}` != 0" for name in queries)]))
 
 
+def list_candidates(index: DataFrame, queries: Mapping[str, str | Combination]) -> DataFrame:
+    """Per candidate: its ``PLACE`` as ``key``, and for each query whether it satisfies it."""
+    bits = extend(search_index(index, queries), bit="explode(sequence(0, 63))")
+    satisfied = {name: f"getbit(`{name}`, bit) = 1" for name in queries}
+    found = bits.where(" OR ".join(["false", *satisfied.values()]))
+    return project(found, [], key="shiftleft(block, 6) | bit", **satisfied)
+
+
 def _bitmap(query: str | Combination) -> str:
     if isinstance(query, str):
         return f"coalesce(try_element_at(postings, {literal(query)}), 0L)"

@@ -14,7 +14,11 @@ from panelcast.operators.relational import small_frame
 
 # Names that the operators use for columns of their own.
 CLASHING = """text_hash document words spans block bit original kept size leader component
-    host found toxic ids length evidence score rare value start redacted _pool _salt""".split()
+    host found toxic ids length evidence score rare value start redacted _pool _salt
+    key slot bitmap row centre""".split()
+
+# Two texts to which Spark's 32-bit `hash` gives the same value.
+COLLIDING = ("acdee fsiqlk", "afrir coszyo")
 
 
 def prose(seed: int, n_words: int) -> str:

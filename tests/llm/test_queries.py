@@ -12,6 +12,7 @@ import pytest
 import corpus_pipeline
 from panelcast.llm import queries
 from panelcast.llm.secret_scan import BASE_RULES, RULES
+from panelcast.operators import joins
 from tests.llm import brute_force
 from tests.llm.support import documents, library_ids, listed, odd_rows, ordered, prose
 
@@ -132,7 +133,10 @@ def test_token_counts(spark, small, rows):
     assert listed(queries.token_counts(spark, small), "*") == expected
 
 
-def test_the_pipeline_packs_exactly_what_every_stage_keeps(spark, small, rows):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_the_pipeline_packs_exactly_what_every_stage_keeps(
+    spark, small, rows, monkeypatch, broadcast_bytes
+):
     good = {row.doc_id for row in queries.quality_verdicts(spark, small).where("kept").collect()}
     fine = [row for row in rows if row[0] in good]
     single = [row for row, of in zip(fine, brute_force.near_duplicates(fine, 80)) if of[-1]]
@@ -140,6 +144,7 @@ def test_the_pipeline_packs_exactly_what_every_stage_keeps(spark, small, rows):
     clean = [row for row, of in zip(single, verdicts) if not of[-1]]
     assert len(rows) > len(fine) > len(single) > len(clean)
 
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     lengths = dict(corpus_pipeline.run(spark, small).groupBy("doc_id").sum("length").collect())
     assert lengths.keys() == dict(clean).keys()
     changed = {of for of, text in clean if lengths[of] != len(library_ids(text)) + 1}
