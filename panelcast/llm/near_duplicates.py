@@ -9,8 +9,10 @@
 4. If a neighbourhood has several blocks, its members outside the largest group found so far are
    compared with all its members, block by block. So no candidate is dropped, and a crowd of close
    copies costs linear work.
-5. A crowd that merely shares a template has no large group. Before step 4, an upper bound on the
-   similarity takes out its members that cannot gain a link, in linear work too.
+5. Two kinds of crowd have no large group yet, and are thinned before step 4, in linear work too.
+   Where texts merely share a template, an upper bound on the similarity takes out those that cannot
+   gain a link. Where they are close to one original but not to each other, all are compared with
+   the most central member, which joins them into one group.
 """
 
 import numpy as np
@@ -151,17 +153,27 @@ def _confirmed_links(
     sizes = aggregate(members, ["leader"], n_blocks=f"ceil(sum(weight) / {block_documents})")
     crowded = measure(sizes.where("n_blocks > 1"), "crowded")
     sized = extend(attach(members, crowded, ["leader"]), n_blocks="coalesce(n_blocks, 1)")
-    blocks = "if(doc_id = leader, sequence(0L, n_blocks - 1), array(pmod(hash(doc_id), n_blocks)))"
-    within = project(sized, ["leader", "doc_id"], tile=f"explode({blocks})")
-    links = _links_in_tiles(within, candidates, percent)
+    links = _links_in_tiles(_tiles_around("leader", sized), candidates, percent)
     if not crowded.n_rows:
         return links
     groups = _groups(links)
-    grouped = join_large(sized.where("n_blocks > 1"), groups, ["doc_id"], "left")
-    crowds = project(grouped, _MEMBER, component="coalesce(component, doc_id)")
-    crowds = _thinned(materialize(crowds, "crowds"), candidates, percent, block_documents)
+    crowds = _with_components(sized.where("n_blocks > 1"), groups)
+    costly = _layouts(crowds, block_documents).where("n_open > 1")
+    scattered = measure(project(costly, ["leader"], n_blocks="n_open + n_settled"), "scattered")
+    if scattered.n_rows:
+        marked = attach(crowds, scattered, ["leader"])
+        able = materialize(able_to_link(marked.where("n_blocks > 1"), candidates, percent), "able")
+        central = _links_in_tiles(_tiles_around("centre", able), candidates, percent)
+        groups = _groups(_edges(groups).unionByName(central))
+        remaining = marked.where("n_blocks IS NULL").unionByName(able.drop("centre"))
+        crowds = _with_components(remaining, groups)
     across = _links_in_tiles(_tiles_across_blocks(crowds, block_documents), candidates, percent)
-    return project(groups, [], one="doc_id", other="component").unionByName(across)
+    return _edges(groups).unionByName(across)
+
+
+def _with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = join_large(project(members, _MEMBER), groups, ["doc_id"], "left")
+    return materialize(project(grouped, _MEMBER, component="coalesce(component, doc_id)"), "crowds")
 
 
 def _layouts(crowds: DataFrame, block_documents: int) -> DataFrame:
@@ -175,25 +187,15 @@ def _layouts(crowds: DataFrame, block_documents: int) -> DataFrame:
     )
 
 
-def _thinned(
-    crowds: DataFrame, candidates: DataFrame, percent: int, block_documents: int
-) -> DataFrame:
-    """``crowds`` with :func:`able_to_link` applied to those that would cost over linear work."""
-    layouts = _layouts(crowds, block_documents)
-    scattered = measure(project(layouts.where("n_open > 1"), ["leader", "n_open"]), "scattered")
-    if not scattered.n_rows:
-        return crowds
-    marked = attach(crowds, scattered, ["leader"])
-    able = able_to_link(marked.where("n_open > 1").drop("n_open"), candidates, percent)
-    return materialize(marked.where("n_open IS NULL").drop("n_open").unionByName(able), "thinned")
-
-
 def able_to_link(crowds: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The rows of ``crowds`` whose ``doc_id`` may link to another ``component`` of its ``leader``.
 
     A shingle that only one component holds lies in no intersection with another, but in the union.
     So a document's similarity is at most its number of other shingles, divided by its size plus
-    the fewest private shingles of any possible partner. No link is lost by this bound.
+    the least that a partner adds to the union: its private shingles, or all beyond that number.
+    No link is lost by this bound.
+
+    Each row also gets its crowd's ``centre``: the member with the most widely held shingles.
     """
 
     def hashes(batch: pa.Array) -> list[list]:
@@ -204,17 +206,36 @@ def able_to_link(crowds: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     cells = project(
         sets, ["doc_id", "component"], size="bigint(size(shingles))", shingle="explode(shingles)"
     )
-    holders = aggregate(cells, ["shingle"], is_shared="min(component) < max(component)")
-    shared = attach(cells, holders.where("is_shared").select("shingle"), ["shingle"], "inner")
+    holders = aggregate(
+        cells, ["shingle"], n_holders="count(*)", is_shared="min(component) < max(component)"
+    )
+    shared = attach(cells, holders.where("is_shared").drop("is_shared"), ["shingle"], "inner")
     # Rows that share an id may be counted together, which only loosens the bound.
-    counts = aggregate(shared, ["doc_id", "size"], n_shared="least(count(*), size)")
+    counts = aggregate(
+        shared,
+        ["doc_id", "size"],
+        n_shared="least(count(*), size)",
+        centrality="sum(n_holders) / sqrt(size)",
+    )
     close = counts.where(f"100 * n_shared >= {percent} * size")
     partners = materialize(join_large(crowds, close, ["doc_id"]), "partners")
-    fewest = aggregate(partners, ["leader"], fewest_private="min(size - n_shared)")
-    able = attach(partners, fewest, ["leader"], "inner").where(
-        f"100 * n_shared >= {percent} * (size + fewest_private)"
+    extremes = aggregate(
+        partners,
+        ["leader"],
+        fewest_private="min(size - n_shared)",
+        smallest="min(size)",
+        centre="max_by(doc_id, struct(centrality, doc_id))",
     )
-    return project(able, crowds.columns).distinct()
+    able = attach(partners, extremes, ["leader"], "inner").where(
+        f"100 * n_shared >= {percent} * (size + greatest(fewest_private, smallest - n_shared))"
+    )
+    return project(able, [*crowds.columns, "centre"]).distinct()
+
+
+def _tiles_around(pivot: str, members: DataFrame) -> DataFrame:
+    """Each neighbourhood as ``n_blocks`` tiles, which all hold the member named in ``pivot``."""
+    tiles = f"if(doc_id = {pivot}, sequence(0L, n_blocks - 1), array(pmod(hash(doc_id), n_blocks)))"
+    return project(members, ["leader", "doc_id"], tile=f"explode({tiles})")
 
 
 def _tiles_across_blocks(crowds: DataFrame, block_documents: int) -> DataFrame:
@@ -248,3 +269,7 @@ def _links_in_tiles(placed: DataFrame, candidates: DataFrame, percent: int) -> D
 
 def _groups(links: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("node", "doc_id")
+
+
+def _edges(groups: DataFrame) -> DataFrame:
+    return project(groups, [], one="doc_id", other="component")

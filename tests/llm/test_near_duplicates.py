@@ -27,6 +27,16 @@ def crowd(n_texts: int) -> list[str]:
     return [edited(parents[seed % len(parents)], seed % 3, -seed) for seed in range(n_texts)]
 
 
+def star(n_variants: int) -> list[tuple[int, str]]:
+    """An original, last, and variants of it. The even ones are 87% like it, the odd ones 81%."""
+    original, chance, rows = prose(1, 150).split(), random.Random(0), []
+    for n in range(n_variants):
+        changed = chance.sample(range(5, 145, 5), 2 + n % 2)
+        words = (f"own{n}" if at in changed else word for at, word in enumerate(original))
+        rows.append((n, " ".join(words)))
+    return [*rows, (n_variants, " ".join(original))]
+
+
 def test_signatures_estimate_similarity_and_bands_lose_no_link():
     hasher, chance = CirculantMinHash(bands_needed(0.8), seed=0), np.random.default_rng(0)
     agreements = []
@@ -100,6 +110,21 @@ def test_the_bound_keeps_only_members_that_could_link_to_another_group(spark):
     assert listed(able_to_link(crowds, documents(spark, rows), 80), "doc_id") == [(0,), (1,)]
 
 
+def test_the_original_is_the_centre_and_variants_too_far_from_it_are_ruled_out(spark):
+    docs = documents(spark, star(40))
+    crowds = docs.selectExpr("0L AS leader", "doc_id", "doc_id AS component")
+    found = listed(able_to_link(crowds, docs, 85), "doc_id", "centre")
+    assert found == ordered((n, 40) for n in range(0, 41, 2))
+
+
+def test_variants_that_are_close_only_to_their_original_are_one_group(spark):
+    rows = star(200)
+    found = near_duplicate_groups(documents(spark, rows), 85, block_documents=12)
+    expected = ordered(brute_force.near_duplicates(rows, 85))
+    assert sum(component == 0 for _, _, component, _ in expected) == 101
+    assert listed(found, "doc_id", "n_shingles", "component_id", "kept") == expected
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 1, 0)), (9, prose(1, 200)), *odd_rows()]
     docs = documents(spark, rows)
