@@ -21,6 +21,7 @@ from panelcast.llm.token_counts import count_tokens
 from panelcast.llm.toxicity import ToxicityModel
 from panelcast.llm.url_filter import RULE_SCHEMA, judge_urls
 from panelcast.operators.relational import extend, project, small_frame
+from panelcast.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +47,14 @@ _IS_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by ``URL_RULES`` and by the verdicts on its aliases."""
+    """Allow or block every page by ``URL_RULES`` and by the verdicts on its aliases.
+
+    A table ``redirects`` (``url``, ``target``) adds to the pages' own links, if the folder has one.
+    """
     rules = small_frame(spark, URL_RULES, RULE_SCHEMA)
-    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+    has_redirects = files.exists(spark, f"{data_dir}/redirects.parquet")
+    redirects = read_table(spark, data_dir, "redirects") if has_redirects else None
+    return judge_urls(read_table(spark, data_dir, "pages"), rules, redirects)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

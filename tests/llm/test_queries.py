@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -60,6 +61,16 @@ def test_url_verdicts(spark, small):
     assert listed(found, *found.columns[:5]) == ordered(expected)
 
 
+def test_url_verdicts_follow_a_table_of_redirects(spark, tmp_path):
+    urls = ["https://example.com/moved", "https://example.com/stayed"]
+    pages = {"page_id": [0, 1], "url": urls, "html": ["", ""]}
+    redirects = {"url": urls[:1], "target": ["https://example.net/new"]}
+    pq.write_table(pa.table(pages), tmp_path / "pages.parquet")
+    pq.write_table(pa.table(redirects), tmp_path / "redirects.parquet")
+    found = listed(queries.url_verdicts(spark, str(tmp_path)), "page_id", "rule", "verdict")
+    assert found == [(0, None, "block"), (1, None, "allow")]
+
+
 def test_near_duplicates(spark, small, rows):
     found = listed(queries.near_duplicates(spark, small), "*")
     assert found == ordered(brute_force.near_duplicates(rows, 85))
