@@ -16,7 +16,7 @@ from panelcast.llm.batches import (
     tally,
 )
 from panelcast.llm.byte_bpe import ByteLevelBpe, load_tokenizer
-from panelcast.llm.corpus import DOCUMENT, TEXT, TEXT_HASH, texts
+from panelcast.llm.corpus import TEXT, texts
 from panelcast.operators.joins import join_large
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.sources.scratch import materialize
@@ -44,26 +44,16 @@ def count_tokens(
         vocabulary = materialize(pre_token_vocabulary(docs, tokenizer), "pre-tokens")
         common = PerWorker(docs.sparkSession, pa.table, _most_frequent(vocabulary, common_bytes))
         joined = describe_texts(
-            texts(docs, text_hash=TEXT_HASH, n_bytes=f"bigint(octet_length({TEXT}))"),
+            texts(docs, n_bytes=f"bigint(octet_length({TEXT}))"),
             lambda batch: _join_common(batch, tokenizer.get(), common.get()),
             "of_common bigint, rare array<struct<pre_token string, frequency int>>",
         )
-        rows = materialize(joined, "frequencies")
-    rare = join_large(
-        rows.selectExpr("doc_id", "text_hash", "inline(rare)"), vocabulary, ["pre_token"]
-    )
-    sums = aggregate(
-        rare, ["doc_id", "text_hash"], of_rare="sum(frequency * n_pieces)", n_summed="count(*)"
-    )
-    both = join_large(
-        project(rows, ["doc_id", "n_bytes", "of_common"], n_rare="size(rare)", document=DOCUMENT),
-        project(sums, ["of_rare", "n_summed"], document=DOCUMENT),
-        ["document"],
-        "left",
-    )
-    # The rows of a repeated document were summed together, so each takes its share.
-    own_rare = "if(n_rare = 0, 0, of_rare div (n_summed div n_rare))"
-    return project(both, ["doc_id", "n_bytes"], n_tokens=f"of_common + {own_rare}")
+        # Each row is written with a number of its own, so no repeated id becomes a hot key.
+        rows = materialize(extend(joined, row="monotonically_increasing_id()"), "frequencies")
+    rare = join_large(rows.selectExpr("row", "inline(rare)"), vocabulary, ["pre_token"])
+    sums = aggregate(rare, ["row"], of_rare="sum(frequency * n_pieces)")
+    both = join_large(rows, sums, ["row"], "left")
+    return project(both, ["doc_id", "n_bytes"], n_tokens="of_common + coalesce(of_rare, 0)")
 
 
 def pre_token_vocabulary(docs: DataFrame, tokenizer: PerWorker[ByteLevelBpe]) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from panelcast.llm.byte_bpe import ByteLevelBpe, load_tokenizer
 from panelcast.llm.token_counts import COMMON_BYTES, count_tokens
 from tests.llm.support import (
+    COLLIDING,
     documents,
     library_ids,
     listed,
@@ -42,7 +43,7 @@ def test_ids_equal_those_of_the_library(texts):
 @pytest.mark.parametrize("common_bytes", [0, 400, COMMON_BYTES])
 def test_counts_do_not_depend_on_which_pre_tokens_are_broadcast(spark, common_bytes):
     rows = [(n, f"It's the {prose(n % 7, n)}  of the\n\n<|endoftext|> 2024") for n in range(30)]
-    rows += odd_rows()
+    rows += [*odd_rows(), *((None, text) for text in COLLIDING)]
     found = count_tokens(documents(spark, rows), common_bytes=common_bytes)
     expected = ordered(
         (doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in rows
