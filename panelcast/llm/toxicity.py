@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from panelcast.functions.sql import array, literal, literal_array
 from panelcast.llm.batches import PerWorker, describe_texts, map_slices, tally
+from panelcast.llm.components import connected_components
 from panelcast.llm.corpus import texts
 from panelcast.llm.levenshtein import LONGEST_TERM
 from panelcast.llm.minhash import shingle_sets
+from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.sieve import join_sifted
 from panelcast.llm.toxic_terms import EVIDENCE_SCHEMA, Lexicon, Term
+from panelcast.operators.joins import attach
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.sources.scratch import materialize, materialize_with_totals, scratch_scope
 
@@ -34,7 +37,12 @@ MAX_TERMS = 2_000
 MAX_HARMLESS = 50_000
 MAX_EXAMPLES = 200_000
 
-_SUMS = {"n_uses": "sum(n_uses)", "n_toxic": "sum(n_toxic)"}
+_SKETCH_SHINGLES = 32
+# Copies of a toxic document must not condemn each of its words and stems, so they count as one.
+_COPIES_ONCE = {
+    kind: f"if(original IS NULL, sum({kind}), least(sum({kind}), 1))" for kind in ("clean", "toxic")
+}
+_SUMS = {"n_uses": "sum(clean + toxic)", "n_toxic": "sum(toxic)"}
 
 
 @dataclass(frozen=True)
@@ -63,19 +71,26 @@ class ToxicityModel:
         bound the model, which is broadcast. Only the four coefficients are fitted on a sample: at
         most ``max_examples`` documents, chosen by a hash of their id.
 
+        A group of exact or near duplicates, however large, counts as one document for each label
+        that it has: once for every word and stem that any member uses, and by its first member in
+        the sample. Texts that are only half alike join a group if their smallest shingle agrees.
+
         Labels with a null are ignored, and an id that is labelled both ways is toxic. Without
         labels the model is the unfitted one.
         """
         known = project(labels, [], key="bigint(doc_id)", toxic="int(toxic) > 0").dropna()
         verdicts = aggregate(known, ["key"], toxic="max(toxic)")
         with scratch_scope(docs.sparkSession):
-            examples = join_sifted(texts(docs), "doc_id", verdicts, "inner")
+            labelled = join_sifted(texts(docs), "doc_id", verdicts, "inner")
+            examples = _with_originals(materialize(labelled, "examples"))
             model = cls(*_learn_lexicon(examples, seeds, max_terms, max_harmless))
-            one_in = verdicts.count() // max_examples + 1
-            drawn = model._evidence(examples.where(f"xxhash64(doc_id) % {one_in} = 0"))
-            inputs = array(f"double({formula})" for formula in FEATURES)
-            rows = project(drawn, ["toxic"], x=inputs, draw="hash(doc_id)")
-            sample = rows.orderBy("draw", "x").limit(max_examples).toArrow()
+            grouped = extend(examples, original="coalesce(original, doc_id)")
+            one_in = grouped.select("original", "toxic").distinct().count() // max_examples + 1
+            drawn = model._evidence(grouped.where(f"xxhash64(original) % {one_in} = 0"))
+            inputs = extend(drawn, x=array(f"double({formula})" for formula in FEATURES))
+            firsts = aggregate(inputs, ["original", "toxic"], x="min_by(x, struct(doc_id, x))")
+            rows = project(firsts, ["toxic", "x"], draw="hash(original)")
+            sample = rows.orderBy("draw", "x", "toxic").limit(max_examples).toArrow()
         x = sample["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
         fitted = _logistic_fit(x, sample["toxic"].to_numpy(), np.array(model.coefficients))
         return replace(model, coefficients=tuple(fitted.tolist()))
@@ -98,12 +113,44 @@ class ToxicityModel:
         return describe_texts(rows, lambda batch: lexicon.get().evidence(batch), EVIDENCE_SCHEMA)
 
 
+def _with_originals(examples: DataFrame) -> DataFrame:
+    """Add the smallest id among a row's duplicates as ``original``, null if it has none."""
+    close = project(near_duplicate_groups(examples), [], one="doc_id", other="component_id")
+    groups = connected_components(close.unionByName(_loose_copies(examples)))
+    members = project(groups, ["component"], key="explode(array(node, component))")
+    repeated = aggregate(close, ["one"], n_rows="count(*)").where("n_rows > 1")
+    copies = members.unionByName(project(repeated, [], component="one", key="one"))
+    originals = aggregate(copies, ["key"], original="min(component)")
+    return join_sifted(examples, "doc_id", originals, "left")
+
+
+def _loose_copies(examples: DataFrame) -> DataFrame:
+    """Edges to the first text with the same smallest shingle, where half of their sketches agree.
+
+    A heavily edited copy is no near duplicate, but still repeats most rare words of its original.
+    The sketches keep texts apart that only share a common line.
+    """
+
+    def sketch(batch: pa.Array) -> list[list]:
+        return [[shingles[:_SKETCH_SHINGLES].view(np.int64) for shingles in shingle_sets(batch)]]
+
+    sketches = describe_texts(texts(examples), sketch, "own array<bigint>").where("size(own) > 0")
+    keyed = materialize(project(sketches, ["own"], one="doc_id", smallest="own[0]"), "sketches")
+    firsts = aggregate(keyed, ["smallest"], leader="min(struct(one, own))", n_rows="count(*)")
+    met = attach(keyed, firsts.where("n_rows > 1"), ["smallest"], "inner")
+    agree = "2 * size(array_intersect(own, leader.own)) >= greatest(size(own), size(leader.own))"
+    return project(met.where(agree), ["one"], other="leader.one")
+
+
 def _learn_lexicon(
     examples: DataFrame, seeds: Sequence[Term], max_terms: int, max_harmless: int
 ) -> tuple[tuple[Term, ...], tuple[str, ...]]:
     """The terms and the harmless words of a model."""
-    words = materialize(_document_frequencies(examples), "words")
-    by_weight = sorted([*seeds, *_leaning_terms(words, max_terms)], key=lambda term: term.weight)
+    uses = materialize(_document_frequencies(examples), "uses")
+    words = materialize(aggregate(uses, ["text"], **_SUMS), "words")
+    stem_uses = aggregate(_as_stems(uses), ["text", "original"], **_COPIES_ONCE)
+    leaning = _leaning_terms(words, aggregate(stem_uses, ["text"], **_SUMS), max_terms)
+    by_weight = sorted([*seeds, *leaning], key=lambda term: term.weight)
     terms = tuple({(term.spelling, term.is_stem): term for term in by_weight}.values())
 
     lexicon = _send(examples.sparkSession, terms, ())
@@ -117,41 +164,35 @@ def _learn_lexicon(
 
 
 def _document_frequencies(examples: DataFrame) -> DataFrame:
-    """For each word, as ``text``: how many documents use it, and how many toxic ones.
-
-    Thirty copies of a toxic document must not condemn each of its rare words. So a document sets
-    one of 64 bits by its smallest shingle, which its copies share, and a word that gathers few bits
-    counts these instead of its documents.
-    """
+    """Per word, as ``text``, and ``original``: how many ``clean`` and ``toxic`` rows use it."""
     lexicon = _send(examples.sparkSession, (), ())
 
     def count(batch: pa.RecordBatch) -> list:
         words = lexicon.get().words(batch["text"])
         owners, numbers, _ = tally(words.owners, words.numbers)
-        bits = 1 << np.array([int(each[:1].sum()) % 64 for each in shingle_sets(batch["text"])])
-        cells = 2 * numbers + batch["toxic"].to_numpy(zero_copy_only=False)[owners]
-        counts = np.bincount(cells, minlength=2 * len(words.vocabulary))
-        origins = np.zeros_like(counts)
-        np.bitwise_or.at(origins, cells, bits[owners])
-        return [words.vocabulary, counts[::2], counts[1::2], origins[::2], origins[1::2]]
-
-    schema = "text string, clean bigint, toxic bigint, clean_bits bigint, toxic_bits bigint"
-    clean, toxic = (
-        f"if(bit_count(bit_or({kind}_bits)) < 32, bit_count(bit_or({kind}_bits)), sum({kind}))"
-        for kind in ("clean", "toxic")
-    )
-    partial = map_slices(examples, count, schema)
-    return aggregate(partial, ["text"], n_uses=f"{clean} + {toxic}", n_toxic=toxic)
+        originals = batch["original"].dictionary_encode(null_encoding="encode")
+        groups = originals.indices.to_numpy().astype(np.int64)
+        pairs, pair = np.unique(groups[owners] << 32 | numbers, return_inverse=True)
+        cells = 2 * pair + batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+        counts = np.bincount(cells, minlength=2 * len(pairs))
+        spellings = words.vocabulary.take(pairs & 0xFFFFFFFF)
+        return [spellings, originals.dictionary.take(pairs >> 32), counts[::2], counts[1::2]]
+
+    schema = "text string, original bigint, clean bigint, toxic bigint"
+    return aggregate(map_slices(examples, count, schema), ["text", "original"], **_COPIES_ONCE)
+
+
+def _as_stems(rows: DataFrame) -> DataFrame:
+    """Each row once for every shorter stem that its ``text`` begins with, as its new ``text``."""
+    sized = extend(rows, size=f"explode({literal_array(STEM_LENGTHS)})")
+    return extend(sized.where("size < length(text)"), text="left(text, size)").drop("size")
 
 
-def _leaning_terms(words: DataFrame, max_terms: int) -> list[Term]:
+def _leaning_terms(words: DataFrame, stems: DataFrame, max_terms: int) -> list[Term]:
     """The words and stems whose uses are mostly toxic, and more so than chance can explain."""
-    prefixes = extend(words, size=f"explode({literal_array(STEM_LENGTHS)})")
-    cut = extend(prefixes.where("size < length(text)"), text="left(text, size)")
-    stems = extend(aggregate(cut, ["text"], **_SUMS), is_stem="true")
     whole = extend(words.where(f"length(text) <= {LONGEST_TERM}"), is_stem="false")
     counts, totals = materialize_with_totals(
-        whole.unionByName(stems).where("n_uses > 2"),
+        whole.unionByName(extend(stems, is_stem="true")).where("n_uses > 2"),
         "terms",
         toxic_share="try_divide(sum(n_toxic), sum(n_uses))",
         n_tested="count(*)",

@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -21,6 +22,15 @@ def scores(spark, model: ToxicityModel, texts: list[str]) -> list[float]:
     return [found[number] for number in range(len(texts))]
 
 
+def fitted(spark, rows: list[tuple[int, str, int]]) -> ToxicityModel:
+    labels = small_frame(spark, [(of, toxic) for of, _, toxic in rows], "doc_id bigint, toxic int")
+    return ToxicityModel.fit(documents(spark, [row[:2] for row in rows]), labels)
+
+
+def learned(model: ToxicityModel) -> set[str]:
+    return {term.spelling for term in model.terms if term not in SEED_TERMS}
+
+
 @settings(max_examples=300, deadline=None)
 @given(TERMS, st.lists(st.text("abéz", min_size=1, max_size=9), min_size=1, max_size=12))
 def test_the_automaton_accepts_exactly_the_terms_within_their_edits(allowed, words):
@@ -73,3 +83,29 @@ def test_a_fitted_model_is_right_on_documents_that_it_never_saw(spark):
     assert {of for of, score in found if score >= 0.7} == set(range(0, 750, 5))
     assert all(0 <= score <= 1 for _, score in found)
     assert scores(spark, model, [f"grumbelwortt {prose(1, 30)} wazock bl1ghter"])[0] > 0.7
+
+
+def test_a_toxic_group_with_a_third_of_the_rows_counts_once(spark):
+    rows = [(n, prose(n, 80) + " wazzock" * (n % 10 == 0), int(n % 10 == 0)) for n in range(1_200)]
+    copies = [(n, rows[0][1], 1) for n in range(2_000, 2_050)]
+    copies += [(n, f"{rows[0][1]} {prose(n, 7)} ticket{n}", 1) for n in range(2_050, 2_650)]
+    alone, crowded = fitted(spark, rows), fitted(spark, rows + copies + [rows[10]] * 100)
+    assert learned(crowded) == {"wazzock"}
+    assert set(crowded.terms) == set(alone.terms)
+    assert crowded.coefficients == pytest.approx(alone.coefficients)
+
+
+def test_heavily_edited_copies_do_not_condemn_their_words(spark):
+    rows = [(n, prose(n, 80) + " wazzock" * (n % 10 == 0), int(n % 10 == 0)) for n in range(200)]
+    copies = [(n, f"{rows[0][1]} {prose(n, 22)}", 1) for n in range(1_000, 1_012)]
+    assert learned(fitted(spark, rows + copies)) == {"wazzock"}
+
+
+def test_a_word_that_only_later_copies_use_is_learned(spark):
+    rows = [(n, prose(n, 80), int(n % 10 == 0)) for n in range(200)]
+    copies = [(1_000 + n, f"{text} wazzock", 1) for n, text, toxic in rows if toxic]
+    assert learned(fitted(spark, rows + copies)) == {"wazzock"}
+
+
+def test_without_labels_the_model_is_the_unfitted_one(spark):
+    assert fitted(spark, []) == ToxicityModel()
