@@ -6,6 +6,7 @@ letters, and a branch is left once no state is alive. The automata of many words
 one level of the trie per array operation.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,6 +18,7 @@ from panelcast.llm.batches import Characters, bounds_of, owners_of, ranges
 MOST_EDITS = 2
 LONGEST_TERM = 28
 _WORDS_AT_ONCE = 8_192
+_BRANCHES_AT_ONCE = 2**21
 
 
 class LexiconTrie:
@@ -46,12 +48,15 @@ class LexiconTrie:
             (self._stems if is_stem else self._words)[numbers[spelling]] = term
             path = [numbers[spelling[:length]] for length in range(len(spelling) + 1)]
             self._budgets[path] = np.maximum(self._budgets[path], edits)
+        # A word follows at most one branch for each term with its first letter.
+        widest = max(Counter(spelling[0] for spelling, _, _ in terms).values(), default=1)
+        self._at_once = min(_WORDS_AT_ONCE, _BRANCHES_AT_ONCE // widest + 1)
 
     def matches(self, words: pa.Array) -> np.ndarray:
         """Three rows with a column per match: the word's number, the term's number, the edits."""
         found = [np.empty((3, 0), np.int64)]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            for word, term, edits in self._walk(words[first : first + _WORDS_AT_ONCE]):
+        for first in range(0, len(words), self._at_once):
+            for word, term, edits in self._walk(words[first : first + self._at_once]):
                 found.append(np.stack([first + word, term, edits]))
         return np.concatenate(found, axis=1)
 

@@ -97,7 +97,7 @@ class Lexicon:
         terms = [Term(*term) for term in terms]
         self._trie = LexiconTrie([(of.spelling, of.allowed_edits, of.is_stem) for of in terms])
         self._weights = np.array([term.weight for term in terms])
-        self._harmless = pa.array(harmless, pa.string())
+        self._harmless = frozenset(harmless)
         self._classes = CharacterClasses(_kind_of)
 
     def words(self, texts: pa.Array) -> Words:
@@ -109,7 +109,8 @@ class Lexicon:
         word, term, edits = self._trie.matches(vocabulary)
         weights, is_exact = np.zeros(len(vocabulary)), np.zeros(len(vocabulary), bool)
         np.maximum.at(weights, word, self._weights[term] * PER_EDIT**edits)
-        weights[pc.is_in(vocabulary, self._harmless).to_numpy(zero_copy_only=False)] = 0
+        hit = np.flatnonzero(weights)
+        weights[hit] *= [each not in self._harmless for each in vocabulary.take(hit).to_pylist()]
         is_exact[word[edits == 0]] = True
         return weights, is_exact
 

@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.sql import array, literal, literal_array
 from panelcast.llm.batches import PerWorker, describe_texts, map_slices, tally
@@ -17,7 +17,7 @@ from panelcast.llm.minhash import shingle_sets
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.sieve import join_sifted
 from panelcast.llm.toxic_terms import EVIDENCE_SCHEMA, Lexicon, Term
-from panelcast.operators.joins import attach
+from panelcast.operators.joins import attach, join_large
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.sources.scratch import materialize, materialize_with_totals, scratch_scope
 
@@ -33,8 +33,6 @@ FEATURES = {
     "strongest": 2.0,
 }
 STEM_LENGTHS = range(3, 9)
-MAX_TERMS = 2_000
-MAX_HARMLESS = 50_000
 MAX_EXAMPLES = 200_000
 
 _SKETCH_SHINGLES = 32
@@ -59,17 +57,14 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         seeds: Sequence[Term] = SEED_TERMS,
-        max_terms: int = MAX_TERMS,
         max_examples: int = MAX_EXAMPLES,
-        max_harmless: int = MAX_HARMLESS,
     ) -> Self:
         """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) cover.
 
-        Words and stems are counted in all labelled documents. The ``max_terms`` that lean most
-        clearly to the toxic ones join the ``seeds``. Of the words that resemble a term but lean to
-        the clean ones, the ``max_harmless`` most used are noted as harmless. These two numbers
-        bound the model, which is broadcast. Only the four coefficients are fitted on a sample: at
-        most ``max_examples`` documents, chosen by a hash of their id.
+        Words and stems are counted in all labelled documents. All that lean clearly to the toxic
+        ones join the ``seeds``, and all words that resemble a term but lean to the clean ones are
+        noted as harmless. Only the four coefficients are fitted on a sample: at most
+        ``max_examples`` documents, chosen by a hash of their id.
 
         A group of exact or near duplicates, however large, counts as one document for each label
         that it has: once for every word and stem that any member uses, and by its first member in
@@ -83,7 +78,7 @@ class ToxicityModel:
         with scratch_scope(docs.sparkSession):
             labelled = join_sifted(texts(docs), "doc_id", verdicts, "inner")
             examples = _with_originals(materialize(labelled, "examples"))
-            model = cls(*_learn_lexicon(examples, seeds, max_terms, max_harmless))
+            model = cls(*_learn_lexicon(examples, seeds))
             grouped = extend(examples, original="coalesce(original, doc_id)")
             one_in = grouped.select("original", "toxic").distinct().count() // max_examples + 1
             drawn = model._evidence(grouped.where(f"xxhash64(original) % {one_in} = 0"))
@@ -143,24 +138,24 @@ def _loose_copies(examples: DataFrame) -> DataFrame:
 
 
 def _learn_lexicon(
-    examples: DataFrame, seeds: Sequence[Term], max_terms: int, max_harmless: int
+    examples: DataFrame, seeds: Sequence[Term]
 ) -> tuple[tuple[Term, ...], tuple[str, ...]]:
     """The terms and the harmless words of a model."""
     uses = materialize(_document_frequencies(examples), "uses")
     words = materialize(aggregate(uses, ["text"], **_SUMS), "words")
     stem_uses = aggregate(_as_stems(uses), ["text", "original"], **_COPIES_ONCE)
-    leaning = _leaning_terms(words, aggregate(stem_uses, ["text"], **_SUMS), max_terms)
+    leaning = _leaning_terms(words, aggregate(stem_uses, ["text"], **_SUMS))
     by_weight = sorted([*seeds, *leaning], key=lambda term: term.weight)
     terms = tuple({(term.spelling, term.is_stem): term for term in by_weight}.values())
 
     lexicon = _send(examples.sparkSession, terms, ())
     weighed = map_slices(
-        words.where("n_uses - n_toxic > 2 * n_toxic + 1").select("text", "n_uses"),
+        words.where("n_uses - n_toxic > 2 * n_toxic + 1").select("text"),
         lambda batch: [*batch.columns, lexicon.get().weigh(batch["text"])[0]],
-        "text string, n_uses bigint, weight double",
+        "text string, weight double",
     )
-    alike = weighed.where("weight > 0").orderBy(-weighed["n_uses"], "text").limit(max_harmless)
-    return terms, tuple(row.text for row in alike.collect())
+    alike = weighed.where("weight > 0").select("text").toArrow()
+    return terms, tuple(sorted(alike["text"].to_pylist()))
 
 
 def _document_frequencies(examples: DataFrame) -> DataFrame:
@@ -188,7 +183,7 @@ def _as_stems(rows: DataFrame) -> DataFrame:
     return extend(sized.where("size < length(text)"), text="left(text, size)").drop("size")
 
 
-def _leaning_terms(words: DataFrame, stems: DataFrame, max_terms: int) -> list[Term]:
+def _leaning_terms(words: DataFrame, stems: DataFrame) -> list[Term]:
     """The words and stems whose uses are mostly toxic, and more so than chance can explain."""
     whole = extend(words.where(f"length(text) <= {LONGEST_TERM}"), is_stem="false")
     counts, totals = materialize_with_totals(
@@ -208,15 +203,12 @@ def _leaning_terms(words: DataFrame, stems: DataFrame, max_terms: int) -> list[T
     clear = extend(counts, surprise=surprise, weight="n_toxic / (n_uses + 2)").where(
         f"weight > {literal((1 + share) / 2)} AND surprise > ln({totals['n_tested']} + 20)"
     )
-    best = clear.orderBy(-clear["surprise"], "text", "is_stem").limit(max_terms).collect()
-
-    def adds_little(stem: Row) -> bool:
-        """If 'path' is toxic only as 'pathetic', the longer term says all."""
-        longer = [row.n_toxic for row in best if row.text[:-1].startswith(stem.text)]
-        return max(longer, default=0) >= 0.9 * stem.n_toxic
-
-    kept = [row for row in best if not (row.is_stem and adds_little(row))]
-    return [Term(row.text, row.weight, row.is_stem) for row in kept]
+    # If 'path' is toxic only as 'pathetic', the longer term says all.
+    longer = aggregate(_as_stems(clear), ["text"], n_longer="max(n_toxic)")
+    kept = join_large(clear, longer, ["text"], "left").where(
+        "NOT is_stem OR coalesce(n_longer, 0) < 0.9D * n_toxic"
+    )
+    return sorted(Term(*row) for row in kept.select("text", "weight", "is_stem").collect())
 
 
 def _send(

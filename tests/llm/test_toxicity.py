@@ -1,6 +1,7 @@
 """Fuzzy lexicon matching and toxicity scores. All abusive sentences are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -107,5 +108,16 @@ def test_a_word_that_only_later_copies_use_is_learned(spark):
     assert learned(fitted(spark, rows + copies)) == {"wazzock"}
 
 
+def test_thousands_of_terms_and_all_their_harmless_lookalikes_are_kept(spark):
+    chance = random.Random(0)
+    slurs = ["".join(chance.choices(ascii_lowercase, k=10)) for _ in range(2_100)]
+    alike = [of[0] + new + of[2:] for of in slurs for new in ascii_lowercase if new != of[1]]
+    rows = [(n, " ".join(chance.sample(slurs, len(slurs))), 1) for n in range(10)]
+    rows += [(n, " ".join(chance.sample(alike, len(alike))), 0) for n in range(10, 13)]
+    model = fitted(spark, rows)
+    assert {spelling for spelling in learned(model) if len(spelling) > 6} == set(slurs)
+    assert set(model.harmless) == set(alike)
+
+
 def test_without_labels_the_model_is_the_unfitted_one(spark):
     assert fitted(spark, []) == ToxicityModel()
