@@ -25,7 +25,8 @@ class LexiconTrie:
     """Terms as (spelling, allowed edits, is a stem).
 
     An edit inserts, deletes or replaces a letter, or swaps two neighbours. The first letter must be
-    right, which keeps 'closer' apart from 'loser'. A stem matches longer words that it begins.
+    right, which keeps 'closer' apart from 'loser'. A stem is compared with the closest beginning
+    of a word that leaves at least one letter over.
     """
 
     def __init__(self, terms: Sequence[tuple[str, int, bool]]):
@@ -70,14 +71,13 @@ class LexiconTrie:
         states = np.repeat(np.array(after_first, np.uint32)[:, None], len(word), axis=1)
         half_swapped = np.zeros_like(states[1:])
         while len(word):
-            ends = np.flatnonzero((self._stems[node] >= 0) & (states[0] != 0))
-            ends = ends[states[0, ends] >> lengths[word[ends]] == 0]
-            yield word[ends], self._stems[node[ends]], np.zeros_like(ends)
-            ends = np.flatnonzero(self._words[node] >= 0)
-            terms = self._words[node[ends]]
-            edits = (states[:, ends] >> lengths[word[ends]] & 1 == 0).sum(axis=0)
-            near = edits <= self._allowed[terms]
-            yield word[ends[near]], terms[near], edits[near]
+            for ending, is_stem in ((self._stems, True), (self._words, False)):
+                ends = np.flatnonzero(ending[node] >= 0)
+                terms, whole = ending[node[ends]], 1 << lengths[word[ends]]
+                accepting = whole - 1 if is_stem else whole
+                edits = (states[:, ends] & accepting == 0).sum(axis=0)
+                near = edits <= self._allowed[terms]
+                yield word[ends[near]], terms[near], edits[near]
 
             fan = self._n_children[node]
             word, node = np.repeat(word, fan), ranges(self._first_child[node], fan)

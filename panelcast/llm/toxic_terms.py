@@ -41,8 +41,8 @@ class Term(NamedTuple):
 
     @property
     def allowed_edits(self) -> int:
-        """Longer words can be misspelt more before they turn into other words."""
-        return 0 if self.is_stem else (len(self.spelling) >= 5) + (len(self.spelling) >= 9)
+        """Longer words and stems can be misspelt more before they turn into other words."""
+        return (len(self.spelling) >= 5) + (len(self.spelling) >= 9)
 
 
 class Words:

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.llm.levenshtein import LONGEST_TERM, LexiconTrie
+from panelcast.llm.toxic_terms import PER_EDIT, Lexicon, Term
 from panelcast.llm.toxicity import SEED_TERMS, ToxicityModel
 from panelcast.operators.relational import small_frame
 from tests.llm import brute_force
@@ -39,10 +40,10 @@ def test_the_automaton_accepts_exactly_the_terms_within_their_edits(allowed, wor
     expected = []
     for w, word in enumerate(words):
         for t, (spelling, edits, is_stem) in enumerate(terms):
-            distance = brute_force.edit_distance(word[1:], spelling[1:])
-            is_near = word[0] == spelling[0] and distance <= edits
-            if word[:-1].startswith(spelling) if is_stem else is_near:
-                expected.append([w, t, 0 if is_stem else distance])
+            parts = [word[:end] for end in range(1, len(word))] if is_stem else [word]
+            distances = [brute_force.edit_distance(part[1:], spelling[1:]) for part in parts]
+            if parts and word[0] == spelling[0] and min(distances) <= edits:
+                expected.append([w, t, min(distances)])
     assert sorted(LexiconTrie(terms).matches(pa.array(words)).T.tolist()) == expected
 
 
@@ -52,6 +53,16 @@ def test_words_far_longer_than_any_term_do_not_match():
     assert found.T.tolist() == [[0, 0, 0], [1, 0, 2]]
 
 
+def test_a_stem_may_be_misspelt_like_a_word_of_its_length():
+    lexicon = Lexicon([Term("wazzock", 1, True), Term("snar", 1, True)], ["wazzocean"])
+    # The misspellings are made up for the test.
+    misspelt = ["wazockish", "wazzokcery", "wazzzocks", "wuzzock" + "s" * 50]
+    others = ["wuzzuckish", "bazzockish", "wazzocean", "snerfle"]
+    weights, is_exact = lexicon.weigh(pa.array(["wazzockish", "snarfle", *misspelt, *others]))
+    assert weights.tolist() == [1] * 2 + [PER_EDIT] * 4 + [0] * 4
+    assert is_exact.tolist() == [True] * 2 + [False] * 8
+
+
 def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
     abusive = ["You stupid idiot!", "you STUPlD id1ot", "What a st*pid mor0n.", "You are an idoit"]
     innocent = [
