@@ -5,31 +5,37 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
-from panelcast.functions.sql import array, double_array, finite, literal, literal_array, quote
+from panelcast.functions.sql import array, double_array, finite, literal, quote
+from panelcast.models.bins import SAMPLE_ROWS, bin_borders, bin_numbers
 from panelcast.operators.categories import CategoryIndex, category_pairs
 from panelcast.operators.relational import aggregate, extend, project, small_frame
 from panelcast.session import run_concurrently
 from panelcast.sources.scratch import checkpoint
 
+CODES = "input_codes"
 VECTOR = "input_vector"
+# The code of a category that no training row had.
+UNSEEN = 0
 
 
 @dataclass(frozen=True)
 class Roles:
     """Which columns a model reads as numbers, and which as categories. A column can be both.
 
-    ``numbered`` are the categorical columns whose categories grow with the data. MLlib's trees keep
-    a dense row of all inputs, so they get such a category's own number, not an indicator for each.
+    ``open_ended`` are the categorical columns whose categories may grow with the data, such as the
+    region. Rows to forecast often have one that training never saw.
     """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...]
-    numbered: tuple[str, ...] = ()
+    open_ended: tuple[str, ...] = ()
 
     @classmethod
     def from_schema(
@@ -37,13 +43,17 @@ class Roles:
         schema: StructType,
         ignore: Collection[str] = (),
         also_categorical: Sequence[str] = (),
-        numbered: Sequence[str] = (),
+        closed: Collection[str] = (),
     ) -> Self:
-        """Numbers and booleans are numeric, in order of name, and text is categorical."""
+        """Numbers and booleans are numeric, in order of name, and text is categorical.
+
+        Text is open-ended unless it is known to be ``closed``.
+        """
         kinds = {field.name: field.dataType for field in schema if field.name not in ignore}
         numeric = [name for name in kinds if isinstance(kinds[name], NumericType | BooleanType)]
         text = [name for name in kinds if isinstance(kinds[name], StringType)]
-        return cls(tuple(sorted(numeric)), (*text, *also_categorical), tuple(numbered))
+        open_ended = tuple(name for name in text if name not in closed)
+        return cls(tuple(sorted(numeric)), (*text, *also_categorical), open_ended)
 
     def check(self, frame: DataFrame) -> None:
         """Raise an error that lists the inputs which ``frame`` lacks or has in an unusable type."""
@@ -97,52 +107,79 @@ def design_layout(spark: SparkSession, roles: Roles, categories: CategoryIndex)
 
 @dataclass(frozen=True)
 class InputEncoding:
-    """What was learned from training rows to give any row a vector without gaps.
+    """What was learned from training rows to turn any row into whole-number codes without gaps.
 
-    The vector holds the numbers, with the training ``means`` in their gaps; an indicator of a gap
-    for each of the numbers at ``flagged``; and each category, as indicators or as its number from
-    1. An unseen category is all 0. Rows are taken as :meth:`Roles.pack` returns them.
+    A row has each number's bin between its ``borders``, a gap taking the bin of the training mean;
+    a flag of a gap for each of the numbers at ``flagged``; and one code for each categorical
+    column: its category's rank from 1, or ``UNSEEN``. So the width depends on the columns alone,
+    never on how many categories they have. Rows are taken as :meth:`Roles.pack` returns them.
     """
 
     roles: Roles
     means: tuple[float, ...]
+    borders: tuple[tuple[float, ...], ...]
     flagged: tuple[int, ...]
     categories: CategoryIndex
 
     @classmethod
     def fit(cls, packed: DataFrame, roles: Roles) -> Self:
-        """Learn the means, the gaps worth flagging and the categories of ``packed`` rows."""
+        """Learn the means, bins, gaps worth flagging and categories of ``packed`` rows."""
         return EncodingSummary.of(packed, roles).encoding()
 
     @property
     def sources(self) -> list[str]:
-        """The column behind each position of the vector."""
+        """The column behind each position of the codes. Open-ended categories come last."""
         numeric = self.roles.numeric
-        indicators = [name for name, width in self._widths.items() for _ in range(width)]
-        return [*numeric, *(numeric[position] for position in self.flagged), *indicators]
+        return [*numeric, *(numeric[position] for position in self.flagged), *self._nominal]
+
+    @property
+    def arities(self) -> dict[int, int]:
+        """The number of codes, ``UNSEEN`` included, at each position that holds a category."""
+        places = enumerate(self._nominal, len(self.means) + len(self.flagged))
+        return {position: self.categories.sizes[name] + 1 for position, name in places}
 
     def transform(self, packed: DataFrame) -> DataFrame:
-        """Add the column ``VECTOR`` to ``packed`` rows, which may be a stream."""
-        gaps = f"CAST({literal_array(self.flagged)} AS array<int>)"
-        parts = [
-            f"zip_with(numeric_values, {literal_array(self.means)},"
-            f" (value, mean) -> coalesce({finite('value')}, mean))",
-            f"transform({gaps}, at -> double({finite('numeric_values[at]')} IS NULL))",
-        ]
+        """Replace the ``numeric_values`` of ``packed`` rows, which may be a stream, by CODES."""
         offsets = self.categories.offsets
-        for (name, width), slot in zip(self._widths.items(), self.categories.slot_columns):
-            rank = f"({quote(slot)} - {offsets[name]})"
-            number = f"array(coalesce({rank} + 1D, 0D))"
-            parts.append(number if name in self.roles.numbered else _indicators(rank, width))
-        vector = array_to_vector(F.expr(f"concat({', '.join(parts)})"))
-        encoded = self.categories.with_slots(packed).withColumn(VECTOR, vector)
-        return project(encoded, [*packed.columns, VECTOR])
+        ranks = array(
+            f"coalesce({quote(f'{name}_slot')} - {offsets[name]} + 1, {UNSEEN})"
+            for name in self._nominal
+        )
+        codes = F.expr(f"CAST({ranks} AS array<int>)")
+        if self.means:
+            bins = bin_numbers("numeric_values", self.means, self.borders, self.flagged)
+            codes = F.concat(bins, codes)
+        encoded = self.categories.with_slots(packed).withColumn(CODES, codes)
+        return project(encoded, [*packed.drop("numeric_values").columns, CODES])
+
+    def vector(self, positions: Sequence[int], spare_codes: int = 0) -> Column:
+        """The codes at ``positions`` as the ``VECTOR`` that MLlib reads.
+
+        Its metadata marks each category as nominal. Trees then part the categories into any two
+        sets, where they would cut a number only into a lower and an upper range.
+        """
+        arities, sources = self.arities, self.sources
+        attributes = {}
+        for index, position in enumerate(positions):
+            attribute = {"idx": index, "name": f"{position}:{sources[position]}"}
+            if position in arities:
+                attribute["num_vals"] = arities[position] + spare_codes
+            kind = "nominal" if position in arities else "numeric"
+            attributes.setdefault(kind, []).append(attribute)
+        if list(positions) == list(range(len(positions))):
+            chosen = f"slice({CODES}, 1, {len(positions)})"
+        else:
+            chosen = array(f"get({CODES}, {position})" for position in positions)
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(positions)}}
+        vector = array_to_vector(F.expr(f"CAST({chosen} AS array<double>)"))
+        return vector.alias(VECTOR, metadata=metadata)
 
     def save(self, folder: str) -> dict[str, Any]:
         """Write what grows with the data to the new ``folder``; return the rest for `load`."""
         return {
             "roles": asdict(self.roles),
             "means": self.means,
+            "borders": self.borders,
             "flagged": self.flagged,
             "categories": self.categories.save(folder),
         }
@@ -153,35 +190,38 @@ class InputEncoding:
         return cls(
             Roles(**{role: tuple(names) for role, names in record["roles"].items()}),
             tuple(record["means"]),
+            tuple(map(tuple, record["borders"])),
             tuple(record["flagged"]),
             CategoryIndex.load(spark, folder, record["categories"]),
         )
 
     @property
-    def _widths(self) -> dict[str, int]:
-        return {
-            name: 1 if name in self.roles.numbered else size
-            for name, size in self.categories.sizes.items()
-        }
+    def _nominal(self) -> list[str]:
+        return sorted(self.roles.categorical, key=lambda name: name in self.roles.open_ended)
 
 
 @dataclass(frozen=True)
 class EncodingSummary:
     """What encodings are learned from, per fold, so that leaving a fold out reads no row again.
 
-    ``numbers`` has the count and the total of each fold's values at each position, and a digest of
-    the rows that have a gap there. ``categories`` has the categories of each fold.
+    ``fold_sizes`` counts each fold's rows. ``numbers`` has the count and the total of each fold's
+    values at each position, and a digest of the rows that have a gap there. ``categories`` has the
+    categories of each fold. Only the borders of the bins come from a ``sample``, as MLlib's own
+    split candidates do: at most ``SAMPLE_ROWS`` rows, chosen by their content.
     """
 
     roles: Roles
+    fold_sizes: dict[int, int]
     numbers: list[Row]
     categories: DataFrame
+    sample: pa.Table
 
     @classmethod
     def of(cls, packed: DataFrame, roles: Roles, fold: str = "0") -> Self:
         """Summarise ``packed`` rows for each value of the formula ``fold``."""
         # A set of rows is recognised by the sum of their hashes, which are too short to overflow.
-        rows = extend(packed, _fold=fold, _row="shiftright(hash(numeric_values), 8)")
+        rows = extend(packed, _fold=fold, _row=f"shiftright({_content_hash(packed)}, 8)")
+        fold_sizes = dict(aggregate(rows, ["_fold"], n_rows="count(*)").collect())
         cells = rows.selectExpr("_fold", "_row", "posexplode(numeric_values) AS (position, value)")
         numbers = aggregate(
             extend(cells, value=finite("value")),
@@ -190,15 +230,30 @@ class EncodingSummary:
             total="coalesce(sum(value), 0D)",
             gaps="sum(_row) FILTER (WHERE value IS NULL)",
         )
+        drawn = rows.where(f"_row % {sum(fold_sizes.values()) // SAMPLE_ROWS + 1} = 0")
+        sample = project(drawn, ["_row", "_fold", "numeric_values"]).orderBy("_row", "_fold")
         found = run_concurrently(
             packed.sparkSession,
             lambda: sorted(numbers.collect()),
             lambda: checkpoint(category_pairs(rows, roles.categorical, ["_fold"])),
+            sample.limit(SAMPLE_ROWS).toArrow,
         )
-        return cls(roles, *found)
+        return cls(roles, fold_sizes, *found)
+
+    @property
+    def greatest_width(self) -> int:
+        """A bound on the number of codes per row, whichever fold is left out."""
+        with_gaps = {row.position for row in self.numbers if row.gaps is not None}
+        return len(self.roles.numeric) + len(with_gaps) + len(self.roles.categorical)
+
+    def n_rows(self, without_fold: int | None = None) -> int:
+        """The number of all rows, or of those of the other folds."""
+        return sum(size for fold, size in self.fold_sizes.items() if fold != without_fold)
 
     def encoding(self, without_fold: int | None = None) -> InputEncoding:
         """The encoding of all rows, or of those of the other folds."""
+        if not self.n_rows(without_fold):
+            raise ValueError("There are no rows to learn from")
         counts, totals, gaps = Counter(), Counter(), Counter()
         for fold, position, n_values, total, digest in self.numbers:
             if fold != without_fold:
@@ -206,17 +261,27 @@ class EncodingSummary:
                 totals[position] += total
                 if digest is not None:
                     gaps[position] += digest
-        if len(counts) < len(self.roles.numeric):
-            raise ValueError("There are no rows to learn from")
         means = tuple(totals[position] / max(1, counts[position]) for position in sorted(counts))
         # Columns that come from the same join are missing together, and one flag serves them all.
         first_with = {gaps[position]: position for position in sorted(gaps, reverse=True)}
         pairs = self.categories.where(f"NOT _fold <=> {literal(without_fold)}").drop("_fold")
-        categories = CategoryIndex.from_pairs(pairs.distinct(), self.roles.categorical)
-        return InputEncoding(self.roles, means, tuple(sorted(first_with.values())), categories)
+        return InputEncoding(
+            self.roles,
+            means,
+            tuple(map(bin_borders, self._sampled_columns(without_fold), means)),
+            tuple(sorted(first_with.values())),
+            CategoryIndex.from_pairs(pairs.distinct(), self.roles.categorical),
+        )
+
+    def _sampled_columns(self, without_fold: int | None) -> np.ndarray:
+        values = self.sample["numeric_values"].combine_chunks().flatten()
+        shape = (self.sample.num_rows, len(self.roles.numeric))
+        is_kept = self.sample["_fold"].to_numpy() != without_fold
+        return values.to_numpy(zero_copy_only=False).reshape(shape)[is_kept].T
 
 
-def _indicators(hot: str, width: int) -> str:
-    """An array of ``width`` zeros, with a 1 at position ``hot`` unless that is null."""
-    one_hot = f"concat(array_repeat(0D, {hot}), array(1D), array_repeat(0D, {width - 1} - {hot}))"
-    return f"coalesce({one_hot}, array_repeat(0D, {width}))"
+def _content_hash(rows: DataFrame) -> str:
+    """A hash of each row that leaves out the last digits, which vary with the order of sums."""
+    rounded = {"double": "float", "array<double>": "array<float>"}
+    values = (f"CAST({quote(name)} AS {rounded.get(kind, kind)})" for name, kind in rows.dtypes)
+    return f"hash({', '.join(values)})"

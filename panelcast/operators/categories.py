@@ -115,6 +115,8 @@ class CategoryIndex:
 def category_pairs(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Each distinct ``source`` column and ``category``, per value of the ``keep`` columns."""
     cells = [{"source": literal(column), "category": _category(column)} for column in columns]
+    if not cells:
+        return project(frame, keep, source="''", category="''").limit(0)
     return unfold(frame, keep, cells).distinct()
 
 

@@ -66,9 +66,10 @@ def with_features(keys: DataFrame, feature_table: DataFrame) -> DataFrame:
 def input_roles(feature_table: DataFrame) -> Roles:
     """A model reads every feature but the month; calendar fields count as categories as well.
 
-    Each training region has a number of its own, however many regions there are.
+    The brands are few. The region and any undeclared text are open-ended: each of their values in
+    the training rows is a category of its own, however many there are.
     """
-    return Roles.from_schema(feature_table.schema, ["month"], CALENDAR_CATEGORIES, ["region"])
+    return Roles.from_schema(feature_table.schema, ["month"], CALENDAR_CATEGORIES, ["brand"])
 
 
 def region_sizes(keys: DataFrame) -> DataFrame:
