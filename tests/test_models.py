@@ -1,21 +1,31 @@
 """Encoding, boosting and model selection on a planted signal."""
 
 import math
+import threading
 from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
-from panelcast.models.boosting import BoostedModel, BoostingSettings
-from panelcast.models.encoding import VECTOR, EncodingSummary, InputEncoding, Roles, design_layout
+from panelcast.models.bins import N_BINS, bin_borders
+from panelcast.models.boosting import BoostedModel, BoostingSettings, TrainingSet
+from panelcast.models.budget import FitBudget, cached_bytes, storage_memory
+from panelcast.models.encoding import (
+    CODES,
+    VECTOR,
+    EncodingSummary,
+    InputEncoding,
+    Roles,
+    design_layout,
+)
 from panelcast.models.selection import GRID, cross_predict, search
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.relational import extend, small_frame
 from tests.support import assert_same_rows
 
-ROLES = Roles(("absent", "noise", "signal"), ("kind", "region"), numbered=("region",))
-QUICK = BoostingSettings(column_percent=100, n_trees=6, min_rows_per_leaf=5)
+ROLES = Roles(("absent", "noise", "signal"), ("kind", "region"), open_ended=("region",))
+QUICK = BoostingSettings(column_percent=100, n_trees=6, learning_rate=0.7, min_rows_per_leaf=5)
 
 
 @pytest.fixture(scope="module")
@@ -44,35 +54,89 @@ def r2_of(predictions) -> float:
     return regression_metrics(predictions, [], "label", "prediction").first().r2
 
 
-def test_vectors_hold_means_gap_flags_and_indicators(spark):
+def test_codes_hold_bins_gap_flags_and_one_rank_per_category(spark):
     schema = "kind string, b double, a int, day date"
     seen = small_frame(spark, [("y", 1.0, 5, None), ("x", None, 7, None)], schema)
     later = small_frame(spark, [("y", math.nan, None, None), ("z", 4.0, 1, None)], schema)
     roles = Roles.from_schema(seen.schema, also_categorical=["a"])
     encoding = InputEncoding.fit(roles.pack(seen, []), roles)
-    vectors = [list(row[VECTOR]) for row in encoding.transform(roles.pack(later, [])).collect()]
-    assert encoding.sources == ["a", "b", "b", "kind", "kind", "a", "a"]
-    assert vectors == [[6, 1, 1, 0, 1, 0, 0], [1, 4, 0, 0, 0, 0, 0]]
+    codes = [row[CODES] for row in encoding.transform(roles.pack(seen.union(later), [])).collect()]
+    assert (encoding.means, encoding.borders) == ((6, 1), ((6,), ()))
+    assert encoding.sources == ["a", "b", "b", "a", "kind"]
+    assert codes == [[0, 0, 0, 1, 2], [1, 0, 1, 2, 1], [0, 0, 1, 0, 2], [0, 0, 0, 0, 0]]
     layout = sorted(design_layout(spark, roles, encoding.categories).collect())
     assert [feature for _, feature in layout] == ["a", "b", "kind=x", "kind=y", "a=5", "a=7"]
 
 
 @pytest.mark.parametrize("n_regions", [200, 2_000])
 def test_every_region_has_a_code_of_its_own_and_unseen_ones_share_another(spark, n_regions):
-    roles = Roles(("x",), ("region",), numbered=("region",))
+    roles = Roles(("x",), ("region",), open_ended=("region",))
     regions = spark.range(n_regions + 5).selectExpr("id", "1 AS x", "'r' || id AS region")
     rows = roles.pack(regions, ["id"])
     encoding = InputEncoding.fit(rows.where(f"id < {n_regions}"), roles)
-    codes = [tuple(row[VECTOR]) for row in encoding.transform(rows).orderBy("id").collect()]
+    codes = [tuple(row[CODES]) for row in encoding.transform(rows).orderBy("id").collect()]
     assert encoding.sources == ["x", "region"]
     assert (len(set(codes[:n_regions])), len(set(codes))) == (n_regions, n_regions + 1)
 
 
+def test_a_text_per_region_adds_one_nominal_position(spark):
+    regions = spark.range(1_500).selectExpr("id AS x", "'r' || id AS region", "'t' || id AS town")
+    roles = Roles.from_schema(regions.schema)
+    encoding = InputEncoding.fit(roles.pack(regions, []), roles)
+    vectors = encoding.transform(roles.pack(regions, [])).select(encoding.vector(range(3)))
+    nominal = vectors.schema[VECTOR].metadata["ml_attr"]["attrs"]["nominal"]
+    assert encoding.sources == ["x", "region", "town"]
+    assert [(each["idx"], each["num_vals"]) for each in nominal] == [(1, 1_501), (2, 1_501)]
+    values = np.array([row[VECTOR] for row in vectors.collect()])
+    assert [len(set(column)) for column in values.T] == [N_BINS, 1_500, 1_500]
+
+
+def test_bins_are_equally_full_and_keep_few_values_apart():
+    values = np.random.default_rng(1).lognormal(size=6_400)
+    assert set(np.bincount(np.searchsorted(bin_borders(values, 0), values))) == {100}
+    assert bin_borders(np.array([0] * 999 + [1, np.nan, np.inf]), 3) == (0.5, 2)
+    assert bin_borders(np.array([]), 0) == bin_borders(np.ones(5), 1) == ()
+
+
+@pytest.mark.parametrize("n_regions", [200, 1_500])
+def test_fitted_trees_single_out_one_region(spark, n_regions):
+    rows = spark.range(20 * n_regions).selectExpr(
+        "id % 20 AS x", "'r' || (id div 20) AS region", "if(id div 20 = 77, 100D, 0D) AS label"
+    )
+    fitted = BoostedModel.fit(rows, Roles.from_schema(rows.schema, ["label"]), QUICK)
+    asked = rows.union(extend(rows.where("region = 'r77'"), region="'unseen'"))
+    found = fitted.predict(asked, ["region"]).toPandas().groupby("region").prediction.mean()
+    assert found.pop("r77") == pytest.approx(100)
+    assert found.pop("unseen") == pytest.approx(100 / n_regions)
+    assert np.allclose(found, 0)
+
+
+def test_every_row_may_be_a_region_of_its_own(spark):
+    rows = spark.range(40).selectExpr("'r' || id AS region", "double(id % 2) AS label")
+    fitted = BoostedModel.fit(rows, Roles.from_schema(rows.schema, ["label"]), QUICK)
+    assert r2_of(fitted.predict(rows, ["label"])) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("roles", [Roles(("x",), ()), Roles((), ("x",))])
+def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark, roles):
+    rows = spark.range(90).selectExpr("id % 3 AS x", "1e4 * (id % 3) AS label")
+    fitted = BoostedModel.fit(rows, roles, BoostingSettings(n_trees=3))
+    found = fitted.predict(rows, ["label"]).toPandas()
+    assert np.allclose(found.prediction, 1e4 + (found.label - 1e4) * (1 - 0.9**3))
+
+
+def test_fewer_rows_than_a_leaf_needs_get_no_level_of_their_own(spark):
+    rows = spark.range(200).selectExpr("int(id >= 3) AS x", "if(id < 3, 100D, 0D) AS label")
+    fitted = BoostedModel.fit(rows, Roles(("x",), ()), BoostingSettings(n_trees=2))
+    assert fitted.predict(rows, []).distinct().count() == 1
+
+
 def test_an_encoding_without_a_fold_equals_that_of_the_other_rows(planted):
     packed = ROLES.pack(planted, ["fold"])
     found = EncodingSummary.of(packed, ROLES, "fold").encoding(without_fold=0)
     expected = InputEncoding.fit(packed.where("fold != 0"), ROLES)
     assert found.means == pytest.approx(expected.means) and found.flagged == expected.flagged
+    assert np.concatenate(found.borders) == pytest.approx(np.concatenate(expected.borders))
     assert found.categories == expected.categories and found.categories.sizes["region"] == 200
 
 
@@ -97,6 +161,47 @@ def test_a_stored_model_predicts_the_same(spark, planted, model, tmp_path):
     assert_same_rows(loaded.predict(strange, ["id"]), model.predict(strange, ["id"]), 0, 0)
 
 
+def test_explanations_equal_walking_the_trees_over_the_training_rows(planted, model):
+    encoded = model.encoding.transform(ROLES.pack(planted, ["id"])).orderBy("id")
+    codes = np.array([row[CODES] for row in encoded.collect()])
+    credits = {source: np.zeros(len(codes)) for source in sorted(model.encoding.sources)}
+
+    def walk(node, weight: float, positions, rows: np.ndarray) -> float:
+        if not node.numDescendants():
+            return weight * node.prediction()
+        position = positions[node.split().featureIndex()]
+        if position in model.encoding.arities:
+            goes_left = np.isin(codes[rows, position], list(node.split().leftCategories()))
+        else:
+            goes_left = codes[rows, position] <= node.split().threshold()
+        left = walk(node.leftChild(), weight, positions, rows[goes_left])
+        right = walk(node.rightChild(), weight, positions, rows[~goes_left])
+        levels = np.where(goes_left, left, right)
+        if min(goes_left.sum(), (~goes_left).sum()) < QUICK.min_rows_per_leaf:
+            return left if goes_left.sum() > (~goes_left).sum() else right
+        credits[model.encoding.sources[position]][rows] += levels - levels.mean()
+        return levels.mean()
+
+    base = sum(
+        walk(tree._java_obj.rootNode(), weight, stage.positions, np.arange(len(codes)))
+        for stage in model.stages
+        for tree, weight in zip(stage.trees.trees, stage.trees.treeWeights)
+    )
+    assert base == pytest.approx(planted.toPandas().label.mean(), rel=0.01)
+    for row in model.explain(planted, ["id"]).collect():
+        expected = {name: of[row.id] for name, of in credits.items()}
+        found = dict.fromkeys(credits, 0) | dict(zip(row.features, row.contributions))
+        assert found == pytest.approx(expected)
+        assert (row.base, row.prediction) == pytest.approx((base, base + sum(expected.values())))
+
+
+def test_an_unseen_region_contributes_nothing(planted, model):
+    rows = model.explain(extend(planted, region="'unseen'"), []).collect()
+    assert not any("region" in row.features for row in rows)
+    totals = [row.base + sum(row.contributions) for row in rows]
+    assert totals == pytest.approx([row.prediction for row in rows])
+
+
 def test_missing_and_mistyped_inputs_are_named(planted, model):
     with pytest.raises(ValueError, match=r"\['kind', 'noise'\]"):
         model.predict(extend(planted.drop("kind"), noise="'text'"), ["id"])
@@ -110,8 +215,8 @@ def test_a_fold_is_predicted_without_its_own_labels(planted):
 
 
 def test_the_search_scores_every_fold_and_refits_the_best(planted):
-    candidates = [replace(QUICK, max_leaves=2), replace(QUICK, loss="percentage")]
-    result = search(planted, ROLES, candidates, parallel_fits=2)
+    candidates = [replace(QUICK, max_leaves=2, n_trees=2), replace(QUICK, loss="percentage")]
+    result = search(planted, ROLES, candidates, FitBudget(parallel_fits=2))
     scores = result.scores.toPandas()
     assert list(scores.fold) == [0, 1, 2] * 2 and set(scores.n_rows) == {300}
     assert np.allclose(scores.mean_r2, scores.groupby("loss").r2.transform("mean"))
@@ -119,6 +224,37 @@ def test_the_search_scores_every_fold_and_refits_the_best(planted):
     assert (result.model.settings, result.best_score) == (candidates[1], scores.mean_r2.max())
 
 
+def test_the_budget_admits_fewer_fits_as_the_rows_grow(spark):
+    fills_memory = storage_memory(spark) // cached_bytes(1, 200)
+    sizes = [1_000, fills_memory // 10, fills_memory * 1_000]
+    assert [FitBudget().admitted(spark, n_rows, 200) for n_rows in sizes] == [14, 5, 1]
+    with pytest.raises(ValueError, match="At least one"):
+        FitBudget(parallel_fits=0)
+
+
+def test_a_search_makes_all_its_fits_within_its_budget(spark, monkeypatch):
+    numbers = [f"double(hash(id, {k})) AS x{k}" for k in range(40)]
+    rows = spark.range(9_000).selectExpr("int(id % 3) AS fold", "id / 9 AS label", *numbers)
+    budget = FitBudget(cache_bytes=2 * cached_bytes(6_000, 40))
+    storage, grow = spark.sparkContext._jsc.sc().getRDDStorageInfo, TrainingSet.fit
+    earlier = {table.id() for table in storage()}
+    fits, sizes, is_done = [], [], threading.Event()
+
+    def watch() -> None:
+        while not is_done.wait(0.02):
+            sizes.append(sum(of.memSize() for of in storage() if of.id() not in earlier))
+
+    monkeypatch.setattr(TrainingSet, "fit", lambda *given: fits.append(1) or grow(*given))
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        candidates = [replace(QUICK, n_trees=4, max_leaves=leaves) for leaves in (2, 5)]
+        search(rows, Roles.from_schema(rows.schema, ["fold", "label"]), candidates, budget)
+    finally:
+        is_done.set()
+    assert len(fits) == 2 * 3 + 1
+    assert budget.cache_bytes / 4 < max(sizes) <= budget.cache_bytes
+
+
 def test_the_grid_has_eight_different_estimators():
     estimators = [candidate.estimator() for candidate in GRID]
     tried = {(e.getLossType(), e.getFeatureSubsetStrategy(), e.getMaxDepth()) for e in estimators}
