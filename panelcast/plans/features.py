@@ -102,8 +102,9 @@ FULL = FeatureSettings(descriptors="full", all_categories=True)
 
 @dataclass(frozen=True)
 class PanelState:
-    """What the feature job learns from all regions together. All else is each region's own."""
+    """What the feature job learns from all ``regions`` together. All else is each region's own."""
 
+    regions: DataFrame
     per_brand: DataFrame
     per_brand_month: DataFrame
     region_projection: Projection | None
@@ -112,6 +113,7 @@ class PanelState:
         """Store the state, and the ``settings`` behind it, as the current version at ``path``."""
         versions = Versions(self.per_brand.sparkSession, path)
         previous, folder = versions.current(), versions.new_folder()
+        self.regions.write.parquet(versions.locate(f"{folder}/regions"))
         self.per_brand.write.parquet(versions.locate(f"{folder}/brands"))
         self.per_brand_month.write.parquet(versions.locate(f"{folder}/months"))
         projection = self.region_projection and asdict(self.region_projection)
@@ -124,7 +126,7 @@ class PanelState:
         versions = Versions(spark, path)
         record = versions.require()
         folder, projection = versions.locate(record["folder"]), record["projection"]
-        tables = [spark.read.parquet(f"{folder}/{name}") for name in ("brands", "months")]
+        tables = [spark.read.parquet(f"{folder}/{of}") for of in ("regions", "brands", "months")]
         state = cls(*tables, projection and Projection.from_record(projection))
         return state, FeatureSettings(**record["settings"])
 
@@ -164,7 +166,8 @@ def fit_features(inputs: Inputs, settings: FeatureSettings) -> tuple[DataFrame,
         lambda: _brand_blocks(inputs["sales_train"].where(panel.IS_TARGET), settings),
     )
     per_brand = reduce(brands.with_brands, scores, per_brand)
-    state = PanelState(per_brand, market.with_brand_months(shares, monthly), projection)
+    known = keyed.select("region").distinct()
+    state = PanelState(known, per_brand, market.with_brand_months(shares, monthly), projection)
     return _widen(keyed, regional, state.per_brand_month, per_brand, settings), state
 
 
@@ -190,9 +193,22 @@ def run_feature_job(
     """Check the inputs, store the feature table as gzip 'csv' or 'parquet', and read it back."""
     inputs = Inputs(spark, data_dir)
     inputs.check()
-    table = StoredTable(spark, features_path)
     with scratch_scope(spark):
-        return table.replace(build_features(inputs, settings), file_format, compat=settings.compat)
+        rows = build_features(inputs, settings)
+        return store_features(rows, features_path, settings, file_format)
+
+
+def store_features(
+    rows: DataFrame, features_path: str, settings: FeatureSettings, file_format: str = "parquet"
+) -> DataFrame:
+    """Store a feature table and return it as read back.
+
+    Requests are looked up in Parquet, which therefore gets a folder per month. CSV is for handing
+    the whole table on, and is written as it lies.
+    """
+    month = "month" if file_format == "parquet" else None
+    table = StoredTable(rows.sparkSession, features_path)
+    return table.replace(rows, file_format, month, compat=settings.compat)
 
 
 def read_features(spark: SparkSession, features_path: str, compat: bool = False) -> DataFrame:

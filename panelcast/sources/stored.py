@@ -19,11 +19,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.functions.sql import quote
+from panelcast.functions.sql import is_one_of, quote
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.relational import project
 from panelcast.sources import csv_files, files
@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 FILE_FORMATS = ("parquet", "csv")
 # How many of its own versions a job keeps, for readers that are still at work on an older one.
 KEPT_VERSIONS = 4
+# The buckets of a table's added rows. The first addition fixes their number for the table.
+N_BUCKETS = 64
 _DATA_PREFIX = "data-"
 # How Spark spells the empty text in a folder's name.
 _EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
@@ -111,54 +113,78 @@ class Versions:
 
 
 class StoredTable:
-    """A table that is replaced as a whole, kept as Parquet or as gzip CSV with its types."""
+    """A table that is replaced as a whole, kept as Parquet or as gzip CSV with its types.
+
+    Its rows may lie in a folder per month. Rows that are added later lie in buckets by a hash of
+    their key. The record lists both, so a reader or a further addition opens only what it needs.
+    """
 
     def __init__(self, spark: SparkSession, path: str, kept_versions: int = KEPT_VERSIONS):
         self.spark = spark
         self.versions = Versions(spark, path, kept_versions)
 
     def read(self) -> DataFrame:
-        """The current version, with its supplement."""
-        return self._read(self.versions.require(), "folder", "supplement")
+        """The current version, with the rows that were added to it."""
+        record = self.versions.require()
+        return _read(self.versions, record, _parts_of(record))
 
-    def read_original(self) -> DataFrame:
-        """The rows that :meth:`replace` stored, without the supplement."""
-        return self._read(self.versions.require(), "folder")
+    def read_for(self, keys: DataFrame, original_keys: DataFrame | None = None) -> DataFrame:
+        """The months and buckets in which rows with these ``keys`` can lie. No other is opened.
 
-    def replace(self, frame: DataFrame, file_format: str = "parquet", **notes: Any) -> DataFrame:
-        """Store ``frame``, with ``notes`` in its record, and return it as read back."""
-        previous, folder = self.versions.current(), self._write(frame, file_format)
-        record = {"format": file_format, "folder": folder, "schema": frame.schema.jsonValue()}
+        ``original_keys`` are those of them that :meth:`replace` may have stored, if that is known.
+        """
+        record = self.versions.require()
+        if (months := record.get("months")) is None:
+            parts = [record["folder"]]
+        else:
+            wanted = keys if original_keys is None else original_keys
+            parts = list(_needed(wanted, quote(record["month"]), months).values())
+        if buckets := record.get("buckets"):
+            parts += _needed(keys, _bucket_of(record), buckets).values()
+        return _read(self.versions, record, parts)
+
+    def replace(
+        self, frame: DataFrame, file_format: str = "parquet", month: str | None = None, **notes: Any
+    ) -> DataFrame:
+        """Store ``frame``, with ``notes`` in its record, and return it as read back.
+
+        With the name of a column ``month`` that is never null, each month gets its own folder.
+        """
+        previous = self.versions.current()
+        record = {"format": file_format, "schema": frame.schema.jsonValue()}
+        if month is None:
+            record["folder"] = self.versions.new_folder()
+            _writer(frame, file_format).save(self.versions.locate(record["folder"]))
+        else:
+            months = _write_split(self.versions, frame, "for_month", quote(month), file_format)
+            record |= {"month": month, "months": months}
         self.versions.commit(notes | record, previous)
         return self.read()
 
-    def supplement(self, frame: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows without rewriting the original ones. They replace added rows by ``keys``."""
-        record = self.versions.require()
-        rows = frame.to(_schema(record).toNullable())
-        if "supplement" in record:
-            replaced = broadcast_if_small(project(rows, keys).distinct())
-            earlier = self._read(record, "supplement").join(replaced, list(keys), "left_anti")
-            rows = rows.unionByName(earlier)
-        self.versions.commit(record | {"supplement": self._write(rows, record["format"])}, record)
-
-    def _read(self, record: dict[str, Any], *parts: str) -> DataFrame:
-        paths = [self.versions.locate(record[part]) for part in parts if part in record]
-        reader = self.spark.read.format(record["format"]).schema(_schema(record))
-        return reader.options(**_READ_OPTIONS[record["format"]]).load(paths)
+    def supplement(self, frame: DataFrame, keys: Sequence[str], n_buckets: int = N_BUCKETS) -> None:
+        """Add rows, in the place of those with the same ``keys`` that were added before.
 
-    def _write(self, frame: DataFrame, file_format: str) -> str:
-        folder = self.versions.new_folder()
-        writer = frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-        writer.save(self.versions.locate(folder))
-        return folder
+        Only the buckets of these keys are rewritten, and never the original rows. ``frame`` is
+        read several times.
+        """
+        previous = self.versions.require()
+        record = {"bucket_keys": list(keys), "n_buckets": n_buckets, "buckets": {}} | previous
+        if record["bucket_keys"] != list(keys):
+            raise ValueError(f"Rows were added by {record['bucket_keys']}, not by {list(keys)}")
+        if frame.isEmpty():
+            return
+        rows, bucket = frame.to(_schema(record).toNullable()), _bucket_of(record)
+        if touched := _needed(rows, bucket, record["buckets"]):
+            replaced = broadcast_if_small(project(rows, keys).distinct())
+            earlier = _read(self.versions, record, touched.values())
+            rows = rows.unionByName(earlier.join(replaced, list(keys), "left_anti"))
+        written = _write_split(self.versions, rows, "in_bucket", bucket, record["format"])
+        self.versions.commit(record | {"buckets": record["buckets"] | written}, previous)
 
 
 class MonthlyTable:
     """A Parquet table with a folder per month, of which a change rewrites only those it touches."""
 
-    _FOLDER_COLUMN = "for_month"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -191,10 +217,7 @@ class MonthlyTable:
         """The current rows of the given months, or of all. Other months are not opened."""
         record = self.versions.require()
         wanted = record["months"].keys() & (record["months"] if months is None else months)
-        paths = [self.versions.locate(record["months"][month]) for month in sorted(wanted)]
-        if not paths:
-            return self.spark.createDataFrame([], _schema(record)).limit(0)
-        return self.spark.read.schema(_schema(record)).parquet(*paths)
+        return _read(self.versions, record, [record["months"][month] for month in sorted(wanted)])
 
     def replace(self, frame: DataFrame, months: Iterable[str] | None = None, **notes: Any) -> None:
         """Put ``frame`` in the place of the given months, or of the whole table, in one step.
@@ -202,7 +225,7 @@ class MonthlyTable:
         A given month for which ``frame`` has no rows leaves the table.
         """
         previous = self.versions.current()
-        written = self._write(frame)
+        written = _write_split(self.versions, frame, "for_month", quote(self.month), "parquet")
         kept = {}
         if months is not None:
             months = set(months)
@@ -225,25 +248,58 @@ class MonthlyTable:
         """The months that occur in ``frame``: a short list, as they must be valid ones."""
         return sorted(row[0] for row in frame.select(quote(self.month)).distinct().collect())
 
-    def _write(self, frame: DataFrame) -> dict[str, str]:
-        folder, prefix = self.versions.new_folder(), f"{self._FOLDER_COLUMN}="
-        # The folders are named after a copy of the month, so that each file keeps the column.
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        rows = frame.withColumn(self._FOLDER_COLUMN, F.col(quote(self.month)))
-        rows = rows.hint("rebalance", self._FOLDER_COLUMN)
-        rows.write.partitionBy(self._FOLDER_COLUMN).parquet(self.versions.locate(folder))
-        return {
-            unquote(name.removeprefix(prefix).removesuffix(_EMPTY_TEXT)): f"{folder}/{name}"
-            for name in files.list_names(self.spark, self.versions.locate(folder))
-            if name.startswith(prefix)
-        }
+
+def _read(versions: Versions, record: dict[str, Any], parts: Iterable[str]) -> DataFrame:
+    paths, file_format = list(map(versions.locate, parts)), record.get("format", "parquet")
+    if not paths:
+        return versions.spark.createDataFrame([], _schema(record)).limit(0)
+    reader = versions.spark.read.format(file_format).schema(_schema(record))
+    return reader.options(**_READ_OPTIONS[file_format]).load(paths)
+
+
+def _writer(frame: DataFrame, file_format: str) -> DataFrameWriter:
+    return frame.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+
+
+def _write_split(
+    versions: Versions, frame: DataFrame, label: str, formula: str, file_format: str
+) -> dict[str, str]:
+    """Write a new folder for each value of the text ``formula``, and return which is whose."""
+    folder, prefix = versions.new_folder(), f"{label}="
+    # The folders are named after a column of their own, so that each file keeps all the others.
+    # Rebalancing gives a small folder one file and splits a large one over many tasks.
+    rows = frame.withColumn(label, F.expr(formula)).hint("rebalance", label)
+    _writer(rows, file_format).partitionBy(label).save(versions.locate(folder))
+    return {
+        unquote(name.removeprefix(prefix).removesuffix(_EMPTY_TEXT)): f"{folder}/{name}"
+        for name in files.list_names(versions.spark, versions.locate(folder))
+        if name.startswith(prefix)
+    }
+
+
+def _needed(rows: DataFrame, formula: str, folders: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``folders`` whose name is the value of ``formula`` in any of the ``rows``."""
+    named = project(rows, [], name=formula).where(is_one_of("name", folders))
+    return {name: folders[name] for (name,) in sorted(named.distinct().collect())}
+
+
+def _bucket_of(record: dict[str, Any]) -> str:
+    """A formula for the name of a row's bucket. A hash depends on the type, so keys are cast."""
+    kinds = {field.name: field.dataType.simpleString() for field in _schema(record)}
+    keys = ", ".join(f"CAST({quote(key)} AS {kinds[key]})" for key in record["bucket_keys"])
+    return f"string(pmod(xxhash64({keys}), {record['n_buckets']}))"
 
 
 def _schema(record: dict[str, Any]) -> StructType:
     return StructType.fromJson(record["schema"])
 
 
+def _parts_of(record: dict[str, Any]) -> list[str]:
+    """The folders that hold the files of a version."""
+    whole = [record["folder"]] if "folder" in record else []
+    return [*whole, *record.get("months", {}).values(), *record.get("buckets", {}).values()]
+
+
 def _folders_of(record: dict[str, Any]) -> set[str]:
     """The data folders that a version needs."""
-    named = [record.get("folder"), record.get("supplement"), *record.get("months", {}).values()]
-    return {folder.partition("/")[0] for folder in named if folder}
+    return {part.partition("/")[0] for part in _parts_of(record)}

@@ -142,6 +142,35 @@ def test_replacing_months_removes_the_empty_ones_and_refuses_others(spark, tmp_p
     assert list(table.folders()) == ["2020-01"]
 
 
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_added_rows_replace_their_keys_in_their_own_buckets(spark, tmp_path, file_format):
+    table = StoredTable(spark, str(tmp_path), kept_versions=1)
+    original, added = ("2020-01", "old", 0), [("2020-01", f"new {n}", n) for n in range(30)]
+    table.replace(monthly(spark, original), file_format, "month")
+    table.supplement(monthly(spark, *added), ["name"], n_buckets=4)
+    before = table.versions.note("buckets")
+    table.supplement(monthly(spark, ("2020-02", "new 0", -1)), ["name"])
+    table.supplement(monthly(spark), ["name"])
+    assert len(before) == 4 and len(table.versions.note("buckets").items() - before.items()) == 1
+    assert_same_rows(table.read(), monthly(spark, original, ("2020-02", "new 0", -1), *added[1:]))
+    assert table.versions.unused_folders() == []
+    with pytest.raises(ValueError, match="added by"):
+        table.supplement(monthly(spark), ["month"])
+    assert table.replace(monthly(spark), file_format, "month").isEmpty()
+
+
+def test_a_lookup_opens_only_the_months_and_buckets_of_its_keys(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(monthly(spark, *[(f"2020-0{n}", "old", n) for n in (1, 2, 3)]), month="month")
+    table.supplement(monthly(spark, *[("2020-09", f"new {n}", n) for n in range(30)]), ["name"])
+    keys = monthly(spark, ("2020-02", "new 7", 0), ("2020-09", "new 7", 0), (None, "new 7", 0))
+    found = table.read_for(keys)
+    assert len(found.inputFiles()) == 2
+    assert {("2020-02", "old", 2), ("2020-09", "new 7", 7)} <= set(map(tuple, found.collect()))
+    assert len(table.read_for(keys, original_keys=keys.limit(0)).inputFiles()) == 1
+    assert table.read_for(keys.limit(0)).isEmpty()
+
+
 def test_earlier_submissions_are_kept(spark, tmp_path):
     forecast = ("2020-01", "a", "b", 1.0, 0.9, 1.1)
     rows = small_frame(spark, [forecast], schema_of("submission_sample"))
