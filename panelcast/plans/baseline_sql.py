@@ -3,7 +3,7 @@
 from panelcast.plans.panel_sql import SALES_PER_KEY
 from panelcast.plans.training_sql import GROUP_FOLDS, LABELLED_KEYS
 
-_MARKETS = f"""
+LOCAL_MARKETS = f"""
 SELECT month, region, sales AS market FROM ({SALES_PER_KEY}) WHERE brand = 'brand_12_market'
 """
 
@@ -11,9 +11,9 @@ SHARE_BASELINE_FORECAST = f"""
 SELECT month, region, brand, share * market AS sales,
        0.9 * (share * market) AS lower, 1.1 * (share * market) AS upper
 FROM (SELECT month, region, brand FROM submission_sample)
-LEFT JOIN ({_MARKETS}) USING (month, region)
+LEFT JOIN ({LOCAL_MARKETS}) USING (month, region)
 LEFT JOIN (SELECT month, brand, sum(sales) / nullif(sum(market), 0) AS share
-           FROM ({SALES_PER_KEY}) JOIN ({_MARKETS}) USING (month, region)
+           FROM ({SALES_PER_KEY}) JOIN ({LOCAL_MARKETS}) USING (month, region)
            GROUP BY month, brand) USING (month, brand)
 """
 
@@ -22,7 +22,7 @@ SELECT fold, brand, sales,
        market * sum(sales) OVER other_folds / sum(market) OVER other_folds AS forecast
 FROM ({LABELLED_KEYS})
 JOIN ({GROUP_FOLDS}) USING (region)
-JOIN ({_MARKETS}) USING (month, region)
+JOIN ({LOCAL_MARKETS}) USING (month, region)
 WHERE market > 0
 WINDOW other_folds AS (
     PARTITION BY month, brand ORDER BY fold
