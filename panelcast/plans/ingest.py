@@ -1,5 +1,8 @@
 """Loading a delivery of CSV files into typed tables, and reporting what was loaded."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.sql import literal, quote, schema_text
@@ -7,22 +10,36 @@ from panelcast.operators.relational import aggregate, extend, project, unfold, u
 from panelcast.session import map_concurrently
 from panelcast.sources import files
 from panelcast.sources.csv_files import read_csv, read_header, with_types
+from panelcast.sources.csv_records import OFFSET, IrregularCsv, fixed_parts, read_csv_in_parts
 from panelcast.sources.inputs import COLUMNS, DELIVERED_TABLES, InputError, Inputs
+from panelcast.sources.scratch import materialize, scratch_scope
 from panelcast.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
+INDEX_BLOCK_BYTES = 65_536
+
 # Columns that the delivered files head differently.
 _HEADINGS = {"no_openings": "no. openings"}
 
 
 def delivered_headings(table: str) -> list[str]:
     """The headings of a table's delivered files, in order."""
-    return [_HEADINGS.get(name, name) for name in COLUMNS[table]]
+    return _headings(COLUMNS[table])
 
 
 def read_delivered(spark: SparkSession, delivery_dir: str, table: str) -> DataFrame:
-    """Read ``<table>.csv``, a file or a folder of files. Empty text and NaN become null."""
-    schema = schema_text(dict.fromkeys(delivered_headings(table), "string"))
-    rows = read_csv(spark, f"{delivery_dir}/{table}.csv", schema, empty_is_null=True)
+    """Read ``<table>.csv``, a file or a folder of files. Empty text and NaN become null.
+
+    Large files are read in parts. If their quoting is irregular, one task reads each as a whole.
+    """
+    path, headings = f"{delivery_dir}/{table}.csv", delivered_headings(table)
+    try:
+        rows = read_csv_in_parts(spark, path, headings).drop(OFFSET)
+    except IrregularCsv as problem:
+        log.warning("%s, so its files are not read in parts", problem)
+        schema = schema_text(dict.fromkeys(headings, "string"))
+        rows = read_csv(spark, path, schema, empty_is_null=True)
     return with_types(rows.toDF(*COLUMNS[table]), COLUMNS[table])
 
 
@@ -31,9 +48,11 @@ def load_delivery(spark: SparkSession, delivery_dir: str, data_dir: str) -> Inpu
 
     No table is touched unless all are delivered with their declared headings.
     """
-    found = map_concurrently(
-        spark, lambda table: _delivery_problem(spark, delivery_dir, table), DELIVERED_TABLES
-    )
+
+    def check(table: str) -> str | None:
+        return _file_problem(spark, f"{delivery_dir}/{table}.csv", COLUMNS[table])
+
+    found = map_concurrently(spark, check, DELIVERED_TABLES)
     if problems := [problem for problem in found if problem]:
         raise InputError(f"Unusable delivery in {delivery_dir}: " + "; ".join(problems))
 
@@ -41,10 +60,48 @@ def load_delivery(spark: SparkSession, delivery_dir: str, data_dir: str) -> Inpu
         rows = read_delivered(spark, delivery_dir, table)
         StoredTable(spark, f"{data_dir}/{table}").replace(rows)
 
-    map_concurrently(spark, load, DELIVERED_TABLES)
+    with fixed_parts(spark), scratch_scope(spark):
+        map_concurrently(spark, load, DELIVERED_TABLES)
     return Inputs(spark, data_dir)
 
 
+def load_file(
+    spark: SparkSession, path: str, columns: Mapping[str, str], table_path: str, /, **totals: str
+) -> DataFrame:
+    """Load one large CSV file in parallel as a table of the declared ``columns`` and their types.
+
+    Returns the index of the file, which is stored at ``<table_path>_index``. It has a row for each
+    ``block`` of ``INDEX_BLOCK_BYTES`` in which a record begins: the ``first_offset`` at which one
+    does, ``n_records``, the ``n_multiline`` of them with a line feed in a value, and the sum of
+    each formula of ``totals``. A tool can start to read at any such offset, and the sender's
+    control totals can be compared block by block.
+    """
+    if problem := _file_problem(spark, path, columns):
+        raise InputError(f"Unusable delivery: {problem}")
+    texts = [quote(name) for name, kind in columns.items() if kind == "string"]
+    is_multiline = " OR ".join(["false", *(f"contains({text}, chr(10))" for text in texts)])
+    with fixed_parts(spark), scratch_scope(spark):
+        records = read_csv_in_parts(spark, path, _headings(columns)).toDF(*columns, OFFSET)
+        rows = materialize(with_types(records, columns), "records")
+        StoredTable(spark, table_path).replace(rows.drop(OFFSET))
+        index = aggregate(
+            extend(rows, _block=f"{OFFSET} div {INDEX_BLOCK_BYTES}"),
+            ["_block"],
+            first_offset=f"min({OFFSET})",
+            n_records="count(*)",
+            n_multiline=f"count_if({is_multiline})",
+            **{name: f"coalesce(sum({formula}), 0)" for name, formula in totals.items()},
+        )
+        stored = StoredTable(spark, f"{table_path.rstrip('/')}_index")
+        return stored.replace(index.withColumnRenamed("_block", "block"), file=path)
+
+
+def load_email_file(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
+    """Load the e-mails, the largest input, from one file into ``data_dir``; return its index."""
+    totals = {"content_chars": "length(content_id)", "openings": "no_openings"}
+    return load_file(spark, path, COLUMNS["rtes"], f"{data_dir}/rtes", **totals)
+
+
 def load_report(inputs: Inputs) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and, for text, its total length."""
     cells = union_all(_cells(inputs[table], table) for table in DELIVERED_TABLES)
@@ -61,12 +118,16 @@ def load_report(inputs: Inputs) -> DataFrame:
     return report.drop("is_text")
 
 
-def _delivery_problem(spark: SparkSession, delivery_dir: str, table: str) -> str | None:
-    path = f"{delivery_dir}/{table}.csv"
+def _headings(columns: Mapping[str, str]) -> list[str]:
+    return [_HEADINGS.get(name, name) for name in columns]
+
+
+def _file_problem(spark: SparkSession, path: str, columns: Mapping[str, str]) -> str | None:
+    name = path.rpartition("/")[2]
     if not files.exists(spark, path):
-        return f"{table}.csv is missing"
-    found, declared = read_header(spark, path), delivered_headings(table)
-    return None if found == declared else f"{table}.csv is headed {found} instead of {declared}"
+        return f"{name} is missing"
+    found, declared = read_header(spark, path), _headings(columns)
+    return None if found == declared else f"{name} is headed {found} instead of {declared}"
 
 
 def _cells(rows: DataFrame, table: str) -> DataFrame:

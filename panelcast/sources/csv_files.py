@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from panelcast.functions.sql import literal, quote, schema_text
 from panelcast.operators.relational import aggregate, extend
@@ -17,7 +16,7 @@ _DIALECT = {
 }
 
 READ_OPTIONS = _DIALECT | {
-    # Values may hold line breaks, so one task reads a file: large tables must come in many files.
+    # Values may hold line breaks, so one task reads a file. `csv_records` reads one in parts.
     "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
@@ -32,9 +31,9 @@ _NUMBER = literal(r"(?i)\A[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\z|\A
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, empty_is_null: bool = False
+    spark: SparkSession, path: str | list[str], schema: str, empty_is_null: bool = False
 ) -> DataFrame:
-    """Read a file or folder. A header or a value that does not fit ``schema`` fails the job."""
+    """Read files or folders. A header or a value that does not fit ``schema`` fails the job."""
     options = READ_OPTIONS | ({"nullValue": ""} if empty_is_null else {})
     return spark.read.schema(schema).options(**options).csv(path)
 
