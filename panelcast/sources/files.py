@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder that Spark has marked as finished."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isFile() or exists(spark, f"{path}/_SUCCESS")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme, so that different spellings of it compare equal."""
     system, location = _resolve(spark, path)
