@@ -7,20 +7,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from panelcast.models.selection import GRID, PARALLEL_FITS
+from panelcast.models.budget import FitBudget
+from panelcast.models.selection import GRID
 from panelcast.plans import (
     brands,
+    explanations,
     features,
     forecast,
     ingest,
     lags,
     newcomers,
+    review,
     revisions,
     routine,
     validation,
 )
 from panelcast.session import build_session
-from panelcast.sources.inputs import InputError, Inputs
+from panelcast.sources.csv_records import IrregularCsv
+from panelcast.sources.inputs import COLUMNS, DELIVERED_TABLES, InputError, Inputs
 from panelcast.sources.stored import FILE_FORMATS, MonthlyTable, StoredTable
 from panelcast.sources.submissions import write_submission
 from panelcast.streaming import contacts, forecasts, sales
@@ -39,6 +43,9 @@ _TABLE_STREAMS = {
 _ARGUMENTS = {
     "data": {"help": "the folder of input tables"},
     "delivery": {"help": "the folder of delivered CSV files"},
+    "file": {"help": "one delivered CSV file"},
+    "table": {"choices": DELIVERED_TABLES},
+    "submissions": {"help": "the folder of kept submissions"},
     "features": {"help": "the stored feature table"},
     "model": {"help": "the stored model"},
     "output": {"help": "where the result is stored"},
@@ -51,7 +58,8 @@ _ARGUMENTS = {
     "--all-categories": {"action": "store_true", "help": "add columns for undeclared categories"},
     "--derived": {"help": "a folder with ready exp_fit and month_brand_stats tables"},
     "--regional": {"help": "a folder with regions.csv and regions_hcps.csv, extra columns allowed"},
-    "--parallel-fits": {"type": int, "default": PARALLEL_FITS, "help": "models fitted at once"},
+    "--parallel-fits": {"type": int, "default": FitBudget.parallel_fits, "help": "at most at once"},
+    "--cache-mb": {"type": int, "help": "what they may cache; else half the storage memory"},
     "--format": {"choices": FILE_FORMATS, "default": "csv"},
     "--search": {"action": argparse.BooleanOptionalAction, "default": True},
     "--name": {"default": "submission", "help": "the submission's name before its timestamp"},
@@ -66,6 +74,12 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     report.orderBy("table_name", "column_name").show(100)
 
 
+def _load_file(spark: SparkSession, args: Arguments) -> None:
+    """Load one large CSV file in parallel as an input table, and index its records by block."""
+    index = ingest.load_file(spark, args.file, COLUMNS[args.table], f"{args.data}/{args.table}")
+    index.selectExpr("count(*) AS n_blocks", "sum(n_records) AS n_records").show()
+
+
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Audit the inputs and quarantine the rows that can't be trusted."""
     validation.validate_inputs(spark, args.data, args.output).show(100)
@@ -86,7 +100,8 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Tune and store a model on the stored features, and write a submission."""
     candidates = GRID if args.search else forecast.CHOSEN
     paths = (args.data, args.features, args.output)
-    options = (args.name, candidates, args.compat, args.parallel_fits)
+    budget = FitBudget(args.parallel_fits, args.cache_mb and args.cache_mb * 2**20)
+    options = (args.name, candidates, args.compat, budget)
     print(forecast.run_forecast_job(spark, *paths, *options))
 
 
@@ -97,6 +112,20 @@ def _predict(spark: SparkSession, args: Arguments) -> None:
     print(write_submission(rows, args.output, args.name))
 
 
+def _explain(spark: SparkSession, args: Arguments) -> None:
+    """Store what each feature contributes to a stored model's forecast of each request."""
+    requests = Inputs(spark, args.data)["submission_sample"]
+    explained = explanations.explain_requests(spark, args.model, args.features, requests)
+    StoredTable(spark, args.output).replace(explained)
+
+
+def _review(spark: SparkSession, args: Arguments) -> None:
+    """Store each kept submission's gaps, its change from the one before, and its errors."""
+    inputs = Inputs(spark, args.data)
+    facts = (inputs["submission_sample"], inputs["sales_train"])
+    StoredTable(spark, args.output).replace(review.review_folder(spark, args.submissions, *facts))
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Go from the inputs to a submission, or resume a run that was stopped."""
     settings = _feature_settings(args)
@@ -153,13 +182,17 @@ def _feature_settings(args: Arguments) -> features.FeatureSettings:
 
 
 _FEATURE_OPTIONS = "--compat --descriptors --all-categories --derived --regional"
+_SEARCH_OPTIONS = "--search --parallel-fits --cache-mb"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "load": (_load, "delivery data"),
+    "load-file": (_load_file, "file table data"),
     "validate": (_validate, "data output"),
     "derive": (_derive, "data output"),
     "features": (_features, f"data features --format {_FEATURE_OPTIONS}"),
-    "forecast": (_forecast, "data features output --name --search --compat --parallel-fits"),
+    "forecast": (_forecast, f"data features output --name --compat {_SEARCH_OPTIONS}"),
     "predict": (_predict, "data features model output --name"),
+    "explain": (_explain, "data features model output"),
+    "review": (_review, "data submissions output"),
     "run": (_run, f"data output --stop-after {_FEATURE_OPTIONS}"),
     "prepare": (_prepare, f"data output {_FEATURE_OPTIONS}"),
     "admit": (_admit, "data output --name --regional"),
@@ -184,5 +217,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("panelcast").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (InputError, FileNotFoundError) as problem:
+    except (InputError, IrregularCsv, FileNotFoundError) as problem:
         raise SystemExit(f"panelcast: {problem}") from problem
