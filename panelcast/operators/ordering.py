@@ -1,4 +1,4 @@
-"""Numbering the rows of groups that are too large for one task."""
+"""Numbering and summing up the rows of groups that are too large for one task."""
 
 from collections.abc import Sequence
 
@@ -39,3 +39,27 @@ def with_positions(
     )
     shifted = attach(numbered, shifts, piece, "inner")
     return project(shifted, ranges.columns, **{name: "_row + _shift"})
+
+
+def with_earlier_totals(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], /, **values: str
+) -> DataFrame:
+    """Add, for each formula of ``values``, its sum over the earlier rows of the row's group.
+
+    As in :func:`with_positions`, a group is cut into sorted ranges, and each range starts from the
+    totals of those before it. ``keys`` must not be null, and ``order`` must not tie in a group.
+    """
+    ranges = frame.repartitionByRange(*map(quote, (*keys, *order)))
+    ranged = materialize(extend(ranges, _range="spark_partition_id()"), "ranges")
+    piece, earlier_ranges = [*keys, "_range"], over_earlier(keys, "_range")
+    starts = project(
+        aggregate(ranged, piece, **{name: f"sum({value})" for name, value in values.items()}),
+        piece,
+        **{name: f"coalesce(sum({quote(name)}) {earlier_ranges}, 0)" for name in values},
+    )
+    earlier_rows = over_earlier(piece, ", ".join(map(quote, order)))
+    totals = {
+        name: f"{quote(name)} + coalesce(sum({value}) {earlier_rows}, 0)"
+        for name, value in values.items()
+    }
+    return project(attach(ranged, starts, piece, "inner"), frame.columns, **totals)

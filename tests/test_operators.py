@@ -18,10 +18,11 @@ from panelcast.operators.growth import least_squares_growth
 from panelcast.operators.joins import attach
 from panelcast.operators.lags import with_calendar_lags, with_lags
 from panelcast.operators.moments import moments_of, pooled_moments
-from panelcast.operators.ordering import with_positions
+from panelcast.operators.ordering import with_earlier_totals, with_positions
 from panelcast.operators.peers import peer_statistics
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.relational import aggregate, extend, small_frame
+from panelcast.session import session_defaults
 from tests.support import assert_same_rows, records
 
 
@@ -214,3 +215,11 @@ def test_growth_curves_reach_the_global_minimum(spark):
         error = np.square(y - fits[name].a * np.exp(fits[name].b * t)).sum()
         assert fits[name].squared_error == pytest.approx(error, rel=1e-12, abs=1e-9)
         assert error <= np.square(y - curves).sum(axis=1).min() + 1e-12 * (y @ y)
+
+
+def test_earlier_totals_run_across_the_ranges_of_a_large_group(spark):
+    rows = spark.range(3_000).selectExpr("id", "least(id % 10, 2) AS key", "hash(id) AS rank")
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_earlier_totals(rows, ["key"], ["rank"], before="2 * id")
+    window = "PARTITION BY key ORDER BY rank"
+    assert_same_rows(found, rows.selectExpr("*", f"sum(2 * id) OVER ({window}) - 2 * id AS before"))
