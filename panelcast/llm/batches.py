@@ -5,7 +5,7 @@ each text begins in that array, with one more entry for where the last one ends.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Any, Generic, TypeVar
@@ -21,6 +21,7 @@ from panelcast.session import session_defaults
 
 # A kernel gets about this much text at once, plus the rest of the last text: none is ever cut.
 SLICE_BYTES = 2**20
+_SUMMED_BYTES = 48 * 2**20
 
 Tool = TypeVar("Tool")
 
@@ -52,6 +53,29 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES})
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, about ``SLICE_BYTES`` of their ``column`` at a time."""
+    for batch in batches:
+        starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
+        for first, end in pairwise([*run_starts(starts // SLICE_BYTES), len(batch)]):
+            yield batch[first:end]
+
+
+def summed(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], values: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Add up the ``values`` of rows with equal ``keys``, within stretches of bounded size."""
+    batches = iter(batches)
+    for first in batches:
+        held, n_bytes = [first], first.nbytes
+        while n_bytes < _SUMMED_BYTES and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_bytes += batch.nbytes
+        groups = pa.Table.from_batches(held).group_by(keys, use_threads=False)
+        sums = groups.aggregate([(value, "sum") for value in values])
+        yield from sums.rename_columns([*keys, *values]).to_batches()
+
+
 def map_slices(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], schema: str | StructType
 ) -> DataFrame:
@@ -60,10 +84,8 @@ def map_slices(
     arrow_schema = to_arrow_schema(struct)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-            for first, end in pairwise([*run_starts(starts // SLICE_BYTES), len(batch)]):
-                yield pa.record_batch(list(kernel(batch[first:end])), arrow_schema)
+        for part in slices(batches):
+            yield pa.record_batch(list(kernel(part)), arrow_schema)
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(on_partition, struct)

@@ -88,6 +88,12 @@ class ByteLevelBpe:
         borders = np.flatnonzero(begins)
         return characters.cut(borders), np.searchsorted(borders, characters.bounds)
 
+    def spellings(self, vocabulary: dict[str, int]) -> list[bytes]:
+        """The bytes that each id of the file's ``vocabulary`` stands for."""
+        as_byte = {character: byte for byte, character in enumerate(self._spelling)}
+        spelt = {number: entry.translate(as_byte) for entry, number in vocabulary.items()}
+        return [spelt.get(number, "").encode("latin-1") for number in range(max(spelt) + 1)]
+
     def count_pieces(self, pre_token: str) -> int:
         """How many tokens one pre-token becomes."""
         return 1 if pre_token in self._added else len(self._pieces(pre_token))
@@ -133,7 +139,17 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> PerWorker[By
 
     Without a path, it is ``DEFAULT_VOCABULARY`` in the folder that TOKENIZER_DIR names.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    return PerWorker(spark, ByteLevelBpe, read_definition(path))
+
+
+def tokenizer_path(path: str | None, default_name: str) -> Path:
+    """``path``, or else the file ``default_name`` in the folder that TOKENIZER_DIR names."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
+def read_definition(path: str | None = None) -> str:
+    """The text of a tokenizer's file, checked to be one that :class:`ByteLevelBpe` can follow."""
+    file = tokenizer_path(path, DEFAULT_VOCABULARY)
     definition = file.read_text("utf-8")
     settings = json.loads(definition)
     cutting = settings["pre_tokenizer"] or {}
@@ -145,7 +161,7 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> PerWorker[By
         or any(of["lstrip"] or of["rstrip"] or of["single_word"] for of in settings["added_tokens"])
     ):
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
-    return PerWorker(spark, ByteLevelBpe, definition)
+    return definition
 
 
 def _class_of(cutter: PreTokenizer, character: str) -> int:
