@@ -9,8 +9,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.sql import is_one_of, literal_array
+from panelcast.llm.alignment import align_tokens
 from panelcast.llm.corpus import read_documents, read_table
 from panelcast.llm.decontamination import find_contamination
+from panelcast.llm.divergence import audit_sources
+from panelcast.llm.mixing import plan_mixture
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.pseudonyms import pseudonymize
@@ -18,6 +21,7 @@ from panelcast.llm.quality import judge_quality
 from panelcast.llm.secret_scan import BASE_RULES, find_secrets
 from panelcast.llm.sharding import shard_documents
 from panelcast.llm.token_counts import count_tokens
+from panelcast.llm.token_links import score_links
 from panelcast.llm.toxicity import ToxicityModel
 from panelcast.llm.url_filter import RULE_SCHEMA, judge_urls
 from panelcast.operators.relational import extend, project, small_frame
@@ -38,6 +42,9 @@ IDS_DIGEST = {"ids_crc32": "crc32(ids)"}
 N_SHARDS = 8
 TOXIC_SCORE = 0.7
 TOKEN_LIMIT = 1_024
+# The sources take these weights in turn, and the mix is this many times as large as the corpus.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_FACTOR = 1.5
 
 # Spark hides settings with 'secret' in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.panelcast.pseudonyms.secret"
@@ -157,6 +164,25 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extend(counts, over_limit=f"n_tokens > {TOKEN_LIMIT}")
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's terms are from every other's, and the terms that set it apart."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual their links are."""
+    aligned = align_tokens(read_documents(spark, data_dir))
+    digested = extend(aligned, groups_sha256="if(n_groups = 0, '', sha2(groups, 256))")
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return project(score_links(digested.drop("groups")), ["doc_id", *counts, "groups_sha256"])
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the training mix takes every document, by ``SOURCE_WEIGHTS``."""
+    plan = plan_mixture(read_documents(spark, data_dir), SOURCE_WEIGHTS, MIX_FACTOR)
+    return plan.drop("text_hash")
+
+
 QUERIES = (
     url_verdicts,
     near_duplicates,
@@ -168,4 +194,7 @@ QUERIES = (
     toxicity_scores,
     contamination_report,
     token_counts,
+    source_divergence,
+    token_alignment,
+    source_mixture,
 )
