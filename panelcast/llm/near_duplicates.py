@@ -1,31 +1,24 @@
 """Grouping near-duplicate documents by circulant MinHash, banding and exact verification.
 
-1. One pass gives every document a fingerprint of its shingle set and a bucket per band.
-   Documents with equal sets are copies, and only the first of them goes on.
-2. A bucket's *leader* is its smallest id, and all buckets of one leader form a *neighbourhood*.
-   Near copies share many buckets but few neighbourhoods, so their texts travel only a few times.
-3. Neighbourhoods are cut into blocks of bounded size. A task compares the full sets of one block
-   and the leader, and returns a spanning forest of their links. Pairs never become rows.
-4. If a neighbourhood has several blocks, its members outside the largest group found so far are
-   compared with all its members, block by block. So no candidate is dropped, and a crowd of close
-   copies costs linear work.
-5. Two kinds of crowd have no large group yet, and are thinned before step 4, in linear work too.
-   Where texts merely share a template, an upper bound on the similarity takes out those that cannot
-   gain a link. Where they are close to one original but not to each other, all are compared with
-   the most central member, which joins them into one group.
+1. One pass gives every row a fingerprint of its shingle set and a bucket per band. Rows with equal
+   sets are copies, and only one of them goes on, as a numbered *node*. So neither a text nor an id
+   is a hot key, however often it is repeated.
+2. A bucket's *leader* is its smallest node, and all buckets of one leader form a *neighbourhood*.
+   Near copies share many buckets but few neighbourhoods, so their sets travel only a few times.
+3. :mod:`panelcast.llm.crowds` confirms the links within each neighbourhood on the full sets.
 """
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
 from panelcast.llm.batches import PerWorker, describe_texts, small_batches
-from panelcast.llm.components import connected_components, smallest_reachable
-from panelcast.llm.corpus import TEXT_HASH, among, texts, without
-from panelcast.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, similar_pairs
+from panelcast.llm.components import connected_components
+from panelcast.llm.corpus import DOCUMENT, TEXT_HASH, among, texts, without
+from panelcast.llm.crowds import SHINGLES_PER_WEIGHT, confirmed_links, with_shingles
+from panelcast.llm.minhash import CirculantMinHash, bands_needed, shingle_sets
 from panelcast.llm.sieve import join_sifted
-from panelcast.operators.joins import HOT_KEYS, SALTS, attach, broadcast_if_small, join_large
+from panelcast.operators.joins import HOT_KEYS, SALTS, attach, join_large
 from panelcast.operators.relational import aggregate, extend, over, project
 from panelcast.sources.scratch import (
     materialize,
@@ -34,12 +27,10 @@ from panelcast.sources.scratch import (
     measure,
 )
 
+# A task compares at most two blocks of about this many documents.
 BLOCK_DOCUMENTS = 768
-# In a block, a document with more shingles than this counts as several.
-_SHINGLES_PER_DOCUMENT = 512
 # The probe for large buckets decides only how rows are dealt out, never what is found.
 _PROBE_ONE_IN = 32
-_MEMBER = ("leader", "doc_id", "weight")
 
 
 def near_duplicate_groups(
@@ -54,24 +45,25 @@ def near_duplicate_groups(
     lead to as ``component_id``, whether that is its own id as ``kept``, and ``text_hash``. A null
     or wordless text has no shingles and no links. A row without an id has no links and no
     component, and is kept. Rows that share an id share their component. Texts of any length count
-    in full, and other columns are ignored.
+    in full, other columns are ignored, and an empty table gives no rows.
     """
     if not 50 <= percent <= 100:
         raise ValueError(f"Near duplicates are 50 to 100 percent alike, not {percent}")
 
     def group() -> DataFrame:
+        numbered = extend(_sketches(docs, percent, seed), node="monotonically_increasing_id()")
         sketches, totals = materialize_with_totals(
-            _sketches(docs, percent, seed), "sketches", n_cells="coalesce(sum(size(buckets)), 0)"
+            numbered, "sketches", n_cells="coalesce(sum(size(buckets)), 0)"
         )
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         marked = attach(comparable, _repeated_sets(comparable), ["fingerprint"])
-        copies = project(marked, [], one="doc_id", other="leader")
-        distinct_sets = marked.where("leader IS NULL OR leader = doc_id")
-        members = _neighbourhoods(distinct_sets, totals["n_cells"])
-        links = _confirmed_links(docs, members, percent, block_documents)
-        groups = _groups(copies.unionByName(links))
+        copies = project(marked, [], one="doc_id", other="first_id")
+        nodes = marked.where("first_node IS NULL OR first_node = node")
+        members = _neighbourhoods(nodes, totals["n_cells"])
+        links = _linked_ids(docs, nodes, members, percent, block_documents)
+        groups = connected_components(copies.unionByName(links)).withColumnRenamed("node", "doc_id")
         return project(
-            sketches.join(broadcast_if_small(groups), "doc_id", "left"),
+            attach(sketches.drop("buckets", "fingerprint", "node"), groups, ["doc_id"]),
             ["doc_id", "n_shingles"],
             component_id="coalesce(component, doc_id)",
             kept="component IS NULL",
@@ -113,163 +105,51 @@ def _sketches(docs: DataFrame, percent: int, seed: int) -> DataFrame:
 
 
 def _repeated_sets(sketches: DataFrame) -> DataFrame:
-    """Each ``fingerprint`` that several documents have, with the first of them as ``leader``."""
-    spans = aggregate(sketches, ["fingerprint"], leader="min(doc_id)", last="max(doc_id)")
-    return spans.where("leader < last").drop("last")
+    """Each ``fingerprint`` that ``n_rows`` > 1 rows have, with their smallest id and node."""
+    firsts = {"first_id": "min(doc_id)", "first_node": "min(node)"}
+    return aggregate(sketches, ["fingerprint"], **firsts, n_rows="count(*)").where("n_rows > 1")
 
 
 def _neighbourhoods(sketches: DataFrame, n_cells: int) -> DataFrame:
-    """One row per ``leader`` and member ``doc_id``, with the member's ``weight`` in a block.
+    """One row per ``leader`` and member ``node``, with the member's ``weight`` in a block.
 
     The ``n_cells`` pairs of a document and a bucket are the bulk of this job's traffic, and are
     shuffled only once. The buckets that are too large for one task are recognised beforehand from
     a share of the documents; they are salted, and their leaders are broadcast.
     """
-    weight = f"ceil(n_shingles / {_SHINGLES_PER_DOCUMENT})"
-    cells = project(sketches, ["doc_id"], weight=weight, bucket="explode(buckets)")
-    probe = cells.where(f"xxhash64(doc_id) % {_PROBE_ONE_IN} = 0")
+    weight = f"ceil(n_shingles / {SHINGLES_PER_WEIGHT})"
+    cells = project(sketches, ["node"], weight=weight, bucket="explode(buckets)")
+    probe = cells.where(f"xxhash64(node) % {_PROBE_ONE_IN} = 0")
     probed = aggregate(probe, ["bucket"], n="count(*)")
     fewest = max(n_cells // HOT_KEYS, SALTS) // _PROBE_ONE_IN
     hot = attach(cells, probed.where(f"n > {fewest}"), ["bucket"], "inner")
     salted = extend(
-        attach(cells, aggregate(hot, ["bucket"], hot_leader="min(doc_id)"), ["bucket"]),
-        salt=f"if(hot_leader IS NULL, 0, pmod(hash(doc_id), {SALTS}))",
+        attach(cells, aggregate(hot, ["bucket"], hot_leader="min(node)"), ["bucket"]),
+        salt=f"if(hot_leader IS NULL, 0, pmod(hash(node), {SALTS}))",
     )
     in_bucket = over(["bucket", "salt"])
     led = project(
         salted,
-        ["doc_id", "weight"],
-        leader=f"coalesce(hot_leader, if(count(*) {in_bucket} > 1, min(doc_id) {in_bucket}, NULL))",
+        ["node", "weight"],
+        leader=f"coalesce(hot_leader, if(count(*) {in_bucket} > 1, min(node) {in_bucket}, NULL))",
     )
     return materialize(led.where("leader IS NOT NULL").distinct(), "neighbourhoods")
 
 
-def _confirmed_links(
-    docs: DataFrame, members: DataFrame, percent: int, block_documents: int
+def _linked_ids(
+    docs: DataFrame, nodes: DataFrame, members: DataFrame, percent: int, block_documents: int
 ) -> DataFrame:
-    """Edges that connect whatever the links within the neighbourhoods connect."""
-    wanted = project(members, [], key="doc_id").distinct()
-    candidates = materialize(join_sifted(texts(docs), "doc_id", wanted, "left_semi"), "candidates")
-    sizes = aggregate(members, ["leader"], n_blocks=f"ceil(sum(weight) / {block_documents})")
-    crowded = measure(sizes.where("n_blocks > 1"), "crowded")
-    sized = extend(attach(members, crowded, ["leader"]), n_blocks="coalesce(n_blocks, 1)")
-    links = _links_in_tiles(_tiles_around("leader", sized), candidates, percent)
-    if not crowded.n_rows:
-        return links
-    groups = _groups(links)
-    crowds = _with_components(sized.where("n_blocks > 1"), groups)
-    costly = _layouts(crowds, block_documents).where("n_open > 1")
-    scattered = measure(project(costly, ["leader"], n_blocks="n_open + n_settled"), "scattered")
-    if scattered.n_rows:
-        marked = attach(crowds, scattered, ["leader"])
-        able = materialize(able_to_link(marked.where("n_blocks > 1"), candidates, percent), "able")
-        central = _links_in_tiles(_tiles_around("centre", able), candidates, percent)
-        groups = _groups(_edges(groups).unionByName(central))
-        remaining = marked.where("n_blocks IS NULL").unionByName(able.drop("centre"))
-        crowds = _with_components(remaining, groups)
-    across = _links_in_tiles(_tiles_across_blocks(crowds, block_documents), candidates, percent)
-    return _edges(groups).unionByName(across)
-
-
-def _with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
-    grouped = join_large(project(members, _MEMBER), groups, ["doc_id"], "left")
-    return materialize(project(grouped, _MEMBER, component="coalesce(component, doc_id)"), "crowds")
-
-
-def _layouts(crowds: DataFrame, block_documents: int) -> DataFrame:
-    """Each crowd's ``largest`` group, its ``n_settled`` blocks, and the ``n_open`` of the rest."""
-    return aggregate(
-        aggregate(crowds, ["leader", "component"], weight="sum(weight)"),
-        ["leader"],
-        largest="max_by(component, struct(weight, component))",
-        n_open=f"ceil((sum(weight) - max(weight)) / {block_documents})",
-        n_settled=f"ceil(max(weight) / {block_documents})",
-    )
-
-
-def able_to_link(crowds: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``crowds`` whose ``doc_id`` may link to another ``component`` of its ``leader``.
-
-    A shingle that only one component holds lies in no intersection with another, but in the union.
-    So a document's similarity is at most its number of other shingles, divided by its size plus
-    the least that a partner adds to the union: its private shingles, or all beyond that number.
-    No link is lost by this bound.
-
-    Each row also gets its crowd's ``centre``: the member with the most widely held shingles.
-    """
-
-    def hashes(batch: pa.Array) -> list[list]:
-        return [[shingles.view(np.int64) for shingles in shingle_sets(batch)]]
-
-    held = join_large(crowds.select("doc_id", "component").distinct(), texts(docs), ["doc_id"])
-    sets = materialize(describe_texts(held, hashes, "shingles array<bigint>"), "sets")
-    cells = project(
-        sets, ["doc_id", "component"], size="bigint(size(shingles))", shingle="explode(shingles)"
-    )
-    holders = aggregate(
-        cells, ["shingle"], n_holders="count(*)", is_shared="min(component) < max(component)"
-    )
-    shared = attach(cells, holders.where("is_shared").drop("is_shared"), ["shingle"], "inner")
-    # Rows that share an id may be counted together, which only loosens the bound.
-    counts = aggregate(
-        shared,
-        ["doc_id", "size"],
-        n_shared="least(count(*), size)",
-        centrality="sum(n_holders) / sqrt(size)",
-    )
-    close = counts.where(f"100 * n_shared >= {percent} * size")
-    partners = materialize(join_large(crowds, close, ["doc_id"]), "partners")
-    extremes = aggregate(
-        partners,
-        ["leader"],
-        fewest_private="min(size - n_shared)",
-        smallest="min(size)",
-        centre="max_by(doc_id, struct(centrality, doc_id))",
-    )
-    able = attach(partners, extremes, ["leader"], "inner").where(
-        f"100 * n_shared >= {percent} * (size + greatest(fewest_private, smallest - n_shared))"
-    )
-    return project(able, [*crowds.columns, "centre"]).distinct()
-
-
-def _tiles_around(pivot: str, members: DataFrame) -> DataFrame:
-    """Each neighbourhood as ``n_blocks`` tiles, which all hold the member named in ``pivot``."""
-    tiles = f"if(doc_id = {pivot}, sequence(0L, n_blocks - 1), array(pmod(hash(doc_id), n_blocks)))"
-    return project(members, ["leader", "doc_id"], tile=f"explode({tiles})")
-
-
-def _tiles_across_blocks(crowds: DataFrame, block_documents: int) -> DataFrame:
-    """Pairs of blocks in which any two members meet, unless both are in the ``largest`` group.
-
-    The members outside that group fill the first ``n_open`` blocks, and the group the rest.
-    """
-    placed = extend(
-        attach(crowds, _layouts(crowds, block_documents).where("n_open > 0"), ["leader"], "inner"),
-        block="if(component = largest,"
-        " n_open + pmod(hash(doc_id), n_settled), pmod(hash(doc_id), n_open))",
-        partner="explode(sequence(0L, n_open - 1 + if(component = largest, 0, n_settled)))",
-    )
-    tile = "least(block, partner) * (n_open + n_settled) + greatest(block, partner)"
-    return project(placed, ["leader", "doc_id"], tile=tile)
-
-
-def _links_in_tiles(placed: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """The links within each tile, from rows of ``leader``, ``tile`` and ``doc_id``."""
-
-    def spanning_links(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
-        pairs = similar_pairs(shingle_sets(tile["text"].combine_chunks()), percent)
-        roots = ids[smallest_reachable(len(ids), *pairs)]
-        below = np.flatnonzero(roots != ids)
-        return pa.table({"one": ids[below], "other": roots[below]})
-
-    tiles = join_large(placed, candidates, ["doc_id"]).groupBy("leader", "tile")
-    return tiles.applyInArrow(spanning_links, "one bigint, other bigint")
-
-
-def _groups(links: DataFrame) -> DataFrame:
-    return connected_components(links).withColumnRenamed("node", "doc_id")
-
-
-def _edges(groups: DataFrame) -> DataFrame:
-    return project(groups, [], one="doc_id", other="component")
+    """Read the sets of the neighbourhoods' ``members``; return their links as edges of ids."""
+    listed = join_large(nodes, members.select("node").distinct(), ["node"], "left_semi")
+    wanted = materialize(project(listed, ["node", "n_rows"], key=DOCUMENT), "wanted")
+    found = join_sifted(texts(docs, text_hash=TEXT_HASH), DOCUMENT, wanted, "inner")
+    read = materialize(with_shingles(found.select("node", "n_rows", "text")), "candidates")
+    # A repeated row is found once for each of its repeats.
+    single, repeated = (read.where(f"n_rows IS {of}").drop("n_rows") for of in ("NULL", "NOT NULL"))
+    sets = single.union(repeated.distinct())
+    links = confirmed_links(members, sets, percent, block_documents)
+    ids = measure(project(wanted, ["node"], doc_id="key.doc_id"), "ids")
+    for end in ("one", "other"):
+        named = attach(links.withColumnRenamed(end, "node"), ids, ["node"], "inner")
+        links = named.drop("node").withColumnRenamed("doc_id", end)
+    return links

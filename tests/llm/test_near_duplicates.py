@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelcast.llm import crowds
 from panelcast.llm.minhash import CirculantMinHash, bands_needed, shingle_sets, similar_pairs
-from panelcast.llm.near_duplicates import able_to_link, drop_near_duplicates, near_duplicate_groups
+from panelcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from panelcast.operators.relational import small_frame
 from tests.llm import brute_force
 from tests.llm.support import documents, listed, odd_rows, ordered, prose
@@ -37,6 +38,34 @@ def star(n_variants: int) -> list[tuple[int, str]]:
     return [*rows, (n_variants, " ".join(original))]
 
 
+def slotted(n_texts: int) -> list[tuple[int, str]]:
+    """One template with six slots, each filled with one of its thirty phrases."""
+    chance = random.Random(1)
+    fillings = [[f"{prose(k, 33)} {prose(100 * k + n, 8)}" for n in range(30)] for k in range(1, 7)]
+    return [(n, " ".join(map(chance.choice, fillings))) for n in range(n_texts)]
+
+
+def able_to_link(members, docs, percent: int):
+    members = members.withColumnRenamed("doc_id", "node")
+    sets = crowds.with_shingles(docs.selectExpr("doc_id AS node", "text"))
+    able = crowds.able_to_link(members, crowds.shared_shingles(members, sets), percent)
+    return able.withColumnRenamed("node", "doc_id")
+
+
+@pytest.fixture
+def tiles(monkeypatch) -> list[list[int]]:
+    """For each pass of comparisons, the number of sets in each of its tiles."""
+    passes, compare = [], crowds.links_in_tiles
+
+    def counting(placed, sets, percent):
+        sizes = placed.join(sets, "node").groupBy("leader", "tile").count()
+        passes.append([row["count"] for row in sizes.collect()])
+        return compare(placed, sets, percent)
+
+    monkeypatch.setattr(crowds, "links_in_tiles", counting)
+    return passes
+
+
 def test_signatures_estimate_similarity_and_bands_lose_no_link():
     hasher, chance = CirculantMinHash(bands_needed(0.8), seed=0), np.random.default_rng(0)
     agreements = []
@@ -106,14 +135,14 @@ def test_the_bound_keeps_only_members_that_could_link_to_another_group(spark):
     # What the last two have in common is private to their group.
     rows.append((6, f"{rows[5][1]} more"))
     members = [(0, doc_id, min(doc_id, 5)) for doc_id, _ in rows]
-    crowds = small_frame(spark, members, "leader bigint, doc_id bigint, component bigint")
-    assert listed(able_to_link(crowds, documents(spark, rows), 80), "doc_id") == [(0,), (1,)]
+    crowded = small_frame(spark, members, "leader bigint, doc_id bigint, component bigint")
+    assert listed(able_to_link(crowded, documents(spark, rows), 80), "doc_id") == [(0,), (1,)]
 
 
 def test_the_original_is_the_centre_and_variants_too_far_from_it_are_ruled_out(spark):
     docs = documents(spark, star(40))
-    crowds = docs.selectExpr("0L AS leader", "doc_id", "doc_id AS component")
-    found = listed(able_to_link(crowds, docs, 85), "doc_id", "centre")
+    crowded = docs.selectExpr("0L AS leader", "doc_id", "doc_id AS component")
+    found = listed(able_to_link(crowded, docs, 85), "doc_id", "centre")
     assert found == ordered((n, 40) for n in range(0, 41, 2))
 
 
@@ -125,6 +154,26 @@ def test_variants_that_are_close_only_to_their_original_are_one_group(spark):
     assert listed(found, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_neither_a_repeated_row_nor_a_repeated_id_fills_a_tile(spark, tiles):
+    shared = prose(1, 60)
+    rows = [(7, shared)] * 30_000 + [(9, f"{shared} ending{n}") for n in range(600)]
+    found = near_duplicate_groups(documents(spark, rows), block_documents=50)
+    counts = listed(found.groupBy("doc_id", "component_id").count(), "*")
+    assert counts == [(7, 7, 30_000), (9, 7, 600)]
+    assert 0 < max(size for sizes in tiles for size in sizes) <= 100
+
+
+def test_texts_from_one_stock_of_phrases_are_grouped_in_linear_work(spark, tiles):
+    found = near_duplicate_groups(documents(spark, slotted(600)), block_documents=100)
+    expected = ordered(brute_force.near_duplicates(slotted(600), 80))
+    assert listed(found, "doc_id", "n_shingles", "component_id", "kept") == expected
+    assert not all(kept for *_, kept in expected)
+    across_blocks = sum(tiles[-1])
+    near_duplicate_groups(documents(spark, slotted(2_400)), block_documents=100)
+    assert sum(tiles[-1]) <= 5 * across_blocks
+    assert max(map(sum, tiles)) <= bands_needed(0.8) * 2_400
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 1, 0)), (9, prose(1, 200)), *odd_rows()]
     docs = documents(spark, rows)
