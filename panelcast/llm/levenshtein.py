@@ -8,6 +8,7 @@ one level of the trie per array operation.
 
 from collections import Counter
 from collections.abc import Sequence
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from panelcast.llm.batches import Characters, bounds_of, owners_of, ranges
 
 MOST_EDITS = 2
+# The longest term whose states fit into 32 bits. `LongTerms` takes the others.
 LONGEST_TERM = 28
 _WORDS_AT_ONCE = 8_192
 _BRANCHES_AT_ONCE = 2**21
@@ -105,3 +107,38 @@ class LexiconTrie:
         places = np.zeros((len(words), len(self._alphabet)), np.uint32)
         np.add.at(places.ravel(), owners * len(self._alphabet) + letters, bits.astype(np.uint32))
         return places, np.diff(characters.bounds)
+
+
+class LongTerms:
+    """Whole words of more than ``LONGEST_TERM`` letters, each with ``MOST_EDITS`` allowed.
+
+    A word that is close to a term begins close to the term's head. So the automata walk a trie of
+    the heads, as stems, and only what they accept is compared to its end.
+    """
+
+    def __init__(self, spellings: Sequence[str]):
+        by_head: dict[str, list[int]] = {}
+        for term, spelling in enumerate(spellings):
+            by_head.setdefault(spelling[: LONGEST_TERM - 2 * MOST_EDITS], []).append(term)
+        self._heads = LexiconTrie([(head, MOST_EDITS, True) for head in by_head])
+        self._spellings, self._terms = spellings, list(by_head.values())
+
+    def matches(self, words: pa.Array) -> np.ndarray:
+        """Like :meth:`LexiconTrie.matches`."""
+        long = np.flatnonzero(pc.binary_length(words).to_numpy() > LONGEST_TERM - MOST_EDITS)
+        found = [
+            (long[word], term, _edits(words[long[word]].as_py(), self._spellings[term], MOST_EDITS))
+            for word, head, _ in self._heads.matches(words.take(long)).T
+            for term in self._terms[head]
+        ]
+        return np.array([of for of in found if of[2] <= MOST_EDITS], np.int64).reshape(-1, 3).T
+
+
+def _edits(one: str, other: str, budget: int) -> int:
+    """The edits between two words, or a number above ``budget`` if they are more."""
+    same = len(commonprefix([one, other]))
+    one, other = one[same:], other[same:]
+    if not (one and other and budget):
+        return len(one) + len(other)
+    skips = [(1, 1), (1, 0), (0, 1)] + [(2, 2)] * (one[:2] == other[1::-1])
+    return 1 + min(_edits(one[i:], other[j:], budget - 1) for i, j in skips)

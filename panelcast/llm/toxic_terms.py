@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from panelcast.llm.batches import CharacterClasses, Characters, lists_by_owner, numbered, owners_of
-from panelcast.llm.levenshtein import LexiconTrie
+from panelcast.llm.levenshtein import LONGEST_TERM, LexiconTrie, LongTerms
 
 # A hit keeps this share of its term's weight for each edit.
 PER_EDIT = 0.7
@@ -28,8 +28,9 @@ _SIGNS_WITHIN_WORDS = "@$!*"
 _QUOTATION_MARKS = '"“”„«»'
 _OTHER, _LETTER, _SIGN, _QUOTE = range(4)
 
-EVIDENCE_SCHEMA = """n_words bigint, n_hits bigint, n_misspelt bigint, n_mentioned bigint,
-    evidence double, strongest double, hit_words array<string>"""
+# A hit word has the weight of its best match, and the total and the peak of its contexts' factors.
+HITS_SCHEMA = """n_words bigint, hits array<struct<word string, weight double, is_exact boolean,
+    n_uses bigint, n_mentioned bigint, total double, peak double>>"""
 
 
 class Term(NamedTuple):
@@ -95,8 +96,11 @@ class Lexicon:
 
     def __init__(self, terms: Sequence[Term] = (), harmless: Sequence[str] = ()):
         terms = [Term(*term) for term in terms]
-        self._trie = LexiconTrie([(of.spelling, of.allowed_edits, of.is_stem) for of in terms])
-        self._weights = np.array([term.weight for term in terms])
+        long = [of for of in terms if len(of.spelling) > LONGEST_TERM and not of.is_stem]
+        short = [of for of in terms if len(of.spelling) <= LONGEST_TERM or of.is_stem]
+        self._trie = LexiconTrie([(of.spelling, of.allowed_edits, of.is_stem) for of in short])
+        self._long, self._n_short = LongTerms([term.spelling for term in long]), len(short)
+        self._weights = np.array([term.weight for term in short + long])
         self._harmless = frozenset(harmless)
         self._classes = CharacterClasses(_kind_of)
 
@@ -106,7 +110,8 @@ class Lexicon:
 
     def weigh(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's weight by its best match, 0 without one; and whether it matches as it is."""
-        word, term, edits = self._trie.matches(vocabulary)
+        of_long = self._long.matches(vocabulary) + [[0], [self._n_short], [0]]
+        word, term, edits = np.hstack([self._trie.matches(vocabulary), of_long])
         weights, is_exact = np.zeros(len(vocabulary)), np.zeros(len(vocabulary), bool)
         np.maximum.at(weights, word, self._weights[term] * PER_EDIT**edits)
         hit = np.flatnonzero(weights)
@@ -114,31 +119,34 @@ class Lexicon:
         is_exact[word[edits == 0]] = True
         return weights, is_exact
 
-    def evidence(self, texts: pa.Array) -> list:
-        """The columns of ``EVIDENCE_SCHEMA``. A word that is hit n times counts √n times."""
-        words, n_texts = self.words(texts), len(texts)
+    def hits(self, texts: pa.Array) -> list:
+        """The columns of ``HITS_SCHEMA``."""
+        words = self.words(texts)
         weights, is_exact = self.weigh(words.vocabulary)
         places = np.flatnonzero((weights > 0)[words.numbers])
         owners, numbers = words.owners[places], words.numbers[places]
         quoted, reported = words.is_quoted(places), words.is_near(places, REPORTING_CUES)
         aimed = words.is_near(places, ADDRESSING_CUES) & ~quoted
         reported &= ~aimed
-        scores = weights[numbers] * QUOTED**quoted * REPORTED**reported * AIMED**aimed
+        factors = QUOTED**quoted * REPORTED**reported * AIMED**aimed
 
         pairs, pair, repeats = np.unique(
             owners << 32 | numbers, return_inverse=True, return_counts=True
         )
-        strongest = np.zeros(n_texts)
-        np.maximum.at(strongest, owners, scores)
-        return [
-            np.diff(words.bounds),
-            np.bincount(owners, minlength=n_texts),
-            np.bincount(owners[~is_exact[numbers]], minlength=n_texts),
-            np.bincount(owners[quoted | reported], minlength=n_texts),
-            np.bincount(owners, scores / np.sqrt(repeats[pair]), n_texts),
-            strongest,
-            lists_by_owner(pairs >> 32, words.vocabulary.take(pairs & 0xFFFFFFFF), n_texts),
-        ]
+        hit, totals, peaks = pairs & 0xFFFFFFFF, np.zeros(len(pairs)), np.zeros(len(pairs))
+        np.add.at(totals, pair, factors)
+        np.maximum.at(peaks, pair, factors)
+        fields = {
+            "word": words.vocabulary.take(hit),
+            "weight": weights[hit],
+            "is_exact": is_exact[hit],
+            "n_uses": repeats,
+            "n_mentioned": np.bincount(pair[quoted | reported], minlength=len(pairs)),
+            "total": totals,
+            "peak": peaks,
+        }
+        hits = pa.record_batch(fields).to_struct_array()
+        return [np.diff(words.bounds), lists_by_owner(pairs >> 32, hits, len(texts))]
 
 
 def _kind_of(character: str) -> int:

@@ -6,20 +6,20 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from panelcast.functions.sql import array, literal, literal_array
-from panelcast.llm.batches import PerWorker, describe_texts, map_slices, tally
+from panelcast.functions.sql import array, literal
+from panelcast.llm.batches import describe_texts, small_batches
 from panelcast.llm.components import connected_components
 from panelcast.llm.corpus import texts
-from panelcast.llm.levenshtein import LONGEST_TERM
 from panelcast.llm.minhash import shingle_sets
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.sieve import join_sifted
-from panelcast.llm.toxic_terms import EVIDENCE_SCHEMA, Lexicon, Term
-from panelcast.operators.joins import attach, join_large
+from panelcast.llm.toxic_lexicon import BLOCK_BYTES, find_hits, learn_lexicon
+from panelcast.llm.toxic_terms import Term
+from panelcast.operators.joins import attach
 from panelcast.operators.relational import aggregate, extend, project
-from panelcast.sources.scratch import materialize, materialize_with_totals, scratch_scope
+from panelcast.sources.scratch import Measured, materialize, scratch_folder, scratch_scope
 
 # Common English insults, which a model knows before it has seen a label.
 INSULTS = "asshole bastard cretin dumbass idiot imbecile jackass loser moron scumbag stupid"
@@ -32,24 +32,23 @@ FEATURES = {
     "log1p(100 * evidence / (n_words + 20))": 4.0,
     "strongest": 2.0,
 }
-STEM_LENGTHS = range(3, 9)
 MAX_EXAMPLES = 200_000
 
 _SKETCH_SHINGLES = 32
-# Copies of a toxic document must not condemn each of its words and stems, so they count as one.
-_COPIES_ONCE = {
-    kind: f"if(original IS NULL, sum({kind}), least(sum({kind}), 1))" for kind in ("clean", "toxic")
-}
-_SUMS = {"n_uses": "sum(clean + toxic)", "n_toxic": "sum(toxic)"}
+# In the fit, a group's commoner label gives at most this many examples for each of its rarer one.
+_MOST_IMBALANCE = 10
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the coefficients that turn its hits into a score. It also works unfitted."""
+    """A lexicon, and the coefficients that turn its hits into a score. It also works unfitted.
+
+    A learned ``lexicon`` is a table, which is matched ``block_bytes`` at a time.
+    """
 
-    terms: tuple[Term, ...] = SEED_TERMS
-    harmless: tuple[str, ...] = ()
+    lexicon: Measured | tuple[Term, ...] = SEED_TERMS
     coefficients: tuple[float, ...] = tuple(FEATURES.values())
+    block_bytes: int = BLOCK_BYTES
 
     @classmethod
     def fit(
@@ -58,34 +57,37 @@ class ToxicityModel:
         labels: DataFrame,
         seeds: Sequence[Term] = SEED_TERMS,
         max_examples: int = MAX_EXAMPLES,
+        block_bytes: int = BLOCK_BYTES,
     ) -> Self:
         """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) cover.
 
         Words and stems are counted in all labelled documents. All that lean clearly to the toxic
         ones join the ``seeds``, and all words that resemble a term but lean to the clean ones are
         noted as harmless. Only the four coefficients are fitted on a sample: at most
-        ``max_examples`` documents, chosen by a hash of their id.
+        ``max_examples`` documents, chosen by a hash.
 
-        A group of exact or near duplicates, however large, counts as one document for each label
-        that it has: once for every word and stem that any member uses, and by its first member in
-        the sample. Texts that are only half alike join a group if their smallest shingle agrees.
+        Equal texts with one label count as one. Within a group of similar texts, the words that
+        most of them share count once, so that copies of a toxic text do not condemn all its words.
+        The words in which they differ count for each text, so that comments within one template
+        keep their labels. A group with a single label is one example of the sample.
 
-        Labels with a null are ignored, and an id that is labelled both ways is toxic. Without
-        labels the model is the unfitted one.
+        Labels with a null are ignored, and an id that is labelled both ways is toxic. A null text
+        is the empty one, and texts and words of any length count in full. Other columns are
+        ignored, and without labelled documents the model is the unfitted one.
         """
+        spark, model = docs.sparkSession, cls(tuple(seeds), block_bytes=block_bytes)
         known = project(labels, [], key="bigint(doc_id)", toxic="int(toxic) > 0").dropna()
         verdicts = aggregate(known, ["key"], toxic="max(toxic)")
-        with scratch_scope(docs.sparkSession):
-            labelled = join_sifted(texts(docs), "doc_id", verdicts, "inner")
-            examples = _with_originals(materialize(labelled, "examples"))
-            model = cls(*_learn_lexicon(examples, seeds))
-            grouped = extend(examples, original="coalesce(original, doc_id)")
-            one_in = grouped.select("original", "toxic").distinct().count() // max_examples + 1
-            drawn = model._evidence(grouped.where(f"xxhash64(original) % {one_in} = 0"))
-            inputs = extend(drawn, x=array(f"double({formula})" for formula in FEATURES))
-            firsts = aggregate(inputs, ["original", "toxic"], x="min_by(x, struct(doc_id, x))")
-            rows = project(firsts, ["toxic", "x"], draw="hash(original)")
-            sample = rows.orderBy("draw", "x", "toxic").limit(max_examples).toArrow()
+        folder = scratch_folder(spark, "lexicon")
+        with scratch_scope(spark), small_batches(spark):
+            labelled = materialize(join_sifted(texts(docs), "doc_id", verdicts, "inner"))
+            if labelled.isEmpty():
+                return model
+            examples = _distinct_examples(_with_originals(labelled))
+            learned = learn_lexicon(examples, seeds, block_bytes)
+            learned.rows.write.parquet(folder)
+            model = replace(model, lexicon=replace(learned, rows=spark.read.parquet(folder)))
+            sample = model._sample(examples, max_examples)
         x = sample["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
         fitted = _logistic_fit(x, sample["toxic"].to_numpy(), np.array(model.coefficients))
         return replace(model, coefficients=tuple(fitted.tolist()))
@@ -97,15 +99,50 @@ class ToxicityModel:
         word weigh less (``n_misspelt``, ``n_mentioned``), and those aimed at the reader more.
 
         A null or empty text has no hits and gets the score of any text without them. Repeated rows
-        and rows without an id are each scored on their own, texts of any length in full, and other
-        columns are ignored.
+        and rows without an id are each scored on their own, texts of any length in full. Other
+        columns are ignored, and an empty table gives no rows.
         """
         logit = " + ".join(f"{literal(b)} * {x}" for b, x in zip(self.coefficients, FEATURES))
         return extend(self._evidence(texts(docs)), score=f"1 / (1 + exp(-({logit})))")
 
     def _evidence(self, rows: DataFrame) -> DataFrame:
-        lexicon = _send(rows.sparkSession, self.terms, self.harmless)
-        return describe_texts(rows, lambda batch: lexicon.get().evidence(batch), EVIDENCE_SCHEMA)
+        """What the hits of each text add up to. A word that is hit n times counts √n times."""
+
+        def total(of_hit: str, zero: str = "0L") -> str:
+            return f"aggregate(hits, {zero}, (so_far, hit) -> so_far + {of_hit})"
+
+        found = extend(find_hits(rows, self.lexicon, self.block_bytes), hits="sort_array(hits)")
+        return extend(
+            found,
+            n_hits=total("hit.n_uses"),
+            n_misspelt=total("if(hit.is_exact, 0, hit.n_uses)"),
+            n_mentioned=total("hit.n_mentioned"),
+            evidence=total("hit.weight * hit.total / sqrt(hit.n_uses)", "0D"),
+            strongest="coalesce(array_max(transform(hits, hit -> hit.weight * hit.peak)), 0)",
+            hit_words="hits.word",
+        ).drop("hits")
+
+    def _sample(self, examples: DataFrame, max_examples: int) -> pa.Table:
+        """The label and the inputs ``x`` of the first text of at most ``max_examples`` units."""
+        rarer = aggregate(
+            examples.where("original IS NOT NULL"),
+            ["original"],
+            n_units=f"{_MOST_IMBALANCE} * least(count_if(toxic), count_if(NOT toxic))",
+        )
+        unit = "xxhash64(coalesce(original, doc_id), pmod(xxhash64(doc_id), n_units))"
+        units = extend(attach(examples, rarer.where("n_units > 0"), ["original"]), unit=unit)
+        one_in = units.select("unit", "toxic").distinct().count() // max_examples + 1
+        drawn = self._evidence(units.where(f"unit % {one_in} = 0"))
+        inputs = extend(drawn, x=array(f"double({formula})" for formula in FEATURES))
+        firsts = aggregate(inputs, ["unit", "toxic"], x="min_by(x, struct(doc_id, x))")
+        return firsts.orderBy("unit", "toxic").limit(max_examples).toArrow()
+
+
+def _distinct_examples(grouped: DataFrame) -> DataFrame:
+    """One row for each text and label. Only a text that has an ``original`` can be repeated."""
+    firsts = {"doc_id": "min(doc_id)", "original": "min(original)"}
+    copies = aggregate(grouped.where("original IS NOT NULL"), ["text", "toxic"], **firsts)
+    return materialize(grouped.where("original IS NULL").unionByName(copies), "examples")
 
 
 def _with_originals(examples: DataFrame) -> DataFrame:
@@ -137,87 +174,6 @@ def _loose_copies(examples: DataFrame) -> DataFrame:
     return project(met.where(agree), ["one"], other="leader.one")
 
 
-def _learn_lexicon(
-    examples: DataFrame, seeds: Sequence[Term]
-) -> tuple[tuple[Term, ...], tuple[str, ...]]:
-    """The terms and the harmless words of a model."""
-    uses = materialize(_document_frequencies(examples), "uses")
-    words = materialize(aggregate(uses, ["text"], **_SUMS), "words")
-    stem_uses = aggregate(_as_stems(uses), ["text", "original"], **_COPIES_ONCE)
-    leaning = _leaning_terms(words, aggregate(stem_uses, ["text"], **_SUMS))
-    by_weight = sorted([*seeds, *leaning], key=lambda term: term.weight)
-    terms = tuple({(term.spelling, term.is_stem): term for term in by_weight}.values())
-
-    lexicon = _send(examples.sparkSession, terms, ())
-    weighed = map_slices(
-        words.where("n_uses - n_toxic > 2 * n_toxic + 1").select("text"),
-        lambda batch: [*batch.columns, lexicon.get().weigh(batch["text"])[0]],
-        "text string, weight double",
-    )
-    alike = weighed.where("weight > 0").select("text").toArrow()
-    return terms, tuple(sorted(alike["text"].to_pylist()))
-
-
-def _document_frequencies(examples: DataFrame) -> DataFrame:
-    """Per word, as ``text``, and ``original``: how many ``clean`` and ``toxic`` rows use it."""
-    lexicon = _send(examples.sparkSession, (), ())
-
-    def count(batch: pa.RecordBatch) -> list:
-        words = lexicon.get().words(batch["text"])
-        owners, numbers, _ = tally(words.owners, words.numbers)
-        originals = batch["original"].dictionary_encode(null_encoding="encode")
-        groups = originals.indices.to_numpy().astype(np.int64)
-        pairs, pair = np.unique(groups[owners] << 32 | numbers, return_inverse=True)
-        cells = 2 * pair + batch["toxic"].to_numpy(zero_copy_only=False)[owners]
-        counts = np.bincount(cells, minlength=2 * len(pairs))
-        spellings = words.vocabulary.take(pairs & 0xFFFFFFFF)
-        return [spellings, originals.dictionary.take(pairs >> 32), counts[::2], counts[1::2]]
-
-    schema = "text string, original bigint, clean bigint, toxic bigint"
-    return aggregate(map_slices(examples, count, schema), ["text", "original"], **_COPIES_ONCE)
-
-
-def _as_stems(rows: DataFrame) -> DataFrame:
-    """Each row once for every shorter stem that its ``text`` begins with, as its new ``text``."""
-    sized = extend(rows, size=f"explode({literal_array(STEM_LENGTHS)})")
-    return extend(sized.where("size < length(text)"), text="left(text, size)").drop("size")
-
-
-def _leaning_terms(words: DataFrame, stems: DataFrame) -> list[Term]:
-    """The words and stems whose uses are mostly toxic, and more so than chance can explain."""
-    whole = extend(words.where(f"length(text) <= {LONGEST_TERM}"), is_stem="false")
-    counts, totals = materialize_with_totals(
-        whole.unionByName(extend(stems, is_stem="true")).where("n_uses > 2"),
-        "terms",
-        toxic_share="try_divide(sum(n_toxic), sum(n_uses))",
-        n_tested="count(*)",
-    )
-    share = totals["toxic_share"]
-    if not share or share == 1:
-        return []
-    # Half the G statistic. Chance exceeds ln(n) for about one of n terms.
-    surprise = " + ".join(
-        f"if({n} = 0, 0, ({n}) * ln(({n}) / n_uses / {literal(expected)}))"
-        for n, expected in (("n_toxic", share), ("n_uses - n_toxic", 1 - share))
-    )
-    clear = extend(counts, surprise=surprise, weight="n_toxic / (n_uses + 2)").where(
-        f"weight > {literal((1 + share) / 2)} AND surprise > ln({totals['n_tested']} + 20)"
-    )
-    # If 'path' is toxic only as 'pathetic', the longer term says all.
-    longer = aggregate(_as_stems(clear), ["text"], n_longer="max(n_toxic)")
-    kept = join_large(clear, longer, ["text"], "left").where(
-        "NOT is_stem OR coalesce(n_longer, 0) < 0.9D * n_toxic"
-    )
-    return sorted(Term(*row) for row in kept.select("text", "weight", "is_stem").collect())
-
-
-def _send(
-    spark: SparkSession, terms: Sequence[Term], harmless: Sequence[str]
-) -> PerWorker[Lexicon]:
-    # Plain tuples can be read by a worker that does not have this package.
-    return PerWorker(spark, Lexicon, [tuple(term) for term in terms], harmless)
-
-
 def _logistic_fit(x: np.ndarray, is_toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Logistic regression with a standard normal prior around ``prior``, by damped Newton steps."""
     fitted = prior

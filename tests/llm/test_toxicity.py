@@ -1,6 +1,11 @@
 """Fuzzy lexicon matching and toxicity scores. All abusive sentences are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 from string import ascii_lowercase
 
 import pyarrow as pa
@@ -8,10 +13,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelcast.llm.levenshtein import LONGEST_TERM, LexiconTrie
+from panelcast.llm.levenshtein import LONGEST_TERM, LexiconTrie, LongTerms
+from panelcast.llm.toxic_lexicon import LEXICON_SCHEMA
 from panelcast.llm.toxic_terms import PER_EDIT, Lexicon, Term
 from panelcast.llm.toxicity import SEED_TERMS, ToxicityModel
 from panelcast.operators.relational import small_frame
+from panelcast.sources.scratch import measure
 from tests.llm import brute_force
 from tests.llm.support import documents, listed, odd_rows, ordered, prose
 
@@ -29,8 +36,44 @@ def fitted(spark, rows: list[tuple[int, str, int]]) -> ToxicityModel:
     return ToxicityModel.fit(documents(spark, [row[:2] for row in rows]), labels)
 
 
+def entries(model: ToxicityModel) -> set[Term]:
+    return {Term(*row) for row in model.lexicon.rows.select(*Term._fields).collect()}
+
+
 def learned(model: ToxicityModel) -> set[str]:
-    return {term.spelling for term in model.terms if term not in SEED_TERMS}
+    return {term.spelling for term in entries(model) if term.weight and term not in SEED_TERMS}
+
+
+def harmless(model: ToxicityModel) -> set[str]:
+    return {term.spelling for term in entries(model) if not term.weight}
+
+
+def plain_score(text: str, lexicon: list[Term]) -> float:
+    """The unfitted score of a text of letters, spaces and quotation marks, word by word."""
+    found = list(re.finditer("[a-z]+", text))
+    words, marks = [word[0] for word in found], [of.start() for of in re.finditer('"', text)]
+    opening = {of.start() for of in re.finditer('(?<![a-z])"(?=[a-z])', text)}
+    quotations = [
+        [at for at, word in enumerate(found) if first < word.start() < last]
+        for first, last in pairwise(marks)
+        if first in opening and last not in opening
+    ]
+    hits = []
+    for at, word in enumerate(words):
+        weights = [0.0]
+        for spelling, weight, is_stem in lexicon:
+            parts = [word[:end] for end in range(1, len(word))] if is_stem else [word]
+            edits = min((brute_force.edit_distance(of, spelling) for of in parts), default=9)
+            if word[0] == spelling[0] and edits <= (len(spelling) > 4) + (len(spelling) > 8):
+                weights.append(weight * 0.7**edits * (Term(word, 0) not in lexicon))
+        near = set(words[max(0, at - 4) : at + 5])
+        is_quoted = any(at in of and max(at - of[0], of[-1] - at) <= 25 for of in quotations)
+        factor = 1.5 if "you" in near and not is_quoted else 0.4 if "said" in near else 1
+        hits.append(max(weights) * factor * (0.25 if is_quoted else 1))
+    evidence = sum(hit / math.sqrt(Counter(words)[word]) for hit, word in zip(hits, words))
+    density = math.log1p(100 * evidence / (len(words) + 20))
+    logit = -5 + 1.5 * math.log1p(evidence) + 4 * density + 2 * max(hits, default=0)
+    return 1 / (1 + math.exp(-logit))
 
 
 @settings(max_examples=300, deadline=None)
@@ -53,6 +96,54 @@ def test_words_far_longer_than_any_term_do_not_match():
     assert found.T.tolist() == [[0, 0, 0], [1, 0, 2]]
 
 
+def test_terms_of_any_length_match_within_two_edits():
+    chance = random.Random(0)
+    terms = ["a" + "".join(chance.choices("ab", k=size)) for size in (28, 29, 40)]
+    terms.append(terms[-1][:30] + "cc")
+    words = []
+    for word in chance.choices(terms, k=200):
+        for at in chance.sample(range(1, len(word)), chance.randrange(4)):
+            pair = word[at : at + 2]
+            word = word[:at] + chance.choice([pair[::-1], pair[1:], f"c{pair}"]) + word[at + 2 :]
+        words.append(word)
+    distances = [
+        [w, t, brute_force.edit_distance(word[1:], term[1:])]
+        for w, word in enumerate(words)
+        for t, term in enumerate(terms)
+    ]
+    found = LongTerms(terms).matches(pa.array(words))
+    assert sorted(found.T.tolist()) == [match for match in distances if match[2] <= 2]
+
+
+@pytest.mark.parametrize("block_bytes", [10_000, 50])
+def test_scores_equal_a_plain_scorer_in_any_blocks(spark, block_bytes):
+    lexicon = [Term("wazzock", 0.5), Term("wazzocks", 0.9), Term("snarf", 0.3, True)]
+    lexicon += [Term("snarfed", 0), Term("wazzack", 0)]
+    parts = "wazzock wazock wazzack snarfle snrafing snarfed you said".split() + ["plain"] * 30
+    chance = random.Random(4)
+
+    def text(n_words: int) -> str:
+        ends = chance.choices([" ", ' "', '" ', '"'], [30, 1, 1, 0.3], k=n_words)
+        return "".join(chance.choice(parts) + end for end in ends)
+
+    texts = [text(n % 90) for n in range(120)]
+    model = ToxicityModel(measure(small_frame(spark, lexicon, LEXICON_SCHEMA)))
+    found = scores(spark, replace(model, block_bytes=block_bytes), texts)
+    assert found == pytest.approx([plain_score(text, lexicon) for text in texts])
+
+
+def test_texts_within_one_template_keep_their_labels(spark):
+    slurs = ["wazzock", "grumblewortish" * 3]
+
+    def text(n: int) -> str:
+        return f"{prose(n, 40)} {slurs[n // 10 % 2] * (n % 10 == 0)} {prose(9_999, 400)}"
+
+    model = fitted(spark, [(n, text(n), int(n % 10 == 0)) for n in range(600)])
+    assert set(slurs) <= learned(model) <= {*slurs, *(of[:n] for of in slurs for n in range(9))}
+    found = scores(spark, model, [text(n) for n in range(600, 900)])
+    assert [n for n, score in enumerate(found) if score >= 0.7] == list(range(0, 300, 10))
+
+
 def test_a_stem_may_be_misspelt_like_a_word_of_its_length():
     lexicon = Lexicon([Term("wazzock", 1, True), Term("snar", 1, True)], ["wazzocean"])
     # The misspellings are made up for the test.
@@ -88,8 +179,8 @@ def test_a_fitted_model_is_right_on_documents_that_it_never_saw(spark):
     labels += [(0, 0), (None, 1), (401, None), (1_000, 0)]
     docs = documents(spark, rows + odd_rows())
     model = ToxicityModel.fit(docs, small_frame(spark, labels, "doc_id bigint, toxic int"))
-    assert {term.spelling for term in model.terms if term not in SEED_TERMS} == set(slurs)
-    assert "snaffle" in model.harmless
+    assert learned(model) == set(slurs)
+    assert "snaffle" in harmless(model)
     found = listed(model.score(docs), "doc_id", "score")
     assert ordered(row[:1] for row in found) == listed(docs, "doc_id")
     assert {of for of, score in found if score >= 0.7} == set(range(0, 750, 5))
@@ -103,7 +194,7 @@ def test_a_toxic_group_with_a_third_of_the_rows_counts_once(spark):
     copies += [(n, f"{rows[0][1]} {prose(n, 7)} ticket{n}", 1) for n in range(2_050, 2_650)]
     alone, crowded = fitted(spark, rows), fitted(spark, rows + copies + [rows[10]] * 100)
     assert learned(crowded) == {"wazzock"}
-    assert set(crowded.terms) == set(alone.terms)
+    assert entries(crowded) == entries(alone)
     assert crowded.coefficients == pytest.approx(alone.coefficients)
 
 
@@ -127,7 +218,7 @@ def test_thousands_of_terms_and_all_their_harmless_lookalikes_are_kept(spark):
     rows += [(n, " ".join(chance.sample(alike, len(alike))), 0) for n in range(10, 13)]
     model = fitted(spark, rows)
     assert {spelling for spelling in learned(model) if len(spelling) > 6} == set(slurs)
-    assert set(model.harmless) == set(alike)
+    assert harmless(model) == set(alike)
 
 
 def test_without_labels_the_model_is_the_unfitted_one(spark):
