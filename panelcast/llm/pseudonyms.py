@@ -2,18 +2,20 @@
 
 A value that passes its format's validation is read as a row of digits, each with a radix of its
 own, and a Feistel network permutes that row. Check digits are then computed anew. So a pseudonym
-is valid and as long as the original, equal values get equal pseudonyms in all documents without
+is valid in the format of the original, equal values get equal pseudonyms in all documents without
 any table or shuffle, different values never share one, and the key turns it back.
 """
 
 import hashlib
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.sql import literal
-from panelcast.llm.formulas import interleave, let
+from panelcast.functions.sql import literal, literal_array
+from panelcast.llm.alphabets import ASCII_ALPHABETS, all_alphabets
+from panelcast.llm.formulas import interleave, let, running
 from panelcast.operators.relational import extend, project
 
 FEISTEL_STEPS = 10
@@ -32,6 +34,30 @@ IBAN_COUNTRIES = {
     28: "HU PL",
 }
 
+# Telephone country codes, of which none begins another; and those whose national numbers have fewer
+# than the usual ten digits, by that length.
+COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d"
+SHORTER_PHONE_NUMBERS = {
+    8: "45 47 65 852",
+    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66 84 351 353 358 380 420 421 966 971 972",
+}
+
+MONTHS = """January February March April May June July August September October November
+    December""".split()
+DATE_LAYOUTS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy", "M/d/yyyy", "d.M.yyyy"),
+    *("d MMMM yyyy", "MMMM d, yyyy", "d MMM yyyy", "MMM d, yyyy"),
+)
+_DATE_FIELDS = {
+    "yyyy": r"\d{4}",
+    "MMMM": "|".join(MONTHS),
+    "MMM": "|".join(month[:3] for month in MONTHS),
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "M": r"\d\d?",
+    "d": r"\d\d?",
+}
+
 # Dates from 1900 to 2099 are permuted among themselves. They are 17 · 4,297 days.
 _FIRST_DAY, _LAST_DAY = "DATE'1900-01-01'", "DATE'2099-12-31'"
 _DAY_RADICES = (17, 4_297)
@@ -61,18 +87,28 @@ class Feistel:
         network = f"aggregate({steps}, {start}, (state, step) -> {let('seed', seed, half)})"
         return let("radix", radices, network)
 
-    def symbols(self, value: str, tweak: str) -> str:
-        """Permute the ASCII digits and letters of ``value``; keep their case and all the rest."""
-        zero = "CASE WHEN symbol <= '9' THEN 48 WHEN symbol <= 'Z' THEN 65 ELSE 97 END"
+    def symbols(self, value: str, tweak: str, alphabets: Sequence[range] = ASCII_ALPHABETS) -> str:
+        """Permute the symbols of ``value``, each within its one of the ``alphabets``.
+
+        All other characters stay. The result is null if there is nothing to permute.
+        """
+        listed = ", ".join(f"{alphabet.start}:{len(alphabet)}" for alphabet in alphabets)
+        sizes = f"map_entries(CAST(str_to_map('{listed}', ', ') AS map<int, int>))"
+        holds = "alphabet -> code >= alphabet.key AND code < alphabet.key + alphabet.value"
+        own = f"coalesce(get(filter({sizes}, {holds}), 0), named_struct('key', code, 'value', 1))"
         permuted = self.digits(
-            f"transform(symbols, symbol -> ascii(symbol) - {zero})",
-            "transform(symbols, symbol -> if(symbol <= '9', 10, 26))",
-            f"{tweak} || size(symbols)",
+            "zip_with(codes, owns, (code, own) -> code - own.key)",
+            "owns.value",
+            f"{tweak} || size(codes)",
         )
-        spelt = f"zip_with(symbols, {permuted}, (symbol, number) -> chr({zero} + number))"
-        rewritten = interleave("split(part, '[0-9A-Za-z]')", spelt)
-        symbols = "regexp_extract_all(part, '[0-9A-Za-z]', 0)"
-        return let("part", value, let("symbols", symbols, rewritten))
+        character = "decode(unhex(lpad(hex(own.key + number), 8, '0')), 'UTF-32')"
+        spelt = f"zip_with(owns, {permuted}, (own, number) -> {character})"
+        symbol = literal(r"[0-9\p{L}]")
+        rewritten = interleave(f"split(part, {symbol})", spelt)
+        changed = f"if(array_max(owns.value) > 1, {rewritten}, NULL)"
+        codes = f"transform(regexp_extract_all(part, {symbol}, 0), symbol -> ascii(symbol))"
+        owns = f"transform(codes, code -> {own})"
+        return let("part", value, let("codes", codes, let("owns", owns, changed)))
 
 
 @dataclass(frozen=True)
@@ -87,7 +123,7 @@ class Format:
 def _email(feistel: Feistel) -> str:
     """The domain stays."""
     domain = "substring_index(value, '@', -1)"
-    mailbox = feistel.symbols("substring_index(value, '@', 1)", f"lower({domain})")
+    mailbox = feistel.symbols("substring_index(value, '@', 1)", f"lower({domain})", all_alphabets())
     return f"{mailbox} || '@' || {domain}"
 
 
@@ -105,16 +141,27 @@ def _iban(feistel: Feistel) -> str:
 
 
 def _card(feistel: Feistel) -> str:
-    """The first digit, which names the network, stays. The last is the Luhn check digit."""
+    """The first two digits, which name the network, stay. The last is the Luhn check digit.
 
-    def check(body: str) -> str:
-        digits = f"CAST(reverse(regexp_extract_all({body}, '[0-9]', 0)) AS array<int>)"
-        terms = f"transform({digits}, (d, i) -> if(i % 2 = 0, 2 * d - if(d > 4, 9, 0), d))"
-        return f"string(pmod(-aggregate({terms}, 0, (so_far, term) -> so_far + term), 10))"
+    Every fourth digit keeps the Luhn sum of its group. So a number that overlaps the card, as in
+    '4000 4111 1111 1111 1111', is valid afterwards only if it was before, and restoring is exact.
+    """
+
+    def luhn(digits: str, doubled: str) -> str:
+        terms = f"transform({digits}, (d, k) -> if(k % 2 = {doubled}, 2 * d - if(d > 4, 9, 0), d))"
+        return f"aggregate({terms}, 0, (so_far, term) -> so_far + term)"
 
-    middle = feistel.symbols("substr(value, 2, length(value) - 2)", "'card'")
-    pseudonym = let("body", f"left(value, 1) || {middle}", f"body || {check('body')}")
-    return f"if(right(value, 1) = {check('left(value, length(value) - 1)')}, {pseudonym}, NULL)"
+    is_free = "i > 1 AND i % 4 < 3"
+    free = feistel.digits(f"filter(body, (d, i) -> {is_free})", "array_repeat(10, 19)", "'card'")
+    drawn = let("free", free, f"transform(body, (d, i) -> if({is_free}, free[i - 2 - i div 4], d))")
+    before, after = (luhn(f"slice({digits}, i - 2, 3)", "0") for digits in ("body", "drawn"))
+    balanced = f"transform(drawn, (n, i) -> if(i % 4 = 3, pmod(n + {before} - {after}, 10), n))"
+    checked = f"array_append(new, pmod(-{luhn('new', 'size(old) % 2')}, 10))"
+    digits = let("new", let("drawn", drawn, balanced), checked)
+    pseudonym = let("body", "slice(old, 1, size(old) - 1)", digits)
+    written = interleave("split(value, '[0-9]')", pseudonym)
+    old = "CAST(regexp_extract_all(value, '[0-9]', 0) AS array<int>)"
+    return let("old", old, f"if({luhn('old', 'size(old) % 2')} % 10 = 0, {written}, NULL)")
 
 
 def _social_security_number(feistel: Feistel) -> str:
@@ -131,11 +178,21 @@ def _social_security_number(feistel: Feistel) -> str:
 
 
 def _phone(feistel: Feistel) -> str:
-    """Only the last ten digits change, so a number is linked with and without its '+1'."""
-    last_digits = literal(r"(?<!\+)(?:\d\D*){1,10}\z")
-    national = feistel.symbols("national", "'phone'")
-    rewritten = f"left(value, length(value) - length(national)) || {national}"
-    return let("national", f"regexp_extract(value, {last_digits}, 0)", rewritten)
+    """The country code stays, so a number is linked with and without it."""
+    prefix = literal(rf"\A\+(?:{COUNTRY_CODE}){_TRUNK_PREFIX}")
+    national = feistel.symbols("substr(value, length(prefix) + 1)", "'phone'")
+    return let("prefix", f"regexp_extract(value, {prefix}, 0)", f"prefix || {national}")
+
+
+def _international_number() -> str:
+    """A pattern that ends a number with the group of digits that completes its country's length."""
+    by_length = {length: codes.replace(" ", "|") for length, codes in SHORTER_PHONE_NUMBERS.items()}
+    by_length[10] = f"(?!{'|'.join(by_length.values())})(?>{COUNTRY_CODE})"
+    numbers = (
+        rf"(?:{codes}){_TRUNK_PREFIX}(?:[ ()-]{{0,2}}\d){{6,{length}}}"
+        for length, codes in by_length.items()
+    )
+    return rf"\+(?:{'|'.join(numbers)})\d{{0,4}}"
 
 
 def _ip_address(feistel: Feistel) -> str:
@@ -151,26 +208,40 @@ def _ip_address(feistel: Feistel) -> str:
     return let("old", octets, f"if({is_valid}, {pseudonym}, NULL)")
 
 
-def _date_format(layout: str) -> Format:
-    """Days of the calendar in one ``layout``. A day has the same pseudonym in all layouts."""
-    fields = [f"substr(value, {layout.index(of) + 1}, {len(of)})" for of in ("yyyy", "MM", "dd")]
-    high, low = _DAY_RADICES
-
-    def pseudonym(feistel: Feistel) -> str:
-        number = f"datediff(day, {_FIRST_DAY})"
-        digits = f"array({number} div {low}, {number} % {low})"
-        written = f"date_format(date_add({_FIRST_DAY}, new[0] * {low} + new[1]), '{layout}')"
-        moved = let("new", feistel.digits(digits, f"array({high}, {low})", "'date'"), written)
-        day = f"try_cast(concat_ws('-', {', '.join(fields)}) AS date)"
-        return let("day", day, f"if(day >= {_FIRST_DAY} AND day <= {_LAST_DAY}, {moved}, NULL)")
+def _date_pattern(layout: str) -> str:
+    parts = re.findall("y+|M+|d+|.", layout)
+    return "".join(f"(?:{_DATE_FIELDS.get(part) or re.escape(part)})" for part in parts)
 
-    pattern = "".join(r"\d" if symbol.isalpha() else f"[{symbol}]" for symbol in layout)
-    return Format("date", pattern, pseudonym)
 
+def _date(feistel: Feistel) -> str:
+    """A day has the same pseudonym in all ``DATE_LAYOUTS``, and is written in its own."""
+    layouts = " ".join(
+        f"WHEN value RLIKE {literal(f'^{_date_pattern(layout)}$')} THEN '{layout}'"
+        for layout in DATE_LAYOUTS
+    )
+    fields = """map_from_arrays(
+        regexp_extract_all(layout, '([yMd])+'), regexp_extract_all(value, '[0-9A-Za-z]+', 0))"""
+    named = f"array_position({literal_array(month[:3] for month in MONTHS)}, left(field.M, 3))"
+    month = f"coalesce(try_cast(field.M AS int), {named})"
+    day = let("field", fields, f"try_cast(concat_ws('-', field.y, {month}, field.d) AS date)")
+    (high, low), number = _DAY_RADICES, f"datediff(day, {_FIRST_DAY})"
+    digits = f"array({number} div {low}, {number} % {low})"
+    written = f"date_format(date_add({_FIRST_DAY}, new[0] * {low} + new[1]), layout)"
+    moved = let("new", feistel.digits(digits, f"array({high}, {low})", "'date'"), written)
+    pseudonym = let("day", day, f"if(day >= {_FIRST_DAY} AND day <= {_LAST_DAY}, {moved}, NULL)")
+    return let("layout", f"CASE {layouts} END", pseudonym)
+
+
+# The '(0)' that some write after a country code.
+_TRUNK_PREFIX = r"(?: ?\(\d\))?+"
+# Scripts that put no spaces between words. A mailbox does not run on from them into other letters.
+_UNSPACED = r"\u0E00-\u0EFF\u3000-\u9FFF"
+_MAILBOX = "|".join(rf"[\d._%+\-[\p{{L}}\p{{M}}&&[{of}{_UNSPACED}]]]{{1,64}}+" for of in ("^", ""))
+_DOMAIN = rf"[\p{{L}}\d-]++(?:\.(?:[\d\-[\p{{L}}&&[^{_UNSPACED}]]]++|\p{{L}}++)){{1,8}}"
 
 # What is recognised. Of two formats that match at the same place, the earlier one applies.
 FORMATS = (
-    Format("email", r"[\p{L}\d._%+-]{1,64}+@[A-Za-z\d-]++(?:\.[A-Za-z\d-]++){1,8}", _email),
+    Format("email", f"(?:{_MAILBOX})@{_DOMAIN}", _email),
     Format(
         "iban",
         "|".join(
@@ -179,22 +250,30 @@ FORMATS = (
         ),
         _iban,
     ),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format(
+        "card",
+        # A year before a whole card is not the first group of one, even if Luhn would agree.
+        r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+        r"|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}",
+        _card,
+    ),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|" + _international_number(),
         _phone,
     ),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    *map(_date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy")),
+    Format("date", "|".join(map(_date_pattern, DATE_LAYOUTS)), _date),
 )
 KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))
 
-# A value is no part of a longer word or dotted number, but a time of day may follow it.
-_ANY_FORMAT = literal(
-    rf"(?<![A-Za-z\d])(?<!\d\.)(?:{'|'.join(each.pattern for each in FORMATS)})"
-    r"(?:(?=T\d)|(?![A-Za-z\d]|\.\d))"
+# A value is no part of a longer word or dotted number, but a time of day may follow it. This only
+# looks ahead, so it finds one at every place, also within a look-alike that fails validation.
+# Every value has a digit or an '@' in or right after its first word, which is cheap to ask first.
+_AT_A_VALUE = literal(
+    r"(?<![A-Za-z\d])(?=[^\s\d@]{0,64}+ ?[\d@])(?<!\d\.)"
+    rf"(?=({'|'.join(each.pattern for each in FORMATS)})(?:(?=T\d)|(?![A-Za-z\d]|\.\d)))"
 )
 
 
@@ -203,8 +282,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Returns a row for each row of ``docs``: ``doc_id``, the new ``text``, and ``n_<kind>`` for each
     of ``KINDS``. Look-alikes that fail validation stay as they are, and so do null and empty texts.
-    Repeated rows and rows without an id are rewritten like any other, texts of any length in full,
-    and other columns are ignored.
+    Of valid values that overlap, the first is replaced. Repeated rows and rows without an id are
+    rewritten like any other, and texts of any length in full. Other columns are ignored, and an
+    empty table gives no rows.
 
     A digest of the key is part of the query plan, so event logs must be kept as safe as the key.
     """
@@ -212,29 +292,55 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """The inverse of :func:`pseudonymize`, with the same columns."""
+    """The inverse of :func:`pseudonymize`, with the same columns.
+
+    A date always gets its day back, but its layout only as far as the pseudonym shows it: by way
+    of '12/25/2001', '3/5/1980' returns as '03/05/1980', and 'Mar' by way of 'May' as 'March'.
+    """
     return _rewrite(docs, Feistel(key, inverse=True))
 
 
 def _rewrite(docs: DataFrame, feistel: Feistel) -> DataFrame:
     if not feistel.key:
         raise ValueError("Pseudonyms need a key")
+    rows = project(docs, [], doc_id="bigint(doc_id)", text="string(text)")
+    # Looking for a digit or an '@' is much cheaper than the pattern.
+    taken = _without_overlaps(_valid_values(feistel))
+    found = extend(rows, found=f"if(text RLIKE '[0-9@]', {taken}, array())")
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(found, one -> one.kind = '{kind}')))" for kind in KINDS
+    }
+    gaps = """zip_with(array_prepend(found.end, 0), array_append(found.start, length(bytes)),
+        (first, end) -> string(substr(bytes, first + 1, end - first)))"""
+    rewritten = let("bytes", "binary(make_valid_utf8(text))", interleave(gaps, "found.pseudonym"))
+    return project(found, ["doc_id"], text=f"if(size(found) = 0, text, {rewritten})", **counts)
+
+
+def _valid_values(feistel: Feistel) -> str:
+    """A formula for the valid values in ``text``: their bytes from start to end, and pseudonyms."""
+    place = "'start', ends[i] - 1, 'end', ends[i] - 1 + octet_length(value)"
     cases = " ".join(
-        f"WHEN value RLIKE {literal(f'^(?:{each.pattern})$')}"
-        f" THEN named_struct('kind', '{each.kind}', 'pseudonym', {each.pseudonym(feistel)})"
+        f"WHEN value RLIKE {literal(f'^(?:{each.pattern})$')} THEN"
+        f" named_struct({place}, 'kind', '{each.kind}', 'pseudonym', {each.pseudonym(feistel)})"
         for each in FORMATS
     )
-    # Every format has a digit or an '@', and looking for these is much cheaper than the pattern.
-    found = extend(
-        project(docs, [], doc_id="bigint(doc_id)", text="string(text)"),
-        found=f"if(text RLIKE '[0-9@]', regexp_extract_all(text, {_ANY_FORMAT}, 0), array())",
-    )
-    judged = extend(found, judged=f"transform(found, value -> CASE {cases} END)")
-    fillings = "zip_with(found, judged, (value, result) -> coalesce(result.pseudonym, value))"
-    counts = {
-        f"n_{kind}": f"bigint(size(filter(judged,"
-        f" result -> result.kind = '{kind}' AND result.pseudonym IS NOT NULL)))"
-        for kind in KINDS
-    }
-    rewritten = interleave(f"split(text, {_ANY_FORMAT})", fillings)
-    return project(judged, ["doc_id"], text=f"if(size(found) = 0, text, {rewritten})", **counts)
+    # With a space before the text, a piece of it ends where each value starts.
+    pieces = f"transform(split(' ' || text, {_AT_A_VALUE}), piece -> octet_length(piece))"
+    judged = f"transform(regexp_extract_all(text, {_AT_A_VALUE}), (value, i) -> CASE {cases} END)"
+    valid = f"filter({judged}, one -> one.pseudonym IS NOT NULL)"
+    return let("ends", running(pieces, "own + earlier"), valid)
+
+
+def _without_overlaps(values: str) -> str:
+    """From left to right, those ``values`` that start after the end of the last one taken.
+
+    Only a chain of overlapping values has to be walked, so a text with many values stays cheap.
+    """
+    is_head = "i = 0 OR one.start >= reach[i - 1]"
+    heads = f"filter(transform(valid, (one, i) -> if({is_head}, i, -1)), i -> i >= 0)"
+    rest = "slice(valid, head + 2, coalesce(get(heads, k + 1), size(valid)) - head - 1)"
+    step = "if(one.start < element_at(taken, -1).end, taken, array_append(taken, one))"
+    chain = f"aggregate({rest}, slice(valid, head + 1, 1), (taken, one) -> {step})"
+    found_heads = let("reach", running("valid.end", "greatest(own, earlier)"), heads)
+    chains = let("heads", found_heads, f"flatten(transform(heads, (head, k) -> {chain}))")
+    return let("valid", values, chains)
