@@ -3,17 +3,23 @@
 A window as long as the shortest pattern slides over the text. A table says, for the block of bytes
 at the window's end, how far it can move before any pattern could fit. Only where that is 0 are
 patterns looked at: those in the bucket of that block, and of them those that begin like the window.
-The text is divided into lanes that all advance together, so each step is one array operation.
+However many patterns share a bucket, one look-up for each of their lengths finds those that are
+left to compare. The text is divided into lanes that all advance together, so each step is one array
+operation.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import xxhash
+
+from panelcast.llm.batches import ranges
 
 # Patterns are searched in classes of length, so that a short one can't slow down all others.
 _CLASS_BORDERS = (4, 8, 16, 32)
 _LONGEST_WINDOW = 64
 _LANE_BYTES = 512
+_STOPS_AT_ONCE = 8_192
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -21,33 +27,39 @@ class WuManber:
     """Patterns that are the stretches of ``source`` from ``starts`` to ``ends``."""
 
     def __init__(self, source: bytes, starts: np.ndarray, ends: np.ndarray):
-        self._source, self._starts, self._ends = source, starts, ends
+        self._source, self._starts, self._ends = memoryview(source), starts, ends
         eights, classes = _eights(source), np.digitize(ends - starts, _CLASS_BORDERS)
-        members = (np.flatnonzero(classes == each) for each in np.unique(classes))
-        self._tables = [
-            _Tables(eights, patterns, starts[patterns], (ends - starts)[patterns].min())
-            for patterns in members
-        ]
+        members = (classes == each for each in np.unique(classes))
+        self._tables = [_Tables(eights, starts[own], (ends - starts)[own]) for own in members]
+        digests = _digests(self._source, starts, ends)
+        self._by_digest = np.argsort(digests)
+        self._digests = digests[self._by_digest]
 
     def search(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The position and the number of the pattern of every occurrence, overlapping ones too."""
-        eights = _eights(text)
         found = (
             (position, pattern)
-            for tables in self._tables
-            for position, bucket in tables.candidates(eights)
-            for pattern in bucket
+            for position, pattern in self.suspects(text)
             if text.startswith(self._source[self._starts[pattern] : self._ends[pattern]], position)
         )
         positions, patterns = np.fromiter(found, np.dtype((np.int64, 2))).T
         return positions, patterns
 
+    def suspects(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """The positions and patterns that only a direct comparison can decide."""
+        eights = _eights(text)
+        for tables in self._tables:
+            for positions, lengths in tables.candidates(eights):
+                digests = _digests(memoryview(text), positions, positions + lengths)
+                asking, places = _equal_entries(self._digests, digests)
+                yield from zip(positions[asking].tolist(), self._by_digest[places].tolist())
+
 
 class _Tables:
-    """The shift table and the buckets of one class of patterns."""
+    """The shift table of one class of patterns, and the distinct lengths in each of its buckets."""
 
-    def __init__(self, eights: np.ndarray, patterns: np.ndarray, starts: np.ndarray, shortest: int):
-        window = min(int(shortest), _LONGEST_WINDOW)
+    def __init__(self, eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        window = min(int(lengths.min()), _LONGEST_WINDOW)
         block = min(8, (window + 1) // 2)
         self._mask, self._last_block = np.uint64(2 ** (8 * block) - 1), window - block
         self._bits = min(26, max(16, (64 * len(starts)).bit_length()))
@@ -56,11 +68,11 @@ class _Tables:
         for offset in range(self._last_block + 1):
             self._shifts[self._hash(eights[starts + offset])] = self._last_block - offset
         keys = self._key(eights, starts)
-        order = np.argsort(keys)
-        self._keys, self._patterns = keys[order], patterns[order]
+        entries = np.stack([keys, lengths])[:, np.lexsort((lengths, keys))]
+        self._keys, self._lengths = entries[:, np.diff(entries, prepend=-1).any(axis=0)].copy()
 
-    def candidates(self, eights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The positions that could not be skipped, each with the patterns to compare there."""
+    def candidates(self, eights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions that could not be skipped, each once for every length in its bucket."""
         end = len(eights) - self._last_block
         positions = np.arange(0, end, _LANE_BYTES)
         limits, stops = np.minimum(positions + _LANE_BYTES, end), [positions[:0]]
@@ -70,11 +82,10 @@ class _Tables:
             positions = positions + np.maximum(shifts, 1)
             running = positions < limits
             positions, limits = positions[running], limits[running]
-        positions = np.concatenate(stops)
-        keys = self._key(eights, positions)
-        firsts, ends = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        for position, first, end in np.column_stack([positions, firsts, ends])[firsts < ends]:
-            yield position, self._patterns[first:end]
+        stops = np.concatenate(stops)
+        for positions in np.split(stops, range(_STOPS_AT_ONCE, len(stops), _STOPS_AT_ONCE)):
+            asking, places = _equal_entries(self._keys, self._key(eights, positions))
+            yield positions[asking], self._lengths[places]
 
     def _key(self, eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The hash of a window's last block, which is its bucket, and then that of its first."""
@@ -85,6 +96,17 @@ class _Tables:
         return ((blocks & self._mask) * _ODD_MULTIPLIER >> (64 - self._bits)).view(np.int64)
 
 
+def _equal_entries(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of equal values, its place among the ``wanted`` and among the ``ordered``."""
+    firsts, ends = (np.searchsorted(ordered, wanted, side) for side in ("left", "right"))
+    return np.repeat(np.arange(len(wanted)), ends - firsts), ranges(firsts, ends - firsts)
+
+
+def _digests(data: memoryview, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    stretches = (data[start:end] for start, end in zip(starts.data, ends.data))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, stretches), np.uint64, len(starts))
+
+
 def _eights(data: bytes) -> np.ndarray:
     """For each position, the eight bytes from there as one number."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)

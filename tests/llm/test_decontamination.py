@@ -46,6 +46,16 @@ def test_every_occurrence_of_every_pattern_is_found(seed, stretches):
     assert sorted(zip(*WuManber(text, starts, starts + lengths).search(text))) == expected
 
 
+def test_patterns_with_one_opening_are_not_compared_one_by_one():
+    opening = prose(1, 12)
+    patterns = [f"{opening} {prose(n, 4)}.".encode() for n in range(10_000)]
+    ends = np.cumsum(list(map(len, patterns)))
+    matcher = WuManber(b"".join(patterns), np.append(0, ends[:-1]), ends)
+    text = " ".join(f"{opening} {prose(n, 4)}." for n in range(9_990, 10_300)).encode()
+    expected = [(text.index(patterns[n]), n) for n in range(9_990, 10_000)]
+    assert sorted(matcher.suspects(text)) == sorted(zip(*matcher.search(text))) == expected
+
+
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 300])
 def test_hits_equal_those_of_looking_up_every_window(spark, block_bytes):
     words = prose(2, 13).split()
