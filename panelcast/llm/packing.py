@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from panelcast.llm.batches import bounds_of, map_slices, owners_of, small_batches
 from panelcast.llm.byte_bpe import load_tokenizer
 from panelcast.llm.corpus import texts
-from panelcast.operators.joins import join_large
+from panelcast.operators.joins import attach, join_large
+from panelcast.operators.ordering import with_positions
 from panelcast.operators.relational import aggregate, extend, project
-from panelcast.sources.scratch import materialize_with_totals
+from panelcast.sources.scratch import materialize_with_totals, measure
 
 SEQUENCE_LENGTH = 2_048
 PIECES_PER_POOL = 16_384
 # What each piece carries along by default: its ids, as little-endian unsigned 32-bit numbers.
 IDS = {"ids": "ids"}
 
+_PIECE_KEY = "xxhash64(doc_id, start, ids)"
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -38,29 +40,43 @@ def pack_documents(
     :func:`pack_pool`, and the places are joined back. So no task ever holds a pool's ids.
 
     A null or empty text is one piece that holds only ``end_id``. Repeated rows and rows without an
-    id are each packed on their own, and other columns are ignored. Equally long pieces are placed
-    in order of ``doc_id``.
+    id are each packed on their own, other columns are ignored, and an empty table gives no rows.
+    Equally long pieces are placed in order of ``doc_id``. Which pieces share a sequence depends on
+    the rows alone, not on their partitions.
     """
     cut = cut_documents(docs, tokenizer_file, sequence_length, end_id)
-    carried = project(cut, ["doc_id", "piece", "start", "length"], **payload)
+    carried = project(cut, ["doc_id", "piece", "start", "length"], **payload, _key=_PIECE_KEY)
     is_short = f"length < {sequence_length}"
-    numbered = extend(carried, _row="monotonically_increasing_id()")
+    numbered = extend(carried, _place="monotonically_increasing_id()")
     with small_batches(docs.sparkSession):
         pieces, totals = materialize_with_totals(numbered, "pieces", n=f"count_if({is_short})")
     n_pools = max(1, math.ceil(totals["n"] / pieces_per_pool))
 
     def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        ordered = pool.sort_by([("length", "descending"), ("doc_id", "ascending")])
+        ordered = pool.sort_by("_key").sort_by([("length", "descending"), ("doc_id", "ascending")])
         bins, offsets = pack_pool(ordered["length"].to_numpy(), sequence_length)
         sequences = 2 * (bins * n_pools + key[0].as_py())
-        return pa.table({"_row": ordered["_row"], "sequence_id": sequences, "offset": offsets})
+        return pa.table({"_place": ordered["_place"], "sequence_id": sequences, "offset": offsets})
 
     short = pieces.where(is_short)
-    pools = project(short, ["_row", "doc_id", "length"], pool=f"pmod(xxhash64(_row), {n_pools})")
-    places = pools.groupBy("pool").applyInArrow(pack, "_row long, sequence_id long, offset long")
+    keyed = _with_distinct_keys(project(short, ["_place", "_key", "doc_id", "length"]))
+    pools = extend(keyed, pool=f"pmod(_key, {n_pools})")
+    places = pools.groupBy("pool").applyInArrow(pack, "_place long, sequence_id long, offset long")
     # Packed sequences have even numbers, and those of a single full piece odd ones.
-    full = extend(pieces.where(f"NOT {is_short}"), sequence_id="2 * _row + 1", offset="0L")
-    return full.unionByName(join_large(short, places, ["_row"])).drop("_row")
+    full = extend(pieces.where(f"NOT {is_short}"), sequence_id="2 * _place + 1", offset="0L")
+    return full.unionByName(join_large(short, places, ["_place"])).drop("_place", "_key")
+
+
+def _with_distinct_keys(pieces: DataFrame) -> DataFrame:
+    """Number the repeats of a piece into their ``_key``, so that they spread over all pools."""
+    counts = aggregate(pieces, ["_key"], n_copies="count(*)")
+    repeated = measure(counts.where("n_copies > 1"), "repeated")
+    if not repeated.n_rows:
+        return pieces
+    marked = attach(pieces, repeated, ["_key"])
+    copies = with_positions(marked.where("n_copies > 1"), ["_key"], ["_place"])
+    renamed = extend(copies, _key="xxhash64(_key, position)").drop("position")
+    return marked.where("n_copies IS NULL").unionByName(renamed).drop("n_copies")
 
 
 def cut_documents(

@@ -53,3 +53,22 @@ def test_sequences_hold_every_document_once_and_whole(spark):
         unpacked += [(doc_id, piece.tolist()) for doc_id, piece in zip(sequence.doc_ids, pieces)]
     packed.unpersist()
     assert ordered(unpacked) == ordered((of[0], of[4]) for of in expected)
+
+
+def test_ties_go_to_the_tightest_gap_and_to_the_smallest_id(spark):
+    assert sum_of_squares(np.array([7, 9, 1]), 12)[0].tolist() == [0, 1, 1]
+    packed = pack_documents(documents(spark, [(n, " a" * 3) for n in (5, None, 2, 9)]))
+    assert listed(packed, "offset", "doc_id") == ordered([(0, 2), (4, 5), (8, 9), (12, None)])
+
+
+def test_the_same_pieces_share_a_sequence_in_any_partitions(spark):
+    rows = [(n, prose(n, n % 25)) for n in range(300)] + [(None, "again")] * 150
+
+    def sequences(docs) -> list[tuple]:
+        packed = pack_documents(docs, sequence_length=64, pieces_per_pool=100)
+        found = listed(assemble_sequences(packed), "sequence_id", "doc_ids", "offsets", "ids")
+        assert len({number // 2 % 5 for number, ids, *_ in found if None in ids}) == 5
+        return ordered(row[1:] for row in found)
+
+    other = documents(spark, rows[::-1]).repartition(5)
+    assert sequences(documents(spark, rows)) == sequences(other)
