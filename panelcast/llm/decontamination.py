@@ -55,7 +55,8 @@ def find_contamination(
 
     Null texts have no words, on either side. An item without an id hits words, but is not listed.
     Repeated items count once. Repeated documents and those without an id are each judged on their
-    own, texts of any length are searched in full, and other columns are ignored.
+    own, texts of any length are searched in full. Other columns are ignored, and an empty table
+    gives no rows.
     """
     rows = texts(docs, text_hash=TEXT_HASH)
     listed = project(benchmark, [], item_id="string(item_id)", text=TEXT)

@@ -70,7 +70,8 @@ def judge_quality(
     :func:`quality_signals`, ``failed_rules``, the ``host_failure_rate`` and ``host_blocked`` of
     :func:`host_verdicts`, and ``kept``. A null text is empty, and so too short. A document whose
     host is null is judged by the rules alone. Repeated rows and rows without an id count like any
-    other, texts of any length count in full, and other columns are ignored.
+    other, texts of any length count in full. Other columns are ignored, and an empty table gives no
+    rows.
     """
     signals = quality_signals(texts(docs, text_hash=TEXT_HASH, host=f"string({quote(host)})"))
     failures = array(f"if({fails}, {literal(name)}, NULL)" for name, fails in rules.items())

@@ -10,7 +10,7 @@ from panelcast.llm.corpus import texts
 from panelcast.llm.formulas import let, running
 from panelcast.llm.sieve import join_sifted
 from panelcast.llm.trigrams import PLACE, build_index, list_candidates, trigram_query, trigrams_of
-from panelcast.operators.relational import extend, project
+from panelcast.operators.relational import project
 
 MARKER = "[REDACTED]"
 _NO_SPANS = "CAST(array() AS array<struct<start bigint, rank int, end bigint, kind string>>)"
@@ -68,7 +68,8 @@ def find_secrets(
     without it, the trigrams that the rules ask about are indexed first.
 
     A null or empty text has no spans. Repeated rows and rows without an id are each scanned on
-    their own, texts of any length in full, and other columns are ignored.
+    their own, texts of any length in full. Other columns are ignored, and an empty table gives no
+    rows.
     """
     rows = _with_spans(texts(docs), rules, index)
     span = "named_struct('kind', span.kind, 'start', span.start, 'end', span.end)"

@@ -41,7 +41,7 @@ def shard_documents(
     which are formulas in ``text``.
 
     A null text is empty. Repeated rows get a slot each, and rows without an id come first. Texts
-    of any length stay whole, and other columns are ignored.
+    of any length stay whole, other columns are ignored, and an empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, not {n_shards}")

@@ -36,8 +36,9 @@ def count_tokens(
     are broadcast and joined where the text is read. That spares most rows the shuffle, and leaves
     no hot key in the join of the rest.
 
-    A null text is empty and has no tokens. Repeated rows and rows without an id are each counted
-    on their own, texts of any length count in full, and other columns are ignored.
+    A null text is empty and has no tokens. Repeated rows and rows without an id are each counted on
+    their own, texts of any length count in full. Other columns are ignored, and an empty table
+    gives no rows.
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_file)
     with small_batches(docs.sparkSession):

@@ -46,8 +46,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     Returns a row for each row of ``pages``, repeated ones too: ``page_id``, ``host``, ``path``, the
     ``rule`` that fits, the ``verdict``, the smallest address among its aliases as ``alias_group``,
     and the ``inherited_rule`` that blocked it through an alias. A URL that is null or has no '://'
-    has an empty host and path, no aliases, and is allowed. Null ``html`` has no links. Other
-    columns are ignored, as are rules without a host or a known action.
+    has an empty host and path, no aliases, and is allowed. Null ``html`` has no links, and URLs and
+    pages of any length are read in full. An empty table gives no rows. Other columns are ignored,
+    as are rules without a host or a known action.
     """
     read = project(pages, ["page_id"], url="string(url)", html="string(html)")
     crawled = materialize(project(read, ["page_id", "url"], targets=_targets("html")), "pages")

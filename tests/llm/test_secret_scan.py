@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import groupby
+from itertools import groupby, takewhile
+from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 from hypothesis import given, settings
@@ -40,6 +41,48 @@ def satisfies(query, text: str) -> bool:
     return query is None or query in text.lower()
 
 
+def base_spans_by_hand(text: str) -> list[tuple[str, int, int]]:
+    """The three base kinds, character by character and without any of the library's patterns."""
+    lower = brute_force.ascii_lower(text)
+
+    def past(at: int, allowed: str, most: int | None = None) -> int:
+        places = range(at, len(text))[:most]
+        return at + sum(1 for _ in takewhile(lambda k: text[k] in allowed, places))
+
+    def assign(at: int) -> tuple[int, int]:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if lower.startswith(name, at):
+                sign = past(past(at + len(name), "\"'", 1), " ")
+                start = past(past(sign + 1, " "), "\"'", 1)
+                if past(sign, ":=", 1) > sign:
+                    return start, past(start, ascii_letters + digits + "+/_.=-")
+        return at, at
+
+    def access(at: int) -> tuple[int, int]:
+        return at, past(at, ascii_uppercase + digits) if text.startswith("AKIA", at) else at
+
+    def hexadecimal(at: int) -> tuple[int, int]:
+        return at, past(at, digits + "abcdef")
+
+    spans = []
+    kinds = {"assign": (assign, 12), "access": (access, 18), "hex": (hexadecimal, 16)}
+    for kind, (match, shortest) in kinds.items():
+        at = 0
+        while at < len(text):
+            start, end = match(at)
+            spans += [(kind, start, end)] * (end - start >= shortest)
+            at = end if end > start else at + 1
+    return spans
+
+
+def test_base_spans_equal_those_of_a_scan_by_hand(spark):
+    rows = mixed_rows()[:403]
+    found = find_secrets(documents(spark, rows)).selectExpr("doc_id", "inline(spans)")
+    base = found.where("kind IN ('assign', 'access', 'hex')")
+    expected = [(doc_id, *span) for doc_id, text in rows for span in base_spans_by_hand(text)]
+    assert listed(base, "doc_id", "kind", "start", "end") == ordered(expected)
+
+
 def test_queries_ask_for_what_a_match_must_hold():
     assert trigram_query("AKIA[A-Z]+") == Combination("&", ("aki", "kia"))
     either = Combination("|", ("abc", "abd"))

@@ -2,10 +2,28 @@
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from panelcast.llm.sharding import dot_product_fit, shard_documents, write_shards
 from tests.llm.support import documents, library_ids, listed, odd_rows, ordered, prose
 
+LOADS = st.lists(st.integers(0, 4), min_size=3, max_size=3)
+
+
+@given(st.lists(LOADS, min_size=1, max_size=30), st.lists(LOADS, min_size=1, max_size=5))
+def test_placement_equals_trying_every_bin_with_ties_to_the_first(items, bins):
+    weights, room, expected = (4, 2, 1), [[9 * load for load in of] for of in bins], {}
+
+    def product(one: list[int], other: list[int]) -> int:
+        return sum(w * a * b for w, a, b in zip(weights, one, other))
+
+    for item in sorted(range(len(items)), key=lambda n: (-product(items[n], [1] * 3), n)):
+        best = min(range(len(room)), key=lambda k: (-product(room[k], items[item]), k))
+        expected[item], room[best] = best, [a - b for a, b in zip(room[best], items[item])]
+    found = dot_product_fit(np.array(items, float), 9.0 * np.array(bins), np.array(weights))
+    assert dict(enumerate(found)) == expected
+
 
 def test_an_item_goes_to_the_room_that_points_its_way():
     demands = np.array([[4.0, 1.0], [1.0, 5.0], [1.0, 1.0]])

@@ -1,8 +1,11 @@
 """URL rules and their spread to aliases. All addresses are made up for the tests."""
 
+import random
+
 from panelcast.llm.queries import URL_RULES
 from panelcast.llm.url_filter import RULE_SCHEMA, judge_urls
 from panelcast.operators.relational import extend, small_frame
+from tests.llm import brute_force
 from tests.llm.support import listed, ordered
 
 
@@ -70,5 +73,23 @@ def test_blocks_reach_every_alias_that_no_rule_allows(spark):
     assert (found[7].rule, found[13].alias_group) == ("org/fr/", "g.io/1")
 
 
+def test_verdicts_on_a_random_graph_equal_a_plain_search_of_the_aliases(spark):
+    chance = random.Random(0)
+    actions = {"a.io/": None, "spam.net/": "block", "example.net/en/": "allow"}
+    sites = chance.choices(list(actions), [12, 1, 2], k=300)
+    urls = [f"https://{site}{n}" for n, site in enumerate(sites)]
+    links = {n: chance.randrange(300) for n in chance.sample(range(250), 70)}
+    hops = [(chance.randrange(300), chance.randrange(300)) for _ in range(70)]
+    pages = [(n, urls[n], canonical(urls[links[n]]) if n in links else "") for n in range(250)]
+    found = judge(spark, pages, redirects=[(urls[one], urls[other]) for one, other in hops])
+
+    group = brute_force.components([*links.items(), *hops, *zip(range(300), range(300))])
+    blocked = {group[n] for n in group if actions[sites[n]] == "block"}
+    inherited = ["block" if group[n] in blocked else "allow" for n in range(250)]
+    expected = [(n, actions[sites[n]] or inherited[n]) for n in range(250)]
+    assert {actions[sites[n]] for n in range(250) if group[n] in blocked} == set(actions.values())
+    assert listed(found, "page_id", "verdict") == ordered(expected)
+
+
 def test_without_rules_everything_is_allowed(spark):
     assert listed(judge(spark, [(1, "https://spam.net/", "")], []), "verdict") == [("allow",)]
