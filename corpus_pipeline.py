@@ -4,7 +4,8 @@
 
 Each stage takes what the one before it kept. All but the last return the columns that they were
 given. Null and empty texts go in the first stage, and repeated rows in the second; rows without an
-id are judged by their text, and an empty table stays empty.
+id are judged by their text, and an empty table stays empty. Every stage reads texts of any length
+in full, and none minds the names of other columns.
 """
 
 import argparse
@@ -24,27 +25,48 @@ from panelcast.sources.scratch import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail a quality rule, and all those of sources that mostly do."""
+    """Drop documents that fail a quality rule, and all those of sources that mostly do.
+
+    A null or empty text is too short, and no text is too long. Repeated rows share their verdict,
+    and other columns pass unchanged.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that are 80% alike or more."""
+    """Keep the smallest id of each group of documents that are 80% alike or more.
+
+    Of rows that tie in id and text, one stays. Whole texts are compared, and null or empty ones are
+    like no other. Other columns pass unchanged.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is text of the table ``benchmark``."""
+    """Drop documents of which a twentieth or more is text of the table ``benchmark``.
+
+    Whole texts are searched, and null or empty ones stay. Repeated rows share their verdict, and
+    other columns pass unchanged.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in the place of every credential. No document is dropped."""
+    """Put a marker in the place of every credential. No document is dropped.
+
+    Whole texts are scanned, and null or empty ones stay as they are. Repeated rows get the same
+    markers, and other columns pass along.
+    """
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their CRC, and its place in a sequence."""
+    """One row per piece of a document: its token ids, their CRC, and its place in a sequence.
+
+    A long text becomes several pieces, and a null or empty one a single end token. Equally long
+    pieces are placed in order of id, and repeated rows each on their own. Other columns are
+    dropped.
+    """
     return pack_documents(docs, payload=IDS_DIGEST | IDS)
 
 
