@@ -1,7 +1,7 @@
 """Plain and slow versions of what the operators compute."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
@@ -99,3 +99,38 @@ def edit_distance(one: str, other: str) -> int:
                 options.append(table[i - 2][j - 2] + 1)
             table[i][j] = min(options)
     return table[-1][-1]
+
+
+def divergence(rows: Sequence[tuple], top_terms: int = 200) -> list[tuple]:
+    """The audit of rows of id, text, language and source, term by term."""
+    uses, holders = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+    for _, text, lang, source in rows:
+        terms = re.findall(rb"[a-z\x80-\xff]+", (text or "").encode().lower())
+        uses[lang or ""][source or ""].update(terms)
+        holders[lang or ""].update(set(terms))
+
+    def shares(counts: Counter, kept: list[bytes]) -> dict[bytes, int]:
+        divisor = sum(counts[term] for term in kept) + len(kept)
+        return {term: 1 + 10**9 * (counts[term] + 1) // divisor for term in kept}
+
+    found = []
+    for lang, sources in uses.items():
+        kept = [term for term, n_docs in holders[lang].items() if n_docs >= 3]
+        of_lang = shares(sum(sources.values(), Counter()), kept)
+        of_source = {source: shares(counts, kept) for source, counts in sources.items()}
+        for source, p in of_source.items():
+            pairs = {
+                other.encode(): sum((p[term] - q[term]) ** 2 // q[term] for term in kept)
+                for other, q in of_source.items()
+                if other != source
+            }
+            terms = {
+                term: (p[term] - q) ** 2 // q
+                for term, q in of_lang.items()
+                if sources[source][term] and p[term] > q
+            }
+            for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
+                best = sorted((-value, item) for item, value in values.items())[:limit]
+                for rank, (value, item) in enumerate(best, start=1):
+                    found.append((lang, source, part, item.decode(), -value, rank))
+    return found

@@ -1,8 +1,6 @@
 """The audit of sources against a sum over every term of every pair."""
 
 import random
-import re
-from collections import Counter, defaultdict
 from itertools import cycle
 
 import numpy as np
@@ -12,45 +10,12 @@ from hypothesis import strategies as st
 
 from panelcast.llm.divergence import UNIT, _share, audit_sources
 from panelcast.llm.run_lengths import Runs, chi_square_sums, clustered_places
+from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, ordered
 
 COLUMNS = ", lang string, source string"
 
 
-def brute_force(rows: list[tuple], top_terms: int) -> list[tuple]:
-    uses, holders = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
-    for _, text, lang, source in rows:
-        terms = re.findall(rb"[a-z\x80-\xff]+", (text or "").encode().lower())
-        uses[lang or ""][source or ""].update(terms)
-        holders[lang or ""].update(set(terms))
-
-    def shares(counts: Counter, kept: list[bytes]) -> dict[bytes, int]:
-        divisor = sum(counts[term] for term in kept) + len(kept)
-        return {term: 1 + 10**9 * (counts[term] + 1) // divisor for term in kept}
-
-    found = []
-    for lang, sources in uses.items():
-        kept = [term for term, n_docs in holders[lang].items() if n_docs >= 3]
-        of_lang = shares(sum(sources.values(), Counter()), kept)
-        of_source = {source: shares(counts, kept) for source, counts in sources.items()}
-        for source, p in of_source.items():
-            pairs = {
-                other.encode(): sum((p[term] - q[term]) ** 2 // q[term] for term in kept)
-                for other, q in of_source.items()
-                if other != source
-            }
-            terms = {
-                term: (p[term] - q) ** 2 // q
-                for term, q in of_lang.items()
-                if sources[source][term] and p[term] > q
-            }
-            for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
-                best = sorted((-value, item) for item, value in values.items())[:limit]
-                for rank, (value, item) in enumerate(best, start=1):
-                    found.append((lang, source, part, item.decode(), -value, rank))
-    return found
-
-
 def skewed_rows() -> list[tuple]:
     chance = random.Random(3)
     words = ["".join(chance.choices("abCdÉéｚ😀", k=1 + n % 4)) for n in range(900)]
@@ -72,7 +37,7 @@ def skewed_rows() -> list[tuple]:
 def test_the_audit_equals_brute_force_in_any_blocks(spark, settings):
     found = audit_sources(documents(spark, skewed_rows(), COLUMNS), **settings)
     assert found.dtypes[-2:] == [("value", "bigint"), ("rank", "int")]
-    expected = brute_force(skewed_rows(), settings["top_terms"])
+    expected = brute_force.divergence(skewed_rows(), settings["top_terms"])
     assert ordered(map(tuple, found.collect())) == ordered(expected)
 
 

@@ -144,6 +144,21 @@ def test_token_counts(spark, small, rows):
     assert listed(queries.token_counts(spark, small), "*") == expected
 
 
+def test_source_divergence(spark, small):
+    expected = brute_force.divergence(table(small, "documents", "doc_id", "text", "lang", "source"))
+    assert listed(queries.source_divergence(spark, small), "*") == ordered(expected)
+
+
+def test_source_mixture(spark, small, rows):
+    found = queries.source_mixture(spark, small).toPandas()
+    sizes = [(of, len(brute_force.blank_separated(text))) for of, text in rows]
+    assert sorted(zip(found.doc_id, found["size"])) == sorted(sizes)
+    sources = found.groupby("source").agg({"target": "max", "taken": "sum", "size": "max"})
+    assert sources.target.sum() == pytest.approx(1.5 * found["size"].sum())
+    assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
+    assert (found.taken <= 2 * found["size"]).all()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_the_pipeline_packs_exactly_what_every_stage_keeps(
     spark, small, rows, monkeypatch, broadcast_bytes
