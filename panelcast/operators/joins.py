@@ -1,4 +1,4 @@
-"""Joins that broadcast only what was measured, and stay balanced when one key has many rows."""
+"""Joins that broadcast only what is surely small, and stay balanced when one key has many rows."""
 
 from collections.abc import Sequence
 
@@ -40,6 +40,13 @@ def attach(
     return _salted_join(rows, measured.rows, list(keys), how)
 
 
+def attach_bounded(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`attach`, for a lookup that is small by construction, which saves writing it."""
+    return rows.join(F.broadcast(lookup), list(keys), how)
+
+
 def join_large(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,18 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import quote
-from panelcast.operators.joins import attach
+from panelcast.operators.joins import attach, attach_bounded
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.sources.scratch import materialize
 
 
-def peer_statistics(frame: DataFrame, group: Sequence[str], member: str, value: str) -> DataFrame:
+def peer_statistics(
+    frame: DataFrame, group: Sequence[str], member: str, value: str, few_groups: bool = False
+) -> DataFrame:
     """For each member of a group: count, total, mean and extremes of all other members' values.
 
     A member whose values are all null still gets its row. No member is paired with its peers:
-    a group's totals and its two most extreme members answer for all of them.
+    a group's totals and its two most extreme members answer for all of them. ``few_groups``
+    promises that their number does not grow with the data, so that they need not be measured.
     """
-    value = quote(value)
+    value, beside = quote(value), attach_bounded if few_groups else attach
     members = aggregate(
         frame,
         [*group, member],
@@ -30,7 +33,7 @@ def peer_statistics(frame: DataFrame, group: Sequence[str], member: str, value:
         members, group, _lowest="min(_low)", _highest="max(_high)", _heaviest="max(abs(_total))"
     )
     groups = aggregate(
-        attach(members, extremes, group),
+        beside(members, extremes, group),
         [*group, "_lowest", "_highest", "_heaviest"],
         _all="sum(_count)",
         _next_low="if(count_if(_low = _lowest) > 1, _lowest, min(nullif(_low, _lowest)))",
@@ -40,7 +43,7 @@ def peer_statistics(frame: DataFrame, group: Sequence[str], member: str, value:
         _light="sum(if(abs(_total) < _heaviest, _total, 0))",
     )
     others = extend(
-        attach(members, groups, group),
+        beside(members, groups, group),
         n_other="_all - _count",
         _rest="if(abs(_total) = _heaviest,"
         " (_heavy - _total) + _light, _heavy + (_light - coalesce(_total, 0)))",

@@ -149,7 +149,8 @@ def other_region_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, its brand's sales that month in all other regions: free of the key's own label."""
     inputs = Inputs(spark, data_dir)
     rows = panel.reports_and_requests(inputs["sales_train"], inputs["submission_sample"])
-    others = peer_statistics(rows.where(panel.IS_PANEL_KEY), BRAND_MONTH, "region", "sales")
+    of_targets = rows.where(panel.IS_PANEL_KEY)
+    others = peer_statistics(of_targets, BRAND_MONTH, "region", "sales", few_groups=True)
     return project(others, [*KEY, *(column for column in others.columns if column not in KEY)])
 
 
