@@ -152,27 +152,29 @@ class InputEncoding:
         encoded = self.categories.with_slots(packed).withColumn(CODES, codes)
         return project(encoded, [*packed.drop("numeric_values").columns, CODES])
 
-    def vector(self, positions: Sequence[int], spare_codes: int = 0) -> Column:
-        """The codes at ``positions`` as the ``VECTOR`` that MLlib reads.
-
-        Its metadata marks each category as nominal. Trees then part the categories into any two
-        sets, where they would cut a number only into a lower and an upper range.
-        """
-        arities, sources = self.arities, self.sources
-        attributes = {}
-        for index, position in enumerate(positions):
-            attribute = {"idx": index, "name": f"{position}:{sources[position]}"}
-            if position in arities:
-                attribute["num_vals"] = arities[position] + spare_codes
-            kind = "nominal" if position in arities else "numeric"
-            attributes.setdefault(kind, []).append(attribute)
+    def vector(self, positions: Sequence[int]) -> Column:
+        """The codes at ``positions`` as the ``VECTOR`` that MLlib reads."""
         if list(positions) == list(range(len(positions))):
             chosen = f"slice({CODES}, 1, {len(positions)})"
         else:
             chosen = array(f"get({CODES}, {position})" for position in positions)
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(positions)}}
         vector = array_to_vector(F.expr(f"CAST({chosen} AS array<double>)"))
-        return vector.alias(VECTOR, metadata=metadata)
+        return vector.alias(VECTOR, metadata=self.metadata(positions))
+
+    def metadata(self, positions: Sequence[int], spare_codes: int = 0) -> dict[str, Any]:
+        """What tells MLlib that the categories in a vector of these ``positions`` are nominal.
+
+        Trees then part the categories into any two sets, where they would cut a number only into a
+        lower and an upper range.
+        """
+        arities = self.arities
+        nominal = [
+            {"idx": index, "num_vals": arities[position] + spare_codes}
+            for index, position in enumerate(positions)
+            if position in arities
+        ]
+        attributes = {"attrs": {"nominal": nominal}} if nominal else {}
+        return {"ml_attr": {"num_attrs": len(positions), **attributes}}
 
     def save(self, folder: str) -> dict[str, Any]:
         """Write what grows with the data to the new ``folder``; return the rest for `load`."""
