@@ -85,7 +85,8 @@ class _Tables:
         stops = np.concatenate(stops)
         for positions in np.split(stops, range(_STOPS_AT_ONCE, len(stops), _STOPS_AT_ONCE)):
             asking, places = _equal_entries(self._keys, self._key(eights, positions))
-            yield positions[asking], self._lengths[places]
+            fits = positions[asking] + self._lengths[places] <= len(eights)
+            yield positions[asking[fits]], self._lengths[places[fits]]
 
     def _key(self, eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The hash of a window's last block, which is its bucket, and then that of its first."""

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from panelcast.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
@@ -33,6 +33,7 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None)
+@example(1, [(0, 1), (0, 2)])
 @given(st.integers(), st.lists(st.tuples(st.integers(0, 1_400), st.integers(1, 90)), max_size=12))
 def test_every_occurrence_of_every_pattern_is_found(seed, stretches):
     text = bytes(random.Random(seed).choices(b"aaab", k=500)) * 3
