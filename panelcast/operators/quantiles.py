@@ -3,7 +3,7 @@
 Spark's ``percentile`` holds all values of a group in one task. Here a histogram shows which
 narrow bracket of values holds each wanted rank, and the next pass looks only inside those
 brackets. Two passes are usual, and eight are the most that doubles can need. Only bucket counts
-are shuffled.
+are shuffled. The first histogram sees every value, so it can give a group's moments as well.
 """
 
 import math
@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import array, literal_array, quote
-from panelcast.functions.statistics import interpolate
+from panelcast.functions.statistics import exact_mean, interpolate
 from panelcast.operators.joins import attach
 from panelcast.operators.relational import aggregate, extend, over, over_earlier, project
 from panelcast.sources.scratch import Measured, measure
@@ -23,6 +23,9 @@ from panelcast.sources.scratch import Measured, measure
 RESOLVABLE_ROWS = 500_000
 _PARTS = 1_024
 
+# The columns of ``moments.moments_of``, and the sum of the values.
+MOMENTS = ("n_values", "mean", "variance", "lowest", "highest", "total")
+
 # Sixteen buckets per power of two, in the order of the values. No logarithm is below -1,100.
 _FIRST_BUCKET = "if(_value = 0, 0, floor(signum(_value) * 16 * (1100 + log2(abs(_value)))))"
 
@@ -42,25 +45,33 @@ def exact_quantiles(
     fractions: Sequence[Fraction],
     name: str = "quantiles",
     resolvable_rows: int = RESOLVABLE_ROWS,
+    with_moments: bool = False,
 ) -> DataFrame:
     """One row per group, with its linearly interpolated quantiles as the array ``name``.
 
-    ``keys`` must not be null, and ``value`` must be finite.
+    ``keys`` must not be null, and ``value`` must be finite. ``with_moments`` adds the columns
+    ``MOMENTS`` without another pass over the rows.
     """
     values = project(frame, keys, _value=f"double({quote(value)})")
-    found = _first_brackets(values, keys, fractions)
+    moments = MOMENTS if with_moments else ()
     too_large = f"count_if(_low < _high AND _size > {resolvable_rows})"
-    while (brackets := measure(found, "brackets", too_large=too_large)).totals["too_large"]:
+    found = _holding_ranks(_first_buckets(values, keys, fractions), [*keys, *moments])
+    brackets = first = measure(found, "brackets", too_large=too_large)
+    while brackets.totals["too_large"]:
         found = _narrow(values, brackets, keys, resolvable_rows)
+        brackets = measure(found, "brackets", too_large=too_large)
     targets = extend(_narrow(values, brackets, keys, resolvable_rows), _rank="explode(_ranks)")
+    if with_moments:
+        # These rows have no rank, so they add the moments to their group and nothing else.
+        targets = targets.unionByName(first.rows, allowMissingColumns=True)
 
     def quantile(fraction: Fraction) -> str:
         lower, upper, weight = _ranks_around(*fraction.as_integer_ratio(), "_count")
         at_lower, at_upper = (f"max(if(_rank = {rank}, _low, NULL))" for rank in (lower, upper))
         return interpolate(at_lower, at_upper, weight)
 
-    found = aggregate(targets, [*keys, "_count"], **{name: array(map(quantile, fractions))})
-    return found.drop("_count")
+    results = {name: array(map(quantile, fractions))} | {each: f"max({each})" for each in moments}
+    return aggregate(targets, [*keys, "_count"], **results).drop("_count")
 
 
 def _ranks_around(numerator: int | str, denominator: int, count: str) -> tuple[str, str, str]:
@@ -73,15 +84,31 @@ def _ranks_around(numerator: int | str, denominator: int, count: str) -> tuple[s
     return lower, upper, f"{scaled} % {unit} / {unit}"
 
 
-def _first_brackets(
+def _first_buckets(
     values: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction]
 ) -> DataFrame:
-    """The buckets of each group's first histogram that hold any of its wanted ``_ranks``."""
-    buckets = _histogram(extend(values, _bucket=_FIRST_BUCKET), keys)
-    counted = extend(buckets, _count=f"sum(_size) {over(keys)}")
+    """Each group's first histogram, with its ``MOMENTS`` and wanted ``_ranks`` in every row.
+
+    The buckets' means are centred before they are squared, so a large mean costs no precision.
+    """
+    parts = {"_sum": "sum(_value)", "_mean": exact_mean("_value"), "_spread": "var_pop(_value)"}
+    buckets, whole = _histogram(extend(values, _bucket=_FIRST_BUCKET), keys, **parts), over(keys)
+    counted = extend(
+        buckets,
+        _count=f"sum(_size) {whole}",
+        total=f"sum(_sum) {whole}",
+        lowest=f"min(_low) {whole}",
+        highest=f"max(_high) {whole}",
+    )
+    squares = f"sum(_size * (_spread + pow(_mean - total / _count, 2))) {whole}"
     around = [_ranks_around(*fraction.as_integer_ratio(), "_count") for fraction in fractions]
-    ranks = array(rank for lower, upper, _ in around for rank in (lower, upper))
-    return _holding_ranks(extend(counted, _ranks=ranks), keys)
+    return extend(
+        counted,
+        n_values="_count",
+        mean="if(lowest = highest, lowest, total / _count)",
+        variance=f"if(lowest = highest, 0D, {squares} / _count)",
+        _ranks=array(rank for lower, upper, _ in around for rank in (lower, upper)),
+    )
 
 
 def _narrow(
@@ -104,14 +131,13 @@ def _narrow(
         [*keys, "_count", "_ranks", "_skipped"],
     )
     narrowed = _holding_ranks(extend(parts, _before="_before + _skipped"), keys)
-    return brackets.rows.where("_low = _high").unionByName(narrowed)
+    return project(brackets.rows.where("_low = _high"), narrowed.columns).union(narrowed)
 
 
-def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``_bucket``'s size and extremes, and the number of values in the buckets before it."""
-    buckets = aggregate(
-        values, [*keys, "_bucket"], _size="count(*)", _low="min(_value)", _high="max(_value)"
-    )
+def _histogram(values: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Each ``_bucket``'s size, extremes and ``aggregates``, and the number of values before it."""
+    extent = {"_size": "count(*)", "_low": "min(_value)", "_high": "max(_value)"}
+    buckets = aggregate(values, [*keys, "_bucket"], **extent, **aggregates)
     return extend(buckets, _before=f"coalesce(sum(_size) {over_earlier(keys, '_bucket')}, 0)")
 
 

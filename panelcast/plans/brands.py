@@ -41,9 +41,10 @@ MONTHLY_SCALERS = {
 # These are formulas in the columns of ``moments.moments_of``.
 _STANDARD_SCALE = "if(lowest = highest, 1D, sqrt(variance))"
 _MIN_MAX_SCALE = "if(lowest = highest, 1D, try_divide(1D, highest - lowest))"
+_MIN_MAX_OFFSET = f"0D - lowest * {_MIN_MAX_SCALE}"
 BRAND_SCALERS = {
     "mm_brand_scale": _MIN_MAX_SCALE,
-    "mm_brand_min": f"0D - lowest * {_MIN_MAX_SCALE}",
+    "mm_brand_min": _MIN_MAX_OFFSET,
     "ss_brand_scale": _STANDARD_SCALE,
     "ss_brand_mean": "mean",
 }
@@ -52,11 +53,24 @@ BRAND_VS_MARKET = {
 }
 SCALED_CONTEXT_SERIES = ("brand_3", TARGET_MARKET)
 
+_QUARTILES = {"q25": Fraction(1, 4), "q50": Fraction(1, 2), "q75": Fraction(3, 4)}
+
+# These are formulas in the columns of :func:`monthly_summary`.
+MONTHLY_SALES_AND_SCALERS = {
+    "brand_total_sales_per_month": "total",
+    "brand_mean_sales_per_month": "mean",
+    "brand_min_sales_per_month": "lowest",
+    "brand_max_sales_per_month": "highest",
+    "mm_sales_scale": _MIN_MAX_SCALE,
+    "mm_sales_min": _MIN_MAX_OFFSET,
+    "ss_sales_scale": _STANDARD_SCALE,
+    "ss_sales_min": "mean",
+}
 MONTHLY_SPREAD = {
-    "month_brand_count": "count(*)",
-    "month_brand_std": statistics.deviation("sales"),
+    "month_brand_count": "n_values",
+    "month_brand_std": "sqrt(variance)",
+    **{f"month_brand_{name}": f"quantiles[{slot}]" for slot, name in enumerate(_QUARTILES)},
 }
-_QUARTILES = {"q25": Fraction(1, 4), "q50": Fraction(1, 2), "q75": Fraction(3, 4)}
 
 
 def brand_scalers(parts: DataFrame) -> DataFrame:
@@ -91,18 +105,21 @@ def exponential_fit(monthly: DataFrame) -> DataFrame:
     return project(curves, ["brand"], n_months="n_points", exp_fit_a="a", exp_fit_b="b")
 
 
-def monthly_quartiles(sales: DataFrame) -> DataFrame:
-    """The exact quartiles of the reports per month and brand."""
+def monthly_summary(sales: DataFrame, quartiles: bool = True) -> DataFrame:
+    """The moments and the ``total`` of the reports per month and brand.
+
+    Their exact ``quartiles``, in the array ``quantiles``, take a second pass.
+    """
+    reports = panel.usable_sales(sales)
+    if not quartiles:
+        return aggregate(reports, BRAND_MONTH, **moments_of("sales"), total="sum(sales)")
     fractions = list(_QUARTILES.values())
-    quartiles = exact_quantiles(panel.usable_sales(sales), BRAND_MONTH, "sales", fractions)
-    named = {f"month_brand_{name}": f"quantiles[{slot}]" for slot, name in enumerate(_QUARTILES)}
-    return project(quartiles, BRAND_MONTH, **named)
+    return exact_quantiles(reports, BRAND_MONTH, "sales", fractions, with_moments=True)
 
 
 def monthly_spread(sales: DataFrame) -> DataFrame:
     """Per month and brand: the number of reports, their deviation and their exact quartiles."""
-    spread = aggregate(panel.usable_sales(sales), BRAND_MONTH, **MONTHLY_SPREAD)
-    return spread.join(monthly_quartiles(sales), list(BRAND_MONTH))
+    return project(monthly_summary(sales), BRAND_MONTH, **MONTHLY_SPREAD)
 
 
 def brand_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Features are built side by side in blocks: per key, per region, per brand, and p
 The table is widened last. One shuffle by region serves both the lags and the regional block, and
 the small blocks of the brands are broadcast onto the result.
 
-The sales are read four times: for the moments of each key, from which the spine, the series and
-the regional scalers follow; for the monthly statistics; and twice for the exact quartiles.
+The sales are read three times: for the moments of each key, from which the spine, the series and
+the regional scalers follow, and twice for the monthly statistics with their exact quartiles.
 """
 
 from collections import Counter
@@ -64,10 +64,10 @@ _RESERVED_NAMES = frozenset(
 
 # The monthly statistics once more, under the second set of names that existing models know.
 _SALES_AGGREGATES = {
-    "brand_sales_aggs_max": "max(sales)",
-    "brand_sales_aggs_mean": "avg(sales)",
-    "brand_sales_aggs_min": "min(sales)",
-    "brand_sales_aggs_sum": "sum(sales)",
+    "brand_sales_aggs_max": "highest",
+    "brand_sales_aggs_mean": "mean",
+    "brand_sales_aggs_min": "lowest",
+    "brand_sales_aggs_sum": "total",
 }
 
 
@@ -149,16 +149,20 @@ def fit_features(inputs: Inputs, settings: FeatureSettings) -> tuple[DataFrame,
         found = _components(descriptors.brand_components, moments, settings)
         return [materialize(found.scores.to_columns(), "brand-scores")] if found else []
 
+    def own_blocks(moments: DataFrame) -> tuple:
+        keyed, regional = _own_blocks(inputs, moments, settings)
+        shares = project(market.penetration(keyed), [*BRAND_MONTH, "brand_penetration_sum"])
+        return keyed, regional, materialize(shares, "shares")
+
     def from_regions(moments: DataFrame) -> tuple:
-        found, (keyed, regional) = run_concurrently(
+        found, (keyed, regional, shares) = run_concurrently(
             inputs.spark,
             lambda: _components(descriptors.region_components, moments, settings),
-            lambda: _own_blocks(inputs, moments, settings),
+            lambda: own_blocks(moments),
         )
         if found:
             regional = materialize(_with_scores(regional, found.scores.to_columns()), "regions")
-        shares = project(market.penetration(keyed), [*BRAND_MONTH, "brand_penetration_sum"])
-        return keyed, regional, materialize(shares, "shares"), found and found.projection
+        return keyed, regional, shares, found and found.projection
 
     (scores, (keyed, regional, shares, projection)), (per_brand, monthly) = run_concurrently(
         inputs.spark,
@@ -279,26 +283,19 @@ def _with_scores(regional: DataFrame, scores: DataFrame) -> DataFrame:
 
 def _brand_blocks(sales: DataFrame, settings: FeatureSettings) -> list[DataFrame]:
     """The sales statistics per brand, and those per month and brand."""
-    statistics = brands.MONTHLY_SALES | brands.MONTHLY_SCALERS | _SALES_AGGREGATES
-    everything = statistics | brands.MONTHLY_SPREAD | moments_of("sales")
-    monthly = materialize(aggregate(panel.usable_sales(sales), BRAND_MONTH, **everything), "months")
-    if (folder := settings.derived_dir) is None:
+    folder = settings.derived_dir
+    summary = materialize(brands.monthly_summary(sales, quartiles=folder is None), "months")
+    statistics = brands.MONTHLY_SALES_AND_SCALERS | _SALES_AGGREGATES
+    if folder is None:
+        monthly = project(summary, BRAND_MONTH, **statistics, **brands.MONTHLY_SPREAD)
         growth = brands.exponential_fit(monthly)
-        spread = market.with_brand_months(
-            project(monthly, [*BRAND_MONTH, *brands.MONTHLY_SPREAD]),
-            brands.monthly_quartiles(sales),
-        )
     else:
         growth = _read_supplied(sales.sparkSession, f"{folder}/exp_fit", ["brand"])
         spread = _read_supplied(sales.sparkSession, f"{folder}/month_brand_stats", BRAND_MONTH)
-        spread = spread.where(is_valid_month("month"))
-    per_brand = _joined([brands.brand_scalers(monthly), growth], ["brand"], "full")
-    per_month = [project(monthly, [*BRAND_MONTH, *statistics]), spread]
-    return run_concurrently(
-        sales.sparkSession,
-        lambda: materialize(per_brand, "brand-features"),
-        lambda: materialize(_joined(per_month, BRAND_MONTH, "full"), "month-features"),
-    )
+        parts = [project(summary, BRAND_MONTH, **statistics), spread.where(is_valid_month("month"))]
+        monthly = materialize(_joined(parts, BRAND_MONTH, "full"), "month-features")
+    per_brand = _joined([brands.brand_scalers(summary), growth], ["brand"], "full")
+    return [materialize(per_brand, "brand-features"), monthly]
 
 
 def _widen(

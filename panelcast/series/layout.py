@@ -28,10 +28,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from panelcast.functions.sql import quote
-from panelcast.functions.statistics import deviation, exact_mean
 from panelcast.operators.joins import attach
+from panelcast.operators.moments import moments_of
 from panelcast.operators.ordering import with_positions
-from panelcast.operators.quantiles import exact_quantiles, sorted_array_quantiles
+from panelcast.operators.quantiles import MOMENTS, exact_quantiles, sorted_array_quantiles
 from panelcast.operators.relational import aggregate, extend, over_earlier, project
 from panelcast.session import map_concurrently, run_concurrently
 from panelcast.sources.scratch import Measured, checkpoint, materialize, measure
@@ -158,9 +158,10 @@ class LongSeries(Series):
         on the order, and are found while the rows are sorted. So ``frame`` is read several times.
         """
         values = project(frame, [*ids, *order], x=f"double({quote(value)})")
-        summaries = [partial(_statistics, values, ids)] + [
+        wanted = list(quantiles.items())
+        summaries = [partial(_statistics, values, ids, *wanted[:1])] + [
             partial(exact_quantiles, values, ids, "x", fractions, name)
-            for name, fractions in quantiles.items()
+            for name, fractions in wanted[1:]
         ]
         points, measured = run_concurrently(
             frame.sparkSession,
@@ -234,16 +235,24 @@ class LongSeries(Series):
         return replace(self, blocks=attach(self.blocks, per_series, self.ids))
 
 
-def _statistics(points: DataFrame, ids: Sequence[str]) -> DataFrame:
-    return aggregate(
-        points,
-        ids,
-        n="count(*)",
-        lo="min(x)",
-        hi="max(x)",
-        total="sum(x)",
-        mu=exact_mean("x"),
-        sigma=deviation("x"),
+def _statistics(
+    points: DataFrame, ids: Sequence[str], quantiles: tuple[str, Sequence[Fraction]] | None = None
+) -> DataFrame:
+    """The columns that all blocks of a series share. Named ``quantiles`` share a pass with them."""
+    if quantiles is None:
+        found = aggregate(points, ids, **moments_of("x"), total="sum(x)")
+    else:
+        name, fractions = quantiles
+        found = exact_quantiles(points, ids, "x", fractions, name, with_moments=True)
+    return project(
+        found,
+        found.drop(*MOMENTS).columns,
+        n="n_values",
+        lo="lowest",
+        hi="highest",
+        total="total",
+        mu="mean",
+        sigma="if(lowest = highest, 0D, sqrt(variance))",
     )
 
 

@@ -5,7 +5,7 @@ import pytest
 from panelcast.cli import main
 from panelcast.domain import KEY
 from panelcast.operators.relational import small_frame
-from panelcast.plans import descriptors
+from panelcast.plans import brands, descriptors
 from panelcast.plans.features import FeatureSettings, build_features, feature_table
 from panelcast.plans.features_sql import FEATURE_TABLE_COMPAT, FEATURES_WITHOUT_COMPONENTS
 from panelcast.plans.training import encode_frames
@@ -29,7 +29,12 @@ def test_the_written_table_has_every_feature(spark, data_dir):
     )
 
 
-def test_the_sales_are_scanned_at_most_four_times(spark, small):
+@pytest.mark.parametrize(
+    ("job", "n_scans"),
+    [(build_features, 3), (lambda inputs: brands.monthly_spread(inputs["sales_train"]), 2)],
+    ids=["features", "monthly_spread"],
+)
+def test_the_sales_are_scanned_only_a_few_times(spark, small, job, n_scans):
     rows_read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -42,8 +47,8 @@ def test_the_sales_are_scanned_at_most_four_times(spark, small):
             rows = super().__getitem__(table)
             return rows.mapInArrow(counting, rows.schema) if table == "sales_train" else rows
 
-    build_features(Watched(spark, small)).write.format("noop").mode("overwrite").save()
-    assert 0 < rows_read.value <= 4 * Inputs(spark, small)["sales_train"].count()
+    job(Watched(spark, small)).write.format("noop").mode("overwrite").save()
+    assert 0 < rows_read.value <= n_scans * Inputs(spark, small)["sales_train"].count()
 
 
 def test_the_legacy_switch_and_stored_inputs_change_nothing_else(spark, messy, tmp_path):

@@ -85,6 +85,37 @@ def test_exact_quantiles_match_numpy(spark, resolvable_rows):
     assert_same_rows(found, expected, relative=1e-13, absolute=0)
 
 
+@pytest.mark.parametrize("resolvable_rows", [500, 1_000_000])
+def test_moments_beside_the_quantiles_match_numpy(spark, resolvable_rows):
+    noise = np.random.default_rng(2).normal
+    groups = {
+        "single": np.array([4.0]),
+        "constant": np.full(700, 0.1),
+        "signed": 50 + noise(size=3_001) * 1e3,
+        "mostly_zero": np.concatenate([np.zeros(2_000), 1 + noise(size=900)]),
+        "around_a_border": 2**20 + noise(size=4_000) * 10,
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    frame = small_frame(spark, rows, "g string, v double")
+    found = exact_quantiles(
+        frame, ["g"], "v", [Fraction(1, 2)], resolvable_rows=resolvable_rows, with_moments=True
+    )
+    expected = [
+        {
+            "g": name,
+            "quantiles": [np.median(values)],
+            "n_values": len(values),
+            "mean": values.mean(),
+            "variance": values.var() if np.ptp(values) else 0.0,
+            "lowest": values.min(),
+            "highest": values.max(),
+            "total": values.sum(),
+        }
+        for name, values in groups.items()
+    ]
+    assert_same_rows(found, expected, absolute=0)
+
+
 def test_peer_statistics_keep_ties_and_small_values(spark):
     values = [("a", 1e20), ("b", 1.0), ("b", 3.0), ("c", 1.0), ("d", None)]
     frame = small_frame(spark, [(1, *pair) for pair in values], "g int, member string, v double")
