@@ -16,21 +16,25 @@ from panelcast.functions.sql import is_one_of, literal, literal_array, quote
 from panelcast.operators.joins import attach
 from panelcast.operators.ordering import with_positions
 from panelcast.operators.relational import aggregate, extend, project, small_frame, unfold
-from panelcast.sources.scratch import checkpoint
+from panelcast.sources.scratch import Measured, checkpoint
 
 MISSING = "missing"
 MAX_LISTED = 256
 _TABLE_SCHEMA = "source string, category string, position bigint"
+# What a row of a lookup takes beside its text.
+_BYTES_PER_ENTRY = 16
 
 
 @dataclass(frozen=True)
 class CategoryIndex:
     """The categories that each column had in the fitted rows, as text in code-point order.
 
-    ``sizes`` counts them per column. They are either ``listed`` or rows of ``table``.
+    ``sizes`` counts them per column. They are either ``listed`` or rows of ``table``. Their
+    ``n_bytes`` are measured once, so that encoding a few rows never copies that table to size it.
     """
 
     sizes: dict[str, int]
+    n_bytes: dict[str, int]
     listed: dict[str, list[str]]
     table: DataFrame | None = None
 
@@ -44,15 +48,17 @@ class CategoryIndex:
         cls, pairs: DataFrame, columns: Sequence[str], max_listed: int = MAX_LISTED
     ) -> Self:
         """Number the result of :func:`category_pairs`, which is read several times."""
-        counts = aggregate(pairs, ["source"], n_categories="count(*)").collect()
-        sizes = dict.fromkeys(columns, 0) | dict(counts)
+        entry = f"{_BYTES_PER_ENTRY} + octet_length(category)"
+        counts = aggregate(pairs, ["source"], size="count(*)", n_bytes=f"sum({entry})").collect()
+        sizes = dict.fromkeys(columns, 0) | {row.source: row.size for row in counts}
+        n_bytes = {row.source: row.n_bytes for row in counts}
         listed = {column: [] for column, size in sizes.items() if size <= max_listed}
         for source, category in sorted(pairs.where(is_one_of("source", listed)).collect()):
             listed[source].append(category)
         if len(listed) == len(columns):
-            return cls(sizes, listed)
+            return cls(sizes, n_bytes, listed)
         many = pairs.where(f"NOT ({is_one_of('source', listed)})")
-        return cls(sizes, listed, with_positions(many, ["source"], ["category"]))
+        return cls(sizes, n_bytes, listed, with_positions(many, ["source"], ["category"]))
 
     @property
     def width(self) -> int:
@@ -79,7 +85,8 @@ class CategoryIndex:
             else:
                 position = f"_position_{number}"
                 own = self.table.where(f"source = {literal(column)}")
-                lookup = project(own, [], _category="category", **{position: "position"})
+                entries = project(own, [], _category="category", **{position: "position"})
+                lookup = Measured(entries, self.sizes[column], self.n_bytes[column], {})
                 rows = attach(extend(rows, _category=_category(column)), lookup, ["_category"])
             slots[f"{column}_slot"] = f"int({offset} + {position})"
         return project(rows, frame.columns, **slots)
@@ -102,14 +109,14 @@ class CategoryIndex:
         """Write the table, if any, to the new ``folder``; return the rest for :meth:`load`."""
         if self.table is not None:
             self.table.write.parquet(folder)
-        return {"sizes": self.sizes, "listed": self.listed}
+        return {"sizes": self.sizes, "n_bytes": self.n_bytes, "listed": self.listed}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, record: dict[str, Any]) -> Self:
         """Restore an index from what :meth:`save` wrote and returned."""
         has_table = record["sizes"].keys() != record["listed"].keys()
         table = spark.read.schema(_TABLE_SCHEMA).parquet(folder) if has_table else None
-        return cls(record["sizes"], record["listed"], table)
+        return cls(record["sizes"], record["n_bytes"], record["listed"], table)
 
 
 def category_pairs(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
