@@ -1,7 +1,7 @@
 """Turning feature columns into the vector that a model reads."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
@@ -152,29 +152,19 @@ class InputEncoding:
         encoded = self.categories.with_slots(packed).withColumn(CODES, codes)
         return project(encoded, [*packed.drop("numeric_values").columns, CODES])
 
-    def vector(self, positions: Sequence[int]) -> Column:
-        """The codes at ``positions`` as the ``VECTOR`` that MLlib reads."""
-        if list(positions) == list(range(len(positions))):
+    def vector(self, positions: Sequence[int], digits: Mapping[str, int] | None = None) -> Column:
+        """The codes at ``positions`` as the ``VECTOR`` that MLlib reads.
+
+        ``digits`` names columns of further categories to append, each with its arity.
+        """
+        digits = digits or {}
+        if list(positions) == list(range(len(positions))) and not digits:
             chosen = f"slice({CODES}, 1, {len(positions)})"
         else:
-            chosen = array(f"get({CODES}, {position})" for position in positions)
+            chosen = array([*(f"get({CODES}, {position})" for position in positions), *digits])
         vector = array_to_vector(F.expr(f"CAST({chosen} AS array<double>)"))
-        return vector.alias(VECTOR, metadata=self.metadata(positions))
-
-    def metadata(self, positions: Sequence[int], spare_codes: int = 0) -> dict[str, Any]:
-        """What tells MLlib that the categories in a vector of these ``positions`` are nominal.
-
-        Trees then part the categories into any two sets, where they would cut a number only into a
-        lower and an upper range.
-        """
-        arities = self.arities
-        nominal = [
-            {"idx": index, "num_vals": arities[position] + spare_codes}
-            for index, position in enumerate(positions)
-            if position in arities
-        ]
-        attributes = {"attrs": {"nominal": nominal}} if nominal else {}
-        return {"ml_attr": {"num_attrs": len(positions), **attributes}}
+        arities = [*map(self.arities.get, positions), *digits.values()]
+        return vector.alias(VECTOR, metadata=vector_metadata(arities))
 
     def save(self, folder: str) -> dict[str, Any]:
         """Write what grows with the data to the new ``folder``; return the rest for `load`."""
@@ -282,6 +272,24 @@ class EncodingSummary:
         return values.to_numpy(zero_copy_only=False).reshape(shape)[is_kept].T
 
 
+def vector_metadata(arities: Sequence[int | None]) -> dict[str, Any]:
+    """What tells MLlib that those entries of a vector which have an arity are nominal.
+
+    Trees then part the categories into any two sets, where they would cut a number only into a
+    lower and an upper range.
+    """
+    nominal = [{"idx": index, "num_vals": arity} for index, arity in enumerate(arities) if arity]
+    attributes = {"attrs": {"nominal": nominal}} if nominal else {}
+    return {"ml_attr": {"num_attrs": len(arities), **attributes}}
+
+
+def vector_arities(vectors: DataFrame) -> list[int | None]:
+    """The arity of each entry of the ``VECTOR`` column, or None for a number."""
+    described = vectors.schema[VECTOR].metadata["ml_attr"]
+    nominal = {of["idx"]: of["num_vals"] for of in described.get("attrs", {}).get("nominal", [])}
+    return list(map(nominal.get, range(described["num_attrs"])))
+
+
 def _content_hash(rows: DataFrame) -> str:
     """A hash of each row that leaves out the last digits, which vary with the order of sums."""
     rounded = {"double": "float", "array<double>": "array<float>"}

@@ -11,6 +11,7 @@ import pytest
 from panelcast.models.bins import N_BINS, bin_borders
 from panelcast.models.boosting import BoostedModel, BoostingSettings, TrainingSet
 from panelcast.models.budget import FitBudget, cached_bytes, storage_memory
+from panelcast.models.digits import MAX_ARITY, Spelling, group_sizes
 from panelcast.models.encoding import (
     CODES,
     VECTOR,
@@ -22,6 +23,8 @@ from panelcast.models.encoding import (
 from panelcast.models.selection import GRID, cross_predict, search
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.relational import extend, small_frame
+from panelcast.sources import files
+from panelcast.sources.scratch import scratch_folder
 from tests.support import assert_same_rows
 
 ROLES = Roles(("absent", "noise", "signal"), ("kind", "region"), open_ended=("region",))
@@ -98,7 +101,7 @@ def test_bins_are_equally_full_and_keep_few_values_apart():
     assert bin_borders(np.array([]), 0) == bin_borders(np.ones(5), 1) == ()
 
 
-@pytest.mark.parametrize("n_regions", [200, 1_500])
+@pytest.mark.parametrize("n_regions", [200, 1_500, 15_000])
 def test_fitted_trees_single_out_one_region(spark, n_regions):
     rows = spark.range(20 * n_regions).selectExpr(
         "id % 20 AS x", "'r' || (id div 20) AS region", "if(id div 20 = 77, 100D, 0D) AS label"
@@ -111,6 +114,60 @@ def test_fitted_trees_single_out_one_region(spark, n_regions):
     assert np.allclose(found, 0)
 
 
+@pytest.mark.parametrize("max_arity", [2, 7, 499])
+def test_digits_keep_all_categories_apart_in_the_order_of_their_means(spark, max_arity):
+    means = {code: code * 37 % 101 for code in range(1, 501)}
+    rows = small_frame(
+        spark,
+        [([9, code], mean + offset) for code, mean in means.items() for offset in (-1.0, 1.0)],
+        f"{CODES} array<int>, label double",
+    )
+    spelling = Spelling.fit(rows, 1, 500, "avg(label)", max_arity)
+    asked = spark.range(501).selectExpr("id", f"array(9, int(id)) AS {CODES}")
+    spelt = spelling.with_digits(asked).select("id", *spelling.arities).collect()
+    digits = {code: tuple(own) for code, *own in spelt}
+    assert set(digits.pop(0)) == {0} and len(set(digits.values())) == 500
+    assert sorted(digits, key=digits.get) == sorted(means, key=means.get)
+    for values, arity in zip(zip(*digits.values()), spelling.arities.values(), strict=True):
+        assert set(values) == set(range(1, arity)) and arity <= max_arity + 1
+
+
+def test_a_billion_categories_need_three_digits():
+    assert group_sizes(10**9, MAX_ARITY) == (10**9, 488_282, 239, 1)
+    with pytest.raises(ValueError, match="two values"):
+        BoostingSettings(max_arity=1)
+
+
+def test_a_model_with_digits_is_stored_and_explained_by_its_columns(spark, tmp_path):
+    rows = spark.range(6_000).selectExpr(
+        "id",
+        "id % 2 AS x",
+        "'r' || (id div 20) AS region",
+        "'t' || (id % 61) AS town",
+        "5D * x + pmod(hash(region), 10) + pmod(hash(town), 4) AS label",
+    )
+    settings = replace(QUICK, max_leaves=16, n_trees=21, max_arity=24)
+    fitted = BoostedModel.fit(rows, Roles.from_schema(rows.schema, ["id", "label"]), settings)
+    assert [of.group_sizes for of in fitted.stages[-1].spellings] == [(300, 13, 1), (61, 3, 1)]
+    assert r2_of(fitted.predict(rows, ["label"])) > 0.99
+
+    fitted.save(spark, str(tmp_path))
+    asked = extend(rows, region="if(id < 40, 'unseen', region)")
+    explained = BoostedModel.load(spark, str(tmp_path)).explain(asked, ["id"]).toArrow()
+    assert_same_rows(explained.select(["id", "prediction"]), fitted.predict(asked, ["id"]), 0, 0)
+    for row in explained.to_pylist():
+        assert ("region" in row["features"]) == (row["id"] >= 40)
+        assert row["base"] + sum(row["contributions"]) == pytest.approx(row["prediction"])
+
+
+def test_digits_are_learned_without_the_held_out_fold(planted):
+    mixed = extend(planted, fold="int(id div 300)")
+    spoilt = extend(mixed, label="if(fold = 0, label + 100 * pmod(hash(region), 2), label)")
+    settings = replace(QUICK, n_trees=3, max_arity=16)
+    clean, found = (cross_predict(rows, ["id"], ROLES, settings) for rows in (mixed, spoilt))
+    assert_same_rows(*(of.where("fold = 0").drop("label") for of in (found, clean)))
+
+
 def test_every_row_may_be_a_region_of_its_own(spark):
     rows = spark.range(40).selectExpr("'r' || id AS region", "double(id % 2) AS label")
     fitted = BoostedModel.fit(rows, Roles.from_schema(rows.schema, ["label"]), QUICK)
@@ -161,6 +218,15 @@ def test_a_stored_model_predicts_the_same(spark, planted, model, tmp_path):
     assert_same_rows(loaded.predict(strange, ["id"]), model.predict(strange, ["id"]), 0, 0)
 
 
+def test_scoring_copies_none_of_a_stored_models_tables(spark, planted, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    scratch = scratch_folder(spark, "unused").rpartition("/")[0]
+    before = files.list_names(spark, scratch)
+    assert len(BoostedModel.load(spark, str(tmp_path)).predict(planted, []).collect()) == 900
+    assert model.encoding.categories.table is not None
+    assert files.list_names(spark, scratch) == before
+
+
 def test_explanations_equal_walking_the_trees_over_the_training_rows(planted, model):
     encoded = model.encoding.transform(ROLES.pack(planted, ["id"])).orderBy("id")
     codes = np.array([row[CODES] for row in encoded.collect()])
