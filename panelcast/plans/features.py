@@ -207,12 +207,12 @@ def store_features(
 ) -> DataFrame:
     """Store a feature table and return it as read back.
 
-    Requests are looked up in Parquet, which therefore gets a folder per month. CSV is for handing
-    the whole table on, and is written as it lies.
+    Requests are looked up in Parquet, which therefore gets a folder per month, sorted by region.
+    CSV is for handing the whole table on, and is written as it lies.
     """
-    month = "month" if file_format == "parquet" else None
+    layout = {"month": "month", "sorted_by": "region"} if file_format == "parquet" else {}
     table = StoredTable(rows.sparkSession, features_path)
-    return table.replace(rows, file_format, month, compat=settings.compat)
+    return table.replace(rows, file_format, **layout, compat=settings.compat)
 
 
 def read_features(spark: SparkSession, features_path: str, compat: bool = False) -> DataFrame:

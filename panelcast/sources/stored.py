@@ -14,6 +14,7 @@ what an earlier run has written is never deleted.
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
@@ -34,8 +35,11 @@ log = logging.getLogger(__name__)
 FILE_FORMATS = ("parquet", "csv")
 # How many of its own versions a job keeps, for readers that are still at work on an older one.
 KEPT_VERSIONS = 4
-# The buckets of a table's added rows. The first addition fixes their number for the table.
+# The buckets that a table's added rows start with, and the mean size at which they get more.
 N_BUCKETS = 64
+BUCKET_ROWS = 100_000
+# The most values that a lookup hands to the scan as a filter.
+MAX_SOUGHT = 1_000
 _DATA_PREFIX = "data-"
 # How Spark spells the empty text in a folder's name.
 _EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__"
@@ -100,16 +104,19 @@ class Versions:
         self._own_folders.add(name)
         return name
 
+    def discard(self, names: Iterable[str]) -> None:
+        """Remove those of the named folders that :meth:`new_folder` of this object gave out."""
+        for name in self._own_folders.intersection(names):
+            files.remove_own(self.spark, self.locate(name))
+            self._own_folders.remove(name)
+
     def _file_of(self, record: dict[str, Any]) -> str:
         return self.locate(f"_versions/{record['version']:010d}.json")
 
     def _expire(self, record: dict[str, Any]) -> None:
         """Remove a record that this object wrote, and its own folders that no later one needs."""
         files.remove_own(self.spark, self._file_of(record))
-        unneeded = _folders_of(record).difference(*map(_folders_of, self._own_records))
-        for name in self._own_folders & unneeded:
-            files.remove_own(self.spark, self.locate(name))
-            self._own_folders.remove(name)
+        self.discard(_folders_of(record).difference(*map(_folders_of, self._own_records)))
 
 
 class StoredTable:
@@ -117,6 +124,7 @@ class StoredTable:
 
     Its rows may lie in a folder per month. Rows that are added later lie in buckets by a hash of
     their key. The record lists both, so a reader or a further addition opens only what it needs.
+    Within a folder they may be sorted, so that Parquet skips most of what it has opened.
     """
 
     def __init__(self, spark: SparkSession, path: str, kept_versions: int = KEPT_VERSIONS):
@@ -132,6 +140,8 @@ class StoredTable:
         """The months and buckets in which rows with these ``keys`` can lie. No other is opened.
 
         ``original_keys`` are those of them that :meth:`replace` may have stored, if that is known.
+        If the keys have few values in the column by which the files are sorted, only the stretches
+        that hold those are decoded. The result may have further rows, but lacks none of the keys'.
         """
         record = self.versions.require()
         if (months := record.get("months")) is None:
@@ -141,14 +151,21 @@ class StoredTable:
             parts = list(_needed(wanted, quote(record["month"]), months).values())
         if buckets := record.get("buckets"):
             parts += _needed(keys, _bucket_of(record), buckets).values()
-        return _read(self.versions, record, parts)
+        rows, column = _read(self.versions, record, parts), record.get("sorted_by")
+        return _narrowed(rows, keys, column) if column in keys.columns else rows
 
     def replace(
-        self, frame: DataFrame, file_format: str = "parquet", month: str | None = None, **notes: Any
+        self,
+        frame: DataFrame,
+        file_format: str = "parquet",
+        month: str | None = None,
+        sorted_by: str | None = None,
+        **notes: Any,
     ) -> DataFrame:
         """Store ``frame``, with ``notes`` in its record, and return it as read back.
 
         With the name of a column ``month`` that is never null, each month gets its own folder.
+        The files in these folders can be ``sorted_by`` a further column.
         """
         previous = self.versions.current()
         record = {"format": file_format, "schema": frame.schema.jsonValue()}
@@ -156,16 +173,24 @@ class StoredTable:
             record["folder"] = self.versions.new_folder()
             _writer(frame, file_format).save(self.versions.locate(record["folder"]))
         else:
-            months = _write_split(self.versions, frame, "for_month", quote(month), file_format)
-            record |= {"month": month, "months": months}
+            record |= {"month": month, "sorted_by": sorted_by}
+            record["months"] = _write_split(self.versions, record, frame, "for_month", quote(month))
         self.versions.commit(notes | record, previous)
         return self.read()
 
-    def supplement(self, frame: DataFrame, keys: Sequence[str], n_buckets: int = N_BUCKETS) -> None:
+    def supplement(
+        self,
+        frame: DataFrame,
+        keys: Sequence[str],
+        n_buckets: int = N_BUCKETS,
+        bucket_rows: int = BUCKET_ROWS,
+    ) -> None:
         """Add rows, in the place of those with the same ``keys`` that were added before.
 
-        Only the buckets of these keys are rewritten, and never the original rows. ``frame`` is
-        read several times.
+        Only the buckets of these keys are rewritten, and never the original rows. Once the buckets
+        average more than ``bucket_rows``, all added rows are dealt anew into half-full ones. They
+        must double before that recurs, so on average an addition costs the same however many came
+        before it. ``frame`` is read several times.
         """
         previous = self.versions.require()
         record = {"bucket_keys": list(keys), "n_buckets": n_buckets, "buckets": {}} | previous
@@ -173,13 +198,19 @@ class StoredTable:
             raise ValueError(f"Rows were added by {record['bucket_keys']}, not by {list(keys)}")
         if frame.isEmpty():
             return
-        rows, bucket = frame.to(_schema(record).toNullable()), _bucket_of(record)
-        if touched := _needed(rows, bucket, record["buckets"]):
+        rows, n_added = frame.to(_schema(record).toNullable()), record.get("n_added", 0)
+        if touched := _needed(rows, _bucket_of(record), record["buckets"]):
             replaced = broadcast_if_small(project(rows, keys).distinct())
             earlier = _read(self.versions, record, touched.values())
             rows = rows.unionByName(earlier.join(replaced, list(keys), "left_anti"))
-        written = _write_split(self.versions, rows, "in_bucket", bucket, record["format"])
-        self.versions.commit(record | {"buckets": record["buckets"] | written}, previous)
+            n_added -= earlier.count()
+        n_added += rows.count()
+        kept = {name: folder for name, folder in record["buckets"].items() if name not in touched}
+        if n_added > record["n_buckets"] * bucket_rows:
+            rows, kept = rows.unionByName(_read(self.versions, record, kept.values())), {}
+            record["n_buckets"] = math.ceil(2 * n_added / bucket_rows)
+        written = _write_split(self.versions, record, rows, "in_bucket", _bucket_of(record))
+        self.versions.commit(record | {"buckets": kept | written, "n_added": n_added}, previous)
 
 
 class MonthlyTable:
@@ -224,8 +255,8 @@ class MonthlyTable:
 
         A given month for which ``frame`` has no rows leaves the table.
         """
-        previous = self.versions.current()
-        written = _write_split(self.versions, frame, "for_month", quote(self.month), "parquet")
+        previous, record = self.versions.current(), {"schema": frame.schema.jsonValue()}
+        written = _write_split(self.versions, record, frame, "for_month", quote(self.month))
         kept = {}
         if months is not None:
             months = set(months)
@@ -233,8 +264,7 @@ class MonthlyTable:
                 raise ValueError(f"Rows of other months: {sorted(written.keys() - months)}")
             stored = previous["months"] if previous else {}
             kept = {month: folder for month, folder in stored.items() if month not in months}
-        record = {"months": kept | written, "schema": frame.schema.jsonValue()}
-        self.versions.commit(notes | record, previous)
+        self.versions.commit(notes | record | {"months": kept | written}, previous)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows with the same ``keys``. Safe to repeat."""
@@ -262,19 +292,25 @@ def _writer(frame: DataFrame, file_format: str) -> DataFrameWriter:
 
 
 def _write_split(
-    versions: Versions, frame: DataFrame, label: str, formula: str, file_format: str
+    versions: Versions, record: dict[str, Any], frame: DataFrame, label: str, formula: str
 ) -> dict[str, str]:
     """Write a new folder for each value of the text ``formula``, and return which is whose."""
     folder, prefix = versions.new_folder(), f"{label}="
     # The folders are named after a column of their own, so that each file keeps all the others.
     # Rebalancing gives a small folder one file and splits a large one over many tasks.
     rows = frame.withColumn(label, F.expr(formula)).hint("rebalance", label)
-    _writer(rows, file_format).partitionBy(label).save(versions.locate(folder))
-    return {
+    if column := record.get("sorted_by"):
+        rows = rows.sortWithinPartitions(label, quote(column))
+    _writer(rows, record.get("format", "parquet")).partitionBy(label).save(versions.locate(folder))
+    written = {
         unquote(name.removeprefix(prefix).removesuffix(_EMPTY_TEXT)): f"{folder}/{name}"
         for name in files.list_names(versions.spark, versions.locate(folder))
         if name.startswith(prefix)
     }
+    if not written:
+        # No record will name a folder without rows, so it would never expire.
+        versions.discard([folder])
+    return written
 
 
 def _needed(rows: DataFrame, formula: str, folders: Mapping[str, str]) -> dict[str, str]:
@@ -283,6 +319,14 @@ def _needed(rows: DataFrame, formula: str, folders: Mapping[str, str]) -> dict[s
     return {name: folders[name] for (name,) in sorted(named.distinct().collect())}
 
 
+def _narrowed(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Filter ``rows`` by the values that ``keys`` have in a ``column``, if these are few."""
+    sought = [row[0] for row in project(keys, [column]).distinct().take(MAX_SOUGHT + 1)]
+    if len(sought) > MAX_SOUGHT or None in sought:
+        return rows
+    return rows.where(F.col(quote(column)).isin(sought))
+
+
 def _bucket_of(record: dict[str, Any]) -> str:
     """A formula for the name of a row's bucket. A hash depends on the type, so keys are cast."""
     kinds = {field.name: field.dataType.simpleString() for field in _schema(record)}

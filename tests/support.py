@@ -2,8 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -57,9 +57,18 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that afterwards has the rows which each stage of a ``with`` block has shuffled."""
+    return _stage_counts(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`shuffled_rows`, for the rows that were decoded from files."""
+    return _stage_counts(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _stage_counts(spark: SparkSession, count: Callable[..., int]) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -69,9 +78,9 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    # Once its store is full, Spark forgets the skipped stages first. They have shuffled nothing.
+    # Once its store is full, Spark forgets the skipped stages first. They have done nothing.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    counts += [count(store.lastStageAttempt(stage)) for stage in stages]
 
 
 def records(rows: Rows) -> list[dict]:

@@ -19,9 +19,9 @@ from panelcast.sources.scratch import (
     materialize_result,
     measure,
 )
-from panelcast.sources.stored import FILE_FORMATS, MonthlyTable, StoredTable, Versions
+from panelcast.sources.stored import FILE_FORMATS, MAX_SOUGHT, MonthlyTable, StoredTable, Versions
 from panelcast.sources.submissions import read_submission, write_submission
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scanned_rows
 
 # Made up to be awkward in CSV.
 TEXTS = ["a,b", '"', 'x"y', "\\", '\\"', " pad ", "", None, "1\n2", "1\r\n2\r", "#", "é😀", "null"]
@@ -171,6 +171,35 @@ def test_a_lookup_opens_only_the_months_and_buckets_of_its_keys(spark, tmp_path)
     assert table.read_for(keys.limit(0)).isEmpty()
 
 
+def test_buckets_stay_small_however_many_rows_are_added(spark, tmp_path):
+    table, held, layouts = StoredTable(spark, str(tmp_path), kept_versions=1), {}, []
+    table.replace(monthly(spark), month="month")
+    for turn, numbers in enumerate([range(15), range(15), range(10, 40), [3], range(30, 100), [7]]):
+        delivered = {f"new {n}": ("2020-01", f"new {n}", turn) for n in numbers}
+        before, held = table.versions.note("buckets", {}), held | delivered
+        table.supplement(monthly(spark, *delivered.values()), ["name"], n_buckets=2, bucket_rows=10)
+        record = table.versions.require()
+        layouts.append(record["n_buckets"])
+        assert record["n_added"] == len(held)
+        assert len(numbers) > 1 or len(record["buckets"].items() - before.items()) == 1
+    assert layouts == [2, 2, 8, 8, 20, 20] and table.versions.unused_folders() == []
+    assert_same_rows(table.read(), monthly(spark, *held.values()))
+    found = list(map(tuple, table.read_for(monthly(spark, held["new 3"])).collect()))
+    assert held["new 3"] in found and len(found) <= 20
+
+
+def test_a_lookup_decodes_only_its_stretch_of_a_sorted_month(spark, tmp_path):
+    table, n_rows = StoredTable(spark, str(tmp_path)), 300_000
+    rows = spark.range(n_rows).selectExpr("'2020-01' AS month", "hex(xxhash64(id)) AS name", "id")
+    table.replace(extend(rows, name="if(id = 0, NULL, name)"), month="month", sorted_by="name")
+    found = table.read_for(rows.where("id = 77"))
+    with scanned_rows(spark) as decoded:
+        assert [row.id for row in found.collect()] == [77]
+    assert 0 < sum(decoded) < n_rows / 10
+    assert table.read_for(rows.where(f"id <= {MAX_SOUGHT}")).count() == n_rows
+    assert table.read_for(monthly(spark, ("2020-01", None, 0))).where("id = 0").count() == 1
+
+
 def test_earlier_submissions_are_kept(spark, tmp_path):
     forecast = ("2020-01", "a", "b", 1.0, 0.9, 1.1)
     rows = small_frame(spark, [forecast], schema_of("submission_sample"))
