@@ -2,12 +2,13 @@
 
 A source's target is first met by as many complete epochs as fit. The rest is an Efraimidis-Spirakis
 sample without replacement: each document draws an exponential key, divided by its quality, and the
-documents with the smallest keys are taken until their words fill the target.
+documents with the smallest keys are taken until their sizes, in words or tokens, fill the target.
 
 The texts are read once and never shuffled. Neither a source's documents nor the list of sources is
 ever held by one task: both are summed up in sorted ranges.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -41,34 +42,43 @@ def plan_mixture(
     max_epochs: int = MAX_EPOCHS,
     quality: str | None = None,
     seed: int = 0,
+    size: str | None = None,
+    budget: float | None = None,
 ) -> DataFrame:
-    """Decide how often a mix of ``factor`` times the corpus's words takes each document.
+    """Decide how often a mix of ``factor`` times the corpus's size takes each document.
+
+    Sizes are in words, unless ``size`` is a formula in the columns of ``docs``, such as a count of
+    tokens. A ``budget`` in the same unit fixes the size of the mix in the place of ``factor``.
 
     ``weights`` maps each ``source`` to its weight, 0 if it is not named, or lists weights that the
     sources take in turn, by code point and null last. No source's target exceeds ``max_epochs``
-    times its words; the others share the excess by weight. ``quality`` is a formula in the columns
+    times its size; the others share the excess by weight. ``quality`` is a formula in the columns
     of ``docs``; without it, texts are rated by their length and the variety of their words.
 
-    Returns a row for each row of ``docs``: ``doc_id``, its words as ``size``, its source's
-    ``source_size`` and ``target``, the words ``taken`` in its ``n_copies``, its ``source``,
+    Returns a row for each row of ``docs``: ``doc_id``, its ``size``, its source's
+    ``source_size`` and ``target``, the size ``taken`` in its ``n_copies``, its ``source``,
     ``quality`` and ``text_hash``. Documents are taken whole, so a source misses its target by at
     most half of one. The result depends on the rows and the ``seed`` alone.
 
-    A null or wordless text has size 0 and is never taken. A null source is a source of its own. A
-    quality that is null, not finite or not positive comes last in the draw. Repeated rows and rows
-    without an id are each a document; identical rows tie, and are taken one after the other. Texts
-    of any length count in full, other columns are ignored, and an empty table gives no rows.
+    A null or wordless text has no words, and a given size that is null or negative is 0. A document
+    of size 0 is never taken. A null source is a source of its own. A quality that is null, not
+    finite or not positive comes last in the draw. Repeated rows and rows without an id are each a
+    document; identical rows tie, and are taken one after the other. Texts of any length count in
+    full, other columns are ignored, and an empty table gives no rows.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if min(listed, default=-1) < 0 or factor < 0 or max_epochs < 1:
-        raise ValueError("A mix needs weights and a factor of 0 or more, and at least one epoch")
+    if not listed or not all(0 <= amount < math.inf for amount in (*listed, factor, budget or 0)):
+        raise ValueError("A mix needs weights and a factor or budget that are finite and 0 or more")
+    if max_epochs < 1 or max_epochs % 1:
+        raise ValueError(f"A mix needs a whole number of epochs from 1, not {max_epochs}")
 
     def plan() -> DataFrame:
         draws, totals = materialize_with_totals(
-            _draws(docs, quality, seed), "draws", n_words="coalesce(sum(size), 0)"
+            _draws(docs, size, quality, seed), "draws", size="coalesce(sum(size), 0)"
         )
         sizes = aggregate(draws, ["origin"], source_size="sum(size)")
-        targets = _targets(_weighted(sizes, weights), factor * totals["n_words"], max_epochs)
+        wanted = factor * totals["size"] if budget is None else budget
+        targets = _targets(_weighted(sizes, weights), wanted, max_epochs)
         order = ["key", "doc_id", "text_hash", "row"]
         queued = with_earlier_totals(draws, ["origin"], order, ahead="size")
         chosen = extend(
@@ -98,10 +108,12 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return project(both, ["doc_id", "source", "text"], epoch="explode(sequence(0, n_copies - 1))")
 
 
-def _draws(docs: DataFrame, quality: str | None, seed: int) -> DataFrame:
+def _draws(docs: DataFrame, size: str | None, quality: str | None, seed: int) -> DataFrame:
     """Each row's ``size`` and ``key``. Its ``origin`` is its source, never null and in order."""
     rating = f"double({quality})" if quality else "double(NULL)"
     measures = f"struct(size(found) AS size, {'0D' if quality else _OWN_QUALITY} AS quality)"
+    # With both formulas given, nothing refers to `own`, and Spark splits no text into words.
+    merit = finite("rating") if quality else "own.quality"
     rows = project(
         docs,
         [],
@@ -109,14 +121,15 @@ def _draws(docs: DataFrame, quality: str | None, seed: int) -> DataFrame:
         text_hash=TEXT_HASH,
         origin="struct(source IS NULL AS is_null, coalesce(string(source), '') AS name)",
         rating=rating,
+        given_size=f"bigint({size or 'NULL'})",
         own=let("found", f"regexp_extract_all({TEXT}, {_WORD}, 0)", measures),
     )
     uniform = f"(shiftrightunsigned(xxhash64({seed}L, doc_id, text_hash), 12) + 0.5D) / {2**52}"
     return project(
         rows,
         ["doc_id", "text_hash", "origin"],
-        size="bigint(own.size)",
-        quality=f"greatest({finite('rating')}, own.quality, {literal(_LEAST_QUALITY)})",
+        size="greatest(given_size, 0)" if size else "bigint(own.size)",
+        quality=f"greatest({merit}, {literal(_LEAST_QUALITY)})",
         key=f"-ln({uniform}) / quality",
         # This only parts identical rows, so that any number of them can be spread over ranges.
         row="monotonically_increasing_id()",

@@ -10,8 +10,9 @@ import pytest
 import xxhash
 
 from panelcast.llm.mixing import mixed_documents, plan_mixture
+from panelcast.llm.token_counts import count_tokens
 from panelcast.session import session_defaults
-from tests.llm.support import documents, listed, odd_rows, ordered, prose
+from tests.llm.support import documents, library_ids, listed, odd_rows, ordered, prose
 
 SOURCES = ["hot"] * 6 + ["B", "a", "é", "ｚ", "😀", "", None]
 ROWS = [(n, prose(n, 1 + n * 37 % 90), SOURCES[n % len(SOURCES)]) for n in range(400)]
@@ -104,6 +105,46 @@ def test_named_weights_give_the_mix_itself(spark):
     assert listed(mix, "doc_id", "text", "source", "epoch") == ordered(expected)
 
 
+def test_a_budget_of_tokens_is_met_in_the_tokens_of_the_mix(spark):
+    docs, weights = corpus(spark, ROWS[:400]), {"hot": 1, "a": 3, None: 1}
+    counted = docs.join(count_tokens(docs), "doc_id")
+    plan = plan_mixture(counted, weights, size="n_tokens", budget=25_000)
+    sizes, taken = Counter(), Counter()
+    for _, text, source in ROWS[:400]:
+        sizes[source] += len(library_ids(text))
+    for row in mixed_documents(docs, plan).collect():
+        taken[row.source] += len(library_ids(row.text))
+    targets = reshared(sizes, defaultdict(int, weights), Fraction(25_000), 2)
+    assert sum(targets.values()) == 25_000 and taken["a"] == 2 * sizes["a"]
+    longest = max(len(library_ids(text)) for _, text, _ in ROWS[:400])
+    assert all(abs(taken[source] - targets[source]) <= longest / 2 for source in sizes)
+
+
+def test_a_larger_budget_only_adds_to_the_mix(spark):
+    def copies(budget: int) -> Counter:
+        plan = plan_mixture(corpus(spark, ROWS[:400]), (3, 1, 2), budget=budget)
+        return Counter(dict(plan.select("doc_id", "n_copies").collect()))
+
+    assert Counter() == copies(0) < copies(6_000) < copies(24_000)
+
+
+def test_given_sizes_may_be_null_negative_or_huge(spark):
+    rows = [(n, None, "only", given) for n, given in enumerate([None, -5, 0, 7, 10**12])]
+    docs = documents(spark, rows, ", source string, given bigint")
+    plan = plan_mixture(docs, (1,), 2, quality="1", size="given")
+    expected = [(0, 0, 0), (1, 0, 0), (2, 0, 0), (3, 7, 14), (4, 10**12, 2 * 10**12)]
+    assert listed(plan, "doc_id", "size", "taken") == expected
+
+
+@pytest.mark.parametrize(
+    "wrong",
+    [{"weights": ()}, {"weights": (1, math.nan)}, {"budget": math.inf}, {"max_epochs": 1.5}],
+)
+def test_unusable_amounts_are_refused(spark, wrong):
+    with pytest.raises(ValueError, match="A mix needs"):
+        plan_mixture(corpus(spark), **{"weights": (1,)} | wrong)
+
+
 def test_nothing_is_taken_from_a_corpus_without_words(spark):
     plan = plan_mixture(corpus(spark, [(1, None, None)]), (1,))
     assert listed(plan, "size", "source_size", "target", "taken") == [(0, 0, 0.0, 0)]
