@@ -1,12 +1,21 @@
 """What single regions and single features do to the predictions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from panelcast.domain import KEY
-from panelcast.plans.explanations import forecast_explanations, region_effects
+from panelcast.plans.explanations import (
+    EFFECT_SETTINGS,
+    fit_region_effects,
+    forecast_explanations,
+    region_effects,
+    share_lifts,
+)
 from panelcast.plans.explanations_sql import REGION_LIFTS
 from panelcast.plans.features_sql import FEATURES_WITHOUT_COMPONENTS
+from panelcast.sources.inputs import Inputs
 from tests.support import assert_same_rows, on, run_sql, write_inputs
 
 
@@ -20,6 +29,16 @@ def test_effects_follow_the_mean_lifts_and_unseen_regions_share_one(spark, data_
     assert list(unseen.effect.unique()) == [pytest.approx(0, abs=0.01)]
 
 
+def test_effects_follow_the_mean_lifts_when_regions_need_several_digits(spark, medium):
+    inputs, settings = Inputs(spark, medium), replace(EFFECT_SETTINGS, max_arity=8)
+    lifts = share_lifts(inputs["sales_train"])
+    rows = fit_region_effects(lifts, inputs["submission_sample"], settings).toPandas()
+    large, unseen = rows[rows.n_rows >= 20], rows[rows.n_rows == 0]
+    assert np.mean((large.effect - large.mean_lift) ** 2) <= 0.05 * large.mean_lift.var(ddof=0)
+    assert large.effect.nunique() > 8**2
+    assert list(unseen.effect.unique()) == [pytest.approx(0, abs=0.01)]
+
+
 def test_without_any_sales_no_region_has_an_effect(spark, tmp_path):
     requests = [("2020-01", "a", "brand_1", 0.0, 0.0, 0.0)]
     found = region_effects(spark, write_inputs(tmp_path, submission_sample=requests))
