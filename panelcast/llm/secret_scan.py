@@ -21,12 +21,14 @@ class SecretRule:
     """A ``kind`` of secret: the ``group`` of a match of ``pattern``, unless it is too short.
 
     The group must end where the match does, and the pattern must not match the empty text.
+    A span covers the group, or with ``whole_match`` also what leads up to it, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, cloud access keys, and long hexadecimal strings.
@@ -121,11 +123,15 @@ def _spans(rule: SecretRule, rank: int) -> str:
     gaps = f"slice(split(text, {pattern}), 1, size(matches))"
     steps = f"zip_with({gaps}, matches, (gap, match) -> bigint(length(gap) + length(match)))"
     span = (
-        f"named_struct('start', stop - length(secret), 'rank', {rank},"
+        f"named_struct('start', stop - length(covered), 'rank', {rank},"
         f" 'end', stop, 'kind', {literal(rule.kind)})"
     )
-    secrets = f"regexp_extract_all(text, {pattern}, {rule.group})"
-    spans = f"zip_with({running(steps, 'own + earlier')}, {secrets}, (stop, secret) -> {span})"
-    long_enough = f"filter({spans}, span -> span.end - span.start >= {rule.min_length})"
+    covered = "matches" if rule.whole_match else "secrets"
+    spans = f"zip_with({running(steps, 'own + earlier')}, {covered}, (stop, covered) -> {span})"
+    long_enough = let(
+        "secrets",
+        f"regexp_extract_all(text, {pattern}, {rule.group})",
+        f"filter({spans}, (span, n) -> length(secrets[n]) >= {rule.min_length})",
+    )
     matches = f"regexp_extract_all(text, {pattern}, 0)"
     return let("matches", matches, f"if(size(matches) = 0, array(), {long_enough})")

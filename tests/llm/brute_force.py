@@ -54,9 +54,12 @@ def quality_signals(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), len("".join(words)), len(symbols), n_dup_lines, len(repeated)
 
 
-def secrets(text: str | None, rules: Sequence[SecretRule]) -> list[tuple[str, int, int]]:
+def secrets(
+    text: str | None, rules: Sequence[SecretRule], whole: Sequence[SecretRule] = ()
+) -> list[tuple[str, int, int]]:
+    """The spans of the groups, or of the matches for the rules that count ``whole``."""
     found = sorted(
-        (match.start(rule.group), rank, match.end(rule.group), rule.kind)
+        (match.start(0 if rule in whole else rule.group), rank, match.end(rule.group), rule.kind)
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length

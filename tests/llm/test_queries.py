@@ -114,7 +114,7 @@ def test_shard_plan(spark, small, rows):
 def test_secret_report(spark, small, rows):
     expected = []
     for doc_id, text in rows:
-        base, everything = (brute_force.secrets(text, rules) for rules in (BASE_RULES, RULES))
+        base, everything = (brute_force.secrets(text, of, BASE_RULES) for of in (BASE_RULES, RULES))
         counts = Counter(kind for kind, _, _ in base)
         joined = [",".join(":".join(map(str, span)) for span in of) for of in (base, everything)]
         totals = [counts[rule.kind] for rule in BASE_RULES]

@@ -1,5 +1,6 @@
 """Trigram queries and the secret scan. All credentials here are made up for the tests."""
 
+import hashlib
 import random
 import re
 from itertools import groupby, takewhile
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.llm.corpus import texts
+from panelcast.llm.queries import secret_report
 from panelcast.llm.secret_scan import MARKER, RULES, SecretRule, find_secrets, redact_secrets
 from panelcast.llm.trigrams import Combination, build_index, search_index, trigram_query
 from tests.llm import brute_force
@@ -129,3 +131,20 @@ def test_redaction_removes_the_secrets_and_nothing_else(spark):
     redacted = redact_secrets(docs)
     assert redacted.dtypes == docs.dtypes
     assert listed(redacted, "doc_id", "text", "n_chars", "original") == ordered(expected)
+
+
+def test_the_report_spans_an_assignment_from_its_name_but_judges_its_value(spark, tmp_path):
+    cases = [
+        ("😀 Token = 'abcdefghijkl'", (1, 0, 0), "assign:2:23"),
+        ("password = abcdefghijk", (0, 0, 0), ""),
+        ("api_key:0123456789abcdef", (1, 0, 1), "assign:0:24,hex:8:24"),
+        ("secret=AKIAEXAMPLE0EXAMPL", (1, 1, 0), "assign:0:25,access:7:25"),
+        (None, (0, 0, 0), ""),
+    ]
+    rows = [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert listed(secret_report(spark, str(tmp_path)), "*") == expected
