@@ -135,14 +135,20 @@ def _by_rarest_shingles(able: DataFrame, shared: DataFrame, percent: int) -> Dat
     With the kinds in order of rarity, two nodes have nothing in common before their first common
     kind. So a node needs to be listed only under those kinds from which on it still has enough
     shingles for a link to the smallest partner that it can have.
+
+    The larger a crowd, the more kinds each of its nodes has. So they are cut down to one row with
+    the node's prefix before they are joined.
     """
     nodes = aggregate(able, ["node", "weight"], smallest="min(smallest)")
     later = over(["node"], "n_holders DESC, kind DESC")
-    early = extend(join_large(shared, nodes, ["node"]), rest=f"sum(n) {later}").where(
-        f"100 * rest >= {percent} * size"
-        f" AND {100 + percent} * rest >= {percent} * (size + smallest)"
+    early = extend(shared, rest=f"sum(n) {later}").where(f"100 * rest >= {percent} * size")
+    prefixes = aggregate(early, ["node", "size"], prefix="collect_list(struct(kind, rest))")
+    suffices = f"entry -> {100 + percent} * entry.rest >= {percent} * (size + smallest)"
+    return project(
+        join_large(prefixes, nodes, ["node"]),
+        ["node", "weight"],
+        leader=f"explode(filter(prefix, {suffices}).kind)",
     )
-    return project(early, ["node", "weight"], leader="kind")
 
 
 def _cost(crowds: DataFrame, block: int) -> int:

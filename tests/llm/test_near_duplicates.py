@@ -180,3 +180,24 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert listed(kept, "doc_id", "text") == ordered({rows[1], *odd_rows()})
+
+
+def test_no_join_multiplies_a_crowd_by_the_shingles_that_its_members_share(spark, monkeypatch):
+    rows = [(n, edited(prose(1, 200), 3 + n % 3, n)) for n in range(120)]
+    sets = crowds.with_shingles(documents(spark, rows).selectExpr("doc_id AS node", "text"))
+    members = sets.selectExpr("0L AS leader", "node", "1L AS weight", "node AS component")
+    shared = crowds.shared_shingles(members, sets)
+    able, join, sizes = crowds.able_to_link(members, shared, 80), crowds.join_large, []
+
+    def counting(*given):
+        sizes.append(join(*given).count())
+        return join(*given)
+
+    monkeypatch.setattr(crowds, "join_large", counting)
+    dealt = crowds._by_rarest_shingles(able, shared, 80).collect()
+    assert shared.count() > 20 * len(rows) and 0 < max(sizes) <= len(rows)
+    leaders = [{row.leader for row in dealt if row.node == node} for node, _ in rows]
+    own = [brute_force.shingles(text) for _, text in rows]
+    pairs = combinations(range(len(rows)), 2)
+    links = [(a, b) for a, b in pairs if 100 * len(own[a] & own[b]) >= 80 * len(own[a] | own[b])]
+    assert links and all(leaders[a] & leaders[b] for a, b in links)
