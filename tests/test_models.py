@@ -23,7 +23,7 @@ from panelcast.models.encoding import (
 from panelcast.models.selection import GRID, cross_predict, search
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.relational import extend, small_frame
-from panelcast.sources import files
+from panelcast.sources import files, scratch
 from panelcast.sources.scratch import scratch_folder
 from tests.support import assert_same_rows
 
@@ -332,3 +332,17 @@ def test_too_few_rows_or_folds_are_refused(planted):
         BoostedModel.fit(planted.limit(0), ROLES, QUICK)
     with pytest.raises(ValueError, match="two folds"):
         cross_predict(planted.where("fold = 1"), [], ROLES, QUICK)
+
+
+def test_a_fit_keeps_its_copies_of_the_rows_compact(spark, monkeypatch):
+    n_rows, width, sizes = 5_000, 90, []
+    numbers = [f"double(hash(id, {k}) % 8) AS x{k}" for k in range(width)]
+    rows = spark.range(0, n_rows, 1, 1).selectExpr("id / 9 AS label", *numbers)
+
+    def weigh(*_) -> None:
+        sizes.extend(files.size_of(spark, folder) for folder in scratch._FOLDERS_OF_SCOPE.get())
+
+    monkeypatch.setattr(TrainingSet, "fit", weigh)
+    with scratch.scratch_scope(spark):
+        BoostedModel.fit(rows, Roles.from_schema(rows.schema, ["label"]), QUICK)
+    assert 0 < sum(sizes) < 4 * n_rows * width
