@@ -14,6 +14,7 @@ from panelcast.functions.sql import is_one_of, literal
 from panelcast.operators.growth import least_squares_growth, log_linear_growth
 from panelcast.operators.joins import join_large
 from panelcast.operators.moments import moments_of, pooled_moments
+from panelcast.operators.partitions import spread
 from panelcast.operators.peers import peer_statistics
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.relational import aggregate, extend, project
@@ -90,7 +91,7 @@ def region_scalers(parts: DataFrame, compat: bool = False) -> DataFrame:
         for series in SCALED_CONTEXT_SERIES
         for name, formula in measures.items()
     }
-    scaled = parts.where(is_one_of("brand", SCALED_CONTEXT_SERIES)).repartition("region")
+    scaled = spread(parts.where(is_one_of("brand", SCALED_CONTEXT_SERIES)), ["region"])
     return aggregate(pooled_moments(scaled, SERIES_KEY), ["region"], **formulas)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.domain import CHANNELS, EMAIL_TYPES, HAS_VALID_KEY, KEY, SPECIALTIES
+from panelcast.domain import CHANNELS, EMAIL_TYPES, HAS_VALID_KEY, KEY, REGION_MONTH, SPECIALTIES
 from panelcast.functions.calendar import is_valid_month, month_of
 from panelcast.operators.crosstab import CrossTab, DiscoveredCrossTabs, Measure, cross_tabulate
+from panelcast.operators.partitions import deal
 from panelcast.operators.relational import extend, project, union_all
 from panelcast.operators.sketches import cumulative_reach
 from panelcast.plans import regions
@@ -49,6 +50,19 @@ def activity_counts(activity: DataFrame) -> DataFrame:
     return cross_tabulate(usable_activity(activity), KEY, ACTIVITY_TABS)
 
 
+def counts_by_region_month(
+    emails: DataFrame, activity: DataFrame, n_tasks: int | None
+) -> list[DataFrame]:
+    """:func:`email_counts` and :func:`activity_counts`, partitioned alike by month and region.
+
+    The records are shuffled once, and their much wider cells not at all.
+    """
+    # Contents are only counted, so their ids need not travel.
+    sent = extend(usable_emails(emails), content_id="if(content_id IS NULL, NULL, true)")
+    sources = [(sent, EMAIL_TABS), (usable_activity(activity), ACTIVITY_TABS)]
+    return [cross_tabulate(deal(rows, REGION_MONTH, n_tasks), KEY, tabs) for rows, tabs in sources]
+
+
 def channel_sums(activity: DataFrame) -> DataFrame:
     """Per key: only the contacts by channel, which saves the shuffle for distinct counts."""
     return cross_tabulate(usable_activity(activity), KEY, [CHANNEL_TAB])

@@ -17,13 +17,14 @@ from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, HAS_VALID_KEY, KEY
+from panelcast.domain import BRAND_MONTH, CONTEXT_SERIES, HAS_VALID_KEY, KEY, REGION_MONTH
 from panelcast.functions.calendar import calendar_fields, is_valid_month
 from panelcast.functions.sql import finite
-from panelcast.operators.joins import join_large
+from panelcast.operators.joins import join_large, join_within
 from panelcast.operators.lags import lag_columns
 from panelcast.operators.matrix import Components, Projection
 from panelcast.operators.moments import moments_of
+from panelcast.operators.partitions import spread, task_count
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import brands, contacts, descriptors, lags, market, panel, regions
 from panelcast.session import run_concurrently
@@ -62,6 +63,9 @@ _RESERVED_NAMES = frozenset(
     [*KEY, "sales", "label", "frame", "fold", "date_month", *brands.BRAND_VS_MARKET]
 ).union(calendar_fields("date_month"))
 
+# Contact records and per-key features compress less than sales, so a task takes more of them.
+_BYTES_PER_TASK = 6 * 2**20
+
 # The monthly statistics once more, under the second set of names that existing models know.
 _SALES_AGGREGATES = {
     "brand_sales_aggs_max": "highest",
@@ -234,7 +238,7 @@ def crosstab_columns(columns: Sequence[str]) -> list[str]:
 def _key_moments(sales: DataFrame) -> DataFrame:
     """Every valid key that was reported, with the moments of its finite figures."""
     reports = project(sales.where(HAS_VALID_KEY), KEY, sales=finite("sales"))
-    return materialize(aggregate(reports, KEY, **moments_of("sales")), "key-moments")
+    return materialize(aggregate(spread(reports, KEY), KEY, **moments_of("sales")), "key-moments")
 
 
 def _figures(moments: DataFrame) -> DataFrame:
@@ -253,18 +257,18 @@ def _components(
 
 def _own_blocks(inputs: Inputs, moments: DataFrame, settings: FeatureSettings) -> list[DataFrame]:
     """The features that need no other region: per key, with its own ``sales``, and per region."""
+    emails, activity, requests = (inputs[of] for of in ("rtes", "activity", "submission_sample"))
+    n_tasks = task_count(moments, emails, activity, requests, bytes_per_task=_BYTES_PER_TASK)
     if settings.all_categories:
         professionals, *contacted = (found.wide() for found in contacts.discover_crosstabs(inputs))
     else:
         professionals = regions.hcp_counts(inputs["hcps"])
-        contacted = [
-            contacts.email_counts(inputs["rtes"]),
-            contacts.activity_counts(inputs["activity"]),
-        ]
+        contacted = contacts.counts_by_region_month(emails, activity, n_tasks)
     reports = project(moments, KEY, sales="mean")
-    spine = panel.target_rows(panel.region_months(reports, inputs["submission_sample"]))
-    per_key = [extend(spine, **market.MARKET_RATIOS)]
-    per_key += [counts.where(panel.IS_TARGET) for counts in contacted]
+    spine = panel.target_rows(panel.region_months(reports, requests, n_tasks))
+    per_key = extend(spine, **market.MARKET_RATIOS)
+    for counts in contacted:
+        per_key = join_within(per_key, counts.where(panel.IS_TARGET), KEY, REGION_MONTH)
     per_region = [
         brands.region_scalers(moments, settings.compat),
         regions.demographics(*_regional_inputs(inputs, settings.regional_dir)),
@@ -272,7 +276,7 @@ def _own_blocks(inputs: Inputs, moments: DataFrame, settings: FeatureSettings) -
     ]
     return run_concurrently(
         inputs.spark,
-        lambda: materialize(_joined(per_key, KEY, "left"), "key-features"),
+        lambda: materialize(_unambiguous(per_key), "key-features"),
         lambda: materialize(_joined(per_region, ["region"], "full"), "region-features"),
     )
 
@@ -309,7 +313,7 @@ def _widen(
     monthly = panel.with_calendar(_unambiguous(per_brand_month), compat=settings.compat)
     lagged = [column for column in monthly.columns if column in lags.LAGGED_COLUMNS]
     rows = market.with_brand_months(keyed.drop("sales"), project(monthly, [*BRAND_MONTH, *lagged]))
-    rows = lags.with_feature_lags(rows.repartition("region"))
+    rows = lags.with_feature_lags(spread(rows, ["region"], _BYTES_PER_TASK))
     rows = join_large(rows, regional, ["region"], "left")
     rows = market.with_brand_months(rows, monthly.drop(*lagged))
     rows = _unambiguous(brands.with_brands(rows, per_brand))
