@@ -12,7 +12,7 @@ from panelcast.operators.categories import CategoryIndex
 from panelcast.operators.columns import Standardizer, profile_columns
 from panelcast.operators.correlations import pairwise_correlations
 from panelcast.operators.folds import with_balanced_folds, with_hashed_folds
-from panelcast.operators.joins import attach, join_large
+from panelcast.operators.joins import attach, join_large, join_within
 from panelcast.operators.relational import aggregate, extend, project
 from panelcast.plans import features, lags, panel
 from panelcast.session import run_concurrently
@@ -63,6 +63,14 @@ def with_features(keys: DataFrame, feature_table: DataFrame) -> DataFrame:
     )
 
 
+def with_built_features(keys: DataFrame, feature_table: DataFrame) -> DataFrame:
+    """Like :func:`with_features`, for a table that comes straight from ``build_features``.
+
+    That lies partitioned by region, so the keys go to their features and no wide row is shuffled.
+    """
+    return join_within(keys, feature_table, KEY, ["region"])
+
+
 def input_roles(feature_table: DataFrame) -> Roles:
     """A model reads every feature but the month; calendar fields count as categories as well.
 
@@ -130,7 +138,7 @@ def model_frames(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store the training and scoring rows with all features; return them with five of those."""
     feature_table = features.build_features(Inputs(spark, data_dir))
     table = StoredTable(spark, output_dir or scratch_folder(spark, "model-frames"))
-    frames = table.replace(with_features(_read_frame_keys(spark, data_dir), feature_table))
+    frames = table.replace(with_built_features(_read_frame_keys(spark, data_dir), feature_table))
     shown = [
         "brand_12_market",
         "brand_penetration_sum",

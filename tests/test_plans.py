@@ -7,6 +7,7 @@ import pytest
 from panelcast.plans import brands, contacts, descriptors, lags, market, regional_series, training
 from panelcast.plans.features import FeatureSettings, build_features
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.stored import StoredTable
 
 
 @pytest.fixture
@@ -73,3 +74,22 @@ def test_the_feature_table_is_widened_after_its_last_shuffle(spark, small, plan_
 def test_features_are_never_broadcast_to_their_keys(spark, small, plan_of):
     sales = Inputs(spark, small)["sales_train"]
     assert "Broadcast" not in plan_of(training.with_features(sales.drop("sales"), sales))
+
+
+def widest_shuffle(plan: str) -> int:
+    return max(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)))
+
+
+@pytest.fixture
+def built_once(spark, small, remembered_features, monkeypatch):
+    """Give every job one feature table, which is not written."""
+    table, _ = remembered_features(Inputs(spark, small), FeatureSettings(descriptors="none"))
+    monkeypatch.setattr("panelcast.plans.features.fit_features", lambda *_: (table, None))
+
+
+@pytest.mark.usefixtures("built_once")
+def test_model_frames_are_stored_without_shuffling_wide_rows(spark, small, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(StoredTable, "replace", lambda _, rows: stored.append(rows) or rows)
+    training.model_frames(spark, small)
+    assert len(stored[0].columns) > 100 and widest_shuffle(plan_of(stored[0])) <= 30
