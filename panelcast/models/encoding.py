@@ -21,6 +21,7 @@ from panelcast.sources.scratch import checkpoint, materialize
 
 CODES = "input_codes"
 VECTOR = "input_vector"
+_SLOTS = "_slots"
 # The code of a category that no training row had.
 UNSEEN = 0
 
@@ -75,6 +76,15 @@ class Roles:
         return self.pack(materialize(project(frame, columns), "model-inputs"), keep)
 
 
+def with_indicators(frame: DataFrame, keep: Sequence[str], categories: CategoryIndex) -> DataFrame:
+    """The ``keep`` columns, and the numbers of each row's indicators for :func:`design_rows`.
+
+    Very many categories are looked up by a shuffle, which is best done while the rows are narrow.
+    """
+    slots = f"CAST({array(map(quote, categories.slot_columns))} AS array<int>)"
+    return project(categories.with_slots(frame), keep, **{_SLOTS: slots})
+
+
 def design_rows(
     frame: DataFrame,
     keep: Sequence[str],
@@ -86,16 +96,22 @@ def design_rows(
 
     A row's vector has ``width`` positions: its ``numeric_values``, then one indicator for every
     category, of which those at ``hot_positions`` are 1. For each of the ``indexed`` columns,
-    ``<column>_index`` tells which of that column's own indicators it is.
+    ``<column>_index`` tells which of that column's own indicators it is. Categories are looked up
+    unless ``frame`` has been through :func:`with_indicators`.
     """
     first = len(roles.numeric)
-    positions = array(f"{first} + {quote(slot)}" for slot in categories.slot_columns)
+    if _SLOTS in frame.columns:
+        rows = roles.pack(frame, [*keep, _SLOTS])
+    else:
+        rows = with_indicators(roles.pack(frame, keep), [*keep, "numeric_values"], categories)
+    slots = {column: f"{_SLOTS}[{number}]" for number, column in enumerate(categories.sizes)}
+    positions = array(f"{first} + {slot}" for slot in slots.values())
     return project(
-        categories.with_slots(roles.pack(frame, keep)),
+        rows,
         [*keep, "numeric_values"],
         hot_positions=f"array_compact({positions})",
         width=str(first + categories.width),
-        **{f"{of}_index": f"{quote(f'{of}_slot')} - {categories.offsets[of]}" for of in indexed},
+        **{f"{of}_index": f"{slots[of]} - {categories.offsets[of]}" for of in indexed},
     )
 
 

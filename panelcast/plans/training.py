@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.domain import KEY
 from panelcast.functions.sql import literal_array
 from panelcast.functions.statistics import deviation
-from panelcast.models.encoding import Roles, design_layout, design_rows
+from panelcast.models.encoding import Roles, design_layout, design_rows, with_indicators
 from panelcast.operators.categories import CategoryIndex
 from panelcast.operators.columns import Standardizer, profile_columns
 from panelcast.operators.correlations import pairwise_correlations
@@ -171,7 +171,7 @@ def impute_and_scale(
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each row of both frames as one sparse vector. The name of each position is stored."""
-    keys = project(_read_frame_keys(spark, data_dir), FRAME_KEY)
+    keys = materialize(project(_read_frame_keys(spark, data_dir), FRAME_KEY), "frame-keys")
     feature_table, categories = run_concurrently(
         spark,
         lambda: features.build_features(Inputs(spark, data_dir), _WITHOUT_COMPONENTS),
@@ -180,7 +180,8 @@ def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
     roles = input_roles(feature_table)
     layout = StoredTable(spark, output_dir or scratch_folder(spark, "design-layout"))
     layout.replace(design_layout(spark, roles, categories))
-    return design_rows(with_features(keys, feature_table), FRAME_KEY, roles, categories)
+    numbered = with_indicators(_with_calendar_features(keys), FRAME_KEY, categories)
+    return design_rows(with_built_features(numbered, feature_table), FRAME_KEY, roles, categories)
 
 
 def feature_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,8 @@ def test_model_frames_are_stored_without_shuffling_wide_rows(spark, small, plan_
     monkeypatch.setattr(StoredTable, "replace", lambda _, rows: stored.append(rows) or rows)
     training.model_frames(spark, small)
     assert len(stored[0].columns) > 100 and widest_shuffle(plan_of(stored[0])) <= 30
+
+
+@pytest.mark.usefixtures("built_once")
+def test_the_design_matrix_shuffles_no_wide_rows(spark, small, plan_of):
+    assert widest_shuffle(plan_of(training.design_matrix(spark, small))) <= 30
