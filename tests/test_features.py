@@ -9,6 +9,7 @@ from panelcast.plans import brands, descriptors
 from panelcast.plans.features import FeatureSettings, build_features, feature_table
 from panelcast.plans.features_sql import FEATURE_TABLE_COMPAT, FEATURES_WITHOUT_COMPONENTS
 from panelcast.plans.training import encode_frames
+from panelcast.sources import scratch
 from panelcast.sources.inputs import COLUMNS, InputError, Inputs
 from panelcast.sources.stored import StoredTable
 from tests.support import assert_same_rows, on, run_sql
@@ -115,3 +116,17 @@ def test_a_supplied_table_must_not_repeat_a_key(spark, messy, tmp_path):
     settings = FeatureSettings(descriptors="none", derived_dir=str(tmp_path))
     with pytest.raises(InputError, match="several rows for one brand"):
         build_features(Inputs(spark, messy), settings)
+
+
+def test_encoding_the_frames_makes_no_copy_of_the_numbers(spark, messy, tmp_path, monkeypatch):
+    table = build_features(Inputs(spark, messy), FeatureSettings(descriptors="none"))
+    write, copied = scratch._write, set()
+
+    def recording(frame, path):
+        copied.update(frame.columns)
+        return write(frame, path)
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    rows = encode_frames(Inputs(spark, messy), table, ["density"], str(tmp_path))
+    assert not rows.where("array_contains(numeric_values, density)").isEmpty()
+    assert copied and not copied & {"density", "numeric_values"}
