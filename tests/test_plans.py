@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from panelcast.models.encoding import Roles
 from panelcast.plans import brands, contacts, descriptors, lags, market, regional_series, training
+from panelcast.plans.evaluation import feature_importance, out_of_fold_predictions
 from panelcast.plans.features import FeatureSettings, build_features
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.stored import StoredTable
@@ -98,3 +100,15 @@ def test_model_frames_are_stored_without_shuffling_wide_rows(spark, small, plan_
 @pytest.mark.usefixtures("built_once")
 def test_the_design_matrix_shuffles_no_wide_rows(spark, small, plan_of):
     assert widest_shuffle(plan_of(training.design_matrix(spark, small))) <= 30
+
+
+@pytest.mark.usefixtures("built_once")
+@pytest.mark.parametrize("query", [feature_importance, out_of_fold_predictions])
+def test_rows_reach_a_model_without_a_wide_shuffle(spark, small, plan_of, monkeypatch, query):
+    def stop(_, rows, keep):
+        raise InterruptedError(plan_of(rows))
+
+    monkeypatch.setattr(Roles, "pack_for_passes", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        query(spark, small)
+    assert widest_shuffle(str(stopped.value)) <= 30
