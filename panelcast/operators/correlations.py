@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.functions.arrays import to_numpy
 from panelcast.functions.sql import double_array, literal_array
-from panelcast.operators.columns import array_statistics
-from panelcast.operators.relational import aggregate, project
-from panelcast.sources.scratch import materialize
+from panelcast.operators.relational import aggregate, extend, over, project
 
 # What a task reports about a pair of columns x and y, and how the tasks' reports are combined.
 _ABOUT_EACH = {"sum": "sum", "squares": "sum", "low": "min", "high": "max"}
@@ -24,25 +22,27 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
 
     ``n_rows`` counts the rows in which both are finite, and ``correlation`` is null if either is
     constant in those. Each task reduces its rows by matrix products, so only a few numbers per
-    pair and task are shuffled.
+    pair and task are shuffled, and ``frame`` is read once.
     """
     names = sorted(columns)
-    rows = materialize(project(frame, [], cells=double_array(names)), "numbers")
-    # Without centring, a column such as the year would lose most digits of its variance.
-    centres = np.array([of.mean or 0.0 for of in array_statistics(rows, "cells", len(names))])
+    # A row of gaps adds to no pair, but has every pair reported even if there are no other rows.
+    gaps = f"array_repeat(double(NULL), {len(names)})"
+    blank = project(frame.sparkSession.range(1, numPartitions=1), [], cells=gaps)
+    rows = project(frame, [], cells=double_array(names)).union(blank)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _PairSums(len(names))
         for batch in batches:
-            sums.add(to_numpy(batch["cells"]), centres)
+            sums.add(to_numpy(batch["cells"]))
         yield sums.report()
 
-    schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in _COMBINE)])
+    reported = [*_COMBINE, "centre_x", "centre_y"]
+    schema = ", ".join(["a bigint", "b bigint", *(f"{name} double" for name in reported)])
     totals = {name: f"{how}({name})" for name, how in _COMBINE.items()}
     spreads = " * ".join(f"sqrt(squares_{side} - pow(sum_{side}, 2) / n)" for side in "xy")
     correlation = f"try_divide(products - sum_x * sum_y / n, {spreads})"
     return project(
-        aggregate(rows.mapInArrow(summarize, schema), ["a", "b"], **totals),
+        aggregate(_recentred(rows.mapInArrow(summarize, schema)), ["a", "b"], **totals),
         [],
         column_a=f"{literal_array(names)}[a]",
         column_b=f"{literal_array(names)}[b]",
@@ -51,17 +51,35 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
+def _recentred(reports: DataFrame) -> DataFrame:
+    """Move the sums of each task from its own centres to the pair's means over all tasks."""
+    pair = over(["a", "b"])
+    shifts, moved = {}, {}
+    for side in "xy":
+        mean = f"try_divide(sum(n * centre_{side} + sum_{side}) {pair}, sum(n) {pair})"
+        shift, total = f"shift_{side}", f"sum_{side}"
+        shifts[shift] = f"coalesce(centre_{side} - {mean}, 0D)"
+        moved[f"squares_{side}"] = f"squares_{side} + {shift} * (2 * {total} + n * {shift})"
+        moved[total] = f"{total} + n * {shift}"
+    products = "products + shift_x * sum_y + shift_y * sum_x + n * shift_x * shift_y"
+    return extend(extend(reports, **shifts), products=products, **moved)
+
+
 class _PairSums:
     """Matrices whose entry (i, j) is about column i, over the rows in which j has a value too."""
 
     def __init__(self, width: int):
         self.n, self.products, self.sum, self.squares = np.zeros((4, width, width))
         self.low, self.high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        self.centres = np.zeros(width)
 
-    def add(self, values: np.ndarray, centres: np.ndarray) -> None:
+    def add(self, values: np.ndarray) -> None:
         """Take in some rows."""
         present = np.isfinite(values)
-        centred, ones = np.where(present, values - centres, 0), present.astype(float)
+        # Without centring, a column such as the year would lose most digits of its variance.
+        is_new = present.any(axis=0) & (self.n.diagonal() == 0)
+        self.centres[is_new] = values[:, is_new].mean(axis=0, where=present[:, is_new])
+        centred, ones = np.where(present, values - self.centres, 0), present.astype(float)
         self.n += ones.T @ ones
         self.products += centred.T @ centred
         self.sum += centred.T @ ones
@@ -83,7 +101,7 @@ class _PairSums:
         columns = {"a": a, "b": b, "n": self.n[a, b], "products": self.products[a, b]}
         for side, place in (("x", (a, b)), ("y", (b, a))):
             columns |= {f"{name}_{side}": getattr(self, name)[place] for name in _ABOUT_EACH}
-        return pa.record_batch(columns)
+        return pa.record_batch(columns | {"centre_x": self.centres[a], "centre_y": self.centres[b]})
 
 
 def _within_one(value: str) -> str:

@@ -201,7 +201,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     feature_table = features.build_features(inputs, _WITHOUT_COMPONENTS)
-    rows = with_features(labelled_keys(inputs["sales_train"]), feature_table)
+    rows = with_built_features(labelled_keys(inputs["sales_train"]), feature_table)
     return pairwise_correlations(rows, ["label", *_numbers(feature_table)])
 
 
