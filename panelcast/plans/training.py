@@ -213,7 +213,8 @@ def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feature_table = features.build_features(Inputs(spark, data_dir), _WITHOUT_COMPONENTS)
     roles = input_roles(feature_table)
-    rows = roles.pack(with_features(_read_frame_keys(spark, data_dir), feature_table), ["frame"])
+    frames = with_built_features(_read_frame_keys(spark, data_dir), feature_table)
+    rows = roles.pack(frames, ["frame"])
     trained = "if(frame = 'train', value, NULL)"
     compared = aggregate(
         rows.selectExpr("frame", "posexplode(numeric_values) AS (position, value)"),

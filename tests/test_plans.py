@@ -112,3 +112,8 @@ def test_rows_reach_a_model_without_a_wide_shuffle(spark, small, plan_of, monkey
     with pytest.raises(InterruptedError) as stopped:
         query(spark, small)
     assert widest_shuffle(str(stopped.value)) <= 30
+
+
+@pytest.mark.usefixtures("built_once")
+def test_comparing_the_frames_shuffles_no_wide_rows(spark, small, plan_of):
+    assert widest_shuffle(plan_of(training.feature_shift(spark, small))) <= 30
