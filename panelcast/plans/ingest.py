@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.functions.sql import literal, quote, schema_text
+from panelcast.functions.sql import literal_array, quote, schema_text
 from panelcast.operators.relational import aggregate, extend, project, unfold, union_all
 from panelcast.session import map_concurrently
 from panelcast.sources import files
@@ -21,6 +21,7 @@ INDEX_BLOCK_BYTES = 65_536
 
 # Columns that the delivered files head differently.
 _HEADINGS = {"no_openings": "no. openings"}
+_DELIVERED_COLUMNS = [(table, name) for table in DELIVERED_TABLES for name in COLUMNS[table]]
 
 
 def delivered_headings(table: str) -> list[str]:
@@ -105,17 +106,25 @@ def load_email_file(spark: SparkSession, path: str, data_dir: str) -> DataFrame:
 def load_report(inputs: Inputs) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and, for text, its total length."""
     cells = union_all(_cells(inputs[table], table) for table in DELIVERED_TABLES)
-    column = ["table_name", "column_name", "is_text"]
-    values = aggregate(cells, [*column, "text", "whole", "real"], times="sum(times)")
+    values = aggregate(cells, ["number", "text", "whole", "real"], times="sum(times)")
     report = aggregate(
         extend(values, is_null="text IS NULL AND whole IS NULL AND real IS NULL"),
-        column,
+        ["number"],
         n_rows="sum(times)",
         n_null="sum(if(is_null, times, 0))",
         n_distinct="count_if(NOT is_null)",
-        n_chars="if(is_text, coalesce(sum(times * length(text)), 0), NULL)",
+        n_chars="coalesce(sum(times * length(text)), 0)",
+    )
+    tables, names = zip(*_DELIVERED_COLUMNS)
+    is_text = literal_array(COLUMNS[table][name] == "string" for table, name in _DELIVERED_COLUMNS)
+    return project(
+        report,
+        [],
+        table_name=f"{literal_array(tables)}[number]",
+        column_name=f"{literal_array(names)}[number]",
+        **{count: count for count in ("n_rows", "n_null", "n_distinct")},
+        n_chars=f"if({is_text}[number], n_chars, NULL)",
     )
-    return report.drop("is_text")
 
 
 def _headings(columns: Mapping[str, str]) -> list[str]:
@@ -131,7 +140,7 @@ def _file_problem(spark: SparkSession, path: str, columns: Mapping[str, str]) ->
 
 
 def _cells(rows: DataFrame, table: str) -> DataFrame:
-    """One row per cell, with its value in the column for its type.
+    """One row per cell, with the ``number`` of its column and its value in the one for its type.
 
     A row of nulls that counts zero ``times`` keeps the columns of an empty table in the report.
     """
@@ -140,9 +149,9 @@ def _cells(rows: DataFrame, table: str) -> DataFrame:
     empty = {"text": "string(NULL)", "whole": "bigint(NULL)", "real": "double(NULL)"}
     holder = {"string": "text", "int": "whole", "bigint": "whole", "double": "real"}
     cells = [
-        {"column_name": literal(name), "is_text": literal(kind == "string")}
+        {"number": str(_DELIVERED_COLUMNS.index((table, name)))}
         | empty
         | {holder[kind]: quote(name)}
         for name, kind in COLUMNS[table].items()
     ]
-    return extend(unfold(counted, ["times"], cells), table_name=literal(table))
+    return unfold(counted, ["times"], cells)
