@@ -25,7 +25,7 @@ def explain_requests(
     behind each contribution. A region that the model never saw contributes nothing of its own.
     """
     model, feature_table = forecast.load_for_scoring(spark, model_path, features_path)
-    return model.explain(training.with_features(project(requests, KEY), feature_table), KEY)
+    return model.explain(training.with_requested_features(requests, feature_table), KEY)
 
 
 def share_lifts(sales: DataFrame) -> DataFrame:
