@@ -48,3 +48,10 @@ def test_regions_that_nobody_requests_are_not_shuffled(spark, feature_table, mon
     assert_same_rows(found, requests.join(feature_table, requests.columns, "left"))
     monkeypatch.setattr(joins, "KEY_HASHES", 2)
     assert_same_rows(training.with_requested_features(requests, feature_table), found)
+
+
+def test_a_long_transform_moves_runs_of_values(spark, long_series):
+    with shuffled_rows(spark) as moved:
+        found = records(spectral.spectral_shape(long_series).drop("id"))
+    assert sum(moved) < len(VALUES) / 8
+    assert_same_rows(found, list(brute_force.spectral_shape(VALUES)))
