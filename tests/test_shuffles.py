@@ -55,3 +55,11 @@ def test_a_long_transform_moves_runs_of_values(spark, long_series):
         found = records(spectral.spectral_shape(long_series).drop("id"))
     assert sum(moved) < len(VALUES) / 8
     assert_same_rows(found, list(brute_force.spectral_shape(VALUES)))
+
+
+def test_the_cells_of_an_entropy_grid_travel_by_the_tile(spark, long_series):
+    with shuffled_rows(spark) as moved:
+        (found,) = similarity.template_entropy(long_series).collect()
+    assert sum(moved) < len(VALUES) / 10
+    radius = 0.2 * VALUES.std()
+    assert found.sample_entropy == pytest.approx(-np.log(2 * radius - radius**2), abs=0.03)
