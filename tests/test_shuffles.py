@@ -63,3 +63,11 @@ def test_the_cells_of_an_entropy_grid_travel_by_the_tile(spark, long_series):
     assert sum(moved) < len(VALUES) / 10
     radius = 0.2 * VALUES.std()
     assert found.sample_entropy == pytest.approx(-np.log(2 * radius - radius**2), abs=0.03)
+
+
+@pytest.mark.parametrize("describe", [dependence.autocorrelation, dependence.autoregression])
+def test_products_of_lags_need_no_row_per_point(spark, monkeypatch, describe):
+    whole = small_frame(spark, [(1, VALUES[:60].tolist())], "id int, xs array<double>")
+    monkeypatch.delattr(Series, "points")
+    found = describe(ShortSeries.from_arrays(whole, ["id"])).drop("id")
+    assert_same_rows(found, list(getattr(brute_force, describe.__name__)(VALUES[:60])))
