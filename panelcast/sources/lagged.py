@@ -3,7 +3,8 @@
 A changed row affects the next few rows of its series, and needs the few before it. These
 neighbours are found from key columns alone: first in the adjacent months, and further away only
 for the series that have a gap there. Only months that hold a neighbour are opened in full, and only
-those in which a value changes are rewritten.
+those in which a value changes are rewritten. A change that is large beside the table has nearly all
+rows for neighbours, so it is merged with them in one shuffle instead.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,15 +13,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.sql import quote
+from panelcast.functions.sql import is_one_of, quote
 from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.lags import refresh_lags
+from panelcast.operators.partitions import spread
 from panelcast.operators.relational import aggregate, extend, over, project
 from panelcast.sources.scratch import materialize
 from panelcast.sources.stored import MonthlyTable
 
 # What becomes of a key. If several apply, the highest does.
 _UNCHANGED, _REMOVED, _WRITTEN = range(3)
+# A change is large if the table has at most so many times its months and its rows.
+_LARGE_FACTOR = 3
+_BYTES_PER_TASK = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,9 @@ class LaggedTable:
         touched = {*emptied, *table.months_in(rows)}
         if not touched:
             return
+        if not emptied and self._is_large(rows, touched):
+            self._merge(rows, touched, notes)
+            return
         changes = project(rows, key, _fate=str(_WRITTEN)).unionByName(
             project(table.read(emptied), key, _fate=str(_REMOVED))
         )
@@ -61,6 +69,26 @@ class LaggedTable:
     def _key(self) -> list[str]:
         return [self.table.month, *self.series]
 
+    def _is_large(self, rows: DataFrame, touched: set[str]) -> bool:
+        if len(self.table.folders()) > _LARGE_FACTOR * len(touched):
+            return False
+        return self.table.read().count() <= _LARGE_FACTOR * rows.count()
+
+    def _merge(self, rows: DataFrame, touched: set[str], notes: dict[str, Any]) -> None:
+        """Upsert ``rows`` by bringing each whole series together once."""
+        table, month, stored = self.table, quote(self.table.month), self.table.read()
+        together = stored.unionByName(extend(rows, _is_new="true"), allowMissingColumns=True)
+        # A stored row sorts just before the new one that replaces it.
+        following = f"lead({month}) {over(self.series, f'{month}, _is_new')}"
+        ordered = extend(spread(together, self.series, _BYTES_PER_TASK), _following=following)
+        current = ordered.where(f"_is_new OR NOT ({month} <=> _following)")
+        merged = refresh_lags(current, self.series, table.month, self.columns, self.periods)
+        if not touched.issuperset(table.folders()):
+            merged = materialize(merged, "merged")
+            touched = touched.union(table.months_in(merged.where("lags_changed")))
+            merged = merged.where(is_one_of(month, sorted(touched)))
+        table.replace(project(merged, stored.columns), touched, **notes)
+
     def _neighbours(self, changes: DataFrame, touched: set[str]) -> DataFrame:
         """The unchanged keys near ``changes``, and whether each ``_follows`` one of them."""
         months, reach = sorted({*self.table.folders(), *touched}), self.periods

@@ -71,3 +71,19 @@ def test_products_of_lags_need_no_row_per_point(spark, monkeypatch, describe):
     monkeypatch.delattr(Series, "points")
     found = describe(ShortSeries.from_arrays(whole, ["id"])).drop("id")
     assert_same_rows(found, list(getattr(brute_force, describe.__name__)(VALUES[:60])))
+
+
+@pytest.mark.parametrize("changed", ["id % 10 BETWEEN 2 AND 6", "id % 3 > 0"])
+def test_a_large_change_of_a_lagged_table_is_merged_in_one_shuffle(spark, tmp_path, changed):
+    rows = spark.range(2_000).selectExpr("id", MONTH, "id div 10 AS name", "double(id) AS v")
+    before = rows.where("id % 7 > 0")
+    after = extend(rows.where(f"id % 7 > 0 OR {changed}"), v=f"if({changed}, v + 0.5, v)")
+    table, lags = MonthlyTable(spark, str(tmp_path)), (["name"], "month", ["v"], 2)
+    table.replace(with_lags(before.drop("id"), *lags))
+    folders = table.folders()
+    with shuffled_rows(spark) as moved:
+        LaggedTable(table, ["name"], ["v"], 2).upsert(after.where(changed).drop("id"))
+    # Stored and new rows go to their series, and the merged ones to their month's folder.
+    assert sum(count >= 500 for count in moved) == 2
+    assert_same_rows(table.read(), with_lags(after.drop("id"), *lags))
+    assert ("2020-02" in table.changed_since(folders)) == (changed == "id % 3 > 0")
