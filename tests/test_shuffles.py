@@ -39,6 +39,13 @@ def test_stored_features_reach_their_keys_without_being_sorted(feature_table):
     assert_same_rows(found, keys.join(feature_table, keys.columns, "left"))
 
 
+def test_the_features_of_a_region_stay_in_one_task(feature_table):
+    found = training.with_features(materialize(feature_table.drop("feature")), feature_table)
+    places = records(extend(found, task="spark_partition_id()"))
+    assert len(places) == 2_000 and len({row["task"] for row in places}) > 1
+    assert len({(row["region"], row["task"]) for row in places}) == 200
+
+
 def test_regions_that_nobody_requests_are_not_shuffled(spark, feature_table, monkeypatch):
     some = extend(feature_table.where("feature < 50"), region="replace(region, 'r1', 'unknown')")
     requests = materialize(some.drop("feature"))
