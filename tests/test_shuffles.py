@@ -10,8 +10,9 @@ from panelcast.plans import training
 from panelcast.series import dependence, similarity, spectral
 from panelcast.series.layout import LongSeries, Series, ShortSeries
 from panelcast.sources.lagged import LaggedTable
-from panelcast.sources.scratch import materialize
-from panelcast.sources.stored import MonthlyTable
+from panelcast.sources.scratch import Measured, materialize
+from panelcast.sources.stored import MonthlyTable, StoredTable
+from panelcast.streaming import forecasts
 from tests import brute_force
 from tests.support import assert_same_rows, records, shuffled_rows
 
@@ -57,6 +58,18 @@ def test_regions_that_nobody_requests_are_not_shuffled(spark, feature_table, mon
     assert_same_rows(training.with_requested_features(requests, feature_table), found)
 
 
+@pytest.mark.parametrize("n_keys", [50, joins.BROADCAST_ROWS + 1])
+def test_a_batch_of_any_size_moves_only_its_own_features(spark, feature_table, tmp_path, n_keys):
+    table, wanted = StoredTable(spark, str(tmp_path)), feature_table.where("feature < 50")
+    table.replace(feature_table, month="month")
+    keys = Measured(materialize(wanted.drop("feature")), n_keys, 0, {})
+    with shuffled_rows(spark) as moved:
+        rows = forecasts._features_for(table, keys)
+        found = records(training.with_requested_features(keys.rows, rows))
+    assert sum(moved) < 200
+    assert_same_rows(found, wanted)
+
+
 def test_a_long_transform_moves_runs_of_values(spark, long_series):
     with shuffled_rows(spark) as moved:
         found = records(spectral.spectral_shape(long_series).drop("id"))
