@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from panelcast.models.digits import Spelling
+from panelcast.models.encoding import CODES
 from panelcast.operators import joins
+from panelcast.operators.categories import CategoryIndex
 from panelcast.operators.lags import with_lags
 from panelcast.operators.relational import extend, small_frame
 from panelcast.plans import training
@@ -70,6 +73,20 @@ def test_a_batch_of_any_size_moves_only_its_own_features(spark, feature_table, t
     assert_same_rows(found, wanted)
 
 
+def test_rows_get_the_codes_and_digits_of_many_regions_where_they_lie(spark):
+    n_regions = joins.BROADCAST_ROWS + 1
+    rows = spark.range(n_regions).selectExpr("id", "format_string('r%06d', id) AS region")
+    index = CategoryIndex.fit(rows, ["region"])
+    ranks = rows.selectExpr("int(id) AS _code", "id AS _rank")
+    spelling = Spelling(0, (n_regions, 100, 1), ranks)
+    with shuffled_rows(spark) as moved:
+        coded = extend(index.with_slots(rows), **{CODES: "array(region_slot)"})
+        found = spelling.with_digits(coded).select("id", *spelling.arities).toArrow()
+    ids, first, second = (column.to_numpy() for column in found.columns)
+    assert sum(moved) == 0 and len(ids) == n_regions
+    assert np.array_equal(100 * (first - 1) + second - 1, ids)
+
+
 def test_a_long_transform_moves_runs_of_values(spark, long_series):
     with shuffled_rows(spark) as moved:
         found = records(spectral.spectral_shape(long_series).drop("id"))
