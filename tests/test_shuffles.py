@@ -9,7 +9,7 @@ from panelcast.operators import joins
 from panelcast.operators.categories import CategoryIndex
 from panelcast.operators.lags import with_lags
 from panelcast.operators.relational import extend, small_frame
-from panelcast.plans import training
+from panelcast.plans import forecast, training
 from panelcast.series import dependence, similarity, spectral
 from panelcast.series.layout import LongSeries, Series, ShortSeries
 from panelcast.sources.lagged import LaggedTable
@@ -87,6 +87,15 @@ def test_rows_get_the_codes_and_digits_of_many_regions_where_they_lie(spark):
     assert np.array_equal(100 * (first - 1) + second - 1, ids)
 
 
+def test_a_submission_gets_features_without_moving_other_regions(spark, feature_table):
+    wanted = feature_table.where("feature < 50")
+    submission = materialize(wanted.drop("feature"))
+    with shuffled_rows(spark) as moved:
+        found = records(forecast.beside_features(submission, feature_table, ["feature"]))
+    assert sum(moved) < 200
+    assert_same_rows(found, wanted)
+
+
 def test_a_long_transform_moves_runs_of_values(spark, long_series):
     with shuffled_rows(spark) as moved:
         found = records(spectral.spectral_shape(long_series).drop("id"))
