@@ -65,6 +65,7 @@ _RESERVED_NAMES = frozenset(
 
 # Contact records and per-key features compress less than sales, so a task takes more of them.
 _BYTES_PER_TASK = 6 * 2**20
+_TILE_ROWS = 1_024
 
 # The monthly statistics once more, under the second set of names that existing models know.
 _SALES_AGGREGATES = {
@@ -212,11 +213,12 @@ def store_features(
     """Store a feature table and return it as read back.
 
     Requests are looked up in Parquet, which therefore gets a folder per month, sorted by region.
-    CSV is for handing the whole table on, and is written as it lies.
+    CSV is for handing the whole table on, and its rows stay in their tasks.
     """
     layout = {"month": "month", "sorted_by": "region"} if file_format == "parquet" else {}
+    ordered = rows if layout else _in_tiles(rows)
     table = StoredTable(rows.sparkSession, features_path)
-    return table.replace(rows, file_format, **layout, compat=settings.compat)
+    return table.replace(ordered, file_format, **layout, compat=settings.compat)
 
 
 def read_features(spark: SparkSession, features_path: str, compat: bool = False) -> DataFrame:
@@ -235,6 +237,16 @@ def crosstab_columns(columns: Sequence[str]) -> list[str]:
     return [column for column in columns if column.startswith(prefixes) and column not in lagged]
 
 
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    """Reorder rows that lie by region, so that a few regions at a time go through their months.
+
+    Gzip looks back about thirty rows. Among them it then finds the month's columns as well as the
+    region's.
+    """
+    tiled = extend(rows, _tile=f"monotonically_increasing_id() div {_TILE_ROWS}")
+    return tiled.sortWithinPartitions("_tile", *KEY).drop("_tile")
+
+
 def _key_moments(sales: DataFrame) -> DataFrame:
     """Every valid key that was reported, with the moments of its finite figures."""
     reports = project(sales.where(HAS_VALID_KEY), KEY, sales=finite("sales"))
