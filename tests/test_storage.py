@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import date
+import gzip
 from pathlib import Path
 
 import pytest
@@ -213,3 +214,11 @@ def test_earlier_submissions_are_kept(spark, tmp_path):
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     written = materialize(spark.range(3)).inputFiles()
     assert written and all(enable_checkpoints(spark).split(":")[-1] in path for path in written)
+
+
+def test_csv_is_compressed_as_well_as_gzip_does_by_default(spark, tmp_path):
+    shared = [f"xxhash64(id div 50, {k}) AS x{k}" for k in range(30)]
+    rows = spark.range(0, 2_000, 1, 1).selectExpr("id", *shared)
+    StoredTable(spark, str(tmp_path)).replace(rows, "csv")
+    (written,) = (path.read_bytes() for path in tmp_path.glob("*/part-*.gz"))
+    assert len(written) < 1.05 * len(gzip.compress(gzip.decompress(written), 6))
