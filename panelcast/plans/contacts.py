@@ -37,6 +37,12 @@ def usable_emails(emails: DataFrame) -> DataFrame:
     return extend(emails, month=month_of("time_sent")).where(HAS_VALID_KEY)
 
 
+def countable_emails(emails: DataFrame) -> DataFrame:
+    """What ``EMAIL_TABS`` read of the usable e-mails. Contents are only counted, and need no id."""
+    read = [*KEY, "hcp", "specialty", "email_type", "no_openings"]
+    return project(usable_emails(emails), read, content_id="if(content_id IS NULL, NULL, true)")
+
+
 def usable_activity(activity: DataFrame) -> DataFrame:
     """The contact records that have a valid key."""
     return activity.where(HAS_VALID_KEY)
@@ -77,9 +83,7 @@ def counts_of_all_categories(inputs: Inputs, n_tasks: int | None) -> list[DataFr
 
 def _by_region_month(emails: DataFrame, activity: DataFrame, n_tasks: int | None) -> list[tuple]:
     """The records of both tables, dealt out by month and region, each with its key and tabs."""
-    # Contents are only counted, so their ids need not travel.
-    sent = extend(usable_emails(emails), content_id="if(content_id IS NULL, NULL, true)")
-    sources = [(sent, EMAIL_TABS), (usable_activity(activity), ACTIVITY_TABS)]
+    sources = [(countable_emails(emails), EMAIL_TABS), (usable_activity(activity), ACTIVITY_TABS)]
     return [(deal(rows, REGION_MONTH, n_tasks), KEY, tabs) for rows, tabs in sources]
 
 

@@ -1,28 +1,43 @@
 """The monthly e-mail and activity features, kept current as records arrive.
 
-The cross-tabs are those of the batch job. Spark's state holds each key's running sums and the
-professionals that it has seen, and every batch upserts the new totals of the keys it touched.
+The cross-tabs are those of the batch job, and every batch upserts the new totals of the keys it
+touched. For activity, Spark's state holds each key's running sums and the professionals that it has
+seen. E-mails are far more, and nearly each would add an entry to that state. So they are kept in
+columns beside the checkpoint, and a key that comes again is counted anew from them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.domain import KEY
-from panelcast.plans.contacts import activity_counts, email_counts
-from panelcast.sources.stored import MonthlyTable
+from panelcast.functions.sql import is_one_of
+from panelcast.operators.crosstab import cross_tabulate
+from panelcast.operators.joins import thinned_to
+from panelcast.operators.partitions import spread
+from panelcast.plans.contacts import EMAIL_TABS, activity_counts, countable_emails, email_counts
+from panelcast.sources.scratch import materialize
+from panelcast.sources.stored import BatchLog, MonthlyTable
 from panelcast.streaming.feed import Feed
 
 
 def keep_email_features(feed: Feed, table: MonthlyTable) -> StreamingQuery:
     """Count each arriving e-mail toward the month in which it was sent, however late it comes."""
-    return _keep(feed, email_counts(feed.read("rtes")), table)
+    emails, seen = feed.read("rtes"), BatchLog(feed.spark, f"{feed.checkpoint_dir}/emails")
+    table.create(email_counts(emails).schema)
 
+    def count(batch: DataFrame, number: int) -> None:
+        rows = materialize(countable_emails(batch), "emails")
+        seen.add(number, rows)
+        if reopened := sorted(table.folders().keys() & table.months_in(rows)):
+            late = rows.where(is_one_of("month", reopened))
+            rows = rows.unionByName(thinned_to(seen.before(number, reopened), late, KEY))
+        table.upsert(cross_tabulate(spread(rows, KEY), KEY, EMAIL_TABS), KEY)
 
-def keep_activity_features(feed: Feed, table: MonthlyTable) -> StreamingQuery:
-    """Add each arriving contact record or reversal to its month. Fractions add up over batches."""
-    return _keep(feed, activity_counts(feed.read("activity")), table)
+    return feed.for_each_numbered_batch(emails, "append", count)
 
 
-def _keep(feed: Feed, totals: DataFrame, table: MonthlyTable) -> StreamingQuery:
+def keep_activity_features(feed: Feed, table: MonthlyTable) -> StreamingQuery:
+    """Add each arriving contact record or reversal to its month. Fractions add up over batches."""
+    totals = activity_counts(feed.read("activity"))
     table.create(totals.schema)
     return feed.for_each_batch(totals, "update", lambda changed: table.upsert(changed, KEY))

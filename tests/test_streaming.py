@@ -8,10 +8,10 @@ import pytest
 
 from panelcast.plans import contacts_sql, revisions, revisions_sql
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.stored import MonthlyTable, StoredTable
+from panelcast.sources.stored import BatchLog, MonthlyTable, StoredTable
 from panelcast.streaming import contacts, sales, sales_sql
 from panelcast.streaming.feed import Feed
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_inputs
 
 
 def stream_with_a_crash(spark, source: str, folder: Path, start) -> None:
@@ -58,3 +58,31 @@ def test_revisions_leave_no_trace_in_the_summary(spark, messy, tmp_path):
         lambda feed: sales.keep_revised_sales(feed, stored, summary),
     )
     assert_same_rows(summary.read(), run_sql(revisions_sql.REVISED_SALES_SUMMARY, messy))
+
+
+def test_late_emails_are_counted_without_an_entry_of_state_each(spark, tmp_path):
+    def email(hcp: str, region: str, month: str) -> tuple:
+        return hcp, region, "brand_1", "cardiology", "event", "c", f"{month}-01 10:00:00", 1
+
+    first = [email("a", "north", "2020-01"), email("b", "south", "2020-01")]
+    deliveries = [first, [], [email("a", "north", "2020-02")], [first[0], ("c", *first[0][1:])]]
+    folder = write_inputs(tmp_path / "in", rtes=[row for rows in deliveries for row in rows])
+    waiting, table = pq.read_table(f"{folder}/rtes.parquet"), MonthlyTable(spark, f"{tmp_path}/out")
+    feed = Feed(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint")
+    Path(feed.landing_dir).mkdir()
+    for number, rows in enumerate(deliveries):
+        pq.write_table(waiting[: len(rows)], f"{feed.landing_dir}/{number}.parquet")
+        waiting, job = waiting[len(rows) :], contacts.keep_email_features(feed, table)
+        job.awaitTermination()
+        assert not job.lastProgress.stateOperators
+    assert_same_rows(table.read(), run_sql(contacts_sql.EMAIL_FEATURES, folder))
+
+
+def test_a_log_keeps_each_batch_once_in_few_folders(spark, tmp_path):
+    seen = BatchLog(spark, str(tmp_path), folder_rows=3)
+    for number in (0, 1, 1, 2, 3, 4, 5, 5, 6):
+        seen.add(number, spark.sql(f"SELECT '2020-0{number % 2 + 1}' AS month, {number} AS n"))
+    assert [of["n_rows"] for of in seen.versions.note("logged").values()] == [3, 3, 1]
+    assert sorted(row.n for row in seen.before(6, ["2020-01"]).collect()) == [0, 2, 4]
+    with pytest.raises(ValueError, match="awaits batch 7"):
+        seen.add(8, seen.before(1, ["2020-01"]))
