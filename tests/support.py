@@ -67,6 +67,16 @@ def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _stage_counts(spark, lambda stage: stage.inputRecords())
 
 
+def scanning_tasks(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`shuffled_rows`, for the tasks of the stages that have decoded rows from files."""
+    return _stage_counts(spark, lambda stage: stage.numTasks() if stage.inputRecords() else 0)
+
+
+def rows_per_task(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`shuffled_rows`, for the mean number of rows that a task got from a shuffle."""
+    return _stage_counts(spark, lambda of: of.shuffleReadRecords() // max(1, of.numTasks()))
+
+
 @contextmanager
 def _stage_counts(spark: SparkSession, count: Callable[..., int]) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
